@@ -82,7 +82,8 @@ def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Minutes from ``start`` to ``end`` with their fraction."""
-    return (as_column(end) - as_column(start)).cast("decimal(18,6)").cast("double") / 60
+    microseconds = F.call_function("div", as_column(end) - as_column(start), F.expr("INTERVAL 1 MICROSECOND"))
+    return microseconds / 60_000_000
 
 
 def parse_time_label(label: ColumnOrName) -> Column:
@@ -94,3 +95,7 @@ def parse_time_label(label: ColumnOrName) -> Column:
 def to_gmt(time: ColumnOrName, time_zone: str) -> Column:
     """Local time as GMT. A skipped or repeated hour takes the offset from before the change."""
     return F.convert_timezone(F.lit(time_zone), F.lit("UTC"), time)
+
+
+def from_gmt(time: ColumnOrName, time_zone: str) -> Column:
+    return F.convert_timezone(F.lit("UTC"), F.lit(time_zone), time)

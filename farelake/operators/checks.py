@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import moment, seconds_between
+from farelake.functions.numbers import nan_to_null
 
 RESULT_COLUMNS = {
     "check_name": "string",
@@ -93,3 +94,25 @@ def freshness(times: DataFrame, time: str, as_of: datetime, limit_seconds: int)
 def repeated_keys(lookup: DataFrame, key: str) -> DataFrame:
     """The non-null values of ``key`` that would multiply rows in a join, with their ``matches``."""
     return lookup.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("matches")).where("matches > 1")
+
+
+def profile_columns(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Counts and extremes of each numeric column per group ``by``; null and NaN count as missing.
+
+    All figures come from one histogram of values, which each task builds for its own rows. Exact
+    distinct counts therefore shuffle every value once per task, not once per row.
+    """
+    values = F.array(*(nan_to_null(name) + 0.0 for name in columns))
+    cells = rows.select(*by, F.posexplode(values).alias("position", "value"))
+    histogram = cells.groupBy(*by, "position", "value").agg(F.count("*").alias("rows"))
+    profile = histogram.groupBy(*by, "position").agg(
+        F.lit(list(columns))[F.col("position")].alias("column_name"),
+        F.expr("sum(rows) AS row_count"),
+        F.expr("sum(if(value IS NULL, rows, 0)) AS missing_count"),
+        F.expr("sum(if(value < 0, rows, 0)) AS negative_count"),
+        F.expr("sum(if(value = 0, rows, 0)) AS zero_count"),
+        F.expr("count(value) AS distinct_count"),
+        F.expr("min(value) AS min_value"),
+        F.expr("max(value) AS max_value"),
+    )
+    return profile.drop("position")

@@ -1,0 +1,71 @@
+"""The graph algorithms of :mod:`farelake.operators.graph` for a graph that fits in one task.
+
+Each takes the Arrow edges of one group and returns Arrow rows.
+"""
+
+import sys
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# The functions travel with their tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _number_nodes(edges: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted node ids, and each edge's source and target as positions among them."""
+    ends = np.concatenate([edges["source"].to_numpy(), edges["target"].to_numpy()])
+    nodes, positions = np.unique(ends, return_inverse=True)
+    return nodes, positions[: len(edges)], positions[len(edges) :]
+
+
+def _per_node(edges: pa.Table, by: Sequence[str], nodes: np.ndarray, **values: np.ndarray) -> pa.Table:
+    return pa.table({**{name: pa.repeat(edges[name][0], len(nodes)) for name in by}, "node": nodes, **values})
+
+
+def page_rank(edges: pa.Table, by: Sequence[str], damping: float, tolerance: float) -> pa.Table:
+    nodes, source, target = _number_nodes(edges)
+    weight = edges["weight"].to_numpy()
+    out_weight = np.bincount(source, weight, len(nodes))
+    chance = damping * weight / out_weight[source]
+    score, change = np.full(len(nodes), 1 / len(nodes)), np.inf
+    while change > tolerance:
+        followed = np.bincount(target, score[source] * chance, len(nodes))
+        previous, score = score, followed + (1 - followed.sum()) / len(nodes)
+        change = np.abs(score - previous).sum()
+    return _per_node(edges, by, nodes, out_weight=out_weight.astype(np.int64), score=score)
+
+
+def components(edges: pa.Table, by: Sequence[str]) -> pa.Table:
+    nodes, source, target = _number_nodes(edges)
+    label = np.arange(len(nodes))
+    while not np.array_equal(label[source], label[target]):
+        lowest = np.minimum(label[source], label[target])
+        for end in (label[source], label[target], source, target):
+            np.minimum.at(label, end, lowest)
+        label = label[label]
+    return _per_node(edges, by, nodes, component=nodes[label], size=np.bincount(label)[label])
+
+
+def shortest_paths(edges: pa.Table, share: int, shares: int) -> Iterator[pa.RecordBatch]:
+    """The paths from every ``shares``-th node, one batch per origin.
+
+    Length and hops are packed into one number, so that the fewest hops win among equal lengths.
+    """
+    nodes, source, target = _number_nodes(edges)
+    cost = edges["weight"].to_numpy() * len(nodes) + 1
+    unreached = np.iinfo(np.int64).max
+    for origin in range(share, len(nodes), shares):
+        best = np.full(len(nodes), unreached)
+        best[origin] = 0
+        improved = best == 0
+        while improved.any():
+            onward, previous = improved[source], best.copy()
+            np.minimum.at(best, target[onward], best[source[onward]] + cost[onward])
+            improved = best < previous
+        reached = (best > 0) & (best < unreached)
+        length, hops = np.divmod(best[reached], len(nodes))
+        paths = [np.full(len(length), nodes[origin]), nodes[reached], length, hops.astype(np.int32)]
+        yield pa.record_batch(paths, names=["source", "target", "length", "hops"])

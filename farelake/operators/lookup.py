@@ -1,32 +1,31 @@
-"""Joins of a large table with a lookup that has one row per key."""
+"""Joins of a large table with a smaller one, broadcast only after a check of its size."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.storage.files import input_file_sizes
+from farelake.storage.files import reads_at_most
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
 
-def broadcast_if_small(lookup: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Mark ``lookup`` for broadcast only if the files it is read from are within ``limit_bytes``.
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether the files behind ``lookup`` are small, and the session allows broadcasts at all.
 
-    The check reads file sizes and runs no job. A larger lookup is left to a shuffle join, in which
-    adaptive execution splits the partitions of busy keys. A lookup that is aggregated from a large
-    table counts as large until it is materialized.
+    A lookup that is aggregated from a large table counts as large until it is materialized.
     """
-    total = 0
-    for total in accumulate(input_file_sizes(lookup)):
-        if total > limit_bytes:
-            return lookup
-    return F.broadcast(lookup) if total else lookup
+    allowed = not lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return allowed and reads_at_most(lookup, BROADCAST_LIMIT_BYTES)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Add the columns of ``lookup`` to ``rows``, without shuffling ``rows`` if the lookup is small."""
-    return rows.join(broadcast_if_small(lookup), on if isinstance(on, str) else list(on), how)
+    """Join ``lookup`` to ``rows``, without shuffling ``rows`` if the lookup is small.
+
+    A larger lookup is left to a shuffle join, in which adaptive execution splits the partitions of
+    busy keys.
+    """
+    side = F.broadcast(lookup) if fits_broadcast(lookup) else lookup
+    return rows.join(side, on if isinstance(on, str) else list(on), how)

@@ -65,34 +65,37 @@ def long_moving_average(rows: DataFrame, count: str, order: str, size: int, bloc
     return averaged.where(f"_chunk = running_total div {length}").select(*rows.columns, "moving_avg")
 
 
-def fill_empty_hours(counts: DataFrame, key: str, count: str, period: Period) -> DataFrame:
-    """Every ``hour`` of ``period`` for each ``key`` of ``counts``, with ``count`` 0 where it had no row.
+def fill_empty_hours(totals: DataFrame, key: str, period: Period) -> DataFrame:
+    """Every ``hour`` of ``period`` for each ``key`` of ``totals``; its other columns are 0 in added hours.
 
-    Each row unfolds into itself and the empty hours up to the key's next row, so the counts are read
+    Each row unfolds into itself and the empty hours up to the key's next row, so the totals are read
     once, no calendar is joined, and the result stays partitioned by ``key`` for further windows.
     """
     start = moment(period.start)
     series = Window.partitionBy(key).orderBy("_index")
-    indexed = counts.select(key, count, hours_between(start, "hour").alias("_index"))
-    spans = indexed.withColumns(
+    spans = totals.withColumn("_index", hours_between(start, "hour")).withColumns(
         {
             "_from": F.when(F.row_number().over(series) == 1, 0).otherwise(F.col("_index")),
             "_until": F.lead("_index", 1, period.hours).over(series),
         }
     )
+    values = [name for name in totals.columns if name not in (key, "hour")]
     return spans.withColumn("_filled", F.expr("explode(sequence(_from, _until - 1))")).select(
         key,
         add_hours(start, F.col("_filled")).alias("hour"),
-        F.expr(f"if(_filled = _index, `{count}`, 0)").alias(count),
+        *(F.expr(f"if(_filled = _index, `{name}`, 0) AS `{name}`") for name in values),
     )
 
 
-def number_spells(intervals: DataFrame, key: str, start: str, end: str, max_gap: str) -> DataFrame:
-    """Add ``spell``, which intervals of one ``key`` share if they follow within ``max_gap``.
+def merge_spells(intervals: DataFrame, by: Sequence[str], start: str, end: str, max_gap: str) -> DataFrame:
+    """Join the intervals of a series ``by`` that follow within ``max_gap``, and sum all other columns.
 
-    ``max_gap`` is an interval such as ``"30 minutes"``. Intervals may overlap and contain each other.
+    ``max_gap`` is a length such as ``"30 minutes"``. Intervals may overlap and contain each other,
+    so the result can be merged again with later ones.
     """
-    ordered = Window.partitionBy(key).orderBy(start, end)
+    ordered = Window.partitionBy(*by).orderBy(start, end)
     reached = F.max(end).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.col(start) > reached + F.expr(f"INTERVAL {max_gap}")
-    return intervals.withColumn("_opens", opens).withColumn("spell", F.count_if("_opens").over(ordered)).drop("_opens")
+    numbered = intervals.withColumn("_opens", opens).withColumn("_spell", F.count_if("_opens").over(ordered))
+    sums = [F.sum(name).alias(name) for name in intervals.columns if name not in (*by, start, end)]
+    return numbered.groupBy(*by, "_spell").agg(F.min(start).alias(start), F.max(end).alias(end), *sums).drop("_spell")

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.numbers import nan_to_null, percent
+from farelake.operators.shape import with_blank_row
 
 
 def share_of_total(value: str, by: Sequence[str | Column] = ()) -> Column:
@@ -55,22 +55,67 @@ def with_trend_line(points: DataFrame, x: str, y: str) -> DataFrame:
     return fitted.select(*points.columns, "fitted", "_line.*")
 
 
+def moments(metrics: Sequence[str]) -> list[Column]:
+    """Aggregates ``rows`` and the lists ``means``, ``lows``, ``highs`` and ``covariances`` of ``metrics``.
+
+    ``covariances`` is the full matrix, of which each mirrored entry is computed once.
+    """
+
+    def each(function: str) -> str:
+        return f"array({', '.join(f'{function}(double(`{metric}`))' for metric in metrics)})"
+
+    def covariances_of(x: str) -> str:
+        return f"array({', '.join(f'covar_pop(`{min(x, y)}`, `{max(x, y)}`)' for y in metrics)})"
+
+    return [
+        F.expr("count(*) AS rows"),
+        F.expr(f"{each('avg')} AS means"),
+        F.expr(f"{each('min')} AS lows"),
+        F.expr(f"{each('max')} AS highs"),
+        F.expr(f"array({', '.join(map(covariances_of, metrics))}) AS covariances"),
+    ]
+
+
 def correlation_matrix(rows: DataFrame, metrics: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``pairs`` and ``correlation`` for every ordered pair ``metric_x``, ``metric_y``, per group ``by``.
 
-    A pair uses the rows in which neither metric is null or NaN. Only one half of the matrix is
-    aggregated, in a single pass, and then mirrored. Without ``by`` the matrix is always complete.
+    A pair uses the rows in which neither metric is null or NaN. Instead of keeping separate sums
+    for every pair, one pass takes the :func:`moments` per pattern of missing metrics, and each pair
+    then pools the few patterns that have both. Without ``by`` the matrix is always complete.
     """
-    half = list(combinations_with_replacement(metrics, 2))
     values = rows.select(*by, *(nan_to_null(metric).alias(metric) for metric in metrics))
     if not by:
-        blank = rows.sparkSession.range(1, numPartitions=1).select()
-        values = values.unionByName(blank, allowMissingColumns=True)
-    cells = ", ".join(f"{index}, `{x}`, `{y}`" for index, (x, y) in enumerate(half))
-    paired = values.selectExpr(*by, f"stack({len(half)}, {cells}) AS (cell, x, y)")
-    moments = paired.groupBy(*by, "cell").agg(
-        F.regr_count("y", "x").alias("pairs"), correlation("x", "y").alias("correlation")
+        values = with_blank_row(values)
+    pattern = " + ".join(f"if(`{metric}` IS NULL, 0, {1 << bit}L)" for bit, metric in enumerate(metrics))
+    filled = values.selectExpr(*by, f"{pattern} AS present", *(f"nvl(`{name}`, 0) AS `{name}`" for name in metrics))
+    names = f"array({', '.join(map(repr, metrics))})"
+    cells = (
+        filled.groupBy(*by, "present")
+        .agg(*moments(metrics))
+        .selectExpr("*", f"posexplode({names}) AS (x, metric_x)")
+        .selectExpr("*", f"posexplode({names}) AS (y, metric_y)")
+        .selectExpr("*", "if(getbit(present, x) + getbit(present, y) = 2, rows, NULL) AS used")
+    )
+    return _pool_patterns(cells, [*by, "metric_x", "metric_y"])
+
+
+def _pool_patterns(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pool by the law of total covariance: the scatter within the patterns plus that between them."""
+    cell = f"OVER (PARTITION BY {', '.join(f'`{key}`' for key in keys)})"
+    offsets = [f"means[{i}] - sum(used * means[{i}]) {cell} / sum(used) {cell} AS offset_{i}" for i in "xy"]
+
+    def scatter(i: str, j: str) -> str:
+        return f"sum(used * (covariances[{i}][{j}] + offset_{i} * offset_{j}))"
+
+    def varies(i: str) -> str:
+        return f"min(if(used > 0, lows[{i}], NULL)) < max(if(used > 0, highs[{i}], NULL))"
+
+    pearson = f"try_divide({scatter('x', 'y')}, sqrt({scatter('x', 'x')} * {scatter('y', 'y')}))"
+    return (
+        cells.selectExpr("*", *offsets)
+        .groupBy(*keys)
+        .agg(
+            F.expr("coalesce(sum(used), 0) AS pairs"),
+            F.expr(f"if({varies('x')} AND {varies('y')}, {pearson}, NULL) AS correlation"),
+        )
     )
-    positions = ", ".join(f"array_distinct(array(array('{x}', '{y}'), array('{y}', '{x}')))" for x, y in half)
-    mirrored = moments.withColumn("names", F.expr(f"explode(array({positions})[cell])"))
-    return mirrored.selectExpr(*by, "names[0] AS metric_x", "names[1] AS metric_y", "pairs", "correlation")

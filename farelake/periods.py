@@ -22,6 +22,10 @@ class Period:
         if self.end <= self.start:
             raise ValueError(f"a period must end after it starts, got {self}")
 
+    @classmethod
+    def month_of(cls, day: date) -> Period:
+        return cls(day.replace(day=1), date(day.year + day.month // 12, day.month % 12 + 1, 1))
+
     def __str__(self) -> str:
         return f"{self.start}..{self.end}"
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,11 +40,15 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
-def input_file_sizes(rows: DataFrame) -> Iterator[int]:
-    """The size in bytes of each file that ``rows`` is computed from."""
+def reads_at_most(rows: DataFrame, limit_bytes: int) -> bool:
+    """Whether ``rows`` is computed from files that together are within ``limit_bytes``. Runs no job."""
+    total = 0
     for uri in rows.inputFiles():
         file_system, location = _locate(rows.sparkSession, unquote(uri))
-        yield file_system.getFileStatus(location).getLen()
+        total += file_system.getFileStatus(location).getLen()
+        if total > limit_bytes:
+            return False
+    return total > 0
 
 
 class Ledger:
@@ -66,7 +69,7 @@ class Ledger:
 
     def names(self) -> list[str]:
         entries = list_names(self._spark, self._folder)
-        return sorted(unquote(entry.removesuffix(self._SUFFIX)) for entry in entries)
+        return sorted(unquote(entry.removesuffix(self._SUFFIX)) for entry in entries if entry.endswith(self._SUFFIX))
 
     def __contains__(self, name: str) -> bool:
         return exists(self._spark, self._entry(name))

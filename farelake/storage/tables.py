@@ -1,7 +1,7 @@
 """Parquet tables in layer folders, and the ways the jobs write them.
 
-A table is a plain Parquet folder that any tool can read. Its bookkeeping lies in the same folder
-under names that start with an underscore, so it disappears when the table is replaced:
+A table is a plain Parquet folder that any tool can read, and only Spark's own writer changes its
+data. Its bookkeeping lies in the same folder under names that start with an underscore:
 
 ``_COMPLETE``  written last; without it the table is half-written and is not read
 ``_loads``     the loads (files, batches, runs) that the table holds
@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.storage import files
-from farelake.storage.scratch import ddl, literal_rows, new_folder
+from farelake.storage.scratch import cached, ddl, literal_rows, new_folder
 
 Partitions = Collection[str | None]
 Transform = Callable[[DataFrame], DataFrame]
 
-# Spark's folder name for a null partition value, and the characters it escapes in other values.
+# Spark's folder name for a null or empty partition value, and the characters it escapes in others.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
@@ -37,15 +37,24 @@ class IncompleteTableError(RuntimeError):
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The folder level of a table: one of its columns, or a SQL ``expression`` over them."""
+    """The folder level of a table: a SQL ``expression`` over its columns, stored as ``column``.
+
+    If every task holds a little of many partitions, they are ``scattered``, and rows are rebalanced
+    before a write. That avoids a sliver of a file per task and partition, and unlike a plain
+    repartition it still splits a busy partition over several tasks.
+    """
 
     column: str
     data_type: str
-    expression: str | None = None
+    expression: str
+    scattered: bool = False
+
+
+BY_SOURCE_FILE = Partitioning("source_file", "string", "file_month")
 
 
-def by_day(time: str, column: str) -> Partitioning:
-    return Partitioning(column, "date", f"CAST({time} AS DATE)")
+def by_day(time: str) -> Partitioning:
+    return Partitioning("day_start", "date", f"CAST({time} AS DATE)", scattered=True)
 
 
 def by_month(time: str) -> Partitioning:
@@ -53,7 +62,7 @@ def by_month(time: str) -> Partitioning:
 
 
 def by_hash(*keys: str, shards: int) -> Partitioning:
-    return Partitioning("shard", "int", f"pmod(hash({', '.join(keys)}), {shards})")
+    return Partitioning("shard", "int", f"pmod(hash({', '.join(keys)}), {shards})", scattered=True)
 
 
 @dataclass(frozen=True)
@@ -66,6 +75,10 @@ class TableSpec:
     partitioning: Partitioning | None = None
     order_by: tuple[str, ...] = ()
 
+    @property
+    def full_name(self) -> str:
+        return f"{self.layer}_{self.name}"
+
 
 class Warehouse:
     """A root folder with one subfolder per layer. Without ``root``, a new one in the shared folder."""
@@ -93,8 +106,11 @@ class Table:
         self._pending = f"{path}/_pending/rows"
         self._staged_loads = files.Ledger(spark, f"{self._pending}/_staged")
 
+    def exists(self) -> bool:
+        return files.exists(self.spark, self._marker)
+
     def is_complete(self) -> bool:
-        return files.exists(self.spark, self._marker) and not self._unpublished_loads()
+        return self.exists() and not self._unpublished_loads()
 
     def create_if_absent(self) -> Table:
         if not files.exists(self.spark, self.path):
@@ -109,36 +125,26 @@ class Table:
         columns = {**self.spec.columns, **({layout.column: layout.data_type} if layout else {})}
         rows = self.spark.read.schema(ddl(columns)).parquet(self.path)
         if partitions is not None:
-            value = F.col(layout.column).cast("string")
-            wanted = value.isin([partition for partition in partitions if partition is not None])
-            rows = rows.where(wanted | value.isNull() if None in partitions else wanted)
-        return rows.select(*self.spec.columns)
+            value = F.expr(f"coalesce(CAST({layout.column} AS STRING), '')")
+            rows = rows.where(value.isin([partition or "" for partition in partitions]))
+        return rows.drop(layout.column) if layout else rows
 
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """The partitions that ``rows`` belong to: at most one value per folder."""
-        layout = self.spec.partitioning
-        values = rows.selectExpr(f"{layout.expression or layout.column} AS value").distinct()
+        values = rows.selectExpr(f"{self.spec.partitioning.expression} AS value").distinct()
         return [row.value for row in values.selectExpr("CAST(value AS STRING) AS value").collect()]
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the declared columns and types, grouped as they will be written.
-
-        A derived partition value is scattered over the input, so the rows are rebalanced on it.
-        That avoids a sliver of a file per task and day, and still splits a busy day over tasks.
-        """
-        rows = self._conform(rows)
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with exactly the declared columns and types, followed by the partition value."""
+        columns = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.spec.columns.items()]
         layout = self.spec.partitioning
-        if layout and layout.expression:
-            rows = rows.withColumn(layout.column, F.expr(layout.expression)).hint("rebalance", layout.column)
-        if not self.spec.order_by:
-            return rows
-        if layout:
-            return rows.sortWithinPartitions(layout.column, *self.spec.order_by)
-        return rows.orderBy(*self.spec.order_by)
-
-    def replace(self, rows: DataFrame) -> Table:
+        return rows.selectExpr(*columns, *([f"{layout.expression} AS {layout.column}"] if layout else []))
+
+    def replace(self, rows: DataFrame, load_id: str | None = None) -> Table:
         """Make ``rows`` the whole table."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        if load_id is not None:
+            self.loads.record(load_id)
         files.write_text(self.spark, self._marker)
         return self
 
@@ -147,50 +153,52 @@ class Table:
         self._writer(rows).mode("append").parquet(self.path)
         return self
 
-    def replace_partitions(self, rows: DataFrame, emptied: Partitions = ()) -> Table:
-        """Replace the partitions that ``rows`` fall in, and empty those in ``emptied``.
+    def replace_partitions(self, rows: DataFrame, expected: Partitions = ()) -> Table:
+        """Replace the partitions that ``rows`` fall in, and empty the ``expected`` ones that get no row.
 
         The files of all other partitions are not touched. ``rows`` must not come from this table;
         use :meth:`update` for that.
         """
         self.create_if_absent()
+        folders = map(self._partition_path, expected)
+        before = {folder: files.list_names(self.spark, folder) for folder in folders}
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        for partition in emptied:
-            nothing = literal_rows(self.spark, [], self.spec.columns).drop(self.spec.partitioning.column)
-            nothing.write.mode("overwrite").parquet(self._partition_path(partition))
+        for folder, names in before.items():
+            # Every write names its files anew, so unchanged names mean that no row came.
+            if names and names == files.list_names(self.spark, folder):
+                literal_rows(self.spark, [], self.spec.columns).write.mode("overwrite").parquet(folder)
         return self
 
-    def update(self, partitions: Partitions, transform: Transform, load_id: str | None = None) -> bool:
-        """Replace ``partitions`` by ``transform`` of their stored rows, at most once per ``load_id``.
+    def update(self, partitions: Partitions, transform: Transform, load_id: str | None = None) -> Table:
+        """Replace ``partitions`` by ``transform`` of their stored rows.
 
         The new rows are staged in full before any stored file changes. A stop while staging leaves
-        the table as it was; after a stop while publishing, the next write publishes the staged
+        the table as it was; after a stop while publishing, :meth:`recover` publishes the staged
         rows again. ``transform`` may add and change rows but must leave no partition empty.
-        Returns False if the table already held the load.
         """
-        if not self._is_new(load_id):
-            return False
-        self._stage_and_publish(transform(self.read(partitions)), load_id)
-        return True
+        rows = transform(self.recover().read(partitions))
+        self.conform(rows).drop(self.spec.partitioning.column).write.mode("overwrite").parquet(self._pending)
+        self._staged_loads.record(uuid.uuid4().hex if load_id is None else load_id)
+        return self.recover()
 
     def merge(self, changes: DataFrame, combine: Transform, load_id: str | None = None) -> bool:
-        """:meth:`update` the partitions that ``changes`` touch.
+        """:meth:`update` the partitions that ``changes`` touch, at most once per ``load_id``.
 
-        ``combine`` gets the stored rows of those partitions together with ``changes``, told apart
-        by the flag ``is_change``, and reduces them to the rows to store.
+        ``changes`` must be fit to store as they are, which is what happens to a table's first load.
+        Later, ``combine`` gets them together with the stored rows of their partitions, told apart by
+        the flag ``is_change``, and returns the rows to store. False if the table held the load.
         """
-        if not self._is_new(load_id):
-            return False
-        changes = changes.withColumn("is_change", F.lit(True))
-        if not self.read().inputFiles():
-            self._stage_and_publish(combine(changes), load_id)
+        if not self.exists():
+            self.replace(changes, load_id)
             return True
-        changes.persist()
-        try:
-            stored = self.read(self.partitions_of(changes)).withColumn("is_change", F.lit(False))
-            self._stage_and_publish(combine(stored.unionByName(changes, allowMissingColumns=True)), load_id)
-        finally:
-            changes.unpersist()
+        if load_id is not None and load_id in self.recover().loads:
+            return False
+        with cached(changes.select(*self.spec.columns, F.lit(True).alias("is_change"))) as flagged:
+            self.update(
+                self.partitions_of(flagged),
+                lambda stored: combine(stored.withColumn("is_change", F.lit(False)).unionByName(flagged)),
+                load_id,
+            )
         return True
 
     def recover(self) -> Table:
@@ -200,26 +208,16 @@ class Table:
             self.loads.record(load_id)
         return self
 
-    def _is_new(self, load_id: str | None) -> bool:
-        if not self.spec.partitioning:
-            raise ValueError(f"{self.spec.name} has no partitions to update; replace it instead")
-        self.create_if_absent().recover()
-        return load_id is None or load_id not in self.loads
-
-    def _stage_and_publish(self, rows: DataFrame, load_id: str | None) -> None:
-        self._conform(rows).write.mode("overwrite").parquet(self._pending)
-        self._staged_loads.record(uuid.uuid4().hex if load_id is None else load_id)
-        self.recover()
-
     def _unpublished_loads(self) -> list[str]:
         return [load_id for load_id in self._staged_loads.names() if load_id not in self.loads]
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.spec.columns.items()))
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        writer = self.arrange(rows).write
-        return writer.partitionBy(self.spec.partitioning.column) if self.spec.partitioning else writer
+        rows, layout, order = self.conform(rows), self.spec.partitioning, self.spec.order_by
+        if not layout:
+            return (rows.orderBy(*order) if order else rows).write
+        if layout.scattered:
+            rows = rows.hint("rebalance", layout.column)
+        return rows.sortWithinPartitions(layout.column, *order).write.partitionBy(layout.column)
 
     def _partition_path(self, partition: str | None) -> str:
         name = _ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", partition) if partition else _NULL_PARTITION
