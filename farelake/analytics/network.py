@@ -52,9 +52,11 @@ def market_areas(trips: DataFrame) -> DataFrame:
     """Per month, the groups that form when every zone is tied to the zone most of its trips go to."""
     rides = billed(trips, PICKUP, *ROUTE).withColumnsRenamed(_AS_EDGE).where("source <> target")
     flows = rides.groupBy(month_start(PICKUP).alias("month"), "source", "target").count()
-    ties = materialize(flows.groupBy("month", "source").agg(F.expr("min(struct(-count, target)).target AS target")))
-    main_destinations = ties.selectExpr("month", "source AS node", "target AS main_destination")
-    return lookup_join(connected_components(ties, ["month"]), main_destinations, ["month", "node"]).selectExpr(
+    ends = flows.selectExpr("month", "stack(2, source, struct(-count AS rank, target), target, NULL) AS (node, choice)")
+    zones = materialize(ends.groupBy("month", "node").agg(F.expr("min(choice).target AS main_destination")))
+    # A zone with arrivals only is tied to itself, which keeps it in the graph.
+    ties = zones.selectExpr("month", "node AS source", "nvl(main_destination, node) AS target")
+    return lookup_join(connected_components(ties, ["month"]), zones, ["month", "node"]).selectExpr(
         "month", "node AS location_id", "main_destination", "component AS area_id", "size AS area_zones"
     )
 

@@ -65,15 +65,11 @@ def merge_responses(warehouse: Warehouse, responses: DataFrame) -> None:
             warehouse.spark,
             [
                 partial(warehouse[POINT_HOURS].merge, point_readings(parsed), newest_readings),
-                partial(warehouse[UNMERGED_RESPONSES].merge, parsed.where("problem IS NOT NULL"), _each_response_once),
+                partial(warehouse[UNMERGED_RESPONSES].add_unseen, parsed.where("problem IS NOT NULL")),
             ],
         )
 
 
-def _each_response_once(responses: DataFrame) -> DataFrame:
-    return responses.drop("is_change").distinct()
-
-
 def _months_of(responses: DataFrame) -> list[date]:
     return sorted(month for (month,) in responses.select(F.trunc("fetched_at", "month")).distinct().collect())
 

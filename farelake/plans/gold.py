@@ -45,8 +45,12 @@ def trips_and_fare() -> list[Column]:
     return [trip_count(), F.expr("sum(total_amount) AS total_fare")]
 
 
+def means() -> list[Column]:
+    return [F.expr("avg(total_amount) AS avg_fare"), F.expr("avg(trip_distance) AS avg_distance")]
+
+
 def trips_and_means() -> list[Column]:
-    return [trip_count(), F.expr("avg(total_amount) AS avg_fare"), F.expr("avg(trip_distance) AS avg_distance")]
+    return [trip_count(), *means()]
 
 
 def hourly_metrics(silver_trips: DataFrame) -> DataFrame:

@@ -26,13 +26,11 @@ class SourceFolder:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(ddl(SOURCE_TABLES[table])).parquet(self.path(table))
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, table: str, files_per_batch: int) -> DataFrame:
         """The table's files as they arrive, at most ``files_per_batch`` at a time."""
-        reader = self.spark.readStream.schema(ddl(SOURCE_TABLES[table]))
         # By default, files a week older than the newest one are skipped. Late files must count.
-        reader = reader.option("maxFileAge", "36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+        reader = self.spark.readStream.schema(ddl(SOURCE_TABLES[table])).options(**options)
         path = self.path(table)
         if files.is_file(self.spark, path):
             # A stream takes a folder or a pattern, so a single file is given as a pattern.

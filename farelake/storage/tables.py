@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.operators.dedup import unseen_rows
 from farelake.storage import files
 from farelake.storage.scratch import cached, ddl, literal_rows, new_folder
 
@@ -148,11 +149,6 @@ class Table:
         files.write_text(self.spark, self._marker)
         return self
 
-    def append(self, rows: DataFrame) -> Table:
-        self.create_if_absent()
-        self._writer(rows).mode("append").parquet(self.path)
-        return self
-
     def replace_partitions(self, rows: DataFrame, expected: Partitions = ()) -> Table:
         """Replace the partitions that ``rows`` fall in, and empty the ``expected`` ones that get no row.
 
@@ -185,22 +181,29 @@ class Table:
         """:meth:`update` the partitions that ``changes`` touch, at most once per ``load_id``.
 
         ``changes`` must be fit to store as they are, which is what happens to a table's first load.
-        Later, ``combine`` gets them together with the stored rows of their partitions, told apart by
-        the flag ``is_change``, and returns the rows to store. False if the table held the load.
+        Later, ``combine`` gets them together with the stored rows of their partitions and returns
+        the rows to store. False if the table held the load.
         """
         if not self.exists():
             self.replace(changes, load_id)
             return True
         if load_id is not None and load_id in self.recover().loads:
             return False
-        with cached(changes.select(*self.spec.columns, F.lit(True).alias("is_change"))) as flagged:
-            self.update(
-                self.partitions_of(flagged),
-                lambda stored: combine(stored.withColumn("is_change", F.lit(False)).unionByName(flagged)),
-                load_id,
-            )
+        with cached(changes.select(*self.spec.columns)) as rows:
+            self.update(self.partitions_of(rows), lambda stored: combine(stored.unionByName(rows)), load_id)
         return True
 
+    def add_unseen(self, rows: DataFrame) -> Table:
+        """Append those of ``rows`` that the table does not hold yet, each once, which makes it safe to repeat.
+
+        Equal rows share a partition, so only the partitions of ``rows`` are searched.
+        """
+        rows = rows.select(*self.spec.columns)
+        if not self.exists():
+            return self.replace(rows.distinct())
+        self._writer(unseen_rows(rows, self.read(self.partitions_of(rows)))).mode("append").parquet(self.path)
+        return self
+
     def recover(self) -> Table:
         """Finish an update that was stopped while it was being published."""
         for load_id in self._unpublished_loads():
