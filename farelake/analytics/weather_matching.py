@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import add_hours, hour_start, minutes_between, to_gmt
-from farelake.functions.geo import outline_latitudes, outline_longitudes
 from farelake.operators.lookup import lookup_join
 from farelake.operators.nearest import nearest_point
 from farelake.plans.cleaning import billed
@@ -14,6 +13,7 @@ from farelake.plans.gold import pickup_hour, trip_count
 from farelake.sources.folder import SourceFolder
 from farelake.sources.schemas import CITY_TIME_ZONE, POINT, READINGS
 from farelake.sources.weather import parse_responses, point_readings
+from farelake.sources.zones import zone_centres
 from farelake.storage.scratch import materialize
 
 LONGEST_INTERPOLATION_HOURS = 12
@@ -82,15 +82,6 @@ def weather_gap_fill(spark: SparkSession, source_dir: str) -> DataFrame:
     return hours.fillna({"temperature_source": "missing"})
 
 
-def zone_centres(raw_zones: DataFrame) -> DataFrame:
-    """Per ``location_id``, the middle of the bounding box around all its outlines."""
-    vertices = raw_zones.select(
-        "location_id", outline_latitudes("the_geom").alias("latitude"), outline_longitudes("the_geom").alias("longitude")
-    )
-    middles = [F.expr(f"(min(array_min({axis})) + max(array_max({axis}))) / 2 AS {axis}") for axis in POINT]
-    return vertices.groupBy("location_id").agg(*middles).dropna()
-
-
 def with_nearest_weather(trips: DataFrame, raw_zones: DataFrame, responses: DataFrame) -> DataFrame:
     """Billed trips per zone and hour, with the readings of the weather point nearest to the zone.
 

@@ -22,6 +22,12 @@ class Period:
         if self.end <= self.start:
             raise ValueError(f"a period must end after it starts, got {self}")
 
+    @classmethod
+    def parse(cls, text: str) -> Period:
+        """From text such as ``2024-01-01..2024-02-01``."""
+        start, end = text.split("..")
+        return cls(date.fromisoformat(start), date.fromisoformat(end))
+
     @classmethod
     def month_of(cls, day: date) -> Period:
         return cls(day.replace(day=1), date(day.year + day.month // 12, day.month % 12 + 1, 1))

@@ -9,20 +9,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.clock import hour_start, month_label
+from farelake.functions.clock import hour_start, minutes_between, month_label
 from farelake.operators.lookup import lookup_join
-from farelake.sources.schemas import PICKUP, ZONE_ID_OF
+from farelake.sources.schemas import DROPOFF, PICKUP, ZONE_ID_OF
 
 # Leaves out refunds, which are negative, and records without an amount.
 IS_BILLED = "total_amount >= 0"
 IS_CLEAN = f"{PICKUP} IS NOT NULL AND {IS_BILLED} AND pickup_borough IS NOT NULL"
 
+# Models learn only from rides within these limits.
+HAS_PLAUSIBLE_DISTANCE = "trip_distance > 0 AND trip_distance <= 100"
+SHORTEST_RIDE_MINUTES, LONGEST_RIDE_MINUTES = 1, 180
+
 
 def billed(trips: DataFrame, *required: str) -> DataFrame:
     """The trips with a total of at least 0 and a value in each ``required`` column."""
     return trips.where(" AND ".join([IS_BILLED, *(f"{name} IS NOT NULL" for name in required)]))
 
 
+def plausible_rides(trips: DataFrame) -> DataFrame:
+    """The trips with a believable distance and duration, which is added as ``minutes``."""
+    rides = trips.where(HAS_PLAUSIBLE_DISTANCE).withColumn("minutes", minutes_between(PICKUP, DROPOFF))
+    return rides.where(F.col("minutes").between(SHORTEST_RIDE_MINUTES, LONGEST_RIDE_MINUTES))
+
+
 def with_zone(rows: DataFrame, zones: DataFrame, role: str) -> DataFrame:
     """Add the borough and zone name of the ``pickup`` or ``dropoff``; null where the id is not listed."""
     key = ZONE_ID_OF[role]

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.csv_text import parse_decimal, parse_id, split_record
+from farelake.functions.geo import outline_latitudes, outline_longitudes
 from farelake.operators.dedup import keep_greatest
-from farelake.sources.schemas import ZONE_COLUMNS
+from farelake.sources.schemas import POINT, ZONE_COLUMNS
 from farelake.storage.scratch import ddl
 
 # The header of the zone CSV file, in file order.
@@ -44,6 +45,15 @@ def zone_lookup(zones: DataFrame) -> DataFrame:
     return one_row_per_zone(zones.select("location_id", "zone", "borough").where("location_id IS NOT NULL"))
 
 
+def zone_centres(raw_zones: DataFrame) -> DataFrame:
+    """Per ``location_id``, the middle of the bounding box around all its outlines."""
+    vertices = raw_zones.select(
+        "location_id", outline_latitudes("the_geom").alias("latitude"), outline_longitudes("the_geom").alias("longitude")
+    )
+    middles = [F.expr(f"(min(array_min({axis})) + max(array_max({axis}))) / 2 AS {axis}") for axis in POINT]
+    return vertices.groupBy("location_id").agg(*middles).dropna()
+
+
 def parse_zone_lines(lines: DataFrame) -> DataFrame:
     """Add the zone columns and a ``status`` to the raw ``line`` records of an export.
 
