@@ -45,7 +45,7 @@ def build(warehouse: Warehouse, period: Period) -> None:
     the zone list, however many trips there are.
     """
     hours = datasets.complete_rows(warehouse[gold.HOURLY].read()).where(period.contains("hour"))
-    days = datasets.complete_rows(warehouse[gold.DAILY].read()).where(period.contains("day"))
+    days = datasets.complete_rows(warehouse[gold.DAILY].read().drop("total_fare")).where(period.contains("day"))
     contents = [
         (VOLUME, hours),
         (MOVING_AVERAGE, datasets.weekly_moving_average(hours, period)),

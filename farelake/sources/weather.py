@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import TIME_LABEL, add_hours, from_gmt, parse_time_label, to_gmt
@@ -33,27 +33,38 @@ def read_weather_documents(spark: SparkSession, path: str) -> DataFrame:
     return reader.json(path).withColumn("response_id", F.expr("nvl(response_id, xxhash64(_metadata.file_name, hourly))"))
 
 
+def _parse_in_envelope(hourly_type: str) -> Column:
+    """``body`` as the only element of the list ``_items``, with ``_odd`` set if it does not fit the type.
+
+    ``from_json`` ignores whatever follows the first value. The envelope is ``_closed`` only if nothing does.
+    """
+    envelope = F.concat(F.lit('{"_items":['), "body", F.lit('],"_closed":true}'))
+    return F.from_json(envelope, f"_items array<struct<hourly: {hourly_type}>>, _closed boolean, _odd string", _STRICT_JSON)
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add ``hourly``, the lists of each raw ``body``, and the ``problem`` that makes it unusable.
 
     The problem is ``unreadable`` unless the body is exactly one valid JSON object, ``no_data`` if it
     has no list of times, and otherwise null. ``body`` is kept only where there is a problem.
 
-    ``from_json`` ignores whatever follows the first value, so the body is parsed inside an envelope
-    whose end is reached only if nothing follows. The rare bodies that do not fit the schema get a
-    slower second look, in which a reading of the wrong type costs only itself and not its list.
+    The rare bodies that do not fit the schema get a slower second look, in which a reading of the
+    wrong type costs only itself and not its list.
     """
-    envelope = F.concat(F.lit('{"_items":['), "body", F.lit('],"_closed":true}'))
-    schema = f"_items array<struct<hourly: {HOURLY_TYPE}>>, _closed boolean, _odd string"
     # As a generator the parser runs once per row; as a plain column, once more for every filter on it.
-    parser = F.inline(F.array(F.from_json(envelope, schema, _STRICT_JSON)))
-    parsed = spread_if_small(responses, "response_id").select("*", parser)
-    read = parsed.selectExpr(
+    parser = F.explode(F.array(_parse_in_envelope(HOURLY_TYPE)))
+    parsed = spread_if_small(responses, "response_id").withColumn("_typed", parser)
+    checked = parsed.withColumn("_untyped", F.when(F.isnotnull("_typed._odd"), _parse_in_envelope("string")))
+
+    def is_one_object(envelope: str) -> str:
+        items = f"{envelope}._items"
+        return f"({envelope}._odd IS NULL AND {envelope}._closed AND size({items}) = 1 AND get({items}, 0) IS NOT NULL)"
+
+    read = checked.selectExpr(
         *RESPONSE_COLUMNS,
         "body",
-        """if(_odd IS NULL, _closed AND size(_items) = 1 AND get(_items, 0) IS NOT NULL,
-              json_array_length('[' || body || ']') = 1 AND json_object_keys(body) IS NOT NULL) AS _readable""",
-        f"""if(_odd IS NULL, get(_items, 0).hourly,
+        f"{is_one_object('_typed')} OR {is_one_object('_untyped')} AS _readable",
+        f"""if(_typed._odd IS NULL, get(_typed._items, 0).hourly,
                try_variant_get(try_parse_json(body), '$.hourly', '{HOURLY_TYPE}')) AS hourly""",
     )
     problem = "CASE WHEN _readable IS NOT TRUE THEN 'unreadable' WHEN hourly.time IS NULL THEN 'no_data' END"
