@@ -22,7 +22,8 @@ SKETCH_BITS = 14
 
 
 def _clean_trips_by_day(sources: SourceFolder) -> DataFrame:
-    return clean_trips(sources.trips(), sources.zone_lookup()).select(pickup_day(), "pickup_borough", *TRIP_FACTS, *ROUTE)
+    trips = clean_trips(sources.trips(), sources.zone_lookup())
+    return trips.select(pickup_day(), "pickup_borough", *TRIP_FACTS, *ROUTE)
 
 
 def approx_fare_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ paired AS (
     JOIN trips_per_hour ON trips_per_hour.hour = readings.hour - INTERVAL 1 HOUR * shift_hours
 )
 SELECT metric, shift_hours, count(reading) AS pairs,
-       if(count(DISTINCT reading) > 1 AND count(DISTINCT total_trips) > 1, corr(total_trips, reading), NULL) AS correlation
+       if(count(DISTINCT reading) > 1 AND count(DISTINCT total_trips) > 1, corr(total_trips, reading), NULL)
+           AS correlation
 FROM shifts LEFT JOIN paired USING (metric, shift_hours)
 GROUP BY ALL

@@ -10,7 +10,7 @@ cells AS (
     FROM (SELECT *, unnest(names) AS metric_x, unnest(figures) AS x FROM measured)
 )
 SELECT pickup_borough, metric_x, metric_y, count(x + y) AS pairs,
-       if(count(DISTINCT x) FILTER (y IS NOT NULL) > 1 AND count(DISTINCT y) FILTER (x IS NOT NULL) > 1, corr(x, y), NULL)
-           AS correlation
+       if(count(DISTINCT x) FILTER (y IS NOT NULL) > 1 AND count(DISTINCT y) FILTER (x IS NOT NULL) > 1,
+          corr(x, y), NULL) AS correlation
 FROM cells
 GROUP BY ALL

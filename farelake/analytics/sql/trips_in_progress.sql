@@ -13,7 +13,8 @@ peaks AS (
     GROUP BY ALL
 )
 SELECT hour, count(*) AS active_trips,
-       sum(date_diff('second', greatest(since, hour), least(until, hour + INTERVAL 1 HOUR)))::BIGINT AS occupied_seconds,
+       sum(date_diff('second', greatest(since, hour), least(until, hour + INTERVAL 1 HOUR)))::BIGINT
+           AS occupied_seconds,
        peak_trips
 FROM pieces JOIN peaks USING (hour)
 GROUP BY hour, peak_trips

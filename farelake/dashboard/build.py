@@ -29,7 +29,13 @@ DAY_PROFILE = TableSpec("dashboard", "day_profile", {"hour_of_day": "int", "hour
 BOROUGHS = TableSpec(
     "dashboard",
     "boroughs",
-    {"pickup_borough": "string", "total_trips": "bigint", "percentage": "double", "bar_order": "int", "label": "string"},
+    {
+        "pickup_borough": "string",
+        "total_trips": "bigint",
+        "percentage": "double",
+        "bar_order": "int",
+        "label": "string",
+    },
 )
 TABLES = (VOLUME, MOVING_AVERAGE, CORRELATIONS, TREND, DAY_PROFILE, BOROUGHS)
 

@@ -48,7 +48,9 @@ def _text(x: float, y: float, text: str, anchor: str) -> str:
     return f'<text x="{x}" y="{y + 4}" text-anchor="{anchor}">{escape(text)}</text>'
 
 
-def _frame(points: Sequence[Point], x_label: Callable[[float], str], inset: float = 0) -> tuple[_Axis, _Axis, list[str]]:
+def _frame(
+    points: Sequence[Point], x_label: Callable[[float], str], inset: float = 0
+) -> tuple[_Axis, _Axis, list[str]]:
     """Axes that hold ``points`` and zero, and their grid lines and labels."""
     x = _Axis([point.x for point in points], LEFT + inset, RIGHT - inset)
     y = _Axis([0, *(point.y for point in points)], BOTTOM, TOP)

@@ -18,6 +18,7 @@ from farelake.plans.gold import HOURLY_METRICS
 
 # The borough axis runs this far past the longest bar, to leave room for its label.
 AXIS_HEADROOM = 1.15
+_HOUR = "%d %b %H:%M"
 
 
 def render_page(
@@ -31,8 +32,8 @@ def render_page(
 ) -> str:
     """The page for the rows of the six datasets, which may come in any order."""
     panels = [
-        _panel("Trips per hour", volume, "total_trips", lambda rows: _over_time(rows, "total_trips", period)),
-        _panel("Seven-day mean of trips per hour", moving_average, "moving_avg", lambda rows: _over_time(rows, "moving_avg", period)),
+        _time_panel("Trips per hour", volume, "total_trips", period),
+        _time_panel("Seven-day mean of trips per hour", moving_average, "moving_avg", period),
         _panel("Correlation of the hourly metrics", correlations, "correlation", _correlations),
         _panel("Trips per hour against temperature", trend, "temperature", _temperature_trend),
         _panel("Mean trips by hour of the day", day_profile, "avg_trips", _day_profile),
@@ -61,13 +62,19 @@ def _panel(title: str, rows: Sequence[Row], needed: str, draw: Callable[[Sequenc
 
 
 def _cell(value: object) -> str:
-    return f"<td>{value:,.2f}</td>" if isinstance(value, float) else f"<td>{'' if value is None else escape(str(value))}</td>"
+    if isinstance(value, float):
+        return f"<td>{value:,.2f}</td>"
+    return f"<td>{'' if value is None else escape(str(value))}</td>"
 
 
-def _over_time(rows: Sequence[Row], column: str, period: Period) -> str:
+def _time_panel(title: str, hours: Sequence[Row], column: str, period: Period) -> str:
     start, day = datetime.fromordinal(period.start.toordinal()), timedelta(days=1)
-    points = [Point((row.hour - start) / day, row[column], f"{row.hour:%d %b %H:%M}: {row[column]:,g}") for row in rows]
-    return charts.line_chart(points, lambda days: f"{start + days * day:%d %b}")
+
+    def draw(rows: Sequence[Row]) -> str:
+        points = [Point((row.hour - start) / day, row[column], f"{row.hour:{_HOUR}}: {row[column]:,g}") for row in rows]
+        return charts.line_chart(points, lambda days: f"{start + days * day:%d %b}")
+
+    return _panel(title, hours, column, draw)
 
 
 def _correlations(rows: Sequence[Row]) -> str:
@@ -76,7 +83,7 @@ def _correlations(rows: Sequence[Row]) -> str:
 
 def _temperature_trend(rows: Sequence[Row]) -> str:
     hours = [
-        Point(row.temperature, row.total_trips, f"{row.hour:%d %b %H:%M}: {row.total_trips:,} at {row.temperature:g} °C")
+        Point(row.temperature, row.total_trips, f"{row.hour:{_HOUR}}: {row.total_trips:,} at {row.temperature:g} °C")
         for row in rows
     ]
     line = [Point(row.temperature, row.fitted, "") for row in _drawable(rows, "fitted")]

@@ -48,7 +48,8 @@ def monthly_account(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
             .agg(F.expr("count(*) AS silver_rows"), F.expr("sum(total_amount) AS total_fare")),
         ]
     )
-    return figures.groupBy("file_month").agg(*(F.expr(f"nvl(sum({name}), 0) AS {name}") for name in figures.columns[1:]))
+    sums = [F.expr(f"nvl(sum({name}), 0) AS {name}") for name in figures.drop("file_month").columns]
+    return figures.groupBy("file_month").agg(*sums)
 
 
 def monthly_backfill(

@@ -7,10 +7,9 @@ from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.operators.shape import union_all
+from farelake.operators.shape import standardize, union_all
 from farelake.parallel import run_together
 from farelake.sources.schemas import TRIP_COLUMNS
 from farelake.storage.scratch import literal_rows
@@ -33,12 +32,6 @@ def differences(schema: StructType, standard: Mapping[str, str]) -> Iterator[tup
             yield name, "unknown", kind, None
 
 
-def standardize(rows: DataFrame, standard: Mapping[str, str]) -> DataFrame:
-    """``rows`` with exactly the ``standard`` columns. Names match in any case; a missing column is null."""
-    written = {name.lower(): F.col(f"`{name}`") for name in rows.columns}
-    return rows.select(*(written.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in standard.items()))
-
-
 def load_drifted_files(warehouse: Warehouse, paths: Sequence[str]) -> DataFrame:
     """Store the Parquet files at ``paths`` as one table with the standard schema, and report their drift.
 
@@ -51,6 +44,7 @@ def load_drifted_files(warehouse: Warehouse, paths: Sequence[str]) -> DataFrame:
     for path, rows in zip(paths, opened):
         paths_by_schema[rows.schema].append(path)
         report += [(path, *difference) for difference in differences(rows.schema, TRIP_COLUMNS)]
-    scans = [standardize(spark.read.schema(schema).parquet(*same), TRIP_COLUMNS) for schema, same in paths_by_schema.items()]
     warehouse[DRIFT_REPORT].replace(literal_rows(spark, report, DRIFT_REPORT.columns))
-    return warehouse[STANDARD_TRIPS].replace(union_all(scans or [literal_rows(spark, [], TRIP_COLUMNS)])).read()
+    scans = [spark.read.schema(schema).parquet(*alike) for schema, alike in paths_by_schema.items()]
+    tables = [standardize(scan, TRIP_COLUMNS) for scan in scans] or [literal_rows(spark, [], TRIP_COLUMNS)]
+    return warehouse[STANDARD_TRIPS].replace(union_all(tables)).read()

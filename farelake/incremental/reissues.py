@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.numbers import sum_where
 from farelake.operators.shape import union_all
+from farelake.parallel import run_together
 from farelake.plans.cleaning import IS_BILLED, clean_trips
 from farelake.plans.gold import DAILY_COLUMNS, pickup_day, trips_and_fare
 from farelake.sources.folder import SourceFolder
@@ -39,8 +41,9 @@ def _daily(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def store_original_days(warehouse: Warehouse, trips: DataFrame, zones: DataFrame) -> None:
     """Store trips and daily gold with a folder per day, so that a day can be replaced by itself."""
-    stored = warehouse[REVISED_TRIPS].replace(trips.withColumn("revision", F.lit(None))).read()
-    warehouse[REVISED_DAILY].replace(_daily(stored, zones))
+    originals = trips.withColumn("revision", F.lit(None).cast("int"))
+    contents = [(REVISED_TRIPS, originals), (REVISED_DAILY, _daily(originals, zones))]
+    run_together(warehouse.spark, [partial(warehouse[table].replace, rows) for table, rows in contents])
 
 
 def apply_reissues(warehouse: Warehouse, reissues: DataFrame, zones: DataFrame) -> list[str]:
@@ -68,7 +71,7 @@ def reissued_days_replace(spark: SparkSession, source_dir: str, root: str | None
     """
     warehouse, sources = Warehouse(spark, root), SourceFolder(spark, source_dir)
     zones = sources.zone_lookup()
-    if not warehouse[REVISED_DAILY].exists():
+    if not (warehouse[REVISED_TRIPS].exists() and warehouse[REVISED_DAILY].exists()):
         store_original_days(warehouse, sources.trips(), zones)
     apply_reissues(warehouse, sources.read("trip_reissues"), zones)
     return warehouse[REVISED_DAILY].read()

@@ -11,8 +11,10 @@ figures AS (
            (SELECT count(*) FROM earlier WHERE day = service_day) AS old_rows,
            (SELECT count(*) FROM later WHERE day = service_day) AS new_rows,
            (SELECT count(*) FROM kept WHERE day = service_day) AS unchanged,
-           (SELECT coalesce(sum(total_amount), 0) FROM earlier WHERE day = service_day AND total_amount >= 0) AS old_fare,
-           (SELECT coalesce(sum(total_amount), 0) FROM later WHERE day = service_day AND total_amount >= 0) AS new_fare
+           (SELECT coalesce(sum(total_amount), 0) FROM earlier WHERE day = service_day AND total_amount >= 0)
+               AS old_fare,
+           (SELECT coalesce(sum(total_amount), 0) FROM later WHERE day = service_day AND total_amount >= 0)
+               AS new_fare
     FROM latest
 )
 SELECT service_day, revision, old_rows, new_rows, unchanged,

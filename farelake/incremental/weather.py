@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime
 from functools import partial
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import moment
+from farelake.operators.dedup import append_unseen
 from farelake.operators.lookup import lookup_join
 from farelake.parallel import run_together
 from farelake.periods import JANUARY_2024, Period
@@ -16,7 +18,7 @@ from farelake.plans import silver
 from farelake.plans.cleaning import with_weather
 from farelake.plans.gold import pickup_hour
 from farelake.sources.folder import SourceFolder
-from farelake.sources.schemas import PICKUP, POINT, READINGS
+from farelake.sources.schemas import PICKUP, POINT_HOUR_COLUMNS, READINGS
 from farelake.sources.weather import (
     RECENCY,
     UNUSABLE_COLUMNS,
@@ -26,15 +28,13 @@ from farelake.sources.weather import (
     point_readings,
 )
 from farelake.storage.scratch import cached, ddl
-from farelake.storage.tables import TableSpec, Warehouse, by_day, by_month
+from farelake.storage.tables import Table, TableSpec, Warehouse, by_day, by_month
 
 POINT_HOURS = TableSpec(
     "silver",
     "point_weather",
     {
-        **dict.fromkeys(POINT, "double"),
-        "observation_time": "timestamp_ntz",
-        **dict.fromkeys(READINGS, "double"),
+        **POINT_HOUR_COLUMNS,
         **{f"{reading}_version": f"struct<{ddl(RECENCY)}>" for reading in READINGS},
         "last_fetched_at": "timestamp_ntz",
     },
@@ -54,20 +54,24 @@ RESTATED_HOURS = TableSpec(
 )
 
 
+def load_responses(responses: DataFrame, store: Callable[[DataFrame], object], quarantine: Table) -> None:
+    """Parse raw ``responses`` once, hand the usable ones to ``store`` and add the others to ``quarantine``."""
+    with cached(parse_responses(responses)) as parsed:
+        usable, unusable = parsed.where("problem IS NULL"), parsed.where("problem IS NOT NULL")
+        run_together(quarantine.spark, [partial(store, usable), partial(append_unseen, quarantine, unusable)])
+
+
 def merge_responses(warehouse: Warehouse, responses: DataFrame) -> None:
-    """Merge raw ``responses`` into the hourly table of all points, and quarantine the unusable ones.
+    """Merge raw ``responses`` into the hourly table of all points.
 
     Every stored reading carries the version that it came from, so loads may repeat and come in any
     order. Only the months that the responses cover are rewritten.
     """
-    with cached(parse_responses(responses)) as parsed:
-        run_together(
-            warehouse.spark,
-            [
-                partial(warehouse[POINT_HOURS].merge, point_readings(parsed), newest_readings),
-                partial(warehouse[UNMERGED_RESPONSES].add_unseen, parsed.where("problem IS NOT NULL")),
-            ],
-        )
+
+    def store(usable: DataFrame) -> None:
+        warehouse[POINT_HOURS].merge(point_readings(usable), newest_readings)
+
+    load_responses(responses, store, warehouse[UNMERGED_RESPONSES])
 
 
 def _months_of(responses: DataFrame) -> list[date]:
@@ -82,8 +86,7 @@ def weather_upsert(spark: SparkSession, source_dir: str, root: str | None = None
     warehouse, responses = Warehouse(spark, root), SourceFolder(spark, source_dir).read("weather_json")
     for month in _months_of(responses):
         merge_responses(warehouse, responses.where(Period.month_of(month).contains("fetched_at")))
-    stored = warehouse[POINT_HOURS].create_if_absent().read()
-    return stored.select(*POINT, "observation_time", *READINGS, "last_fetched_at")
+    return warehouse[POINT_HOURS].create_if_absent().read().select(*POINT_HOUR_COLUMNS, "last_fetched_at")
 
 
 def outdated_hours(silver_trips: DataFrame, weather: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.clock import HOURS_PER_WEEK, hours_between, is_weekend, moment
+from farelake.functions.clock import HOURS_PER_WEEK, add_hours, hours_between, is_weekend, moment
 from farelake.operators.lookup import lookup_join
 from farelake.operators.series import fill_empty_hours
 from farelake.periods import Period
@@ -45,57 +45,70 @@ ZONE_FACTORS: Factors = (
 )
 
 
-def _learnable_trips(trips: DataFrame, history: Period, whole: Period) -> DataFrame:
-    """Per zone and hour with pickups, ``total_trips`` and the part of them to learn from, ``seen``.
+def _with_calendar(hours: DataFrame, history: Period) -> DataFrame:
+    """Add calendar columns, the ``target`` hour at the same time of the forecast week, and a ``weight``.
 
-    That is none after ``history``. A surge counts for at most twice the zone's third-busiest hour.
+    The weight fades with age, and is 0 after ``history`` so that nothing is learned from there.
     """
-    pickups = billed(trips, "pulocationid").where(whole.contains(PICKUP))
-    totals = pickups.groupBy("pulocationid", pickup_hour()).agg(trip_count())
-    totals = totals.withColumn("seen", F.when(history.contains("hour"), F.col("total_trips")))
-    zone = Window.partitionBy("pulocationid").orderBy(F.desc("seen"))
-    third_busiest = F.nth_value("seen", 3).over(zone.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return totals.withColumn("seen", F.least(F.coalesce("seen", F.lit(0)), 2 * third_busiest))
-
-
-def _with_calendar(hours: DataFrame, history: Period) -> DataFrame:
-    """Add the calendar columns and a ``weight`` that fades with age and is 0 after ``history``."""
-    age_in_weeks = F.ceil(hours_between("hour", moment(history.end)) / HOURS_PER_WEEK)
+    weeks_back = F.ceil(hours_between("hour", moment(history.end)) / HOURS_PER_WEEK)
     return hours.withColumns(
         {
             "hour_of_day": F.hour("hour"),
             "weekday": F.weekday("hour"),
             "weekend": is_weekend("hour"),
-            "weight": F.when(history.contains("hour"), F.pow(0.5, age_in_weeks / HALF_LIFE_WEEKS)).otherwise(0),
+            "target": add_hours("hour", weeks_back * HOURS_PER_WEEK),
+            "weight": F.when(weeks_back > 0, F.pow(0.5, weeks_back / HALF_LIFE_WEEKS)).otherwise(0),
         }
     )
 
 
+def _zone_hours(trips: DataFrame, history: Period) -> DataFrame:
+    """Per zone and hour with pickups, ``total_trips`` and their weighted number, ``seen``.
+
+    A surge is seen as no more than twice the zone's third-busiest hour of ``history``.
+    """
+    totals = billed(trips, "pulocationid").groupBy("pulocationid", pickup_hour()).agg(trip_count())
+    known = F.when(history.contains("hour"), F.col("total_trips"))
+    zone = Window.partitionBy("pulocationid").orderBy(known.desc())
+    third_busiest = F.nth_value(known, 3).over(zone.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    seen = F.col("weight") * F.least("total_trips", 2 * third_busiest)
+    return _with_calendar(totals, history).select(*totals.columns, "target", seen.alias("seen"))
+
+
 def _apply_factors(hours: DataFrame, factors: Factors) -> DataFrame:
     for columns, prior in factors:
         alike = f"OVER (PARTITION BY {', '.join(columns)})"
-        ratio = f"(sum(weight * seen) {alike} + {prior}) / (sum(weight * expected) {alike} + {prior})"
+        ratio = f"(sum(seen) {alike} + {prior}) / (sum(weight * expected) {alike} + {prior})"
         hours = hours.withColumn("expected", F.expr(f"expected * {ratio}"))
     return hours
 
 
+def _city_forecast(zone_hours: DataFrame, calendar: DataFrame, weather: DataFrame, history: Period) -> DataFrame:
+    """The trips ``expected`` in each hour of the forecast week, and the ``weight`` of history behind one of them."""
+    warmth = f"floor(temperature / {DEGREES_PER_BAND}) AS warmth"
+    hours = lookup_join(calendar, weather.selectExpr("hour", "precipitation > 0 AS is_wet", warmth), "hour")
+    hours = hours.join(zone_hours.groupBy("hour").agg(F.sum("seen").alias("seen")), "hour", "left").fillna({"seen": 0})
+    fitted = _apply_factors(_with_calendar(hours, history).withColumn("expected", F.lit(1.0)), CITY_FACTORS)
+    forecast = "max_by(expected, hour)"
+    slots = fitted.groupBy("target", "hour_of_day", "weekday", "weekend")
+    totals = slots.agg(F.expr(f"{forecast} AS expected"), F.expr(f"sum(weight * expected) / {forecast} AS weight"))
+    return totals.withColumnRenamed("target", "hour")
+
+
 def forecast_week(trips: DataFrame, weather: DataFrame, history: Period) -> DataFrame:
     """For the zones with trips in ``history``, each hour of the week after it. ``weather`` is keyed by local hour."""
-    whole = Period(history.start, history.end + timedelta(weeks=1))
-    totals = materialize(_learnable_trips(trips, history, whole))
-
-    conditions = weather.selectExpr("hour", "precipitation > 0 AS is_wet", f"floor(temperature / {DEGREES_PER_BAND}) AS warmth")
-    city_totals = totals.groupBy("hour").agg(F.sum("seen").alias("seen"))
-    city = lookup_join(whole.calendar(trips.sparkSession), conditions, "hour").join(city_totals, "hour", "left")
-    city = _with_calendar(city.fillna({"seen": 0}), history).withColumn("expected", F.lit(1.0))
-    city = _apply_factors(city, CITY_FACTORS).drop("seen")
-
-    last_week = F.lag("total_trips", HOURS_PER_WEEK).over(Window.partitionBy("pulocationid").orderBy("hour"))
-    zones = fill_empty_hours(totals, "pulocationid", whole).withColumn("last_week_trips", last_week)
-    zones = _apply_factors(lookup_join(zones, city, "hour"), ZONE_FACTORS)
-    return zones.where("weight = 0 AND expected > 0").selectExpr(
-        "pulocationid", "hour", "total_trips AS actual_trips", "last_week_trips", "expected AS forecast_trips"
+    week = Period(history.end, history.end + timedelta(weeks=1))
+    whole = Period(history.start, week.end)
+    zone_hours = materialize(_zone_hours(trips.where(whole.contains(PICKUP)), history))
+    city = _city_forecast(zone_hours, whole.calendar(trips.sparkSession), weather, history)
+    zone_slots = zone_hours.groupBy("pulocationid", "target").agg(
+        F.expr("sum(seen) AS seen"),
+        F.expr("sum(if(hour = target, total_trips, 0)) AS actual_trips"),
+        F.expr("sum(if(hour = target - INTERVAL 7 DAYS, total_trips, 0)) AS last_week_trips"),
     )
+    zones = fill_empty_hours(zone_slots.withColumnRenamed("target", "hour"), "pulocationid", week)
+    forecasts = _apply_factors(lookup_join(zones, city, "hour"), ZONE_FACTORS).where("expected > 0")
+    return forecasts.selectExpr("pulocationid", "hour", "actual_trips", "last_week_trips", "expected AS forecast_trips")
 
 
 def zone_demand_forecast(spark: SparkSession, source_dir: str, history: Period = HISTORY) -> DataFrame:

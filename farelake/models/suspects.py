@@ -39,8 +39,8 @@ SIGNALS = (
 
 def _with_beeline(trips: DataFrame, centres: DataFrame) -> DataFrame:
     for role, zone_id in ZONE_ID_OF.items():
-        place = centres.selectExpr(f"location_id AS {zone_id}", f"latitude AS {role}_north", f"longitude AS {role}_east")
-        trips = lookup_join(trips, place, zone_id)
+        names = {"location_id": zone_id, "latitude": f"{role}_north", "longitude": f"{role}_east"}
+        trips = lookup_join(trips, centres.withColumnsRenamed(names), zone_id)
     metres = great_circle_metres("pickup_north", "pickup_east", "dropoff_north", "dropoff_east")
     return trips.withColumn("beeline_miles", metres / METRES_PER_MILE)
 

@@ -80,7 +80,8 @@ class TripModel:
     def _prior(self, trips: DataFrame) -> DataFrame:
         blank = [_UNKNOWN] * len(self.categories) + [0.0] * len(self.numbers)
         columns = dict.fromkeys(self.categories, "string") | dict.fromkeys((*self.numbers, "label", "weight"), "double")
-        return literal_rows(trips.sparkSession, [(*blank, label, _PRIOR_WEIGHT) for label in self.prior_labels], columns)
+        rows = [(*blank, label, _PRIOR_WEIGHT) for label in self.prior_labels]
+        return literal_rows(trips.sparkSession, rows, columns)
 
     def _path(self, warehouse: Warehouse) -> str:
         return warehouse.path("models", self.name)

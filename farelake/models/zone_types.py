@@ -30,7 +30,8 @@ def cluster_zones(trips: DataFrame, clusters: int) -> DataFrame:
     assigned = k_means(materialize(day_profiles(trips)), "profile", clusters)
     smallest = assigned.groupBy("cluster").agg(F.min("pulocationid").alias("smallest"))
     numbers = smallest.withColumn("number", F.row_number().over(Window.orderBy("smallest")) - 1)
-    return lookup_join(assigned, numbers, "cluster").selectExpr("pulocationid", "trips", "number AS cluster", "squared_distance")
+    numbered = lookup_join(assigned, numbers, "cluster")
+    return numbered.selectExpr("pulocationid", "trips", "number AS cluster", "squared_distance")
 
 
 def zone_profile_clusters(spark: SparkSession, source_dir: str, clusters: int = 4) -> DataFrame:

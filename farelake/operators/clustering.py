@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 SEEDING_VECTORS = 1024
 SEEDING_ATTEMPTS = 48
 CENTRE_TOLERANCE = 1e-12
+MAX_STEPS = 1000
 
 
 def k_means(points: DataFrame, vector: str, clusters: int) -> DataFrame:
@@ -23,18 +24,21 @@ def k_means(points: DataFrame, vector: str, clusters: int) -> DataFrame:
     if not len(sample):
         return _assign(points, vector, np.zeros((1, 1)))
     centres = _best_start(sample, min(clusters, len(sample)))
-    while True:
+    for _ in range(MAX_STEPS):
         assigned = _assign(points, vector, centres)
         previous, centres = centres, _centres(assigned, vector, centres.shape)
         if np.abs(centres - previous).max() <= CENTRE_TOLERANCE:
             return assigned
+    raise RuntimeError(f"k-means has not settled after {MAX_STEPS} steps")
 
 
 def _assign(points: DataFrame, vector: str, centres: np.ndarray) -> DataFrame:
     def distance(centre: np.ndarray) -> str:
         return " + ".join(f"pow(`{vector}`[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(centre.tolist()))
 
-    options = [f"struct({distance(centre)} AS squared_distance, {index} AS cluster)" for index, centre in enumerate(centres)]
+    options = [
+        f"struct({distance(centre)} AS squared_distance, {index} AS cluster)" for index, centre in enumerate(centres)
+    ]
     return points.selectExpr("*", f"inline(array(array_min(array({', '.join(options)}))))")
 
 

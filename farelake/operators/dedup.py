@@ -11,6 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.operators.lookup import fits_broadcast, lookup_join
+from farelake.storage.scratch import materialize
+from farelake.storage.tables import Table
+
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None) -> DataFrame:
     """One whole row per ``keys``: the greatest by the columns of ``order``.
@@ -25,6 +29,22 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], co
 
 
 def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
-    """The distinct ``rows`` that are not in ``seen``, null being equal to null. One shuffle."""
+    """The distinct ``rows`` that are not in ``seen``, null being equal to null.
+
+    While ``rows`` are few, their hashes are broadcast and keep nearly all of ``seen`` out of the shuffle.
+    """
+    row_hash = F.xxhash64(*rows.columns).alias("_hash")
+    hashes = materialize(rows.select(row_hash).distinct())
+    if fits_broadcast(hashes):
+        seen = lookup_join(seen.select("*", row_hash), hashes, "_hash", "left_semi").drop("_hash")
     both = rows.withColumn("_seen", F.lit(False)).unionByName(seen.withColumn("_seen", F.lit(True)))
     return both.groupBy(*rows.columns).agg(F.max("_seen").alias("_seen")).where("NOT _seen").drop("_seen")
+
+
+def append_unseen(table: Table, rows: DataFrame) -> None:
+    """Append those of ``rows`` that ``table`` does not hold yet, each once, which makes it safe to repeat.
+
+    Equal rows share a partition, so only the partitions of ``rows`` are searched.
+    """
+    rows = rows.selectExpr(*table.spec.columns)
+    table.append(unseen_rows(rows, table.read(table.partitions_of(rows))) if table.exists() else rows.distinct())

@@ -17,6 +17,7 @@ from farelake.operators.shape import union_all
 from farelake.storage.scratch import ddl, materialize
 
 TASK_EDGES = 1_000_000
+SEARCH_TASKS = 8
 
 
 def _largest_graph(edges: DataFrame, by: Sequence[str]) -> int:
@@ -95,19 +96,19 @@ def _components_by_joins(edges: DataFrame, by: list[str]) -> DataFrame:
 def shortest_paths(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """Per ``source`` and other ``target`` that it reaches, the least ``length`` and the fewest ``hops`` for it.
 
-    Weights are positive whole numbers. A small graph is copied to every core, each of which searches
-    from its share of the nodes.
+    Weights are positive whole numbers. A small graph is copied to ``SEARCH_TASKS`` tasks, each of
+    which searches from its share of the nodes.
     """
     if edges.count() > task_edges:
         return _shortest_paths_by_joins(edges)
-    shares = edges.sparkSession.sparkContext.defaultParallelism
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         graph = pa.Table.from_batches(batches)
-        yield from graph_arrays.shortest_paths(graph, graph["share"][0].as_py(), shares)
+        yield from graph_arrays.shortest_paths(graph, graph["share"][0].as_py(), SEARCH_TASKS)
 
-    copies = edges.selectExpr("*", f"explode(sequence(0, {shares - 1})) AS share").repartitionById(shares, "share")
-    return copies.groupBy("share").applyInArrow(search, "source bigint, target bigint, length bigint, hops int")
+    copies = edges.selectExpr("*", f"explode(sequence(0, {SEARCH_TASKS - 1})) AS share")
+    shares = copies.repartitionById(SEARCH_TASKS, "share").groupBy("share")
+    return shares.applyInArrow(search, "source bigint, target bigint, length bigint, hops int")
 
 
 def _shortest_paths_by_joins(edges: DataFrame) -> DataFrame:
@@ -121,6 +122,9 @@ def _shortest_paths_by_joins(edges: DataFrame) -> DataFrame:
         paths = materialize(
             union_all([paths, extended.selectExpr("source", "next AS target", offer)])
             .groupBy("source", "target")
-            .agg(F.expr("min(path) IS NULL OR min(offer) < min(path) AS shorter"), F.expr("min(nvl(offer, path)) AS path"))
+            .agg(
+                F.expr("min(path) IS NULL OR min(offer) < min(path) AS shorter"),
+                F.expr("min(nvl(offer, path)) AS path"),
+            )
         )
     return paths.select("source", "target", "path.*")

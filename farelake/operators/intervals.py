@@ -21,9 +21,10 @@ def hourly_load(intervals: DataFrame, start: str, end: str, longest_hours: int)
     therefore sees at most 3,600 rows per hour.
     """
     origin, hour = moment(date.min), SECONDS_PER_HOUR
-    seconds = intervals.select(F.inline(F.array(F.struct(seconds_between(origin, start), seconds_between(origin, end)))))
+    ends = F.struct(seconds_between(origin, start).alias("since"), seconds_between(origin, end).alias("until"))
     pieces = (
-        seconds.toDF("since", "until")
+        # Behind a generator the ends are computed once; as plain columns, again for each bound of the filter.
+        intervals.select(F.inline(F.array(ends)))
         .where(f"until - since BETWEEN 1 AND {longest_hours * hour}")
         .selectExpr("*", f"explode(sequence(since div {hour}, (until - 1) div {hour})) AS piece")
     )

@@ -28,7 +28,8 @@ def realign(parent_id: str, children: Mapping[str, DataFrame]) -> DataFrame:
     keys = [parent_id, POSITION]
     aligned, *others = (child.select(*keys, F.col("value").alias(name)) for name, child in children.items())
     for other in others:
-        aligned = aligned.join(other, keys, "left")
+        # Lists compress so well that Spark would take millions of rows for few enough to broadcast.
+        aligned = aligned.join(other.hint("merge"), keys, "left")
     return aligned
 
 

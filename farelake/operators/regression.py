@@ -18,7 +18,9 @@ DEPENDENCE_TOLERANCE = 1e-11
 # How much the points outside the quadratic zone hold back a step. 1 is reweighted least squares, which
 # always descends but slowly; next to 0 it is Newton's method, which is exact once close.
 DAMPINGS = (1.0, 0.1, 0.003, 1e-9)
-STEP_TOLERANCE = 1e-6
+# A Newton step this small is the last one.
+STEP_TOLERANCE = 1e-5
+MAX_PASSES = 1000
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,9 @@ def huber_lines(points: DataFrame, by: str, groups: Sequence[Hashable], delta: f
     """
     lines = {group: np.zeros(2) for group in groups}
     steps = {group: [np.zeros(2)] for group in groups}
-    while steps:
+    for _ in range(MAX_PASSES):
+        if not steps:
+            return {group: line.tolist() for group, line in lines.items()}
         outcomes, steps = _best_steps(points, by, lines, steps, delta), {}
         for group, best in outcomes.items():
             taken = np.array([best.intercept_step, best.slope_step])
@@ -68,7 +72,9 @@ def huber_lines(points: DataFrame, by: str, groups: Sequence[Hashable], delta: f
             proposals = [_step(best, damping) for damping in DAMPINGS]
             if np.abs(proposals[-1]).max() > STEP_TOLERANCE:
                 steps[group] = proposals
-    return {group: line.tolist() for group, line in lines.items()}
+            else:
+                lines[group] += proposals[-1]
+    raise RuntimeError(f"the lines of {list(steps)} have not settled after {MAX_PASSES} passes")
 
 
 def _step(sums: Row, damping: float) -> np.ndarray:

@@ -48,12 +48,14 @@ def _draws_below(distinct: DataFrame, columns: Sequence[str], cutoff: str, seed:
     def draw(copy: str) -> str:
         return f"shiftrightunsigned(xxhash64({seed}, {values}, {copy}), 11) / pow(2, 53)"
 
+    # The copies of a row are numbered chunk by chunk, so that no task has to count through all of them.
     first_copy = f"_chunk * {COPIES_PER_CHUNK}"
+    last_copy = f"least({first_copy} + {COPIES_PER_CHUNK}, _copies) - 1"
     return (
         distinct.where(f"_copies > 1 OR {draw('0L')} < {cutoff}")
         .selectExpr("*", f"explode(sequence(0, (_copies - 1) div {COPIES_PER_CHUNK})) AS _chunk")
         .repartition("_chunk", *columns)
-        .selectExpr("*", f"explode(sequence({first_copy}, least({first_copy} + {COPIES_PER_CHUNK}, _copies) - 1)) AS _copy")
+        .selectExpr("*", f"explode(sequence({first_copy}, {last_copy})) AS _copy")
         .withColumn("_draw", F.expr(draw("_copy")))
         .where(f"_draw < {cutoff}")
         .drop("_copies", "_chunk", "_copy")

@@ -24,18 +24,18 @@ def running_total(
     ``rows`` is read twice, and ``by`` must not be null.
     """
     keys = [*by, "_block"]
-    rows = rows.withColumns({"_block": block, "_value": value})
+    blocked = rows.withColumns({"_block": block, "_value": value})
     series = Window.partitionBy(*by).orderBy("_block")
-    blocks = rows.groupBy(*keys).agg(F.sum("_value").alias("_sum"))
+    whole_series = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    blocks = blocked.groupBy(*keys).agg(F.sum("_value").alias("_sum"))
     offsets = blocks.select(
         *keys,
         (F.sum("_sum").over(series) - F.col("_sum")).alias("_offset"),
-        F.sum("_sum").over(series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("series_total"),
+        F.sum("_sum").over(whole_series).alias("series_total"),
     )
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = rows.withColumn("_in_block", F.sum("_value").over(so_far)).join(offsets, keys)
-    totals = totals.withColumn("running_total", F.expr("_offset + _in_block"))
-    return totals.drop("_block", "_value", "_offset", "_in_block")
+    totals = blocked.withColumn("_in_block", F.sum("_value").over(so_far)).join(offsets, keys)
+    return totals.select(*rows.columns, F.expr("_offset + _in_block AS running_total"), "series_total")
 
 
 def centered_moving_average(rows: DataFrame, count: str, order: str, size: int, by: Sequence[str]) -> DataFrame:

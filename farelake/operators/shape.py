@@ -1,4 +1,4 @@
-"""Stack tables on each other, and spread small ones over the cluster."""
+"""Give tables the same columns, stack them, and spread small ones over the cluster."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farelake.storage.files import reads_at_most
 
@@ -17,6 +18,12 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tables)
 
 
+def standardize(rows: DataFrame, standard: Mapping[str, str]) -> DataFrame:
+    """``rows`` with exactly the ``standard`` columns. Names match in any case; a missing column is null."""
+    written = {name.lower(): F.col(f"`{name}`") for name in rows.columns}
+    return rows.select(*(written.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in standard.items()))
+
+
 def with_blank_row(rows: DataFrame) -> DataFrame:
     """Add a row of nulls. Aggregates ignore it, but a report of fixed shape then survives an empty input."""
     return union_all([rows, rows.sparkSession.range(1, numPartitions=1).select()])

@@ -48,7 +48,7 @@ class Period:
         return weeks
 
     def contains(self, time: str) -> Column:
-        """A predicate on the column ``time`` that Parquet scans can push down."""
+        """Whether the column ``time`` lies in the period."""
         return F.expr(f"{time} >= TIMESTAMP_NTZ '{self.start}' AND {time} < TIMESTAMP_NTZ '{self.end}'")
 
     def calendar(self, spark: SparkSession) -> DataFrame:

@@ -14,9 +14,11 @@ from pathlib import Path
 _COMMON_TERMS = Path(__file__).parent / "sources" / "sql" / "common_terms.sql"
 
 
+def with_common_terms(statement: str) -> str:
+    return f"{_COMMON_TERMS.read_text(encoding='utf-8')}SELECT * FROM (\n{statement}\n)"
+
+
 def plain_sql(job: Callable) -> str | None:
-    """One self-contained statement, or None for a job without a fixed result, such as a model."""
+    """One self-contained statement, or None for a job whose result SQL cannot state, such as a model."""
     path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
-    if not path.exists():
-        return None
-    return f"{_COMMON_TERMS.read_text(encoding='utf-8')}SELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+    return with_common_terms(path.read_text(encoding="utf-8")) if path.exists() else None

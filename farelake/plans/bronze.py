@@ -19,7 +19,7 @@ from farelake.sources.schemas import PICKUP, RESPONSE_COLUMNS, TRIP_COLUMNS, WEA
 from farelake.sources.weather import UNUSABLE_COLUMNS, parse_responses
 from farelake.sources.zones import one_row_per_zone, parse_zone_lines, read_zone_csv
 from farelake.storage.scratch import cached
-from farelake.storage.tables import Table, TableSpec, Warehouse, by_month
+from farelake.storage.tables import TableSpec, Warehouse, by_month
 
 
 def _list_tables(prefix: str) -> dict[str, TableSpec]:
@@ -69,7 +69,7 @@ def load_point_weather(warehouse: Warehouse, responses: DataFrame) -> None:
         )
 
 
-def _list_writes(warehouse: Warehouse, parents: DataFrame, tables: Mapping[str, TableSpec]) -> list[Callable[[], Table]]:
+def _list_writes(warehouse: Warehouse, parents: DataFrame, tables: Mapping[str, TableSpec]) -> list[Callable]:
     return [
         partial(warehouse[table].replace, child_table(parents, "response_id", f"hourly.{name}"))
         for name, table in tables.items()

@@ -12,7 +12,7 @@ from itertools import groupby
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.dashboard import build as dashboard
-from farelake.operators.shape import union_all
+from farelake.operators.shape import standardize, union_all
 from farelake.parallel import run_together
 from farelake.periods import JANUARY_2024, Period
 from farelake.plans import bronze, gold, silver
@@ -21,7 +21,6 @@ from farelake.sources.landing import land_weather, land_zones
 from farelake.sources.schemas import TRIP_COLUMNS
 from farelake.sources.weather import read_weather_documents
 from farelake.sources.zones import read_zone_csv
-from farelake.storage.scratch import ddl
 from farelake.storage.tables import TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
@@ -47,7 +46,7 @@ def _steps(warehouse: Warehouse, inputs: Inputs, period: Period, time_zone: str
     spark = warehouse.spark
 
     def load_trips() -> None:
-        bronze.load_trips(warehouse, spark.read.schema(ddl(TRIP_COLUMNS)).parquet(inputs.trips), period)
+        bronze.load_trips(warehouse, standardize(spark.read.parquet(inputs.trips), TRIP_COLUMNS), period)
 
     def load_zones() -> None:
         bronze.load_zones(warehouse, read_zone_csv(spark, inputs.zones))

@@ -1,7 +1,8 @@
 -- The n-th refund of a bill pairs with its n-th charge.
 WITH numbered AS (
     SELECT day, total_amount,
-           (vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid, abs(total_amount)) AS bill,
+           (vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid, abs(total_amount))
+               AS bill,
            row_number() OVER (PARTITION BY bill, total_amount > 0) AS turn
     FROM all_trips
     WHERE total_amount <> 0

@@ -110,8 +110,9 @@ def outlying_fares(trips: DataFrame) -> DataFrame:
     """The trips whose total lies far outside the quartiles of their route, and on which ``side``."""
     priced = billed(trips, *ROUTE).where(is_finite("total_amount"))
     priced = priced.withColumn("cents", F.expr("floor(total_amount * 100 + 0.5)"))
-    quartiles = exact_quantiles(priced, ROUTE, "cents", {"q1_cents": LOWER_QUARTILE, "q3_cents": UPPER_QUARTILE}, "trips")
-    judged_routes = materialize(quartiles.where(F.col("trips") >= MIN_ROUTE_TRIPS).drop("trips"))
+    quartiles = {"q1_cents": LOWER_QUARTILE, "q3_cents": UPPER_QUARTILE}
+    routes = exact_quantiles(priced, ROUTE, "cents", quartiles, count_as="trips")
+    judged_routes = materialize(routes.where(F.col("trips") >= MIN_ROUTE_TRIPS).drop("trips"))
     fence = f"try_multiply({FENCE_SPREADS}, greatest(q3_cents - q1_cents, {MIN_SPREAD_CENTS}))"
     side = f"CASE WHEN cents - q3_cents > {fence} THEN 'high' WHEN q1_cents - cents > {fence} THEN 'low' END AS side"
     compared = lookup_join(priced, judged_routes, ROUTE, "inner")

@@ -62,6 +62,11 @@ HOURLY_TYPE = f"struct<{', '.join(f'{name}: array<{kind}>' for name, kind in WEA
 
 RESPONSE_COLUMNS = {"response_id": "bigint", "fetched_at": "timestamp_ntz", "latitude": "double", "longitude": "double"}
 WEATHER_DOCUMENT_COLUMNS = {**RESPONSE_COLUMNS, "start_date": "date", "end_date": "date", "hourly": HOURLY_TYPE}
+POINT_HOUR_COLUMNS = {
+    **dict.fromkeys(POINT, "double"),
+    "observation_time": "timestamp_ntz",
+    **dict.fromkeys(READINGS, "double"),
+}
 
 _LIST_KEY = {"parent_id": "string", "list_idx": "bigint"}
 

@@ -30,7 +30,8 @@ def write_weather_documents(documents: DataFrame, path: str) -> None:
 def read_weather_documents(spark: SparkSession, path: str) -> DataFrame:
     """Read responses stored one per line. Those saved without a ``response_id`` get a stable one."""
     reader = spark.read.schema(ddl(WEATHER_DOCUMENT_COLUMNS)).options(mode="FAILFAST", timestampNTZFormat=_JSON_TIME)
-    return reader.json(path).withColumn("response_id", F.expr("nvl(response_id, xxhash64(_metadata.file_name, hourly))"))
+    response_id = F.coalesce("response_id", F.xxhash64("_metadata.file_name", "hourly"))
+    return reader.json(path).withColumn("response_id", response_id)
 
 
 def _parse_in_envelope(hourly_type: str) -> Column:
@@ -39,7 +40,8 @@ def _parse_in_envelope(hourly_type: str) -> Column:
     ``from_json`` ignores whatever follows the first value. The envelope is ``_closed`` only if nothing does.
     """
     envelope = F.concat(F.lit('{"_items":['), "body", F.lit('],"_closed":true}'))
-    return F.from_json(envelope, f"_items array<struct<hourly: {hourly_type}>>, _closed boolean, _odd string", _STRICT_JSON)
+    schema = f"_items array<struct<hourly: {hourly_type}>>, _closed boolean, _odd string"
+    return F.from_json(envelope, schema, _STRICT_JSON)
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:

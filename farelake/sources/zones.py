@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from farelake.functions.csv_text import parse_decimal, parse_id, split_record
 from farelake.functions.geo import outline_latitudes, outline_longitudes
 from farelake.operators.dedup import keep_greatest
+from farelake.operators.shape import standardize
 from farelake.sources.schemas import POINT, ZONE_COLUMNS
 from farelake.storage.scratch import ddl
 
+LOOKUP_COLUMNS = ("location_id", "zone", "borough")
+
 # The header of the zone CSV file, in file order.
 CSV_HEADER = {
     "the_geom": "Shape Geometry",
@@ -28,11 +31,16 @@ def write_zone_csv(zones: DataFrame, path: str) -> None:
 
 
 def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read zone CSV files. Another header or a broken record is an error, not a row of nulls."""
-    schema = ddl({title: ZONE_COLUMNS[name] for name, title in CSV_HEADER.items()})
+    """Read zone CSV files by their header, in which the shapes are optional. A broken record is an error."""
     # With a null marker that never occurs, an empty field is still null but "" stays empty text.
-    options = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "nullValue": "\0"}
-    return spark.read.csv(path, schema, **_CSV_DIALECT, **options).toDF(*CSV_HEADER).select(*ZONE_COLUMNS)
+    reader = spark.read.options(multiLine=True, enforceSchema=False, mode="FAILFAST", nullValue="\0", **_CSV_DIALECT)
+    known = {title.lower(): name for name, title in CSV_HEADER.items()}
+    names = {title: known.get(title.lower(), title) for title in reader.csv(path).columns}
+    missing = [CSV_HEADER[name] for name in LOOKUP_COLUMNS if name not in names.values()]
+    if missing:
+        raise ValueError(f"the header of {path} lacks {', '.join(missing)}")
+    schema = ddl({title: ZONE_COLUMNS.get(name, "string") for title, name in names.items()})
+    return standardize(reader.csv(path, schema).toDF(*names.values()), ZONE_COLUMNS)
 
 
 def one_row_per_zone(zones: DataFrame) -> DataFrame:
@@ -42,13 +50,13 @@ def one_row_per_zone(zones: DataFrame) -> DataFrame:
 
 def zone_lookup(zones: DataFrame) -> DataFrame:
     """``zone`` and ``borough`` per known ``location_id``. The long outlines are never read."""
-    return one_row_per_zone(zones.select("location_id", "zone", "borough").where("location_id IS NOT NULL"))
+    return one_row_per_zone(zones.select(*LOOKUP_COLUMNS).where("location_id IS NOT NULL"))
 
 
 def zone_centres(raw_zones: DataFrame) -> DataFrame:
     """Per ``location_id``, the middle of the bounding box around all its outlines."""
-    vertices = raw_zones.select(
-        "location_id", outline_latitudes("the_geom").alias("latitude"), outline_longitudes("the_geom").alias("longitude")
+    vertices = raw_zones.withColumns(
+        {"latitude": outline_latitudes("the_geom"), "longitude": outline_longitudes("the_geom")}
     )
     middles = [F.expr(f"(min(array_min({axis})) + max(array_max({axis}))) / 2 AS {axis}") for axis in POINT]
     return vertices.groupBy("location_id").agg(*middles).dropna()

@@ -18,9 +18,7 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
-from farelake.operators.dedup import unseen_rows
 from farelake.storage import files
 from farelake.storage.scratch import cached, ddl, literal_rows, new_folder
 
@@ -46,24 +44,23 @@ class Partitioning:
     """
 
     column: str
-    data_type: str
     expression: str
     scattered: bool = False
 
 
-BY_SOURCE_FILE = Partitioning("source_file", "string", "file_month")
+BY_SOURCE_FILE = Partitioning("source_file", "file_month")
 
 
 def by_day(time: str) -> Partitioning:
-    return Partitioning("day_start", "date", f"CAST({time} AS DATE)", scattered=True)
+    return Partitioning("day_start", f"CAST({time} AS DATE)", scattered=True)
 
 
 def by_month(time: str) -> Partitioning:
-    return Partitioning("month_start", "date", f"trunc({time}, 'month')")
+    return Partitioning("month_start", f"trunc({time}, 'month')")
 
 
 def by_hash(*keys: str, shards: int) -> Partitioning:
-    return Partitioning("shard", "int", f"pmod(hash({', '.join(keys)}), {shards})", scattered=True)
+    return Partitioning("shard", f"pmod(hash({', '.join(keys)}), {shards})", scattered=True)
 
 
 @dataclass(frozen=True)
@@ -119,16 +116,14 @@ class Table:
         return self
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
-        """The declared columns of all rows, or of the rows in ``partitions``."""
+        """The declared columns of all rows, or of those in ``partitions``, whose folders alone are listed."""
         if not self.is_complete():
             raise IncompleteTableError(f"{self.path} is missing or half-written")
-        layout = self.spec.partitioning
-        columns = {**self.spec.columns, **({layout.column: layout.data_type} if layout else {})}
-        rows = self.spark.read.schema(ddl(columns)).parquet(self.path)
-        if partitions is not None:
-            value = F.expr(f"coalesce(CAST({layout.column} AS STRING), '')")
-            rows = rows.where(value.isin([partition or "" for partition in partitions]))
-        return rows.drop(layout.column) if layout else rows
+        reader = self.spark.read.schema(ddl(self.spec.columns))
+        if partitions is None:
+            return reader.parquet(self.path).selectExpr(*self.spec.columns)
+        stored = {f"{self.path}/{name}" for name in files.list_names(self.spark, self.path)}
+        return reader.parquet(*sorted(stored.intersection(map(self._partition_path, partitions))))
 
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """The partitions that ``rows`` belong to: at most one value per folder."""
@@ -149,6 +144,11 @@ class Table:
         files.write_text(self.spark, self._marker)
         return self
 
+    def append(self, rows: DataFrame) -> Table:
+        self.create_if_absent()
+        self._writer(rows).mode("append").parquet(self.path)
+        return self
+
     def replace_partitions(self, rows: DataFrame, expected: Partitions = ()) -> Table:
         """Replace the partitions that ``rows`` fall in, and empty the ``expected`` ones that get no row.
 
@@ -180,30 +180,19 @@ class Table:
     def merge(self, changes: DataFrame, combine: Transform, load_id: str | None = None) -> bool:
         """:meth:`update` the partitions that ``changes`` touch, at most once per ``load_id``.
 
-        ``changes`` must be fit to store as they are, which is what happens to a table's first load.
-        Later, ``combine`` gets them together with the stored rows of their partitions and returns
+        ``combine`` gets the changes together with the stored rows of their partitions, and returns
         the rows to store. False if the table held the load.
         """
         if not self.exists():
-            self.replace(changes, load_id)
+            self.replace(combine(changes), load_id)
             return True
         if load_id is not None and load_id in self.recover().loads:
             return False
-        with cached(changes.select(*self.spec.columns)) as rows:
-            self.update(self.partitions_of(rows), lambda stored: combine(stored.unionByName(rows)), load_id)
+        with cached(changes):
+            touched = self.partitions_of(changes)
+            self.update(touched, lambda stored: combine(stored.select(*changes.columns).union(changes)), load_id)
         return True
 
-    def add_unseen(self, rows: DataFrame) -> Table:
-        """Append those of ``rows`` that the table does not hold yet, each once, which makes it safe to repeat.
-
-        Equal rows share a partition, so only the partitions of ``rows`` are searched.
-        """
-        rows = rows.select(*self.spec.columns)
-        if not self.exists():
-            return self.replace(rows.distinct())
-        self._writer(unseen_rows(rows, self.read(self.partitions_of(rows)))).mode("append").parquet(self.path)
-        return self
-
     def recover(self) -> Table:
         """Finish an update that was stopped while it was being published."""
         for load_id in self._unpublished_loads():
@@ -220,7 +209,7 @@ class Table:
             return (rows.orderBy(*order) if order else rows).write
         if layout.scattered:
             rows = rows.hint("rebalance", layout.column)
-        return rows.sortWithinPartitions(layout.column, *order).write.partitionBy(layout.column)
+        return (rows.sortWithinPartitions(layout.column, *order) if order else rows).write.partitionBy(layout.column)
 
     def _partition_path(self, partition: str | None) -> str:
         name = _ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", partition) if partition else _NULL_PARTITION

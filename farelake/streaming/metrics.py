@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,7 +67,7 @@ def stream_hourly_metrics(
     """
     sources, table = SourceFolder(spark, source_dir), Warehouse(spark, root)[HOURLY]
     hours = running_hours(pace.read(sources, "taxi_trips"), sources.zone_lookup(), pace.read(sources, "weather_docs"))
-    pace.run([for_each_batch(table, hours, lambda changed: table.merge(newest_per_hour(changed), newest_per_hour))])
+    pace.run([for_each_batch(table, hours, partial(table.merge, combine=newest_per_hour))])
     return table.create_if_absent().read().where("total_trips > 0").select(*gold.HOURLY.columns)
 
 
@@ -81,11 +83,7 @@ def stream_daily_borough_upsert(
     """Keep trips and revenue per day and borough, and each borough's share of the day, current as trips arrive."""
     sources, table = SourceFolder(spark, source_dir), Warehouse(spark, root)[DAILY]
     days = gold.daily_borough_metrics(clean_trips(pace.read(sources, "taxi_trips"), sources.zone_lookup()))
-
-    def upsert(changed: DataFrame) -> None:
-        table.merge(newest_per_day_and_borough(changed), newest_per_day_and_borough)
-
-    pace.run([for_each_batch(table, days, upsert)])
+    pace.run([for_each_batch(table, days, partial(table.merge, combine=newest_per_day_and_borough))])
     return table.create_if_absent().read()
 
 

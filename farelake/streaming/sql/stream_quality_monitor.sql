@@ -5,6 +5,7 @@ WITH outcomes (file_month, check_name, violated) AS (
     UNION ALL SELECT file_month, 'pickup_borough_known', pickup_borough IS NULL FROM all_trips
     UNION ALL SELECT file_month, 'pickup_in_month', strftime(month, '%Y-%m') IS DISTINCT FROM file_month FROM all_trips
 )
-SELECT file_month, check_name, count(*) AS rows_checked, count(*) FILTER (violated) AS violations, violations = 0 AS passed
+SELECT file_month, check_name, count(*) AS rows_checked, count(*) FILTER (violated) AS violations,
+       violations = 0 AS passed
 FROM outcomes
 GROUP BY file_month, check_name

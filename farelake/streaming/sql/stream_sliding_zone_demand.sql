@@ -1,5 +1,6 @@
 WITH windowed AS (
-    SELECT *, time_bucket(INTERVAL 15 MINUTES, tpep_pickup_datetime) - INTERVAL 15 MINUTES * unnest(range(4)) AS window_start
+    SELECT time_bucket(INTERVAL 15 MINUTES, tpep_pickup_datetime) - to_minutes(unnest([0, 15, 30, 45])) AS window_start,
+           pulocationid, total_amount
     FROM billed_trips
     WHERE hour IS NOT NULL AND pulocationid IS NOT NULL
 )

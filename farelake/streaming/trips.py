@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import day_start
+from farelake.operators.dedup import append_unseen
 from farelake.operators.shape import union_all
 from farelake.plans import silver
 from farelake.plans.cleaning import destination
@@ -30,7 +33,8 @@ def stream_bronze_ingest(
     warehouse = Warehouse(spark, root)
     bronze, strays = warehouse[BRONZE_TRIPS], warehouse[STRAY_TRIPS]
     trips = pace.read(SourceFolder(spark, source_dir), "taxi_trips").withColumn("reason", destination())
-    pace.run([append_to(bronze, trips.where("reason = 'bronze'")), append_to(strays, trips.where("reason <> 'bronze'"))])
+    in_month = F.col("reason") == "bronze"
+    pace.run([append_to(bronze, trips.where(in_month)), append_to(strays, trips.where(~in_month))])
     return (
         union_all([bronze.read(), strays.read()])
         .groupBy(F.expr("nvl(reason, 'bronze') AS destination"), "file_month", day_start(PICKUP).alias("day"))
@@ -54,5 +58,5 @@ def stream_trip_dedup(
     """Pass each trip record on once, however often and however much later the source delivers it again."""
     table = Warehouse(spark, root)[DISTINCT_TRIPS]
     trips = pace.read(SourceFolder(spark, source_dir), "taxi_trips").select(*METER_COLUMNS)
-    pace.run([for_each_batch(table, trips, table.add_unseen)])
+    pace.run([for_each_batch(table, trips, partial(append_unseen, table))])
     return table.create_if_absent().read()

@@ -6,21 +6,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelake.incremental.weather import load_responses
 from farelake.operators.dedup import keep_greatest
-from farelake.parallel import run_together
 from farelake.sources.folder import SourceFolder
-from farelake.sources.schemas import POINT, READINGS, RESPONSE_COLUMNS
-from farelake.sources.weather import RECENCY, UNUSABLE_COLUMNS, hourly_entries, parse_responses
-from farelake.storage.scratch import cached
+from farelake.sources.schemas import POINT, POINT_HOUR_COLUMNS, READINGS, RESPONSE_COLUMNS
+from farelake.sources.weather import RECENCY, UNUSABLE_COLUMNS, hourly_entries
 from farelake.storage.tables import TableSpec, Warehouse, by_hash, by_month
 from farelake.streaming.sinks import CATCH_UP, Pace, for_each_batch
 
-LATEST_WEATHER = TableSpec(
-    "silver",
-    "latest_weather",
-    {**dict.fromkeys(POINT, "double"), "observation_time": "timestamp_ntz", **RECENCY, **dict.fromkeys(READINGS, "double")},
-    by_hash(*POINT, shards=16),
-)
+LATEST_WEATHER = TableSpec("silver", "latest_weather", {**POINT_HOUR_COLUMNS, **RECENCY}, by_hash(*POINT, shards=16))
 UNUSABLE_RESPONSES = TableSpec("quarantine", "streamed_weather", UNUSABLE_COLUMNS, by_month("fetched_at"))
 
 
@@ -30,24 +24,16 @@ def latest_per_point(entries: DataFrame) -> DataFrame:
     return keep_greatest(full, POINT, ["observation_time", *RECENCY])
 
 
-def merge_latest(warehouse: Warehouse, responses: DataFrame) -> None:
-    """Merge raw ``responses`` into the stored row of each point, and set the unusable ones aside."""
-    with cached(parse_responses(responses)) as parsed:
-        latest = latest_per_point(hourly_entries(parsed, list(RESPONSE_COLUMNS)))
-        run_together(
-            warehouse.spark,
-            [
-                partial(warehouse[LATEST_WEATHER].merge, latest, latest_per_point),
-                partial(warehouse[UNUSABLE_RESPONSES].add_unseen, parsed.where("problem IS NOT NULL")),
-            ],
-        )
-
-
 def stream_latest_weather(
     spark: SparkSession, source_dir: str, root: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the most recent full reading of every point. An older one that arrives later never replaces it."""
     warehouse = Warehouse(spark, root)
+    table, quarantine = warehouse[LATEST_WEATHER], warehouse[UNUSABLE_RESPONSES]
+
+    def store(usable: DataFrame) -> None:
+        table.merge(latest_per_point(hourly_entries(usable, list(RESPONSE_COLUMNS))), latest_per_point)
+
     responses = pace.read(SourceFolder(spark, source_dir), "weather_json")
-    pace.run([for_each_batch(warehouse[LATEST_WEATHER], responses, partial(merge_latest, warehouse))])
-    return warehouse[LATEST_WEATHER].create_if_absent().read().select(*POINT, "observation_time", "response_id", *READINGS)
+    pace.run([for_each_batch(table, responses, partial(load_responses, store=store, quarantine=quarantine))])
+    return table.create_if_absent().read().select(*POINT, "observation_time", "response_id", *READINGS)

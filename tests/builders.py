@@ -97,10 +97,11 @@ def frame(spark: SparkSession, table: str, rows: Sequence[dict]) -> DataFrame:
 
 
 def deliver(folder: Path | str, table: str, rows: Sequence[dict]) -> None:
-    """Add one file to a raw table."""
-    path = Path(folder) / f"{table}.parquet"
+    """Add one file to a raw table. It is hidden until it is whole, as a running stream requires."""
+    path, name = Path(folder) / f"{table}.parquet", f"{uuid.uuid4().hex}.parquet"
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(table, rows), path / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(_arrow(table, rows), path / f".{name}")
+    (path / f".{name}").rename(path / name)
 
 
 def write_sources(folder: Path, **tables: Sequence[dict]) -> str:

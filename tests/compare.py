@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from farelake.plain_sql import plain_sql
+from farelake.plain_sql import plain_sql, with_common_terms
 from farelake.sources.schemas import SOURCE_TABLES
 
 SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz", "INTEGER": "int"}
@@ -25,6 +25,12 @@ def connect(source_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def select(source_dir: str, statement: str) -> list[tuple]:
+    """The rows of a statement over the raw tables and the common terms."""
+    with connect(source_dir) as connection:
+        return connection.sql(with_common_terms(statement)).fetchall()
+
+
 def _sort_key(row: Sequence) -> tuple:
     """Exact values first, so that rounding noise in a float cannot change the order of the rows."""
     exact = [str(value) if value is not None and not isinstance(value, float) else "" for value in row]

@@ -47,6 +47,12 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_sources(tmp_path_factory.mktemp("empty"), taxi_zones=[])
 
 
+@pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
+def source_dir(request: pytest.FixtureRequest) -> str:
+    """Each of the three folders in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -8,7 +8,5 @@ from tests.compare import assert_as_sql_says
 
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if plain_sql(job)])
-@pytest.mark.parametrize("data", ["sample_dir", "odd_dir", "empty_dir"])
-def test_job_agrees_with_its_sql(spark, request, data, name):
-    source_dir = request.getfixturevalue(data)
+def test_job_agrees_with_its_sql(spark, source_dir, name):
     assert_as_sql_says(JOBS[name](spark, source_dir), JOBS[name], source_dir)
