@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.analytics.routes import timed_rides
-from farelake.functions.clock import month_start
 from farelake.operators.graph import connected_components, page_rank, shortest_paths
 from farelake.operators.lookup import lookup_join
 from farelake.operators.quantiles import MEDIAN, exact_quantiles
 from farelake.plans.cleaning import billed
+from farelake.plans.gold import pickup_month
 from farelake.sources.folder import SourceFolder
 from farelake.sources.schemas import PICKUP, ROUTE
 from farelake.storage.scratch import materialize
@@ -51,7 +51,7 @@ def zone_travel_times(spark: SparkSession, source_dir: str) -> DataFrame:
 def market_areas(trips: DataFrame) -> DataFrame:
     """Per month, the groups that form when every zone is tied to the zone most of its trips go to."""
     rides = billed(trips, PICKUP, *ROUTE).withColumnsRenamed(_AS_EDGE).where("source <> target")
-    flows = rides.groupBy(month_start(PICKUP).alias("month"), "source", "target").count()
+    flows = rides.groupBy(pickup_month(), "source", "target").count()
     ends = flows.selectExpr("month", "stack(2, source, struct(-count AS rank, target), target, NULL) AS (node, choice)")
     zones = materialize(ends.groupBy("month", "node").agg(F.expr("min(choice).target AS main_destination")))
     # A zone with arrivals only is tied to itself, which keeps it in the graph.

@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.functions.clock import month_start
+from farelake.functions.numbers import percent
 from farelake.operators.stats import share_of_total
-from farelake.plans.cleaning import billed, with_zone, zoned_trips
-from farelake.plans.gold import trips_and_fare
+from farelake.plans.cleaning import billed, clean_trips, with_zone, zoned_trips
+from farelake.plans.gold import pickup_month, trips_and_fare
 from farelake.sources.folder import SourceFolder
-from farelake.sources.schemas import PICKUP
+from farelake.sources.schemas import CHARGES, PICKUP
 
 
 def borough_flows(silver_trips: DataFrame) -> DataFrame:
     """Per month and pair of boroughs, the trips and their share of all that left the pickup borough."""
-    flows = silver_trips.groupBy(month_start(PICKUP).alias("month"), "pickup_borough", "dropoff_borough")
+    flows = silver_trips.groupBy(pickup_month(), "pickup_borough", "dropoff_borough")
     totals = flows.agg(*trips_and_fare(), F.avg("trip_distance").alias("avg_distance"))
     return totals.withColumn("percentage", share_of_total("total_trips", ["month", "pickup_borough"]))
 
@@ -31,7 +31,7 @@ def revenue_by_level(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
     The rollup runs on the totals per zone and month, so the trips are not repeated for every level.
     """
-    per_zone = billed(trips, PICKUP).groupBy(month_start(PICKUP).alias("month"), "pulocationid").agg(*trips_and_fare())
+    per_zone = billed(trips, PICKUP).groupBy(pickup_month(), "pulocationid").agg(*trips_and_fare())
     levels = (
         with_zone(per_zone, zones, "pickup")
         .where("pickup_borough IS NOT NULL")
@@ -51,3 +51,19 @@ def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips and revenue by month, borough and zone, with subtotals and each row's share of the level above."""
     sources = SourceFolder(spark, source_dir)
     return revenue_by_level(sources.trips(), sources.zone_lookup())
+
+
+def charges_by_payment(silver_trips: DataFrame) -> DataFrame:
+    """Per month, borough and payment type, the sum of each charge and the revenue that they leave ``unexplained``."""
+    totals = silver_trips.groupBy(pickup_month(), "pickup_borough", "payment_type").agg(
+        *trips_and_fare(), *(F.expr(f"nvl(sum({charge}), 0) AS {charge}") for charge in CHARGES)
+    )
+    # Rounding removes the noise that is left when large sums cancel.
+    unexplained = F.round(F.col("total_fare") - F.expr(" + ".join(CHARGES)), 4)
+    return totals.withColumns({"unexplained": unexplained, "tip_percentage": percent("tip_amount", "fare_amount")})
+
+
+def charge_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Split revenue into fares, tips, tolls, taxes and surcharges, by month, borough and way of paying."""
+    sources = SourceFolder(spark, source_dir)
+    return charges_by_payment(clean_trips(sources.trips(), sources.zone_lookup()))

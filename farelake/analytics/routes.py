@@ -1,4 +1,4 @@
-"""Routes, the ordered pairs of pickup and dropoff zone: the busiest ones and their travel times."""
+"""Routes, the ordered pairs of pickup and dropoff zone: the busiest ones, their travel times and speeds."""
 
 from __future__ import annotations
 
@@ -8,19 +8,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import is_weekend, seconds_between
+from farelake.functions.numbers import percent
 from farelake.operators.quantiles import MEDIAN, exact_quantiles
-from farelake.plans.cleaning import billed, with_zone
+from farelake.plans.cleaning import LONGEST_RIDE_MINUTES, billed, clean_trips, plausible_rides, with_zone
 from farelake.plans.gold import pickup_day, trips_and_fare
 from farelake.sources.folder import SourceFolder
 from farelake.sources.schemas import DROPOFF, PICKUP, ROUTE
 
-LONGEST_RIDE_SECONDS = 10_800
+MIN_FREE_FLOW_TRIPS = 30
 
 
 def timed_rides(trips: DataFrame) -> DataFrame:
     """The billed trips on a known route whose duration, added as ``seconds``, is plausible."""
     rides = billed(trips, *ROUTE).withColumn("seconds", seconds_between(PICKUP, DROPOFF))
-    return rides.where(F.col("seconds").between(1, LONGEST_RIDE_SECONDS))
+    return rides.where(F.col("seconds").between(1, LONGEST_RIDE_MINUTES * 60))
 
 
 def busiest_routes(trips: DataFrame, zones: DataFrame, places: int) -> DataFrame:
@@ -49,3 +50,23 @@ def route_duration_percentiles(spark: SparkSession, source_dir: str) -> DataFram
     rides = timed_rides(SourceFolder(spark, source_dir).trips()).withColumn("weekend", is_weekend(PICKUP))
     quantiles = {"median_seconds": MEDIAN, "p90_seconds": Fraction(9, 10)}
     return exact_quantiles(rides, [*ROUTE, "weekend"], "seconds", quantiles, count_as="trips")
+
+
+def speeds_by_hour(silver_trips: DataFrame) -> DataFrame:
+    """Per borough, kind of day and hour, the median speed, also as a percentage of the borough's best hour."""
+    rides = plausible_rides(silver_trips).select(
+        "pickup_borough",
+        is_weekend(PICKUP).alias("weekend"),
+        F.hour(PICKUP).alias("hour_of_day"),
+        F.expr("floor(600 * trip_distance / minutes) / 10 AS mph"),
+    )
+    slots = exact_quantiles(rides, ["pickup_borough", "weekend", "hour_of_day"], "mph", {"median_mph": MEDIAN}, "trips")
+    reliable = F.when(F.col("trips") >= MIN_FREE_FLOW_TRIPS, F.col("median_mph"))
+    free_flow = F.max(reliable).over(Window.partitionBy("pickup_borough"))
+    return slots.withColumn("free_flow_percentage", percent("median_mph", free_flow))
+
+
+def congestion_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How fast traffic moves in each borough at every hour of weekdays and weekends."""
+    sources = SourceFolder(spark, source_dir)
+    return speeds_by_hour(clean_trips(sources.trips(), sources.zone_lookup()))

@@ -12,7 +12,7 @@ from farelake.plans.cleaning import billed
 from farelake.plans.gold import pickup_hour, trip_count
 from farelake.sources.folder import SourceFolder
 from farelake.sources.schemas import CITY_TIME_ZONE, POINT, READINGS
-from farelake.sources.weather import parse_responses, point_readings
+from farelake.sources.weather import point_weather
 from farelake.sources.zones import zone_centres
 from farelake.storage.scratch import materialize
 
@@ -89,7 +89,7 @@ def with_nearest_weather(trips: DataFrame, raw_zones: DataFrame, responses: Data
     """
     points = nearest_point(zone_centres(raw_zones), "location_id", responses.select(*POINT))
     chosen = materialize(points.withColumnRenamed("location_id", "pulocationid"))
-    readings = point_readings(parse_responses(lookup_join(responses, chosen, POINT, "left_semi")))
+    readings = point_weather(lookup_join(responses, chosen, POINT, "left_semi"))
     hours = billed(trips, "pulocationid").groupBy("pulocationid", pickup_hour()).agg(trip_count())
     located = lookup_join(hours, chosen, "pulocationid", "inner")
     matched = located.join(readings.withColumnRenamed("observation_time", "hour"), ["hour", *POINT], "left")
@@ -118,4 +118,4 @@ def daily_weather(readings: DataFrame) -> DataFrame:
 
 def point_daily_weather(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily weather for every point from the raw responses, with a centered seven-day mean temperature."""
-    return daily_weather(point_readings(parse_responses(SourceFolder(spark, source_dir).read("weather_json"))))
+    return daily_weather(point_weather(SourceFolder(spark, source_dir).read("weather_json")))

@@ -1,16 +1,4 @@
-WITH records AS (
-    SELECT [nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
-            FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS fields
-    FROM zone_csv_lines
-    WHERE length(regexp_replace(line, '[^"]', '', 'g')) % 2 = 0
-),
-exported AS (
-    SELECT TRY_CAST(fields[5] AS BIGINT) AS location_id, fields[4] AS zone, fields[6] AS borough
-    FROM records
-    WHERE len(fields) = 6 AND fields[5] SIMILAR TO '[0-9]{1,18}'
-    QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY zone DESC NULLS LAST, borough DESC NULLS LAST) = 1
-),
-merged AS (
+WITH merged AS (
     SELECT location_id,
            CASE WHEN stored.location_id IS NULL THEN 'inserted'
                 WHEN exported.location_id IS NULL THEN 'absent'
@@ -21,6 +9,6 @@ merged AS (
            if(change = 'absent', stored.borough, exported.borough) AS borough,
            stored.zone AS old_zone,
            stored.borough AS old_borough
-    FROM zone_lookup AS stored FULL JOIN exported USING (location_id)
+    FROM zone_lookup AS stored FULL JOIN exported_zones AS exported USING (location_id)
 )
 SELECT *, (SELECT count(*) FROM taxi_trips WHERE pulocationid = location_id) AS trips FROM merged

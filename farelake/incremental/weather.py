@@ -25,7 +25,7 @@ from farelake.sources.weather import (
     city_weather,
     newest_readings,
     parse_responses,
-    point_readings,
+    versioned_entries,
 )
 from farelake.storage.scratch import cached, ddl
 from farelake.storage.tables import Table, TableSpec, Warehouse, by_day, by_month
@@ -69,7 +69,7 @@ def merge_responses(warehouse: Warehouse, responses: DataFrame) -> None:
     """
 
     def store(usable: DataFrame) -> None:
-        warehouse[POINT_HOURS].merge(point_readings(usable), newest_readings)
+        warehouse[POINT_HOURS].merge(versioned_entries(usable), newest_readings, cache=False)
 
     load_responses(responses, store, warehouse[UNMERGED_RESPONSES])
 

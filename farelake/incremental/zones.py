@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.operators.checks import require_passed
+from farelake.operators.lookup import lookup_join
 from farelake.parallel import run_together
 from farelake.plans.bronze import ZONE_EXPORT, load_zone_export
+from farelake.plans.cleaning import billed
+from farelake.plans.gold import pickup_month, trips_and_fare
 from farelake.plans.table_checks import record_checks, zone_checks
 from farelake.sources.folder import SourceFolder
-from farelake.sources.zones import zone_lookup
+from farelake.sources.schemas import PICKUP
+from farelake.sources.zones import parse_zone_lines, zone_lookup
 from farelake.storage.tables import TableSpec, Warehouse
 
 CURRENT_ZONES = TableSpec("silver", "zones", {"location_id": "bigint", "zone": "string", "borough": "string"})
@@ -63,3 +67,22 @@ def zones_upsert(spark: SparkSession, source_dir: str, root: str | None = None)
     run_together(spark, loads)
     pickups = sources.trips().groupBy(F.col("pulocationid").alias("location_id")).agg(F.count("*").alias("trips"))
     return merge_zone_export(warehouse).join(pickups, "location_id", "left").fillna({"trips": 0})
+
+
+def moved_revenue(trips: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per month, the billed trips that the zone ``changes`` move to another borough; null is outside silver."""
+    moved = changes.where("borough IS DISTINCT FROM old_borough")
+    boroughs = moved.selectExpr("location_id AS pulocationid", "old_borough", "borough AS new_borough")
+    totals = billed(trips, PICKUP).groupBy(pickup_month(), "pulocationid").agg(*trips_and_fare())
+    return (
+        lookup_join(totals, boroughs, "pulocationid", "inner")
+        .groupBy("month", "old_borough", "new_borough")
+        .agg(F.count("*").alias("zones"), *(F.sum(name).alias(name) for name in ("total_trips", "total_fare")))
+    )
+
+
+def zone_export_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show how the new zone export would shift trips and revenue between boroughs, before it is merged."""
+    sources = SourceFolder(spark, source_dir)
+    exported = zone_lookup(parse_zone_lines(sources.read("zone_csv_lines")))
+    return moved_revenue(sources.trips(), compare_zones(sources.zone_lookup(), exported))

@@ -9,7 +9,7 @@ from farelake.incremental import weather as weather_updates
 from farelake.incremental import zones as zone_updates
 from farelake.models import duration, fares, forecast, suspects, tips, zone_types
 from farelake.plans import bronze, gold, refresh, silver
-from farelake.quality import lookups, tables, trips
+from farelake.quality import deliveries, lookups, tables, trips
 from farelake.quality import weather as weather_quality
 from farelake.sources import landing
 from farelake.streaming import metrics as metric_streams
@@ -45,6 +45,8 @@ TOPICS = {
         tables.freshness_check,
         tables.layer_reconciliation,
         tables.trip_column_profile,
+        deliveries.month_completeness,
+        deliveries.file_distribution_drift,
         lookups.lookup_fanout_check,
         lookups.zone_reference_check,
         trips.trip_quarantine,
@@ -53,6 +55,8 @@ TOPICS = {
         trips.fare_outliers,
         weather_quality.weather_coverage_gaps,
         weather_quality.weather_response_audit,
+        weather_quality.weather_refetch_plan,
+        weather_quality.point_temperature_bias,
     ),
     "Incremental loads": (
         backfill.monthly_backfill,
@@ -60,6 +64,7 @@ TOPICS = {
         reissues.reissued_days_replace,
         reissues.reissue_change_report,
         zone_updates.zones_upsert,
+        zone_updates.zone_export_impact,
         weather_updates.weather_upsert,
         weather_updates.weather_revision_restate,
     ),
@@ -85,8 +90,10 @@ TOPICS = {
         demand.demand_decomposition,
         revenue.borough_flow_matrix,
         revenue.revenue_rollup,
+        revenue.charge_breakdown,
         routes.top_routes_per_day,
         routes.route_duration_percentiles,
+        routes.congestion_profile,
         network.zone_flow_rank,
         network.zone_travel_times,
         network.zone_market_areas,

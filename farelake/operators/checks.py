@@ -6,11 +6,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import moment, seconds_between
 from farelake.functions.numbers import nan_to_null
+from farelake.operators.lookup import lookup_join
+from farelake.operators.stats import share_of_total
+from farelake.storage.scratch import materialize
 
 RESULT_COLUMNS = {
     "check_name": "string",
@@ -96,17 +99,21 @@ def repeated_keys(lookup: DataFrame, key: str) -> DataFrame:
     return lookup.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("matches")).where("matches > 1")
 
 
-def profile_columns(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Counts and extremes of each numeric column per group ``by``; null and NaN count as missing.
+def _histograms(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Per group ``by``, ``column_name`` and ``value``, the number of ``rows``. NaN counts as null.
 
-    All figures come from one histogram of values, which each task builds for its own rows. Exact
-    distinct counts therefore shuffle every value once per task, not once per row.
+    Each task counts its own rows first, so a value is shuffled once per task and not once per row.
     """
     values = F.array(*(nan_to_null(name) + 0.0 for name in columns))
     cells = rows.select(*by, F.posexplode(values).alias("position", "value"))
-    histogram = cells.groupBy(*by, "position", "value").agg(F.count("*").alias("rows"))
-    profile = histogram.groupBy(*by, "position").agg(
-        F.lit(list(columns))[F.col("position")].alias("column_name"),
+    counts = cells.groupBy(*by, "position", "value").agg(F.count("*").alias("rows"))
+    return counts.select(*by, F.lit(list(columns))[F.col("position")].alias("column_name"), "value", "rows")
+
+
+def profile_columns(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Exact counts and extremes of each numeric column per group ``by``; null and NaN count as missing."""
+    histograms = _histograms(rows, columns, by)
+    return histograms.groupBy(*by, "column_name").agg(
         F.expr("sum(rows) AS row_count"),
         F.expr("sum(if(value IS NULL, rows, 0)) AS missing_count"),
         F.expr("sum(if(value < 0, rows, 0)) AS negative_count"),
@@ -115,4 +122,26 @@ def profile_columns(rows: DataFrame, columns: Sequence[str], by: Sequence[str])
         F.expr("min(value) AS min_value"),
         F.expr("max(value) AS max_value"),
     )
-    return profile.drop("position")
+
+
+def distribution_shifts(rows: DataFrame, features: Sequence[str], batch: str) -> DataFrame:
+    """Compare each ``batch`` with the ``previous`` one, for each numeric ``feature`` with few values.
+
+    ``moved_percentage`` is the share of rows that would need another value for both to look alike.
+    ``most_grown_value`` is the one whose share rose most, by ``growth_points``.
+    """
+    counts = materialize(_histograms(rows, features, [batch])).withColumnRenamed("column_name", "feature")
+    shares = counts.withColumn("share", share_of_total("rows", [batch, "feature"])).withColumnRenamed(batch, "side")
+    pairs = counts.select(batch).distinct().withColumn("previous", F.lag(batch).over(Window.orderBy(batch))).dropna()
+    sides = pairs.selectExpr("*", f"stack(2, `{batch}`, 1, previous, -1) AS (side, sign)")
+    keys = [batch, "previous", "feature"]
+    changes = lookup_join(shares, sides, "side", "inner").groupBy(*keys, "value")
+    return (
+        changes.agg(F.expr("sum(sign * share) AS change"))
+        .groupBy(*keys)
+        .agg(
+            F.expr("sum(abs(change)) / 2 AS moved_percentage"),
+            F.expr("max(struct(change, value)).value AS most_grown_value"),
+            F.expr("max(change) AS growth_points"),
+        )
+    )

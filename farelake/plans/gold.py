@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.functions.clock import hour_start, slot_start
+from farelake.functions.clock import hour_start, month_start, slot_start
 from farelake.operators.lookup import lookup_join
 from farelake.periods import JANUARY_2024, Period
 from farelake.plans import silver
@@ -37,6 +37,11 @@ def pickup_day() -> Column:
     return slot_start(PICKUP, "1 day").alias("day")
 
 
+def pickup_month() -> Column:
+    """The grouping key ``month``, its first midnight. It is null for trips without a pickup time."""
+    return month_start(PICKUP).alias("month")
+
+
 def trip_count() -> Column:
     return F.expr("count(*) AS total_trips")
 

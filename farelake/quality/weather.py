@@ -1,4 +1,4 @@
-"""Faults in the weather: broken responses, and hours that no response covers."""
+"""Faults in the weather: broken responses, hours that no response covers, and points that stray."""
 
 from __future__ import annotations
 
@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import parse_time_label
+from farelake.functions.numbers import is_finite
 from farelake.operators.lookup import lookup_join
+from farelake.operators.quantiles import MEDIAN, exact_quantiles
 from farelake.operators.series import merge_spells
+from farelake.operators.shape import union_all
 from farelake.periods import FIRST_QUARTER_2024, Period
 from farelake.plans.gold import pickup_hour
 from farelake.sources.folder import SourceFolder
-from farelake.sources.schemas import PICKUP
-from farelake.sources.weather import parse_responses
+from farelake.sources.schemas import PICKUP, POINT
+from farelake.sources.weather import parse_responses, point_weather
+from farelake.storage.scratch import materialize
+
+MIN_POINTS_PER_HOUR = 3
 
 
 def audit_responses(responses: DataFrame) -> DataFrame:
@@ -65,3 +71,42 @@ def weather_coverage_gaps(spark: SparkSession, source_dir: str, period: Period =
     """Find the stretches of hours without full weather, and how many trips fall into each."""
     sources = SourceFolder(spark, source_dir)
     return uncovered_stretches(sources.trips(), sources.city_weather(), period)
+
+
+def missing_day_ranges(points: DataFrame, readings: DataFrame, period: Period) -> DataFrame:
+    """For each of ``points``, the runs of days in ``period`` that lack a reading in any of their 24 hours."""
+    full_hours = readings.where(period.contains("observation_time")).where(
+        "temperature IS NOT NULL AND precipitation IS NOT NULL AND minute(observation_time) = 0"
+    )
+    days = full_hours.groupBy(*POINT, F.col("observation_time").cast("date").alias("day")).count()
+    # The day before the period counts as complete, so that every run follows a complete day.
+    eve = points.distinct().withColumn("day", F.expr(f"DATE '{period.start}' - 1"))
+    complete = union_all([days.where("count = 24"), eve])
+    following = f"lead(day, 1, DATE '{period.end}') OVER (PARTITION BY {', '.join(POINT)} ORDER BY day)"
+    runs = complete.selectExpr(*POINT, "day + 1 AS start_date", f"{following} - 1 AS end_date")
+    return runs.withColumn("days", F.datediff("end_date", "start_date") + 1).where("days > 0")
+
+
+def weather_refetch_plan(spark: SparkSession, source_dir: str, period: Period = FIRST_QUARTER_2024) -> DataFrame:
+    """List the requests, by point and range of dates, that would make the weather of every point complete."""
+    responses = SourceFolder(spark, source_dir).read("weather_json")
+    return missing_day_ranges(responses.select(*POINT), point_weather(responses), period)
+
+
+def temperature_bias(readings: DataFrame) -> DataFrame:
+    """Per point, how its temperatures differ from the median of all points in the same hour."""
+    measured = materialize(readings.where(is_finite("temperature")).select(*POINT, "observation_time", "temperature"))
+    tenths = measured.withColumn("tenths", F.expr("floor(temperature * 10 + 0.5)"))
+    medians = exact_quantiles(tenths, ["observation_time"], "tenths", {"median": MEDIAN}, count_as="points")
+    usual = materialize(medians.where(F.col("points") >= MIN_POINTS_PER_HOUR))
+    compared = lookup_join(measured, usual, "observation_time", "inner")
+    return compared.groupBy(*POINT).agg(
+        F.expr("count(*) AS hours"),
+        F.expr("avg(temperature - median / 10) AS bias"),
+        F.expr("max(abs(temperature - median / 10)) AS largest_difference"),
+    )
+
+
+def point_temperature_bias(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find weather points that read warmer or colder than the others, before zones are given their weather."""
+    return temperature_bias(point_weather(SourceFolder(spark, source_dir).read("weather_json")))

@@ -5,6 +5,18 @@ zone_lookup AS (
     WHERE location_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY zone DESC NULLS LAST, borough DESC NULLS LAST) = 1
 ),
+export_records AS (
+    SELECT [nullif(if(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
+            FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1)] AS fields
+    FROM zone_csv_lines
+    WHERE length(regexp_replace(line, '[^"]', '', 'g')) % 2 = 0
+),
+exported_zones AS (
+    SELECT TRY_CAST(fields[5] AS BIGINT) AS location_id, fields[4] AS zone, fields[6] AS borough
+    FROM export_records
+    WHERE len(fields) = 6 AND fields[5] SIMILAR TO '[0-9]{1,18}'
+    QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY zone DESC NULLS LAST, borough DESC NULLS LAST) = 1
+),
 city_entries AS (
     SELECT response_id, fetched_at, position, label,
            if(label SIMILAR TO '\d{4}-\d\d-\d\dT\d\d:\d\d', try_strptime(label, '%Y-%m-%dT%H:%M'), NULL) AS hour,
@@ -24,7 +36,11 @@ point_responses AS (
            TRY_CAST(document -> '$.hourly.time' AS VARCHAR[]) AS labels,
            TRY_CAST(document -> '$.hourly.temperature_2m' AS DOUBLE[]) AS temperatures,
            TRY_CAST(document -> '$.hourly.precipitation' AS DOUBLE[]) AS precipitations
-    FROM (SELECT *, TRY_CAST(body AS JSON) AS document FROM weather_json)
+    FROM (
+        -- DuckDB reads NaN and Infinity as numbers, but they are not valid JSON.
+        SELECT *, if(regexp_matches(body, '[\[,:]\s*-?(NaN|Infinity)'), NULL, TRY_CAST(body AS JSON)) AS document
+        FROM weather_json
+    )
 ),
 point_entries AS (
     SELECT response_id, fetched_at, latitude, longitude, position,

@@ -11,7 +11,14 @@ from farelake.functions.clock import TIME_LABEL, add_hours, from_gmt, parse_time
 from farelake.operators.dedup import keep_greatest
 from farelake.operators.nested import POSITION, realign, zip_lists
 from farelake.operators.shape import spread_if_small
-from farelake.sources.schemas import HOURLY_TYPE, POINT, READINGS, RESPONSE_COLUMNS, WEATHER_DOCUMENT_COLUMNS
+from farelake.sources.schemas import (
+    HOURLY_TYPE,
+    POINT,
+    POINT_HOUR_COLUMNS,
+    READINGS,
+    RESPONSE_COLUMNS,
+    WEATHER_DOCUMENT_COLUMNS,
+)
 from farelake.storage.scratch import ddl
 
 # The time format of weather documents on disk. Spark's default would drop microseconds.
@@ -117,26 +124,25 @@ def in_local_time(weather: DataFrame, time_zone: str) -> DataFrame:
     return candidates.where(to_gmt("_local", time_zone) == F.col("hour")).selectExpr("_local AS hour", *READINGS)
 
 
-def point_readings(responses: DataFrame) -> DataFrame:
-    """Per point and ``observation_time`` of parsed responses, the newest non-null value of each reading.
-
-    ``<reading>_version`` says which entry a value came from, so that results can be merged later.
-    """
+def versioned_entries(responses: DataFrame) -> DataFrame:
+    """The entries of parsed responses by point, each reading with a ``<reading>_version`` unless it is null."""
     version = f"struct({', '.join(RECENCY)})"
-    entries = hourly_entries(responses, list(RESPONSE_COLUMNS)).selectExpr(
-        *POINT,
-        "observation_time",
-        *READINGS,
+    return hourly_entries(responses, list(RESPONSE_COLUMNS)).selectExpr(
+        *POINT_HOUR_COLUMNS,
         *(f"if({reading} IS NOT NULL, {version}, NULL) AS {reading}_version" for reading in READINGS),
         "fetched_at AS last_fetched_at",
     )
-    return newest_readings(entries)
 
 
 def newest_readings(readings: DataFrame) -> DataFrame:
-    """Merge rows shaped like :func:`point_readings`. Neither their order nor repeats matter."""
+    """Reduce :func:`versioned_entries`, or earlier results, to the newest value of each reading per point and time."""
     return readings.groupBy("observation_time", *POINT).agg(
         *(F.max_by(reading, f"{reading}_version").alias(reading) for reading in READINGS),
         *(F.max(f"{reading}_version").alias(f"{reading}_version") for reading in READINGS),
         F.max("last_fetched_at").alias("last_fetched_at"),
     )
+
+
+def point_weather(responses: DataFrame) -> DataFrame:
+    """Per point and ``observation_time`` of raw ``responses``, the newest non-null value of each reading."""
+    return newest_readings(versioned_entries(parse_responses(responses))).select(*POINT_HOUR_COLUMNS)

@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Collection, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -177,18 +178,19 @@ class Table:
         self._staged_loads.record(uuid.uuid4().hex if load_id is None else load_id)
         return self.recover()
 
-    def merge(self, changes: DataFrame, combine: Transform, load_id: str | None = None) -> bool:
+    def merge(self, changes: DataFrame, combine: Transform, load_id: str | None = None, cache: bool = True) -> bool:
         """:meth:`update` the partitions that ``changes`` touch, at most once per ``load_id``.
 
         ``combine`` gets the changes together with the stored rows of their partitions, and returns
-        the rows to store. False if the table held the load.
+        the rows to store. ``changes`` are read twice, so ``cache`` them unless they are cheap to
+        compute again. False if the table held the load.
         """
         if not self.exists():
             self.replace(combine(changes), load_id)
             return True
         if load_id is not None and load_id in self.recover().loads:
             return False
-        with cached(changes):
+        with cached(changes) if cache else nullcontext():
             touched = self.partitions_of(changes)
             self.update(touched, lambda stored: combine(stored.select(*changes.columns).union(changes)), load_id)
         return True

@@ -169,7 +169,12 @@ def _raw_responses(random: Random) -> list[dict]:
     responses = [
         raw_response(number, body, random.choice(fetches), points[number % 3]) for number, body in enumerate(bodies)
     ]
-    return [*responses, raw_response(-1, None, point=(40.5, -73.7))]
+    return [
+        *responses,
+        raw_response(-1, None, point=(40.5, -73.7)),
+        raw_response(-2, hourly_lists("2024-01-03", [60.0, -0.0, 2.25]), point=(0.0, 0.0)),
+        raw_response(-3, hourly_lists("2024-01-04", [NAN, 1.0]), point=(0.0, 0.0)),
+    ]
 
 
 def _list_table(random: Random, values: list) -> list[dict]:
