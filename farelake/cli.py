@@ -1,4 +1,4 @@
-"""Refresh the warehouse from input files, or run a single job on a folder of raw tables."""
+"""Refresh the warehouse from input files, query it, or run a single job on a folder of raw tables."""
 
 from __future__ import annotations
 
@@ -36,6 +36,10 @@ def _refresh(arguments: argparse.Namespace) -> None:
     print(f"Dashboard: {page_path(warehouse)}")
 
 
+def _query(arguments: argparse.Namespace) -> None:
+    Warehouse(build_session(), arguments.root).sql(arguments.statement).show(truncate=False)
+
+
 def _run_job(arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
     options = {name: value for name in _JOB_OPTIONS if (value := getattr(arguments, name)) is not None}
@@ -64,6 +68,11 @@ def _parser() -> argparse.ArgumentParser:
     full.add_argument("--run-id", help="give the same id again to take up a run that was stopped")
     full.add_argument("--time-zone", help="time zone of the trips, to match them with weather labelled in GMT")
 
+    query = commands.add_parser("sql", help="query the stored tables, which are called <layer>_<name>")
+    query.set_defaults(command=_query)
+    query.add_argument("statement")
+    query.add_argument("--root", required=True, help="folder of the warehouse")
+
     single = commands.add_parser("run", help="run one job and show or save its result")
     single.set_defaults(command=_run_job)
     single.add_argument("job", choices=JOBS, metavar="job")

@@ -18,8 +18,6 @@ from farelake.storage.scratch import literal_rows, materialize
 from farelake.storage.tables import Warehouse
 
 SCORING_START = date(2024, 3, 1)
-_UNKNOWN = "unknown"
-_PRIOR_WEIGHT = 0.001
 
 
 def split_by_pickup(trips: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
@@ -74,14 +72,14 @@ class TripModel:
         return model.transform(self._features(trips))
 
     def _features(self, trips: DataFrame) -> DataFrame:
-        categories = [f"nvl(string({sql}), '{_UNKNOWN}') AS {name}" for name, sql in self.categories.items()]
+        categories = [f"nvl(string({sql}), 'unknown') AS {name}" for name, sql in self.categories.items()]
         return trips.selectExpr("*", *categories, *(f"{sql} AS {name}" for name, sql in self.numbers.items()))
 
     def _prior(self, trips: DataFrame) -> DataFrame:
-        blank = [_UNKNOWN] * len(self.categories) + [0.0] * len(self.numbers)
+        """One imaginary trip per prior label, in categories of its own so that it distorts no real one."""
+        blank = ["prior"] * len(self.categories) + [0.0] * len(self.numbers)
         columns = dict.fromkeys(self.categories, "string") | dict.fromkeys((*self.numbers, "label", "weight"), "double")
-        rows = [(*blank, label, _PRIOR_WEIGHT) for label in self.prior_labels]
-        return literal_rows(trips.sparkSession, rows, columns)
+        return literal_rows(trips.sparkSession, [(*blank, label, 1.0) for label in self.prior_labels], columns)
 
     def _path(self, warehouse: Warehouse) -> str:
         return warehouse.path("models", self.name)

@@ -6,6 +6,9 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Each file costs a request to the file system.
+MAX_MEASURED_FILES = 2000
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -41,9 +44,11 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
 
 
 def reads_at_most(rows: DataFrame, limit_bytes: int) -> bool:
-    """Whether ``rows`` is computed from files that together are within ``limit_bytes``. Runs no job."""
-    total = 0
-    for uri in rows.inputFiles():
+    """Whether ``rows`` is computed from a few files that together are within ``limit_bytes``. Runs no job."""
+    uris, total = rows.inputFiles(), 0
+    if len(uris) > MAX_MEASURED_FILES:
+        return False
+    for uri in uris:
         file_system, location = _locate(rows.sparkSession, unquote(uri))
         total += file_system.getFileStatus(location).getLen()
         if total > limit_bytes:

@@ -13,6 +13,7 @@ A table has one writer at a time, except that different partitions may be replac
 from __future__ import annotations
 
 import re
+import secrets
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from contextlib import nullcontext
@@ -26,6 +27,8 @@ from farelake.storage.scratch import cached, ddl, literal_rows, new_folder
 Partitions = Collection[str | None]
 Transform = Callable[[DataFrame], DataFrame]
 
+_WAREHOUSE_MARKER = "_WAREHOUSE"
+
 # Spark's folder name for a null or empty partition value, and the characters it escapes in others.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
@@ -80,11 +83,19 @@ class TableSpec:
 
 
 class Warehouse:
-    """A root folder with one subfolder per layer. Without ``root``, a new one in the shared folder."""
+    """A root folder with one subfolder per layer. Without ``root``, a new one in the shared folder.
+
+    Jobs replace tables, so a folder that holds anything but an earlier warehouse is refused.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/") if root else new_folder(spark)
+        contents = files.list_names(spark, self.root)
+        if not contents:
+            files.write_text(spark, f"{self.root}/{_WAREHOUSE_MARKER}")
+        elif _WAREHOUSE_MARKER not in contents:
+            raise ValueError(f"{self.root} is neither empty nor a warehouse")
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
@@ -92,6 +103,14 @@ class Warehouse:
     def __getitem__(self, spec: TableSpec) -> Table:
         return Table(self.spark, self.path(spec.layer, spec.name), spec)
 
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL in which a stored table is called ``<layer>_<name>``, such as ``gold_hourly``."""
+        mentioned = set(re.findall(r"\b([a-z]+)_(\w+)", statement.lower()))
+        for table in (self[TableSpec(layer, name, {})] for layer, name in mentioned):
+            if table.is_complete():
+                self.spark.read.parquet(table.path).createOrReplaceTempView(table.spec.full_name)
+        return self.spark.sql(statement)
+
 
 class Table:
     """One stored table. Partition values are given as text, with None for null."""
@@ -147,7 +166,9 @@ class Table:
 
     def append(self, rows: DataFrame) -> Table:
         self.create_if_absent()
-        self._writer(rows).mode("append").parquet(self.path)
+        # Under the default attempt id, the commit would also publish the finished tasks of a write that was killed.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+        self._writer(rows).options(**attempt).mode("append").parquet(self.path)
         return self
 
     def replace_partitions(self, rows: DataFrame, expected: Partitions = ()) -> Table:

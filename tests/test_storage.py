@@ -1,5 +1,6 @@
 """Stored tables stay whole, whenever a write is stopped."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farelake.parallel import run_together
 from farelake.storage.scratch import CHECKPOINT_SETTING, literal_rows, materialize
-from farelake.storage.tables import IncompleteTableError, Partitioning, Table, TableSpec
+from farelake.storage.tables import IncompleteTableError, Partitioning, Table, TableSpec, Warehouse
 from tests.builders import changed_partitions, data_files
 from tests.compare import assert_same_rows
 from tests.faults import failing, is_stopped, stop_after
@@ -39,6 +40,16 @@ def test_a_missing_or_half_written_table_is_not_read(warehouse, counts):
         warehouse[COUNTS].create_if_absent().read()
 
 
+def test_a_folder_with_other_data_is_not_taken_for_a_warehouse(spark, table, warehouse, tmp_path):
+    assert Warehouse(spark, warehouse.root)[COUNTS].read().count() == 2
+    with pytest.raises(ValueError, match="neither empty nor a warehouse"):
+        Warehouse(spark, str(tmp_path))
+
+
+def test_stored_tables_can_be_queried_by_name(table, warehouse):
+    assert_same_rows(warehouse.sql("SELECT sum(count) AS all_counts FROM Gold_Counts WHERE part = 'b'"), [(2,)])
+
+
 def test_any_text_can_name_a_partition(warehouse, counts):
     keys = ["01", "1", "a/b", "x=y%20z", "*?[{a,b}]", " é ", None]
     table = warehouse[COUNTS].replace(counts(*((key, 1) for key in keys)))
@@ -55,6 +66,13 @@ def test_replacing_partitions_empties_the_expected_ones_and_touches_no_other(tab
     assert changed_partitions(before, data_files(table)) == {"b", "c"}
 
 
+def test_an_append_does_not_pick_up_what_a_killed_write_left_behind(table, counts):
+    # This is where Hadoop keeps the output of a finished task until its job commits.
+    leftover = Path(table.path) / "_temporary" / "0" / "task_202401010000_0001_m_000000" / "part=z"
+    shutil.copytree(Path(table.path) / "part=a", leftover)
+    assert_same_rows(table.append(counts(("c", 3))).read(), [("a", 1), ("b", 2), ("c", 3)])
+
+
 def test_a_load_is_merged_once(table, counts):
     before = data_files(table)
     merged = [table.merge(counts(("b", 5), ("c", 1)), add_up, load_id) for load_id in ("first", "second", "second")]
