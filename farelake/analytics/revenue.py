@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.numbers import percent
 from farelake.operators.stats import share_of_total
-from farelake.plans.cleaning import billed, clean_trips, with_zone, zoned_trips
+from farelake.plans.cleaning import UNEXPLAINED_AMOUNT, billed, clean_trips, with_zone, zoned_trips
 from farelake.plans.gold import pickup_month, trips_and_fare
 from farelake.sources.folder import SourceFolder
 from farelake.sources.schemas import CHARGES, PICKUP
@@ -56,11 +56,12 @@ def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 def charges_by_payment(silver_trips: DataFrame) -> DataFrame:
     """Per month, borough and payment type, the sum of each charge and the revenue that they leave ``unexplained``."""
     totals = silver_trips.groupBy(pickup_month(), "pickup_borough", "payment_type").agg(
-        *trips_and_fare(), *(F.expr(f"nvl(sum({charge}), 0) AS {charge}") for charge in CHARGES)
+        *trips_and_fare(),
+        *(F.expr(f"nvl(sum({charge}), 0) AS {charge}") for charge in CHARGES),
+        # Whole cents per trip add up exactly, where the difference of the large sums would be mostly noise.
+        F.expr(f"sum(rint(100 * {UNEXPLAINED_AMOUNT})) / 100 AS unexplained"),
     )
-    # Rounding removes the noise that is left when large sums cancel.
-    unexplained = F.round(F.col("total_fare") - F.expr(" + ".join(CHARGES)), 4)
-    return totals.withColumns({"unexplained": unexplained, "tip_percentage": percent("tip_amount", "fare_amount")})
+    return totals.withColumn("tip_percentage", percent("tip_amount", "fare_amount"))
 
 
 def charge_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:

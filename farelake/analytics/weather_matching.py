@@ -87,8 +87,8 @@ def with_nearest_weather(trips: DataFrame, raw_zones: DataFrame, responses: Data
 
     Points are chosen from the coordinates alone, and only the bodies of the chosen ones are parsed.
     """
-    points = nearest_point(zone_centres(raw_zones), "location_id", responses.select(*POINT))
-    chosen = materialize(points.withColumnRenamed("location_id", "pulocationid"))
+    centres = zone_centres(raw_zones).withColumnRenamed("location_id", "pulocationid")
+    chosen = materialize(nearest_point(centres, "pulocationid", responses.select(*POINT)))
     readings = point_weather(lookup_join(responses, chosen, POINT, "left_semi"))
     hours = billed(trips, "pulocationid").groupBy("pulocationid", pickup_hour()).agg(trip_count())
     located = lookup_join(hours, chosen, "pulocationid", "inner")

@@ -12,8 +12,9 @@ from farelake.functions.clock import minutes_between
 from farelake.functions.geo import METRES_PER_MILE, great_circle_metres
 from farelake.operators.lookup import lookup_join
 from farelake.operators.outliers import Signal, with_deviations
+from farelake.plans.cleaning import UNEXPLAINED_AMOUNT
 from farelake.sources.folder import SourceFolder
-from farelake.sources.schemas import CHARGES, DROPOFF, PICKUP, ROUTE, ZONE_ID_OF
+from farelake.sources.schemas import DROPOFF, PICKUP, ROUTE, ZONE_ID_OF
 from farelake.sources.zones import zone_centres
 
 SUSPECT_SCORE = 6
@@ -26,7 +27,7 @@ _SIZES = {
     "_duration": "asinh(minutes / 2)",
     "_fare": "asinh(abs(fare_amount))",
     "_total": "asinh(abs(total_amount))",
-    "_unexplained": f"asinh(total_amount - ({' + '.join(f'nvl({charge}, 0)' for charge in CHARGES)}))",
+    "_unexplained": f"asinh({UNEXPLAINED_AMOUNT})",
 }
 SIGNALS = (
     Signal("distance_for_zones", "_distance - nvl(_beeline, 0)", ("floor(2 * _beeline)",), min_spread=0.15),

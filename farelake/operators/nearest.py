@@ -31,7 +31,8 @@ def _in_cubes(rows: DataFrame) -> DataFrame:
 def nearest_point(places: DataFrame, key: str, points: DataFrame) -> DataFrame:
     """For each ``key`` of ``places``, the ``latitude`` and ``longitude`` of the nearest of ``points``.
 
-    Distances count in whole metres; ties go to the smaller latitude, then longitude.
+    Distances count in whole metres; ties go to the smaller latitude, then longitude. Both are null
+    if there is no point.
 
     One point per cube is enough to bound a place's distance to its nearest point. The place then
     meets only the points in the at most eight cubes that a ball of that radius reaches.
@@ -55,4 +56,4 @@ def nearest_point(places: DataFrame, key: str, points: DataFrame) -> DataFrame:
 
     candidates = lookup_join(gridded, materialize(reached), cube, "inner")
     nearest = candidates.groupBy(key).agg(F.min(F.struct(metres, "latitude", "longitude")).alias("point"))
-    return nearest.select(key, "point.latitude", "point.longitude")
+    return places.select(key).join(nearest, key, "left").select(key, "point.latitude", "point.longitude")

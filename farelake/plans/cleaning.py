@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from farelake.functions.clock import hour_start, minutes_between, month_label
 from farelake.operators.lookup import lookup_join
-from farelake.sources.schemas import DROPOFF, PICKUP, ZONE_ID_OF
+from farelake.sources.schemas import CHARGES, DROPOFF, PICKUP, ZONE_ID_OF
 
 # Leaves out refunds, which are negative, and records without an amount.
 IS_BILLED = "total_amount >= 0"
 IS_CLEAN = f"{PICKUP} IS NOT NULL AND {IS_BILLED} AND pickup_borough IS NOT NULL"
 
-# Models learn only from rides within these limits.
+# The part of the total that none of the charges accounts for.
+UNEXPLAINED_AMOUNT = f"(total_amount - ({' + '.join(f'nvl({charge}, 0)' for charge in CHARGES)}))"
+
+# Speeds, travel times and models use only the rides within these limits.
 HAS_PLAUSIBLE_DISTANCE = "trip_distance > 0 AND trip_distance <= 100"
 SHORTEST_RIDE_MINUTES, LONGEST_RIDE_MINUTES = 1, 180
 

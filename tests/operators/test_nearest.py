@@ -37,3 +37,8 @@ def test_ties_go_to_the_smaller_latitude_then_longitude(spark):
 
 def test_the_only_point_is_found_from_the_far_side_of_the_globe(spark):
     assert_nearest(spark, [(-40.0, 106.0)], [(40.7, -74.0)])
+
+
+def test_places_stay_when_there_is_no_point(spark):
+    places = literal_rows(spark, [(1, 40.7, -74.0)], {"key": "bigint", **POINT})
+    assert_same_rows(nearest_point(places, "key", literal_rows(spark, [], POINT)), [(1, None, None)])
