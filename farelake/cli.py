@@ -11,7 +11,7 @@ from datetime import date, datetime
 from farelake.dashboard.build import page_path
 from farelake.jobs import JOBS, TOPICS
 from farelake.periods import JANUARY_2024, Period
-from farelake.plans.refresh import Inputs, refresh, table_sizes
+from farelake.plans.refresh import Inputs, check_results, refresh, table_sizes
 from farelake.session import build_session
 from farelake.storage.tables import Warehouse
 from farelake.streaming.sinks import Pace
@@ -33,6 +33,7 @@ def _refresh(arguments: argparse.Namespace) -> None:
     inputs = Inputs(arguments.trips, arguments.zones, arguments.weather)
     refresh(warehouse, inputs, arguments.period, run_id=arguments.run_id, time_zone=arguments.time_zone)
     table_sizes(warehouse).show(truncate=False)
+    check_results(warehouse).show(truncate=False)
     print(f"Dashboard: {page_path(warehouse)}")
 
 

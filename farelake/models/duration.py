@@ -19,7 +19,7 @@ from farelake.storage.tables import Warehouse
 # Traffic and rain stretch a ride by a factor, so the model is linear in the logarithm of the minutes.
 DURATION = TripModel(
     "trip_duration",
-    shrinkage=4,
+    shrinkage=3,
     prior_labels=(math.log(10), math.log(20)),
     categories={
         "zone": "pulocationid",

@@ -21,7 +21,7 @@ PAID_BY_CARD = 1
 # No amount is used, because the total contains the tip.
 TIPPING = TripModel(
     "tip_likelihood",
-    shrinkage=2,
+    shrinkage=1,
     prior_labels=(0.0, 1.0),
     categories={
         "vendor": "vendorid",

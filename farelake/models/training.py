@@ -30,7 +30,7 @@ class TripModel:
     """A model with an effect for each value of its ``categories`` and a slope for each of its ``numbers``.
 
     Both map a name to SQL over a trip. A category may be null or new; a number must be finite. Effects
-    are pulled towards zero as if by ``shrinkage`` further trips, which keeps quiet zones near the mean.
+    are pulled towards zero as if by ``shrinkage`` further groups, which keeps quiet zones near the mean.
     Without any trips to learn from, the model predicts the mean of ``prior_labels``.
     """
 
@@ -52,7 +52,8 @@ class TripModel:
         means = [F.avg(name).alias(name) for name in averaged]
         groups = materialize(union_all([alike.agg(F.expr("double(count(*)) AS weight"), *means), self._prior(trips)]))
 
-        penalty = self.shrinkage / groups.agg(F.sum("weight")).first()[0]
+        # Counted in groups, not in trips: repeated records must not pass for more evidence.
+        penalty = self.shrinkage / groups.count()
         indexes, flags = ([f"{name}_{suffix}" for name in self.categories] for suffix in ("index", "flags"))
         stages = [
             StringIndexer(inputCols=list(self.categories), outputCols=indexes, handleInvalid="keep"),

@@ -16,6 +16,7 @@ from farelake.operators.shape import standardize, union_all
 from farelake.parallel import run_together
 from farelake.periods import JANUARY_2024, Period
 from farelake.plans import bronze, gold, silver
+from farelake.plans.table_checks import results_of
 from farelake.sources.folder import SourceFolder
 from farelake.sources.landing import land_weather, land_zones
 from farelake.sources.schemas import TRIP_COLUMNS
@@ -137,6 +138,11 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def check_results(warehouse: Warehouse) -> DataFrame:
+    """The outcome of each check of the last refresh."""
+    return union_all(warehouse[results_of(table)].read() for table in (bronze.TRIPS, bronze.ZONES, silver.TRIPS))
+
+
 def full_refresh_run(
     spark: SparkSession, source_dir: str, root: str | None = None, period: Period = JANUARY_2024
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import hour_start, parse_time_label
@@ -15,21 +15,29 @@ from farelake.sources.folder import SourceFolder
 from farelake.sources.schemas import PICKUP, ZONE_ID_OF
 
 
+def _extra_rows(name: str, listed: DataFrame, listed_key: Column, trips: DataFrame, trip_key: Column) -> DataFrame:
+    """The repeats of ``lookup_key`` in ``listed``, with the trips whose ``trip_key`` equals their ``listed_key``."""
+    repeated = repeated_keys(listed, "lookup_key").withColumn("key", listed_key)
+    return repeated.join(trips.groupBy(trip_key.alias("key")).count(), "key", "left").selectExpr(
+        f"'{name}' AS lookup",
+        "string(lookup_key) AS lookup_key",
+        "matches",
+        "nvl(count, 0) AS trips",
+        "nvl(count, 0) * (matches - 1) AS extra_rows",
+    )
+
+
 def fanout(trips: DataFrame, raw_zones: DataFrame, weather_documents: DataFrame) -> DataFrame:
     """The repeated keys of the raw lookups, and the ``extra_rows`` that a plain join on each would add."""
-    ids = repeated_keys(raw_zones.selectExpr("location_id AS lookup_key"), "lookup_key")
-    labels = repeated_keys(weather_documents.selectExpr("explode(hourly.time) AS lookup_key"), "lookup_key")
-    lookups = {
-        **{f"{role}_zone": (ids, F.col("lookup_key"), F.col(zone_id)) for role, zone_id in ZONE_ID_OF.items()},
-        "weather_hour": (labels, parse_time_label("lookup_key"), hour_start(PICKUP)),
-    }
-    matched = union_all(
-        repeated.withColumn("key", lookup_key)
-        .join(trips.groupBy(trip_key.alias("key")).count(), "key", "left")
-        .selectExpr(f"'{name}' AS lookup", "string(lookup_key) AS lookup_key", "matches", "nvl(count, 0) AS trips")
-        for name, (repeated, lookup_key, trip_key) in lookups.items()
+    ids = raw_zones.selectExpr("location_id AS lookup_key")
+    labels = weather_documents.selectExpr("explode(hourly.time) AS lookup_key")
+    return union_all(
+        [
+            _extra_rows("pickup_zone", ids, F.col("lookup_key"), trips, F.col("pulocationid")),
+            _extra_rows("dropoff_zone", ids, F.col("lookup_key"), trips, F.col("dolocationid")),
+            _extra_rows("weather_hour", labels, parse_time_label("lookup_key"), trips, hour_start(PICKUP)),
+        ]
     )
-    return matched.withColumn("extra_rows", F.expr("trips * (matches - 1)"))
 
 
 def lookup_fanout_check(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ A table has one writer at a time, except that different partitions may be replac
 
 from __future__ import annotations
 
+import logging
 import re
 import secrets
 import uuid
@@ -24,6 +25,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from farelake.storage import files
 from farelake.storage.scratch import cached, ddl, literal_rows, new_folder
 
+log = logging.getLogger(__name__)
+
 Partitions = Collection[str | None]
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -162,6 +165,7 @@ class Table:
         if load_id is not None:
             self.loads.record(load_id)
         files.write_text(self.spark, self._marker)
+        log.info("replaced %s", self.path)
         return self
 
     def append(self, rows: DataFrame) -> Table:
@@ -185,6 +189,7 @@ class Table:
             # Every write names its files anew, so unchanged names mean that no row came.
             if names and names == files.list_names(self.spark, folder):
                 literal_rows(self.spark, [], self.spec.columns).write.mode("overwrite").parquet(folder)
+        log.info("replaced partitions of %s", self.path)
         return self
 
     def update(self, partitions: Partitions, transform: Transform, load_id: str | None = None) -> Table:
@@ -210,6 +215,7 @@ class Table:
             self.replace(combine(changes), load_id)
             return True
         if load_id is not None and load_id in self.recover().loads:
+            log.info("%s already holds %s", self.path, load_id)
             return False
         with cached(changes) if cache else nullcontext():
             touched = self.partitions_of(changes)
