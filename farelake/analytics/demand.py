@@ -150,12 +150,15 @@ def weekly_zone_growth(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def net_flow(trips: DataFrame) -> DataFrame:
     """Departures, arrivals and their balance since midnight, per zone and hour."""
-    ends = f"stack(2, pulocationid, {PICKUP}, false, dolocationid, {DROPOFF}, true) AS (location_id, time, arrives)"
+
+    def movements(zone_id: str, time: str, arrives: bool) -> DataFrame:
+        ends = billed(trips, zone_id).select(zone_id, hour_start(time), F.lit(arrives))
+        return ends.toDF("location_id", "hour", "arrives")
+
     flows = (
-        billed(trips)
-        .selectExpr(ends)
-        .where("location_id IS NOT NULL")
-        .groupBy("location_id", hour_start("time").alias("hour"))
+        movements("pulocationid", PICKUP, arrives=False)
+        .union(movements("dolocationid", DROPOFF, arrives=True))
+        .groupBy("location_id", "hour")
         .agg(F.expr("count_if(NOT arrives) AS departures"), F.expr("count_if(arrives) AS arrivals"))
         .withColumn("net_flow", F.expr("arrivals - departures"))
     )

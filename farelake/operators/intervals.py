@@ -22,17 +22,15 @@ def hourly_load(intervals: DataFrame, start: str, end: str, longest_hours: int)
     """
     origin, hour = moment(date.min), SECONDS_PER_HOUR
     ends = F.struct(seconds_between(origin, start).alias("since"), seconds_between(origin, end).alias("until"))
-    pieces = (
-        # Behind a generator the ends are computed once; as plain columns, again for each bound of the filter.
-        intervals.select(F.inline(F.array(ends)))
-        .where(f"until - since BETWEEN 1 AND {longest_hours * hour}")
-        .selectExpr("*", f"explode(sequence(since div {hour}, (until - 1) div {hour})) AS piece")
-    )
-    # A piece that lasts to the end of its hour needs no closing event.
-    opening, closing = f"greatest(since, piece * {hour})", f"if(until div {hour} = piece, until, NULL)"
+    # Behind a generator the ends are computed once; as plain columns, again for each bound of the filter.
+    spans = intervals.select(F.inline(F.array(ends))).where(f"until - since BETWEEN 1 AND {longest_hours * hour}")
+    # Of the full hours around an interval, the first stands for its start and the last for its end.
+    # An end exactly on the hour needs no step down, because the next hour starts from zero.
+    full_hours = f"sequence(since - since % {hour}, until + {hour - 1}, {hour})"
     steps = (
-        pieces.selectExpr(f"stack(2, {opening}, 1, {closing}, -1) AS (second, step)")
-        .where("second IS NOT NULL")
+        spans.withColumn("cut", F.explode(F.expr(full_hours)))
+        .where("cut <> until")
+        .selectExpr("least(greatest(cut, since), until) AS second", "if(cut < until, 1, -1) AS step")
         .groupBy("second")
         .agg(F.expr("count_if(step = 1) AS opened"), F.expr("sum(step) AS step"))
         .selectExpr("*", f"second div {hour} AS piece")

@@ -112,11 +112,13 @@ def outlying_fares(trips: DataFrame) -> DataFrame:
     priced = priced.withColumn("cents", F.expr("floor(total_amount * 100 + 0.5)"))
     quartiles = {"q1_cents": LOWER_QUARTILE, "q3_cents": UPPER_QUARTILE}
     routes = exact_quantiles(priced, ROUTE, "cents", quartiles, count_as="trips")
-    judged_routes = materialize(routes.where(F.col("trips") >= MIN_ROUTE_TRIPS).drop("trips"))
-    fence = f"try_multiply({FENCE_SPREADS}, greatest(q3_cents - q1_cents, {MIN_SPREAD_CENTS}))"
-    side = f"CASE WHEN cents - q3_cents > {fence} THEN 'high' WHEN q1_cents - cents > {fence} THEN 'low' END AS side"
-    compared = lookup_join(priced, judged_routes, ROUTE, "inner")
-    return compared.selectExpr(*TRIP_FACTS, *ROUTE, "q1_cents", "q3_cents", side).where("side IS NOT NULL")
+    fence = f"try_multiply({FENCE_SPREADS}, greatest(q3_cents - q1_cents, {MIN_SPREAD_CENTS})) AS fence"
+    judged_routes = materialize(routes.where(F.col("trips") >= MIN_ROUTE_TRIPS).selectExpr(*ROUTE, *quartiles, fence))
+    return (
+        lookup_join(priced, judged_routes, ROUTE, "inner")
+        .where("cents - q3_cents > fence OR q1_cents - cents > fence")
+        .selectExpr(*TRIP_FACTS, *ROUTE, *quartiles, "if(cents > q3_cents, 'high', 'low') AS side")
+    )
 
 
 def fare_outliers(spark: SparkSession, source_dir: str) -> DataFrame:

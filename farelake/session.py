@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Tables are split by day; listing a year of folders is not worth a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
+    # A task that writes to few partitions, as is usual, need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A full run generates more than the 100 classes that Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows planning down.
