@@ -59,14 +59,21 @@ def zone_hours(trips: DataFrame, zones: DataFrame, weather: DataFrame) -> DataFr
 
 
 def zone_hourly_metrics(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Store hourly trips, mean fare, mean distance and weather for every pickup zone as a gold table."""
+    """Store hourly trips, mean fare, mean distance and weather for every pickup zone as a gold table.
+
+    One row per zone id and hour with clean trips. Ids that share a name stay apart.
+    """
     sources = SourceFolder(spark, source_dir)
     metrics = zone_hours(sources.trips(), sources.zone_lookup(), sources.city_weather())
     return Warehouse(spark, root)[ZONE_HOURLY].replace(metrics).read()
 
 
 def zone_moving_average(spark: SparkSession, source_dir: str, period: Period = FIRST_QUARTER_2024) -> DataFrame:
-    """Each pickup zone's hourly trips and their centered seven-day mean, over an unbroken calendar."""
+    """Each pickup zone's hourly trips and their centered seven-day mean, over an unbroken calendar.
+
+    One row per zone and hour of ``period``. Hours without trips count as zero, and the mean is null in the
+    first and last half week.
+    """
     demand = zone_demand(SourceFolder(spark, source_dir).trips(), period)
     return centered_moving_average(demand, "total_trips", "hour", HOURS_PER_WEEK, by=["pulocationid"])
 
@@ -94,7 +101,11 @@ def unusual_hours(demand: DataFrame, weeks: int) -> DataFrame:
 
 
 def demand_anomalies(spark: SparkSession, source_dir: str, period: Period = FIRST_QUARTER_2024) -> DataFrame:
-    """Find hours in which a zone had far more or far fewer trips than usual for that time of the week."""
+    """Find hours in which a zone had far more or far fewer trips than usual for that time of the week.
+
+    One row per zone and hour that is at least four times the usual noise away from what was ``expected``.
+    ``period`` must be whole weeks.
+    """
     return unusual_hours(zone_demand(SourceFolder(spark, source_dir).trips(), period), period.weeks)
 
 
@@ -107,7 +118,11 @@ def decompose(demand: DataFrame, key: str) -> DataFrame:
 
 
 def demand_decomposition(spark: SparkSession, source_dir: str, period: Period = FIRST_QUARTER_2024) -> DataFrame:
-    """Split each borough's hourly trips into a seven-day trend, a weekly pattern and what is left."""
+    """Split each borough's hourly trips into a seven-day trend, a weekly pattern and what is left.
+
+    One row per borough and hour of ``period``. The first and last half week have no trend and so no
+    remainder.
+    """
     sources = SourceFolder(spark, source_dir)
     return decompose(borough_demand(sources.trips(), sources.zone_lookup(), period), "pickup_borough")
 
@@ -123,7 +138,10 @@ def typical_week(demand: DataFrame, key: str) -> DataFrame:
 
 
 def borough_week_profile(spark: SparkSession, source_dir: str, period: Period = FIRST_QUARTER_2024) -> DataFrame:
-    """The typical week of each borough: mean trips and fare for every weekday and hour."""
+    """The typical week of each borough: mean trips and fare for every weekday and hour.
+
+    168 rows per borough. Hours without trips count as zero in ``avg_trips``.
+    """
     sources = SourceFolder(spark, source_dir)
     return typical_week(borough_demand(sources.trips(), sources.zone_lookup(), period), "pickup_borough")
 
@@ -144,7 +162,11 @@ def week_over_week(trips: DataFrame) -> DataFrame:
 
 
 def weekly_zone_growth(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Week-over-week change in trips for each pickup zone, and the zone's rank in each week."""
+    """Week-over-week change in trips for each pickup zone, and the zone's rank in each week.
+
+    One row per zone and week with trips; weeks start on Monday. Growth from nothing is null, and equal counts
+    share a rank.
+    """
     return week_over_week(SourceFolder(spark, source_dir).trips())
 
 
@@ -167,11 +189,18 @@ def net_flow(trips: DataFrame) -> DataFrame:
 
 
 def zone_net_flow(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Arrivals minus departures per zone and hour, and the day's running balance: where taxis pile up."""
+    """Arrivals minus departures per zone and hour, and the day's running balance: where taxis pile up.
+
+    One row per zone id and hour with a movement. A trip that lacks the zone or time of one end still counts
+    at the other.
+    """
     return net_flow(SourceFolder(spark, source_dir).trips())
 
 
 def trips_in_progress(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many trips are under way in each hour, the time they occupy, and the most running at once."""
+    """How many trips are under way in each hour, the time they occupy, and the most running at once.
+
+    One row per hour in which a billed trip runs. The peak is a lower bound for the taxis on the road.
+    """
     load = hourly_load(billed(SourceFolder(spark, source_dir).trips()), PICKUP, DROPOFF, LONGEST_TRIP_HOURS)
     return load.withColumnsRenamed({"active": "active_trips", "peak": "peak_trips"})

@@ -27,7 +27,11 @@ def _clean_trips_by_day(sources: SourceFolder) -> DataFrame:
 
 
 def approx_fare_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Approximate median and upper quantiles of the total per day and borough, which absurd amounts cannot bend."""
+    """Approximate median and upper quantiles of the total per day and borough, which absurd amounts cannot bend.
+
+    Each estimate is an amount that occurs, and its rank is off by at most ``FARE_RANK_ERROR`` of the group's
+    trips.
+    """
     trips = _clean_trips_by_day(SourceFolder(spark, source_dir))
     return approximate_quantiles(
         trips, ["day", "pickup_borough"], "total_amount", FARE_QUANTILES, count_as="trips", rank_error=FARE_RANK_ERROR
@@ -51,7 +55,10 @@ def routes_per_period(sketches: DataFrame) -> DataFrame:
 
 
 def approx_distinct_routes(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Store a small summary of each day's routes, and estimate from these how many different routes are driven."""
+    """Store a small summary of each day's routes, and estimate from these how many different routes are driven.
+
+    One row per day, per month and overall. A route driven on several days counts once.
+    """
     sketches = daily_route_sketches(SourceFolder(spark, source_dir).trips())
     return routes_per_period(Warehouse(spark, root)[ROUTE_SKETCHES].replace(sketches).read())
 
@@ -68,12 +75,18 @@ def heavy_routes(trips: DataFrame, min_share: float) -> DataFrame:
 
 
 def approx_heavy_routes(spark: SparkSession, source_dir: str, min_share: float = 0.002) -> DataFrame:
-    """Find the routes that carry a large share of all trips."""
+    """Find the routes that carry a large share of all trips.
+
+    One row per route with at least ``min_share`` of ``total_trips``.
+    """
     return heavy_routes(SourceFolder(spark, source_dir).trips(), min_share)
 
 
 def stratified_trip_sample(spark: SparkSession, source_dir: str, one_in: int = 100, seed: int = 0) -> DataFrame:
-    """Draw a repeatable, weighted one-percent sample of clean trips that covers every day and borough."""
+    """Draw a repeatable, weighted one-percent sample of clean trips that covers every day and borough.
+
+    A trip's ``weight`` is the number of trips that it stands for, so weighted sums estimate the true ones.
+    """
     strata = ["day", "pickup_borough"]
     sample = stratified_sample(_clean_trips_by_day(SourceFolder(spark, source_dir)), strata, one_in, seed)
     return sample.selectExpr(*strata, "stratum_rows AS stratum_trips", "weight", *TRIP_FACTS, *ROUTE)

@@ -29,7 +29,10 @@ def flow_rank(trips: DataFrame) -> DataFrame:
 
 
 def zone_flow_rank(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rank zones by where taxis end up if they keep following passengers, for each hour of the day."""
+    """Rank zones by where taxis end up if they keep following passengers, for each hour of the day.
+
+    One row per hour of day and zone id that its trips use. The scores of an hour add up to 1.
+    """
     return flow_rank(SourceFolder(spark, source_dir).trips())
 
 
@@ -44,7 +47,11 @@ def travel_times(trips: DataFrame) -> DataFrame:
 
 
 def zone_travel_times(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimate the travel time between zones, also where few trips go directly, by chaining busy routes."""
+    """Estimate the travel time between zones, also where few trips go directly, by chaining busy routes.
+
+    One row per ordered pair of zones that routes with at least five rides connect. ``direct_seconds`` is null
+    unless the pair is such a route itself.
+    """
     return travel_times(SourceFolder(spark, source_dir).trips())
 
 
@@ -62,5 +69,8 @@ def market_areas(trips: DataFrame) -> DataFrame:
 
 
 def zone_market_areas(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Group zones into market areas by their strongest flows, month by month, as an alternative to boroughs."""
+    """Group zones into market areas by their strongest flows, month by month, as an alternative to boroughs.
+
+    One row per month and zone id. An area is named after its smallest id.
+    """
     return market_areas(SourceFolder(spark, source_dir).trips())

@@ -21,7 +21,10 @@ def borough_flows(silver_trips: DataFrame) -> DataFrame:
 
 
 def borough_flow_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Trips, revenue and share for each pair of pickup and dropoff borough, month by month."""
+    """Trips, revenue and share for each pair of pickup and dropoff borough, month by month.
+
+    Trips whose dropoff cannot be placed are kept together under a null ``dropoff_borough``.
+    """
     sources = SourceFolder(spark, source_dir)
     return borough_flows(zoned_trips(sources.trips(), sources.zone_lookup()))
 
@@ -48,7 +51,10 @@ def revenue_by_level(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Trips and revenue by month, borough and zone, with subtotals and each row's share of the level above."""
+    """Trips and revenue by month, borough and zone, with subtotals and each row's share of the level above.
+
+    ``level`` is ``zone``, ``borough``, ``month`` or ``total``; the columns below a row's level are null.
+    """
     sources = SourceFolder(spark, source_dir)
     return revenue_by_level(sources.trips(), sources.zone_lookup())
 
@@ -65,6 +71,9 @@ def charges_by_payment(silver_trips: DataFrame) -> DataFrame:
 
 
 def charge_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Split revenue into fares, tips, tolls, taxes and surcharges, by month, borough and way of paying."""
+    """Split revenue into fares, tips, tolls, taxes and surcharges, by month, borough and way of paying.
+
+    ``tip_percentage`` relates tips to fares. Tips in cash are not recorded.
+    """
     sources = SourceFolder(spark, source_dir)
     return charges_by_payment(clean_trips(sources.trips(), sources.zone_lookup()))

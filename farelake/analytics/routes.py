@@ -40,13 +40,19 @@ def busiest_routes(trips: DataFrame, zones: DataFrame, places: int) -> DataFrame
 
 
 def top_routes_per_day(spark: SparkSession, source_dir: str, places: int = 10) -> DataFrame:
-    """The ten busiest routes of each day and pickup borough, with zone names."""
+    """The ten busiest routes of each day and pickup borough, with zone names.
+
+    ``place`` counts from 1. Among equally busy routes the smaller zone ids come first.
+    """
     sources = SourceFolder(spark, source_dir)
     return busiest_routes(sources.trips(), sources.zone_lookup(), places)
 
 
 def route_duration_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The exact median and 90th-percentile travel time of every route, on weekdays and at weekends."""
+    """The exact median and 90th-percentile travel time of every route, on weekdays and at weekends.
+
+    Rides of a second up to three hours count. Both figures are durations that really occurred.
+    """
     rides = timed_rides(SourceFolder(spark, source_dir).trips()).withColumn("weekend", is_weekend(PICKUP))
     quantiles = {"median_seconds": MEDIAN, "p90_seconds": Fraction(9, 10)}
     return exact_quantiles(rides, [*ROUTE, "weekend"], "seconds", quantiles, count_as="trips")
@@ -67,6 +73,9 @@ def speeds_by_hour(silver_trips: DataFrame) -> DataFrame:
 
 
 def congestion_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How fast traffic moves in each borough at every hour of weekdays and weekends."""
+    """How fast traffic moves in each borough at every hour of weekdays and weekends.
+
+    One row per pickup borough, kind of day and hour of day with plausible rides.
+    """
     sources = SourceFolder(spark, source_dir)
     return speeds_by_hour(clean_trips(sources.trips(), sources.zone_lookup()))

@@ -32,7 +32,10 @@ def weather_trends(demand: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def zone_weather_trends(spark: SparkSession, source_dir: str, period: Period = FIRST_QUARTER_2024) -> DataFrame:
-    """The temperature trend and weather correlations of every pickup zone: where demand follows the weather."""
+    """The temperature trend and weather correlations of every pickup zone: where demand follows the weather.
+
+    One row per zone. Hours without trips count as zero demand.
+    """
     sources = SourceFolder(spark, source_dir)
     return weather_trends(zone_demand(sources.trips(), period), sources.city_weather())
 
@@ -58,7 +61,10 @@ def wet_hour_lift(demand: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def rain_demand_lift(spark: SparkSession, source_dir: str, period: Period = FIRST_QUARTER_2024) -> DataFrame:
-    """How much busier each pickup zone is in wet hours than in dry hours at the same time of the week."""
+    """How much busier each pickup zone is in wet hours than in dry hours at the same time of the week.
+
+    One row per zone. A ``lift`` of 1.2 means a fifth more trips than the dry hours would suggest.
+    """
     sources = SourceFolder(spark, source_dir)
     return wet_hour_lift(zone_demand(sources.trips(), period), sources.city_weather())
 
@@ -75,13 +81,19 @@ def correlation_by_shift(hours: DataFrame, weather: DataFrame, max_shift: int) -
 
 
 def lagged_weather_correlation(spark: SparkSession, source_dir: str, max_shift: int = 12) -> DataFrame:
-    """Correlate hourly trips with earlier and later weather, which reveals delayed effects and clock offsets."""
+    """Correlate hourly trips with earlier and later weather, which reveals delayed effects and clock offsets.
+
+    One row per reading and shift. A positive shift pairs an hour's trips with a later label.
+    """
     sources = SourceFolder(spark, source_dir)
     return correlation_by_shift(trips_per_hour(sources.trips()), sources.city_weather(), max_shift)
 
 
 def trip_correlation_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Correlate passengers, distance, total and weather over single trips, for each pickup borough."""
+    """Correlate passengers, distance, total and weather over single trips, for each pickup borough.
+
+    One row per borough and ordered pair of metrics. ``pairs`` counts the trips that have both.
+    """
     sources = SourceFolder(spark, source_dir)
     trips = with_weather(clean_trips(sources.trips(), sources.zone_lookup()), sources.city_weather())
     return correlation_matrix(trips, TRIP_METRICS, by=["pickup_borough"])

@@ -33,7 +33,11 @@ def with_prevailing_weather(hours: DataFrame, weather: DataFrame, time_zone: str
 
 
 def local_time_weather(spark: SparkSession, source_dir: str, time_zone: str = CITY_TIME_ZONE) -> DataFrame:
-    """Give each pickup hour the weather that really prevailed, as trips are in local time and labels in GMT."""
+    """Give each pickup hour the weather that really prevailed, as trips are in local time and labels in GMT.
+
+    One row per pickup hour with billed trips. ``unshifted_temperature`` shows what matching the labels as
+    written gives.
+    """
     sources = SourceFolder(spark, source_dir)
     return with_prevailing_weather(trips_per_hour(sources.trips()), sources.city_weather(), time_zone)
 
@@ -76,7 +80,12 @@ def fill_gaps(weather: DataFrame) -> DataFrame:
 
 
 def weather_gap_fill(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Hourly trips with short gaps in the weather filled, so that their hours need not be dropped."""
+    """Hourly trips with short gaps in the weather filled, so that their hours need not be dropped.
+
+    One row per pickup hour with billed trips. Temperature is interpolated between readings up to 12 hours
+    apart, and precipitation carried forward for up to 3; ``temperature_source`` and ``precipitation_age`` say
+    which.
+    """
     sources = SourceFolder(spark, source_dir)
     hours = lookup_join(trips_per_hour(sources.trips()), fill_gaps(sources.city_weather()), "hour")
     return hours.fillna({"temperature_source": "missing"})
@@ -97,7 +106,10 @@ def with_nearest_weather(trips: DataFrame, raw_zones: DataFrame, responses: Data
 
 
 def nearest_point_weather(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Give each zone's hourly trips the weather of the nearest point instead of one point for the whole city."""
+    """Give each zone's hourly trips the weather of the nearest point instead of one point for the whole city.
+
+    One row per pickup zone that has an outline and hour with billed trips.
+    """
     sources = SourceFolder(spark, source_dir)
     return with_nearest_weather(sources.trips(), sources.read("taxi_zones"), sources.read("weather_json"))
 
@@ -117,5 +129,8 @@ def daily_weather(readings: DataFrame) -> DataFrame:
 
 
 def point_daily_weather(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily weather for every point from the raw responses, with a centered seven-day mean temperature."""
+    """Daily weather for every point from the raw responses, with a centered seven-day mean temperature.
+
+    One row per point and date. ``week_temperature`` is null unless all seven days have a temperature.
+    """
     return daily_weather(point_weather(SourceFolder(spark, source_dir).read("weather_json")))

@@ -66,27 +66,42 @@ def complete_hourly_metrics(spark: SparkSession, source_dir: str, period: Period
 
 
 def hourly_moving_average(spark: SparkSession, source_dir: str, period: Period = JANUARY_2024) -> DataFrame:
-    """Hourly trips with their centered seven-day moving average."""
+    """Hourly trips with their centered seven-day moving average.
+
+    One row per complete hour. The average is null near both ends, where 168 rows do not fit around it.
+    """
     return weekly_moving_average(complete_hourly_metrics(spark, source_dir, period), period)
 
 
 def metric_correlation_matrix(spark: SparkSession, source_dir: str, period: Period = JANUARY_2024) -> DataFrame:
-    """How hourly trips, fare, distance, temperature and precipitation move together, to two decimals."""
+    """How hourly trips, fare, distance, temperature and precipitation move together, to two decimals.
+
+    One row per ordered pair of the five metrics, over the complete hours; null where one is constant.
+    """
     return metric_correlations(complete_hourly_metrics(spark, source_dir, period))
 
 
 def temperature_trend(spark: SparkSession, source_dir: str, period: Period = JANUARY_2024) -> DataFrame:
-    """Hourly trips against temperature, with the least-squares line through them."""
+    """Hourly trips against temperature, with the least-squares line through them.
+
+    One row per complete hour, with its ``fitted`` value. The line's figures are repeated in every row.
+    """
     return trips_against_temperature(complete_hourly_metrics(spark, source_dir, period))
 
 
 def hour_of_day_profile(spark: SparkSession, source_dir: str, period: Period = JANUARY_2024) -> DataFrame:
-    """The daily cycle of demand: mean trips for each hour of the day."""
+    """The daily cycle of demand: mean trips for each hour of the day.
+
+    ``hours`` says how many complete hours are behind each mean. Hours without trips do not count as zero.
+    """
     return mean_trips_by_hour_of_day(complete_hourly_metrics(spark, source_dir, period))
 
 
 def borough_share(spark: SparkSession, source_dir: str, period: Period = JANUARY_2024) -> DataFrame:
-    """Each pickup borough's trips and share of all trips, ranked and labelled for a bar chart."""
+    """Each pickup borough's trips and share of all trips, ranked and labelled for a bar chart.
+
+    ``bar_order`` starts at 1 for the smallest borough. Trips count whether or not their hour has weather.
+    """
     sources = SourceFolder(spark, source_dir)
     trips = clean_trips(sources.trips().where(period.contains(PICKUP)), sources.zone_lookup())
     return borough_bars(trips.groupBy("pickup_borough").agg(gold.trip_count()))

@@ -55,7 +55,11 @@ def monthly_account(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
 def monthly_backfill(
     spark: SparkSession, source_dir: str, root: str | None = None, months: Sequence[str] | None = None
 ) -> DataFrame:
-    """Load ``months``, by default all, then redo the oldest alone, and account for every source row."""
+    """Load ``months``, by default all, then redo the oldest alone, and account for every source row.
+
+    One row per file. A file contributes only the trips of its own month, which is what lets a month be redone
+    alone; the others are counted as late, early or undated.
+    """
     warehouse, sources = Warehouse(spark, root), SourceFolder(spark, source_dir)
     trips, zones = sources.trips(), sources.zone_lookup()
     months = file_months(trips) if months is None else sorted(months)

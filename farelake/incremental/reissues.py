@@ -107,6 +107,9 @@ def reissue_changes(trips: DataFrame, reissues: DataFrame) -> DataFrame:
 
 
 def reissue_change_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show what each reissued day really changes, before it replaces the stored day."""
+    """Show what each reissued day really changes, before it replaces the stored day.
+
+    One row per reissued day. Records have no id, so an amended one counts as removed and as added.
+    """
     sources = SourceFolder(spark, source_dir)
     return reissue_changes(sources.trips(), sources.read("trip_reissues"))

@@ -117,7 +117,10 @@ def weather_revision_restate(
     period: Period = JANUARY_2024,
     as_of: datetime = datetime(2024, 2, 8),
 ) -> DataFrame:
-    """Store silver with the weather fetched before ``as_of``, then correct it to the latest readings."""
+    """Store silver with the weather fetched before ``as_of``, then correct it to the latest readings.
+
+    One row per pickup hour whose readings changed, with both versions and the number of trips updated.
+    """
     warehouse, sources = Warehouse(spark, root), SourceFolder(spark, source_dir)
     known_then = city_weather(sources.read("weather_docs").where(F.col("fetched_at") < moment(as_of)))
     trips = sources.trips().where(period.contains(PICKUP))

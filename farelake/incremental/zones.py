@@ -59,7 +59,11 @@ def merge_zone_export(warehouse: Warehouse) -> DataFrame:
 
 
 def zones_upsert(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Merge the new zone export into the stored zones, and show what changed and how many trips it touches."""
+    """Merge the new zone export into the stored zones, and show what changed and how many trips it touches.
+
+    One row per id, whose ``change`` is ``inserted``, ``updated``, ``unchanged``, or ``absent`` from the
+    export.
+    """
     warehouse, sources = Warehouse(spark, root), SourceFolder(spark, source_dir)
     loads = [partial(load_zone_export, warehouse, sources.read("zone_csv_lines"))]
     if not (warehouse[CURRENT_ZONES].exists() or warehouse[ZONE_CHANGES].exists()):
@@ -82,7 +86,10 @@ def moved_revenue(trips: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def zone_export_impact(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show how the new zone export would shift trips and revenue between boroughs, before it is merged."""
+    """Show how the new zone export would shift trips and revenue between boroughs, before it is merged.
+
+    One row per pickup month and pair of old and new borough.
+    """
     sources = SourceFolder(spark, source_dir)
     exported = zone_lookup(parse_zone_lines(sources.read("zone_csv_lines")))
     return moved_revenue(sources.trips(), compare_zones(sources.zone_lookup(), exported))

@@ -46,7 +46,10 @@ def predict(model: PipelineModel, trips: DataFrame, weather: DataFrame) -> DataF
 def trip_duration_model(
     spark: SparkSession, source_dir: str, root: str | None = None, cutoff: date = SCORING_START
 ) -> DataFrame:
-    """Train and store a model of a trip's duration on the trips before ``cutoff``, and score the later ones."""
+    """Train and store a model of a trip's duration on the trips before ``cutoff``, and score the later ones.
+
+    One row per later plausible ride, with its actual and its predicted minutes.
+    """
     sources = SourceFolder(spark, source_dir)
     weather = in_local_time(sources.city_weather(), CITY_TIME_ZONE)
     earlier, later = split_by_pickup(sources.trips(), cutoff)

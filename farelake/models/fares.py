@@ -38,7 +38,11 @@ def robust_fare_lines(silver_trips: DataFrame) -> DataFrame:
 
 
 def robust_fare_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fit the total against the distance for each borough, in a way that absurd amounts cannot bend."""
+    """Fit the total against the distance for each borough, in a way that absurd amounts cannot bend.
+
+    One row per pickup borough with at least 100 usable trips: the base price as ``intercept`` and the price
+    per mile as ``slope``.
+    """
     sources = SourceFolder(spark, source_dir)
     return robust_fare_lines(clean_trips(sources.trips(), sources.zone_lookup()))
 
@@ -56,6 +60,10 @@ def fare_coefficients(trips: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def fare_regression(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How much of a trip's total is explained by its distance, its duration and the weather."""
+    """How much of a trip's total is explained by its distance, its duration and the weather.
+
+    One row per term, in dollars per unit of its column. The coefficients are null if the trips do not
+    determine them.
+    """
     sources = SourceFolder(spark, source_dir)
     return fare_coefficients(sources.trips(), sources.city_weather())

@@ -112,6 +112,9 @@ def forecast_week(trips: DataFrame, weather: DataFrame, history: Period) -> Data
 
 
 def zone_demand_forecast(spark: SparkSession, source_dir: str, history: Period = HISTORY) -> DataFrame:
-    """Forecast each pickup zone's hourly trips for the week after ``history``, next to what really happened."""
+    """Forecast each pickup zone's hourly trips for the week after ``history``, next to what really happened.
+
+    One row per zone and hour. ``last_week_trips`` is the simple guess that the forecast has to beat.
+    """
     sources = SourceFolder(spark, source_dir)
     return forecast_week(sources.trips(), in_local_time(sources.city_weather(), CITY_TIME_ZONE), history)

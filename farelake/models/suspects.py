@@ -65,6 +65,10 @@ def score_trips(trips: DataFrame, raw_zones: DataFrame) -> DataFrame:
 
 
 def suspect_trip_scores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score every trip by how implausible its mix of zones, distance, duration and charges is."""
+    """Score every trip by how implausible its mix of zones, distance, duration and charges is.
+
+    One row per trip record. ``score`` is in standard deviations from comparable trips, and ``suspicion``
+    names what is most wrong with a trip that deserves a look.
+    """
     sources = SourceFolder(spark, source_dir)
     return score_trips(sources.trips(), sources.read("taxi_zones"))

@@ -52,7 +52,10 @@ def predict(model: PipelineModel, trips: DataFrame) -> DataFrame:
 def tip_likelihood_model(
     spark: SparkSession, source_dir: str, root: str | None = None, cutoff: date = SCORING_START
 ) -> DataFrame:
-    """Train and store a model of tipping on the card trips before ``cutoff``, and score the later ones."""
+    """Train and store a model of tipping on the card trips before ``cutoff``, and score the later ones.
+
+    One row per later card trip, with whether it was ``tipped`` and the probability that the model gave.
+    """
     earlier, later = split_by_pickup(SourceFolder(spark, source_dir).trips(), cutoff)
     scored = predict(train(Warehouse(spark, root), earlier), card_trips(later))
     return scored.select("vendorid", PICKUP, *ROUTE, "trip_distance", "tipped", "tip_probability")

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel, Predictor
+from pyspark.ml.classification import Classifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +48,10 @@ class TripModel:
         class if ``learner`` is a classifier. The learner's own passes thus do not grow with the trips.
         """
         keys, averaged = list(self.categories), list(self.numbers)
-        (keys if learner.hasParam("probabilityCol") else averaged).append("label")
+        if isinstance(learner, Classifier):
+            keys.append("label")
+        else:
+            averaged.append("label")
         alike = self._features(trips).withColumn("label", F.expr(label).cast("double")).groupBy(*keys)
         means = [F.avg(name).alias(name) for name in averaged]
         groups = materialize(union_all([alike.agg(F.expr("double(count(*)) AS weight"), *means), self._prior(trips)]))
@@ -77,7 +81,7 @@ class TripModel:
         return trips.selectExpr("*", *categories, *(f"{sql} AS {name}" for name, sql in self.numbers.items()))
 
     def _prior(self, trips: DataFrame) -> DataFrame:
-        """One imaginary trip per prior label, in categories of its own so that it distorts no real one."""
+        """Additive smoothing: one count per prior label, in a category of its own so that it distorts no other."""
         blank = ["prior"] * len(self.categories) + [0.0] * len(self.numbers)
         columns = dict.fromkeys(self.categories, "string") | dict.fromkeys((*self.numbers, "label", "weight"), "double")
         return literal_rows(trips.sparkSession, [(*blank, label, 1.0) for label in self.prior_labels], columns)

@@ -35,5 +35,9 @@ def cluster_zones(trips: DataFrame, clusters: int) -> DataFrame:
 
 
 def zone_profile_clusters(spark: SparkSession, source_dir: str, clusters: int = 4) -> DataFrame:
-    """Group pickup zones by the shape of their daily demand, such as office, home, nightlife and airport zones."""
+    """Group pickup zones by the shape of their daily demand, such as office, home, nightlife and airport zones.
+
+    One row per zone with at least 20 billed trips. The size of a zone plays no role, only when its trips
+    start.
+    """
     return cluster_zones(SourceFolder(spark, source_dir).trips(), clusters)

@@ -20,7 +20,9 @@ DEPENDENCE_TOLERANCE = 1e-11
 DAMPINGS = (1.0, 0.1, 0.003, 1e-9)
 # A Newton step this small is the last one.
 STEP_TOLERANCE = 1e-5
-MAX_PASSES = 1000
+# A smaller gain per point is rounding noise, which on a flat minimum would never end.
+MIN_GAIN = 1e-12
+MAX_PASSES = 500
 
 
 @dataclass(frozen=True)
@@ -66,7 +68,8 @@ def huber_lines(points: DataFrame, by: str, groups: Sequence[Hashable], delta: f
         outcomes, steps = _best_steps(points, by, lines, steps, delta), {}
         for group, best in outcomes.items():
             taken = np.array([best.intercept_step, best.slope_step])
-            if best.loss_change >= 0 and taken.any():
+            # The first step is zero and only measures. After it, no gain means that the line is final.
+            if taken.any() and -best.loss_change <= MIN_GAIN * (best.inside[0] + best.outside[0]):
                 continue
             lines[group] += taken
             proposals = [_step(best, damping) for damping in DAMPINGS]
@@ -93,7 +96,7 @@ def _best_steps(
     parameters = dict.fromkeys(("intercept", "slope", "intercept_step", "slope_step"), "double")
     trials = literal_rows(
         points.sparkSession,
-        [(group, *lines[group], *step) for group, proposals in steps.items() for step in proposals],
+        [(group, *lines[group], *step) for group, proposals in steps.items() for step in np.unique(proposals, axis=0)],
         {by: dict(points.dtypes)[by], **parameters},
     )
 

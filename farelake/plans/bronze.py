@@ -93,7 +93,11 @@ def load_zone_export(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 def bronze_trips_load(
     spark: SparkSession, source_dir: str, root: str | None = None, period: Period = JANUARY_2024
 ) -> DataFrame:
-    """Land the trip files, load the period's pickups into bronze and count negative distances."""
+    """Land the trip files, load the period's pickups into bronze and count negative distances.
+
+    Returns the stored table with all columns. A trip counts by its pickup time, whichever file brought it,
+    and repeats and faulty values stay for the later layers to judge.
+    """
     warehouse, trips = Warehouse(spark, root), SourceFolder(spark, source_dir).trips()
     landing.land_trips(warehouse, trips, landing.file_months(trips))
     load_trips(warehouse, landing.landed_trips(warehouse), period)
@@ -101,7 +105,10 @@ def bronze_trips_load(
 
 
 def bronze_zones_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Land the zone list as CSV, load it into bronze with one row per id and check that ids are unique."""
+    """Land the zone list as CSV, load it into bronze with one row per id and check that ids are unique.
+
+    Returns the stored table. Rows without an id are reduced to one as well.
+    """
     warehouse = Warehouse(spark, root)
     csv_path = landing.land_zones(warehouse, SourceFolder(spark, source_dir).read("taxi_zones"))
     load_zones(warehouse, read_zone_csv(spark, csv_path))
@@ -126,5 +133,8 @@ def bronze_weather_load(spark: SparkSession, source_dir: str, root: str | None =
 
 
 def zone_export_parse(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Parse the raw lines of a zone export into typed rows, and set bad lines aside with the reason."""
+    """Parse the raw lines of a zone export into typed rows, and set bad lines aside with the reason.
+
+    One row per line; :func:`farelake.sources.zones.parse_zone_lines` explains its ``status``.
+    """
     return load_zone_export(Warehouse(spark, root), SourceFolder(spark, source_dir).read("zone_csv_lines"))

@@ -83,7 +83,10 @@ def build_daily(warehouse: Warehouse, silver_table: TableSpec = silver.TRIPS) ->
 def gold_hourly_metrics(
     spark: SparkSession, source_dir: str, root: str | None = None, period: Period = JANUARY_2024
 ) -> DataFrame:
-    """Store silver and build the hourly gold table from it: trips, mean fare and distance, and weather."""
+    """Store silver and build the hourly gold table from it: trips, mean fare and distance, and weather.
+
+    One row per pickup hour with clean trips. The means take every value as it is, absurd ones too.
+    """
     warehouse = Warehouse(spark, root)
     silver.build_from_sources(warehouse, SourceFolder(spark, source_dir), period)
     build_hourly(warehouse)
@@ -93,7 +96,10 @@ def gold_hourly_metrics(
 def gold_daily_borough_metrics(
     spark: SparkSession, source_dir: str, root: str | None = None, period: Period = JANUARY_2024
 ) -> DataFrame:
-    """Store silver and build the daily gold table from it: trips and revenue per day and pickup borough."""
+    """Store silver and build the daily gold table from it: trips and revenue per day and pickup borough.
+
+    Borough names are compared exactly, so a differently spelled one gets rows of its own.
+    """
     warehouse, sources = Warehouse(spark, root), SourceFolder(spark, source_dir)
     trips = sources.trips().where(period.contains(PICKUP))
     warehouse[silver.ZONED_TRIPS].replace(zoned_trips(trips, sources.zone_lookup()))

@@ -146,7 +146,11 @@ def check_results(warehouse: Warehouse) -> DataFrame:
 def full_refresh_run(
     spark: SparkSession, source_dir: str, root: str | None = None, period: Period = JANUARY_2024
 ) -> DataFrame:
-    """Run everything from the sources to the dashboard, and return the size of each stored table."""
+    """Run everything from the sources to the dashboard, and return the size of each stored table.
+
+    The zones and the weather are first landed as CSV and JSON, the forms that :func:`refresh` reads. Silver
+    and both gold tables must account for the same number of trips.
+    """
     warehouse = Warehouse(spark, root)
     refresh(warehouse, land_inputs(warehouse, SourceFolder(spark, source_dir)), period)
     return table_sizes(warehouse)
@@ -155,7 +159,10 @@ def full_refresh_run(
 def restart_after_stop(
     spark: SparkSession, source_dir: str, root: str | None = None, period: Period = JANUARY_2024
 ) -> DataFrame:
-    """Rehearse a recovery: stop a run short of daily gold, start it again, and return that table."""
+    """Rehearse a recovery: stop a run short of daily gold, start it again, and return that table.
+
+    The second start finds bronze, silver and hourly gold finished and leaves them alone.
+    """
     warehouse, run_id = Warehouse(spark, root), uuid.uuid4().hex
     inputs = land_inputs(warehouse, SourceFolder(spark, source_dir))
     refresh(warehouse, inputs, period, run_id=run_id, stop_before="gold_daily")

@@ -59,7 +59,11 @@ def build_from_sources(warehouse: Warehouse, sources: SourceFolder, period: Peri
 def silver_trips_build(
     spark: SparkSession, source_dir: str, root: str | None = None, period: Period = JANUARY_2024
 ) -> DataFrame:
-    """Load bronze, then build and test the silver table of clean trips with zones and weather."""
+    """Load bronze, then build and test the silver table of clean trips with zones and weather.
+
+    Returns the stored table, one row per clean trip of ``period``. An unknown dropoff zone or an hour without
+    weather leaves nulls and does not cost the trip.
+    """
     warehouse, sources = Warehouse(spark, root), SourceFolder(spark, source_dir)
     run_together(
         spark,
@@ -74,6 +78,10 @@ def silver_trips_build(
 
 
 def weather_realign(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild hourly weather rows from the three list tables that a loader split them into."""
+    """Rebuild hourly weather rows from the three list tables that a loader split them into.
+
+    One row per stored time label. A label that is no real time gives a null ``observation_time``, and a
+    missing reading a null that does not shift the later ones.
+    """
     tables = ("weather_times", "weather_temperatures", "weather_precipitations")
     return realign_lists("parent_id", *map(SourceFolder(spark, source_dir).read, tables))

@@ -27,7 +27,11 @@ def completeness_by_file(trips: DataFrame) -> DataFrame:
 
 
 def month_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How complete each pickup month was after each file, which tells how long to keep a month open."""
+    """How complete each pickup month was after each file, which tells how long to keep a month open.
+
+    One row per pickup month and file that has billed trips of it, in which ``delivered_percentage`` counts
+    that file and all earlier ones.
+    """
     return completeness_by_file(SourceFolder(spark, source_dir).trips())
 
 
@@ -48,5 +52,8 @@ def shifts_between_files(trips: DataFrame) -> DataFrame:
 
 
 def file_distribution_drift(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compare each monthly file with the one before, to catch changed codes or units that break no rule."""
+    """Compare each monthly file with the one before, to catch changed codes or units that break no rule.
+
+    One row per file and feature; :func:`farelake.operators.checks.distribution_shifts` explains the figures.
+    """
     return shifts_between_files(SourceFolder(spark, source_dir).trips())

@@ -41,7 +41,10 @@ def fanout(trips: DataFrame, raw_zones: DataFrame, weather_documents: DataFrame)
 
 
 def lookup_fanout_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find repeated keys in the raw zone and weather lookups, and how many trips each would duplicate."""
+    """Find repeated keys in the raw zone and weather lookups, and how many trips each would duplicate.
+
+    One row per lookup and repeated key. An empty result means that even a plain join would be safe.
+    """
     sources = SourceFolder(spark, source_dir)
     return fanout(sources.trips(), sources.read("taxi_zones"), sources.read("weather_docs"))
 
@@ -73,6 +76,9 @@ def unresolved_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def zone_reference_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the zone ids that the zone list cannot place in a borough, with the trips and revenue affected."""
+    """List the zone ids that the zone list cannot place in a borough, with the trips and revenue affected.
+
+    One row per id and role. Silver loses the trips of such a pickup id, but keeps those of such a dropoff id.
+    """
     sources = SourceFolder(spark, source_dir)
     return unresolved_zones(sources.trips(), sources.zone_lookup())

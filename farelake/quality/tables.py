@@ -47,7 +47,11 @@ def checks_around_cleaning(trips: DataFrame, raw_zones: DataFrame, period: Perio
 def quality_check_report(
     spark: SparkSession, source_dir: str, root: str | None = None, period: Period = JANUARY_2024
 ) -> DataFrame:
-    """Run the table checks before and after cleaning, and store violations and pass flags together."""
+    """Run the table checks before and after cleaning, and store violations and pass flags together.
+
+    One row per check and stage. Seeing both stages shows which faults cleaning removes and which flow on into
+    gold.
+    """
     sources = SourceFolder(spark, source_dir)
     results = checks_around_cleaning(sources.trips(), sources.read("taxi_zones"), period)
     return Warehouse(spark, root)[CHECK_REPORT].replace(results).read()
@@ -56,7 +60,10 @@ def quality_check_report(
 def freshness_check(
     spark: SparkSession, source_dir: str, as_of: datetime = datetime(2024, 4, 1), limit: timedelta = timedelta(hours=24)
 ) -> DataFrame:
-    """Whether each source has data within ``limit`` of ``as_of``. Rows dated in the future do not count."""
+    """Whether each source has data within ``limit`` of ``as_of``. Rows dated in the future do not count.
+
+    One row each for the trips, the city's weather and the weather of the points.
+    """
     sources = SourceFolder(spark, source_dir)
     times = {
         "trips": (sources.trips(), PICKUP),
@@ -70,7 +77,10 @@ def freshness_check(
 
 
 def trip_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Missing, negative, zero and distinct values and the range of each numeric column, per monthly file."""
+    """Missing, negative, zero and distinct values and the range of each numeric column, per monthly file.
+
+    The profile is taken before any cleaning, so it shows what the source really delivers.
+    """
     return profile_columns(SourceFolder(spark, source_dir).trips(), PROFILED_COLUMNS, by=["file_month"])
 
 
@@ -102,7 +112,11 @@ def losses_between_layers(bronze_trips: DataFrame, zones: DataFrame, weather: Da
 
 
 def layer_reconciliation(spark: SparkSession, source_dir: str, period: Period = JANUARY_2024) -> DataFrame:
-    """Explain for each day why bronze, silver and the dashboard count different numbers of trips."""
+    """Explain for each day why bronze, silver and the dashboard count different numbers of trips.
+
+    Bronze is silver plus the trips dropped for their amount or borough. The dashboard then loses the trips of
+    incomplete hours.
+    """
     sources = SourceFolder(spark, source_dir)
     trips = sources.trips().where(period.contains(PICKUP))
     return losses_between_layers(trips, sources.zone_lookup(), sources.city_weather())

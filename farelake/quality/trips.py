@@ -43,7 +43,10 @@ def with_rejection_reason(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def trip_quarantine(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Split the trips into an accepted and a quarantine table, and return the rejects with their reason."""
+    """Split the trips into an accepted and a quarantine table, and return the rejects with their reason.
+
+    Together the two tables hold every input row, so no trip vanishes unexplained.
+    """
     warehouse, sources = Warehouse(spark, root), SourceFolder(spark, source_dir)
     judged = with_rejection_reason(sources.trips(), sources.zone_lookup())
     run_together(
@@ -62,7 +65,11 @@ def one_record_per_ride(trips: DataFrame) -> DataFrame:
 
 
 def trips_keep_one(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Reduce repeated, refunded and rebilled records to one row per ride."""
+    """Reduce repeated, refunded and rebilled records to one row per ride.
+
+    There is no trip id, so records belong together if vendor, both times and both zones agree, null being
+    equal to null.
+    """
     details = ("file_month", "total_amount", "passenger_count", "trip_distance", "payment_type")
     trips = SourceFolder(spark, source_dir).trips()
     return one_record_per_ride(trips.select("vendorid", PICKUP, DROPOFF, *ROUTE, *details))
@@ -102,7 +109,10 @@ def refunds_per_day(trips: DataFrame) -> DataFrame:
 
 
 def refund_matching(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Pair refunds with the charges they cancel, to show how much merely dropping them overstates revenue."""
+    """Pair refunds with the charges they cancel, to show how much merely dropping them overstates revenue.
+
+    One row per pickup day, and one for the trips without a pickup time. A record pairs at most once.
+    """
     return refunds_per_day(SourceFolder(spark, source_dir).trips())
 
 
@@ -122,5 +132,9 @@ def outlying_fares(trips: DataFrame) -> DataFrame:
 
 
 def fare_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Flag trips whose total is far from what is usual on their route."""
+    """Flag trips whose total is far from what is usual on their route.
+
+    Far means more than three times the distance between the route's quartiles beyond them, that distance
+    being taken as at least a dollar. Routes with under ten trips are not judged.
+    """
     return outlying_fares(SourceFolder(spark, source_dir).trips())

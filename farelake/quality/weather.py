@@ -48,7 +48,10 @@ def audit_responses(responses: DataFrame) -> DataFrame:
 
 
 def weather_response_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Validate every raw weather response: whether it can be read, and whether its lists line up."""
+    """Validate every raw weather response: whether it can be read, and whether its lists line up.
+
+    One row per response, whose ``status`` is ``unreadable``, ``no_data``, ``ragged`` or ``ok``.
+    """
     return audit_responses(SourceFolder(spark, source_dir).read("weather_json"))
 
 
@@ -68,7 +71,10 @@ def uncovered_stretches(trips: DataFrame, weather: DataFrame, period: Period) ->
 
 
 def weather_coverage_gaps(spark: SparkSession, source_dir: str, period: Period = FIRST_QUARTER_2024) -> DataFrame:
-    """Find the stretches of hours without full weather, and how many trips fall into each."""
+    """Find the stretches of hours without full weather, and how many trips fall into each.
+
+    One row per stretch, with both ends included. These are the hours that the dashboard has to leave out.
+    """
     sources = SourceFolder(spark, source_dir)
     return uncovered_stretches(sources.trips(), sources.city_weather(), period)
 
@@ -88,7 +94,10 @@ def missing_day_ranges(points: DataFrame, readings: DataFrame, period: Period) -
 
 
 def weather_refetch_plan(spark: SparkSession, source_dir: str, period: Period = FIRST_QUARTER_2024) -> DataFrame:
-    """List the requests, by point and range of dates, that would make the weather of every point complete."""
+    """List the requests, by point and range of dates, that would make the weather of every point complete.
+
+    One row per request, with both dates included.
+    """
     responses = SourceFolder(spark, source_dir).read("weather_json")
     return missing_day_ranges(responses.select(*POINT), point_weather(responses), period)
 
@@ -108,5 +117,8 @@ def temperature_bias(readings: DataFrame) -> DataFrame:
 
 
 def point_temperature_bias(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find weather points that read warmer or colder than the others, before zones are given their weather."""
+    """Find weather points that read warmer or colder than the others, before zones are given their weather.
+
+    One row per point. Only hours that at least three points have measured are compared.
+    """
     return temperature_bias(point_weather(SourceFolder(spark, source_dir).read("weather_json")))

@@ -80,7 +80,10 @@ def newest_per_day_and_borough(totals: DataFrame) -> DataFrame:
 def stream_daily_borough_upsert(
     spark: SparkSession, source_dir: str, root: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep trips and revenue per day and borough, and each borough's share of the day, current as trips arrive."""
+    """Keep trips and revenue per day and borough, and each borough's share of the day, current as trips arrive.
+
+    Returns the stored table. One late trip changes the share of every borough on its day.
+    """
     sources, table = SourceFolder(spark, source_dir), Warehouse(spark, root)[DAILY]
     days = gold.daily_borough_metrics(clean_trips(pace.read(sources, "taxi_trips"), sources.zone_lookup()))
     pace.run([for_each_batch(table, days, partial(table.merge, combine=newest_per_day_and_borough))])
@@ -102,7 +105,10 @@ def arrival_checks() -> list[Check]:
 def stream_quality_monitor(
     spark: SparkSession, source_dir: str, root: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Check arriving trips and keep the totals of each monthly file. A failed check stops nothing."""
+    """Check arriving trips and keep the totals of each monthly file. A failed check stops nothing.
+
+    One row per file and check. A trip can fail several checks.
+    """
     sources, table = SourceFolder(spark, source_dir), Warehouse(spark, root)[CHECKS_PER_FILE]
     trips = with_zone(pace.read(sources, "taxi_trips"), sources.zone_lookup(), "pickup")
     pace.run([for_each_batch(table, run_checks(trips, arrival_checks(), by=["file_month"]), table.replace_partitions)])

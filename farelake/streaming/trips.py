@@ -45,7 +45,10 @@ def stream_bronze_ingest(
 def stream_silver_enrich(
     spark: SparkSession, source_dir: str, root: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Clean arriving trips, add their zones and weather, and append them to silver."""
+    """Clean arriving trips, add their zones and weather, and append them to silver.
+
+    Returns the stored table. The lookups are those that exist when the stream starts.
+    """
     sources, table = SourceFolder(spark, source_dir), Warehouse(spark, root)[SILVER_TRIPS]
     enriched = silver.enrich(pace.read(sources, "taxi_trips"), sources.zone_lookup(), sources.city_weather())
     pace.run([append_to(table, enriched)])
@@ -55,7 +58,11 @@ def stream_silver_enrich(
 def stream_trip_dedup(
     spark: SparkSession, source_dir: str, root: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Pass each trip record on once, however often and however much later the source delivers it again."""
+    """Pass each trip record on once, however often and however much later the source delivers it again.
+
+    Records are the same if all their meter columns agree, so a refund is no copy of its charge. The stored
+    table, which is returned, is also the memory of what has been seen.
+    """
     table = Warehouse(spark, root)[DISTINCT_TRIPS]
     trips = pace.read(SourceFolder(spark, source_dir), "taxi_trips").select(*METER_COLUMNS)
     pace.run([for_each_batch(table, trips, partial(append_unseen, table))])

@@ -27,7 +27,10 @@ def latest_per_point(entries: DataFrame) -> DataFrame:
 def stream_latest_weather(
     spark: SparkSession, source_dir: str, root: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the most recent full reading of every point. An older one that arrives later never replaces it."""
+    """Keep the most recent full reading of every point. An older one that arrives later never replaces it.
+
+    One row per point, with the response that the reading came from.
+    """
     warehouse = Warehouse(spark, root)
     table, quarantine = warehouse[LATEST_WEATHER], warehouse[UNUSABLE_RESPONSES]
 

@@ -52,7 +52,10 @@ def _add_up_windows(totals: DataFrame) -> DataFrame:
 def stream_sliding_zone_demand(
     spark: SparkSession, source_dir: str, root: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Trips and revenue of each pickup zone over the last hour, for every quarter of an hour."""
+    """Trips and revenue of each pickup zone over the last hour, for every quarter of an hour.
+
+    One row per zone and window with billed trips. A window includes its start but not its end.
+    """
     table = Warehouse(spark, root)[SLIDING_DEMAND]
     pace.run([accumulate_in(table, _pickups(SourceFolder(spark, source_dir), pace), sliding_demand, _add_up_windows)])
     return table.create_if_absent().read()
@@ -74,7 +77,10 @@ def _join_spells(spells: DataFrame) -> DataFrame:
 def stream_zone_busy_spells(
     spark: SparkSession, source_dir: str, root: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Track each zone's spells of pickups at most half an hour apart. A late trip can join two stored spells."""
+    """Track each zone's spells of pickups at most half an hour apart. A late trip can join two stored spells.
+
+    One row per spell. The pauses between them show when a zone is quiet, or when its data is missing.
+    """
     table = Warehouse(spark, root)[BUSY_SPELLS]
     pace.run([accumulate_in(table, _pickups(SourceFolder(spark, source_dir), pace), busy_spells, _join_spells)])
     return table.create_if_absent().read()

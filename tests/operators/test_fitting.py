@@ -43,6 +43,7 @@ def test_huber_lines_reach_the_minimum_on_hard_inputs(spark):
         "absurd amounts": (x, np.where(np.arange(301) % 20 == 0, 1e300, line + random.normal(0, 3, 301))),
         "nearly all far off": (x, 5000 + line + random.normal(0, 900, 301)),
         "two distances": (np.where(x < 29, 1.0, 1.01), line),
+        "flat minimum": (np.repeat([1.0, 1.01], [4, 96]), np.abs(random.normal(0, 2000, 100))),
         "all zero": (x, 0 * x),
     }
     rows = [(name, *point, 2) for name, points in groups.items() for point in np.column_stack(points).tolist()]
