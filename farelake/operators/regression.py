@@ -68,10 +68,11 @@ def huber_lines(points: DataFrame, by: str, groups: Sequence[Hashable], delta: f
         outcomes, steps = _best_steps(points, by, lines, steps, delta), {}
         for group, best in outcomes.items():
             taken = np.array([best.intercept_step, best.slope_step])
+            if best.loss_change < 0:
+                lines[group] += taken
             # The first step is zero and only measures. After it, no gain means that the line is final.
             if taken.any() and -best.loss_change <= MIN_GAIN * (best.inside[0] + best.outside[0]):
                 continue
-            lines[group] += taken
             proposals = [_step(best, damping) for damping in DAMPINGS]
             if np.abs(proposals[-1]).max() > STEP_TOLERANCE:
                 steps[group] = proposals

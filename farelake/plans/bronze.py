@@ -96,7 +96,7 @@ def bronze_trips_load(
     """Land the trip files, load the period's pickups into bronze and count negative distances.
 
     Returns the stored table with all columns. A trip counts by its pickup time, whichever file brought it,
-    and repeats and faulty values stay for the later layers to judge.
+    and repeats and faulty values are left to the later layers.
     """
     warehouse, trips = Warehouse(spark, root), SourceFolder(spark, source_dir).trips()
     landing.land_trips(warehouse, trips, landing.file_months(trips))

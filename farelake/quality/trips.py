@@ -48,12 +48,12 @@ def trip_quarantine(spark: SparkSession, source_dir: str, root: str | None = Non
     Together the two tables hold every input row, so no trip vanishes unexplained.
     """
     warehouse, sources = Warehouse(spark, root), SourceFolder(spark, source_dir)
-    judged = with_rejection_reason(sources.trips(), sources.zone_lookup())
+    classified = with_rejection_reason(sources.trips(), sources.zone_lookup())
     run_together(
         spark,
         [
-            partial(warehouse[ACCEPTED].replace, judged.where("reason IS NULL")),
-            partial(warehouse[REJECTED].replace, judged.where("reason IS NOT NULL")),
+            partial(warehouse[ACCEPTED].replace, classified.where("reason IS NULL")),
+            partial(warehouse[REJECTED].replace, classified.where("reason IS NOT NULL")),
         ],
     )
     return warehouse[REJECTED].read().select(*TRIP_FACTS, *ROUTE, "file_month", "reason")
@@ -123,9 +123,9 @@ def outlying_fares(trips: DataFrame) -> DataFrame:
     quartiles = {"q1_cents": LOWER_QUARTILE, "q3_cents": UPPER_QUARTILE}
     routes = exact_quantiles(priced, ROUTE, "cents", quartiles, count_as="trips")
     fence = f"try_multiply({FENCE_SPREADS}, greatest(q3_cents - q1_cents, {MIN_SPREAD_CENTS})) AS fence"
-    judged_routes = materialize(routes.where(F.col("trips") >= MIN_ROUTE_TRIPS).selectExpr(*ROUTE, *quartiles, fence))
+    busy_routes = materialize(routes.where(F.col("trips") >= MIN_ROUTE_TRIPS).selectExpr(*ROUTE, *quartiles, fence))
     return (
-        lookup_join(priced, judged_routes, ROUTE, "inner")
+        lookup_join(priced, busy_routes, ROUTE, "inner")
         .where("cents - q3_cents > fence OR q1_cents - cents > fence")
         .selectExpr(*TRIP_FACTS, *ROUTE, *quartiles, "if(cents > q3_cents, 'high', 'low') AS side")
     )
@@ -135,6 +135,6 @@ def fare_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flag trips whose total is far from what is usual on their route.
 
     Far means more than three times the distance between the route's quartiles beyond them, that distance
-    being taken as at least a dollar. Routes with under ten trips are not judged.
+    being taken as at least a dollar. Routes with under ten trips are passed over.
     """
     return outlying_fares(SourceFolder(spark, source_dir).trips())

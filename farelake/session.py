@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # A task that writes to few partitions, as is usual, need not sort its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A parsed weather response can take 30 KB, and by default 10,000 rows are cached in one piece.
+    "spark.sql.inMemoryColumnarStorage.batchSize": "1000",
     # A full run generates more than the 100 classes that Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows planning down.

@@ -82,6 +82,6 @@ def parse_zone_lines(lines: DataFrame) -> DataFrame:
         .when(values["location_id"].isNull(), "bad_id")
         .otherwise("ok")
     )
-    judged = lines.withColumn("_fields", split_record("line", len(CSV_HEADER))).withColumn("status", status)
+    classified = lines.withColumn("_fields", split_record("line", len(CSV_HEADER))).withColumn("status", status)
     is_ok = F.col("status") == "ok"
-    return judged.withColumns({name: F.when(is_ok, values[name]) for name in ZONE_COLUMNS}).drop("_fields")
+    return classified.withColumns({name: F.when(is_ok, values[name]) for name in ZONE_COLUMNS}).drop("_fields")
