@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets a small cached result be merged into few partitions, like any other.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Tables are split by day; listing a year of folders is not worth a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
     # A task that writes to few partitions, as is usual, need not sort its rows first.

@@ -19,7 +19,7 @@ from farelake.sources.folder import SourceFolder
 from farelake.sources.schemas import READINGS
 from farelake.sources.weather import hourly_entries
 from farelake.storage.tables import BY_SOURCE_FILE, TableSpec, Warehouse, by_month
-from farelake.streaming.sinks import CATCH_UP, Pace, for_each_batch
+from farelake.streaming.sinks import CATCH_UP, Pace, for_changed_totals
 
 # The two halves of an hour. Each is led by the columns that are greater in its newer version.
 _TRIP_TOTALS = ("total_trips", "avg_fare", "avg_distance")
@@ -67,7 +67,7 @@ def stream_hourly_metrics(
     """
     sources, table = SourceFolder(spark, source_dir), Warehouse(spark, root)[HOURLY]
     hours = running_hours(pace.read(sources, "taxi_trips"), sources.zone_lookup(), pace.read(sources, "weather_docs"))
-    pace.run([for_each_batch(table, hours, partial(table.merge, combine=newest_per_hour))])
+    pace.run([for_changed_totals(table, hours, partial(table.merge, combine=newest_per_hour))])
     return table.create_if_absent().read().where("total_trips > 0").select(*gold.HOURLY.columns)
 
 
@@ -86,7 +86,7 @@ def stream_daily_borough_upsert(
     """
     sources, table = SourceFolder(spark, source_dir), Warehouse(spark, root)[DAILY]
     days = gold.daily_borough_metrics(clean_trips(pace.read(sources, "taxi_trips"), sources.zone_lookup()))
-    pace.run([for_each_batch(table, days, partial(table.merge, combine=newest_per_day_and_borough))])
+    pace.run([for_changed_totals(table, days, partial(table.merge, combine=newest_per_day_and_borough))])
     return table.create_if_absent().read()
 
 
@@ -111,5 +111,6 @@ def stream_quality_monitor(
     """
     sources, table = SourceFolder(spark, source_dir), Warehouse(spark, root)[CHECKS_PER_FILE]
     trips = with_zone(pace.read(sources, "taxi_trips"), sources.zone_lookup(), "pickup")
-    pace.run([for_each_batch(table, run_checks(trips, arrival_checks(), by=["file_month"]), table.replace_partitions)])
+    results = run_checks(trips, arrival_checks(), by=["file_month"])
+    pace.run([for_changed_totals(table, results, table.replace_partitions)])
     return table.create_if_absent().read().drop("stage")

@@ -7,14 +7,36 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from farelake.sources.folder import SourceFolder
 from farelake.storage.tables import Table, Transform
 
+# Running totals are few. With a cluster's thousands of partitions, each batch would write as many state files.
+STATE_PARTITIONS = 8
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _FAILURE_POLL_SECONDS = 1
 
 
+@dataclass(frozen=True)
+class Sink:
+    """A stream on its way into ``table``, next to which its checkpoint lies."""
+
+    table: Table
+    writer: DataStreamWriter
+    has_state: bool = False
+
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        settings = self.table.spark.conf
+        with ExitStack() as restore:
+            if self.has_state:
+                # A stream copies the session's settings as it starts.
+                restore.callback(settings.set, _SHUFFLE_PARTITIONS, settings.get(_SHUFFLE_PARTITIONS))
+                settings.set(_SHUFFLE_PARTITIONS, STATE_PARTITIONS)
+            return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.table.path}.checkpoint")
+
+
 @dataclass(frozen=True)
 class Pace:
     """How files are taken in: at most ``files_per_batch`` at a time, until none is left.
@@ -28,13 +50,13 @@ class Pace:
     def read(self, sources: SourceFolder, table: str) -> DataFrame:
         return sources.stream(table, self.files_per_batch)
 
-    def run(self, writers: Sequence[DataStreamWriter]) -> None:
+    def run(self, sinks: Sequence[Sink]) -> None:
         """Run the streams side by side to their end. If one fails, stop the others and raise its error."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         with ExitStack() as cleanup:
             running = []
-            for writer in writers:
-                running.append(writer.trigger(**trigger).start())
+            for sink in sinks:
+                running.append(sink.start(**trigger))
                 cleanup.callback(running[-1].stop)
             while running:
                 running = [query for query in running if not query.awaitTermination(_FAILURE_POLL_SECONDS)]
@@ -43,30 +65,27 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def _writer(table: Table, rows: DataFrame) -> DataStreamWriter:
-    """The checkpoint lies next to its table, so that the two are kept and copied together."""
-    return rows.writeStream.option("checkpointLocation", f"{table.path}.checkpoint")
-
-
-def append_to(table: Table, rows: DataFrame) -> DataStreamWriter:
+def append_to(table: Table, rows: DataFrame) -> Sink:
     """Append through Spark's file sink, whose log shows readers only the files of finished batches."""
-    writer = _writer(table.create_if_absent(), table.conform(rows))
-    return writer.format("parquet").option("path", table.path).partitionBy(table.spec.partitioning.column)
+    writer = table.conform(rows).writeStream.format("parquet").option("path", table.path)
+    return Sink(table.create_if_absent(), writer.partitionBy(table.spec.partitioning.column))
 
 
-def for_each_batch(table: Table, rows: DataFrame, store: Callable[[DataFrame], object]) -> DataStreamWriter:
-    """Hand each batch's new rows, or the totals that it changed, to ``store``, which must be safe to repeat."""
+def for_each_batch(table: Table, rows: DataFrame, store: Callable[[DataFrame], object]) -> Sink:
+    """Hand the rows of each batch to ``store``, which must be safe to repeat."""
+    return Sink(table, rows.writeStream.foreachBatch(lambda batch, _: store(batch)))
 
-    def on_batch(batch: DataFrame, _: int) -> None:
-        store(batch)
 
-    return _writer(table, rows).outputMode("update").foreachBatch(on_batch)
+def for_changed_totals(table: Table, totals: DataFrame, store: Callable[[DataFrame], object]) -> Sink:
+    """Hand the running ``totals`` that a batch has changed to ``store``, which must be safe to repeat."""
+    writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: store(changed))
+    return Sink(table, writer, has_state=True)
 
 
-def accumulate_in(table: Table, rows: DataFrame, summarize: Transform, combine: Transform) -> DataStreamWriter:
+def accumulate_in(table: Table, rows: DataFrame, summarize: Transform, combine: Transform) -> Sink:
     """``summarize`` each batch and ``combine`` that with the stored rows. The table records the batches it holds."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         table.merge(summarize(batch), combine, load_id=f"batch-{batch_id}")
 
-    return _writer(table, rows).foreachBatch(on_batch)
+    return Sink(table, rows.writeStream.foreachBatch(on_batch))

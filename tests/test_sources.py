@@ -1,5 +1,8 @@
 """Reading and landing the raw inputs. The broken files and bodies are made up for the tests."""
 
+import json
+from random import Random
+
 import pytest
 
 from farelake.sources import landing, weather, zones
@@ -55,6 +58,37 @@ def test_a_reading_of_the_wrong_type_costs_only_itself(spark):
     assert parsed.hourly == (["2024-01-01T00:00", "17"], [None, 2.0], None)
 
 
+def problem_by_python(body):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        document = json.loads(body, parse_constant=refuse)
+    except ValueError:
+        return "unreadable"
+    match document:
+        case {"hourly": {"time": list()}}:
+            return None
+        case dict():
+            return "no_data"
+    return "unreadable"
+
+
+def test_damaged_bodies_are_readable_exactly_if_python_can_read_them(spark):
+    random = Random(1)
+    whole = '{"a": [-1.5e2, {"b": "c"}], "hourly": {"time": ["x", null], "precipitation": [0.1, 20]}, "z": true}'
+    scraps = [*'{}[]",:\\ \n\t0-.e/', "", "", "", "null", "NaN", "{}", "[]", '"k": 1,', "\0", "\ufeff"]
+
+    def damage(body):
+        start = random.randrange(len(body) + 1)
+        return body[:start] + random.choice(scraps) + body[start + random.choice((0, 0, 1, 1, 2, 5, 11, 100)) :]
+
+    bodies = [damage(whole) for _ in range(3000)] + [damage(damage(whole)) for _ in range(3000)]
+    responses = frame(spark, "weather_json", [raw_response(*numbered) for numbered in enumerate(bodies)])
+    found = {bodies[row.response_id]: row.problem for row in weather.parse_responses(responses).collect()}
+    assert found == {body: problem_by_python(body) for body in bodies}
+
+
 def test_weather_in_local_time_has_one_row_for_each_wall_clock_hour(spark):
     def hours(day, *numbers):
         return [at(f"{day} {number:02}:00") for number in numbers]

@@ -2,6 +2,7 @@
 
 import threading
 import time
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from farelake.jobs import TOPICS
 from farelake.storage.tables import Table
 from farelake.streaming import metrics, trips, weather, zones
-from farelake.streaming.sinks import Pace
+from farelake.streaming.sinks import STATE_PARTITIONS, Pace
 from tests.builders import at, deliver, hourly_lists, raw_response, trip, weather_document, write_sources
 from tests.compare import assert_as_sql_says, assert_same_rows
 from tests.faults import stop_after
@@ -80,6 +81,15 @@ def test_weather_reaches_stored_hours_unless_it_is_older(spark, warehouse, tmp_p
     assert seen == [None, 1.0, 1.0, None]
 
 
+def test_running_totals_get_few_state_stores_whatever_the_session_says(spark, warehouse, odd_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 500)
+    metrics.stream_quality_monitor(session, odd_dir, warehouse.root)
+    stores = Path(f"{warehouse[metrics.CHECKS_PER_FILE].path}.checkpoint").glob("state/0/[0-9]*")
+    assert len(list(stores)) == STATE_PARTITIONS
+    assert session.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_unusable_responses_are_set_aside(spark, warehouse, tmp_path):
     source_dir = write_sources(tmp_path, weather_json=[raw_response(1, None)])
     deliver(source_dir, "weather_json", [raw_response(2, hourly_lists("2024-01-01", [1.0])), raw_response(3, "{}")])
