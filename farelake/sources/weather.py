@@ -136,7 +136,8 @@ def versioned_entries(responses: DataFrame) -> DataFrame:
 
 def newest_readings(readings: DataFrame) -> DataFrame:
     """Reduce :func:`versioned_entries`, or earlier results, to the newest value of each reading per point and time."""
-    return readings.groupBy("observation_time", *POINT).agg(
+    # This aggregation sorts. With the point as the first key, each response is already a sorted run.
+    return readings.groupBy(*POINT, "observation_time").agg(
         *(F.max_by(reading, f"{reading}_version").alias(reading) for reading in READINGS),
         *(F.max(f"{reading}_version").alias(f"{reading}_version") for reading in READINGS),
         F.max("last_fetched_at").alias("last_fetched_at"),
