@@ -1,16 +1,16 @@
-"""Trips and revenue by month, borough and zone."""
+"""Revenue: where it is earned, what it consists of, and what is left after refunds."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.functions.numbers import percent
+from farelake.functions.numbers import percent, sum_where
 from farelake.operators.stats import share_of_total
-from farelake.plans.cleaning import UNEXPLAINED_AMOUNT, billed, clean_trips, with_zone, zoned_trips
-from farelake.plans.gold import pickup_month, trips_and_fare
+from farelake.plans.cleaning import IS_BILLED, UNEXPLAINED_AMOUNT, billed, clean_trips, with_zone, zoned_trips
+from farelake.plans.gold import pickup_day, pickup_month, trips_and_fare
 from farelake.sources.folder import SourceFolder
-from farelake.sources.schemas import CHARGES, PICKUP
+from farelake.sources.schemas import CHARGES, METER_COLUMNS, PICKUP
 
 
 def borough_flows(silver_trips: DataFrame) -> DataFrame:
@@ -77,3 +77,29 @@ def charge_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     sources = SourceFolder(spark, source_dir)
     return charges_by_payment(clean_trips(sources.trips(), sources.zone_lookup()))
+
+
+def net_revenue(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per day and pickup borough, gold's ``total_fare``, what repeats and refunds take from it, and the rest."""
+    records = trips.where("total_amount IS NOT NULL").groupBy(*METER_COLUMNS).agg(F.count("*").alias("copies"))
+    is_billed, amount, copies = F.expr(IS_BILLED), F.col("total_amount"), F.col("copies")
+    return (
+        with_zone(records, zones, "pickup")
+        .where("pickup_borough IS NOT NULL")
+        .groupBy(pickup_day(), "pickup_borough")
+        .agg(
+            sum_where(copies * amount, is_billed).alias("total_fare"),
+            sum_where((copies - 1) * amount, is_billed & (copies > 1)).alias("repeated_fare"),
+            sum_where(-amount, ~is_billed).alias("refunded_fare"),
+            F.sum(amount).alias("net_fare"),
+        )
+    )
+
+
+def net_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per day and borough with repeated records counted once and refunds taken off.
+
+    Gold counts repeats and leaves refunds out, so it overstates what was earned.
+    """
+    sources = SourceFolder(spark, source_dir)
+    return net_revenue(sources.trips(), sources.zone_lookup())

@@ -47,6 +47,7 @@ TOPICS = {
         tables.trip_column_profile,
         deliveries.month_completeness,
         deliveries.file_distribution_drift,
+        deliveries.trip_feed_outages,
         lookups.lookup_fanout_check,
         lookups.zone_reference_check,
         trips.trip_quarantine,
@@ -91,6 +92,7 @@ TOPICS = {
         revenue.borough_flow_matrix,
         revenue.revenue_rollup,
         revenue.charge_breakdown,
+        revenue.net_daily_revenue,
         routes.top_routes_per_day,
         routes.route_duration_percentiles,
         routes.congestion_profile,

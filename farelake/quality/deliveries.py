@@ -1,21 +1,25 @@
-"""How the monthly trip files behave: how late their rows come, and how much their content shifts."""
+"""How the monthly trip files behave: how late their rows come, what they lack, and how their content shifts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.clock import minutes_between
+from farelake.functions.clock import hour_of_week, minutes_between
 from farelake.functions.numbers import percent
 from farelake.operators.checks import distribution_shifts
+from farelake.operators.series import fill_empty_hours, merge_spells
+from farelake.periods import FIRST_QUARTER_2024, Period
 from farelake.plans.cleaning import billed
-from farelake.plans.gold import pickup_month, trips_and_fare
+from farelake.plans.gold import pickup_hour, pickup_month, trip_count, trips_and_fare
 from farelake.sources.folder import SourceFolder
 from farelake.sources.schemas import DROPOFF, PICKUP, ROUTE
 
 CODE_COLUMNS = ("vendorid", "ratecodeid", "payment_type", "passenger_count", *ROUTE)
 # Amounts are compared in bands that end at these limits. Below 0 and above the last are bands too.
 BAND_LIMITS = (0, 1, 2, 3, 5, 10, 15, 20, 30, 50, 100, 200)
+# A silence is an outage if trips that come at random would leave it with less than this probability.
+OUTAGE_CHANCE = 0.0001
 
 
 def completeness_by_file(trips: DataFrame) -> DataFrame:
@@ -57,3 +61,25 @@ def file_distribution_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     One row per file and feature; :func:`farelake.operators.checks.distribution_shifts` explains the figures.
     """
     return shifts_between_files(SourceFolder(spark, source_dir).trips())
+
+
+def silent_stretches(trips: DataFrame, period: Period) -> DataFrame:
+    """Per vendor, the runs of hours without a record that chance does not explain, given its usual week."""
+    records = trips.where(period.contains(PICKUP)).where("vendorid IS NOT NULL")
+    hours = fill_empty_hours(records.groupBy("vendorid", pickup_hour()).agg(trip_count()), "vendorid", period)
+    usual = F.avg("total_trips").over(Window.partitionBy("vendorid", hour_of_week("hour")))
+    silent = (
+        hours.withColumn("expected_trips", usual)
+        .where("total_trips = 0")
+        .selectExpr("vendorid", "hour AS first_hour", "hour AS last_hour", "1 AS hours", "expected_trips")
+    )
+    stretches = merge_spells(silent, ["vendorid"], "first_hour", "last_hour", max_gap="1 hour")
+    return stretches.where(F.exp(-F.col("expected_trips")) < OUTAGE_CHANCE)
+
+
+def trip_feed_outages(spark: SparkSession, source_dir: str, period: Period = FIRST_QUARTER_2024) -> DataFrame:
+    """Find the stretches in which a meter vendor sent nothing, which would otherwise pass for a lack of demand.
+
+    One row per stretch, with both ends included and an estimate of the trips that are missing.
+    """
+    return silent_stretches(SourceFolder(spark, source_dir).trips(), period)
