@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators import graph_arrays
+from farelake.operators.lookup import lookup_join
 from farelake.operators.shape import union_all
 from farelake.storage.scratch import ddl, materialize
 
@@ -63,7 +64,7 @@ def _page_rank_by_joins(edges: DataFrame, by: list[str], damping: float, toleran
             .agg(F.expr("nvl(sum(walking), 0) AS walking"), F.expr("sum(visits) AS visits"))
         )
     totals = state.groupBy(*by).agg(F.sum("visits").alias("total"))
-    scored = state.join(nodes, [*by, "node"]).join(totals, by)
+    scored = lookup_join(state.join(nodes, [*by, "node"]), totals, by)
     return scored.selectExpr(*by, "node", "out_weight", "visits / total AS score")
 
 
@@ -90,7 +91,7 @@ def _components_by_joins(edges: DataFrame, by: list[str]) -> DataFrame:
             .agg(F.expr("min(offer) < min(component) AS dropped"), F.expr("min(nvl(offer, component)) AS component"))
         )
     sizes = labels.groupBy(*by, "component").agg(F.count("*").alias("size"))
-    return labels.join(sizes, [*by, "component"]).select(*by, "node", "component", "size")
+    return lookup_join(labels, sizes, [*by, "component"]).select(*by, "node", "component", "size")
 
 
 def shortest_paths(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:

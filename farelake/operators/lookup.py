@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.storage.files import reads_at_most
+from farelake.storage.scratch import materialize
 
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
@@ -24,8 +25,13 @@ def fits_broadcast(lookup: DataFrame) -> bool:
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``lookup`` to ``rows``, without shuffling ``rows`` if the lookup is small.
 
-    A larger lookup is left to a shuffle join, in which adaptive execution splits the partitions of
-    busy keys.
+    A lookup made from large files is stored first and measured again. If it is still too large, it
+    takes a shuffle join in which adaptive execution splits busy keys. That, too, needs the stored
+    lookup: no key is split while the other side is still partitioned by an aggregation.
     """
-    side = F.broadcast(lookup) if fits_broadcast(lookup) else lookup
+    is_small = fits_broadcast(lookup)
+    if not is_small:
+        lookup = materialize(lookup)
+        is_small = fits_broadcast(lookup)
+    side = F.broadcast(lookup) if is_small else lookup
     return rows.join(side, on if isinstance(on, str) else list(on), how)

@@ -110,7 +110,8 @@ def _best_steps(
     def powers_of_x(weight: str, count: int) -> str:
         return f"array({', '.join(f'sum(weight * {weight} * {power})' for power in ('1', 'x', 'x * x')[:count])})"
 
-    tried = points.join(trials, by).withColumns(
+    # There is at most one trial per group and damping.
+    tried = points.join(F.broadcast(trials), by).withColumns(
         {
             "delta": F.lit(float(delta)),
             "before": F.expr("y - intercept - slope * x"),

@@ -1,12 +1,19 @@
 """The shape of the physical plans, which decides whether a job holds up on large and skewed data."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from farelake.jobs import JOBS
+from farelake.operators import lookup
 from farelake.plans import silver
+from farelake.plans.cleaning import with_zone
 from farelake.sources.folder import SourceFolder
+from farelake.sources.schemas import PICKUP, TRIP_COLUMNS
+from farelake.storage.tables import TableSpec, Warehouse, by_day
+from tests.builders import deliver, trip, write_sources
 
 # Jobs that store nothing return their whole plan.
 REPORTS = [name for name, job in JOBS.items() if "root" not in job.__annotations__]
@@ -16,8 +23,8 @@ REPORTS = [name for name, job in JOBS.items() if "root" not in job.__annotations
 def plan_of(spark, capsys):
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
 
-    def explain(rows):
-        rows.explain()
+    def explain(rows, mode="simple"):
+        rows.explain(mode)
         return capsys.readouterr().out
 
     yield explain
@@ -57,6 +64,41 @@ def test_silver_reads_seven_trip_columns_and_shuffles_no_trip(spark, sample_dir,
     assert "the_geom" not in plan
 
 
+def test_a_zone_list_that_is_large_only_for_its_outlines_is_still_broadcast(spark, sample_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_LIMIT_BYTES", 50_000)
+    sources = SourceFolder(spark, sample_dir)
+    assert not lookup.fits_broadcast(sources.zone_lookup())
+    joined = with_zone(sources.trips(), sources.zone_lookup(), "pickup")
+    assert "strategy=broadcast" in plan_of(joined, "extended")
+
+
 def test_list_tables_are_never_broadcast_and_shuffled_once_each(spark, sample_dir, plan_of):
     plan = plan_of(silver.weather_realign(spark, sample_dir))
     assert "Broadcast" not in plan and plan.count("Exchange") == 3
+
+
+@pytest.fixture
+def crowded(spark, tmp_path):
+    """Sources in which one zone and day has most trips, in a session that takes a few kilobytes for a lot."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    session.conf.set("spark.sql.files.minPartitionNum", "8")
+    source_dir = write_sources(tmp_path, taxi_trips=[trip("2024-01-06", pulocationid=2)])
+    for _ in range(4):
+        deliver(source_dir, "taxi_trips", [trip(total_amount=cents / 100) for cents in range(3000)])
+    return SourceFolder(session, source_dir)
+
+
+def test_a_busy_zone_is_split_over_tasks_when_its_lookup_is_not_broadcast(crowded):
+    joined = with_zone(crowded.trips(), crowded.zone_lookup(), "pickup")
+    rows_per_task = Counter(row.task for row in joined.withColumn("task", F.spark_partition_id()).collect())
+    assert rows_per_task.total() == 12_001
+    assert max(rows_per_task.values()) <= 3001
+
+
+def test_a_busy_day_is_written_by_several_tasks(crowded):
+    table = Warehouse(crowded.spark)[TableSpec("bronze", "days", TRIP_COLUMNS, by_day(PICKUP))]
+    table.replace(crowded.trips())
+    assert [len(table.read([day]).inputFiles()) for day in ("2024-01-05", "2024-01-06")] == [4, 1]
