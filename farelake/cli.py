@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from farelake.dashboard.build import page_path
+from farelake.incremental.drift import DRIFT_REPORT, load_drifted_files
 from farelake.jobs import JOBS, TOPICS
 from farelake.periods import JANUARY_2024, Period
 from farelake.plans.refresh import Inputs, check_results, refresh, table_sizes
@@ -37,6 +38,12 @@ def _refresh(arguments: argparse.Namespace) -> None:
     print(f"Dashboard: {page_path(warehouse)}")
 
 
+def _load_files(arguments: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), arguments.root)
+    load_drifted_files(warehouse, arguments.paths)
+    warehouse[DRIFT_REPORT].read().show(truncate=False)
+
+
 def _query(arguments: argparse.Namespace) -> None:
     Warehouse(build_session(), arguments.root).sql(arguments.statement).show(truncate=False)
 
@@ -69,6 +76,11 @@ def _parser() -> argparse.ArgumentParser:
     full.add_argument("--run-id", help="give the same id again to take up a run that was stopped")
     full.add_argument("--time-zone", help="time zone of the trips, to match them with weather labelled in GMT")
 
+    drifted = commands.add_parser("load-files", help="load trip files with differing schemas into one bronze table")
+    drifted.set_defaults(command=_load_files)
+    drifted.add_argument("paths", nargs="+", help="Parquet files or folders, each with one schema")
+    drifted.add_argument("--root", required=True, help="folder of the warehouse")
+
     query = commands.add_parser("sql", help="query the stored tables, which are called <layer>_<name>")
     query.set_defaults(command=_query)
     query.add_argument("statement")

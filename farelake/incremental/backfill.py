@@ -55,14 +55,16 @@ def monthly_account(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
 def monthly_backfill(
     spark: SparkSession, source_dir: str, root: str | None = None, months: Sequence[str] | None = None
 ) -> DataFrame:
-    """Load ``months``, by default all, then redo the oldest alone, and account for every source row.
+    """Load the trip files of ``months`` into bronze and silver, each by itself, and account for every source row.
 
     One row per file. A file contributes only the trips of its own month, which is what lets a month be redone
-    alone; the others are counted as late, early or undated.
+    alone; the others are counted as late, early or undated. Without ``months``, all files are loaded and then
+    the oldest once more, as a check that redoing a month changes nothing.
     """
     warehouse, sources = Warehouse(spark, root), SourceFolder(spark, source_dir)
     trips, zones = sources.trips(), sources.zone_lookup()
-    months = file_months(trips) if months is None else sorted(months)
-    load_months(warehouse, trips, zones, months)
-    load_months(warehouse, trips, zones, months[:1])
-    return monthly_account(warehouse, trips).where(F.col("file_month").isin(months))
+    loaded = list(months or file_months(trips))
+    load_months(warehouse, trips, zones, loaded)
+    if not months:
+        load_months(warehouse, trips, zones, loaded[:1])
+    return monthly_account(warehouse, trips).where(F.col("file_month").isin(loaded))

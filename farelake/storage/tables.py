@@ -93,7 +93,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
-        self.root = root.rstrip("/") if root else new_folder(spark)
+        self.root = str(root).rstrip("/") if root else new_folder(spark)
         contents = files.list_names(spark, self.root)
         if not contents:
             files.write_text(spark, f"{self.root}/{_WAREHOUSE_MARKER}")

@@ -1,6 +1,7 @@
 import inspect
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -35,3 +36,16 @@ def test_refresh_builds_the_dashboard_from_input_files(spark, warehouse, odd_dir
     inputs = land_inputs(warehouse, SourceFolder(spark, odd_dir))
     main(["refresh", "--root", warehouse.root, *(f"--{name}={path}" for name, path in vars(inputs).items())])
     assert Path(capsys.readouterr().out.split("Dashboard: ")[1].strip()).is_file()
+
+
+def test_a_backfill_loads_only_the_months_asked_for(spark, odd_dir, tmp_path):
+    main(["run", "monthly_backfill", odd_dir, "--months", "2024-02", "--output", f"{tmp_path}/out"])
+    assert pq.read_table(tmp_path / "out")["file_month"].to_pylist() == ["2024-02"]
+
+
+def test_drifted_files_are_loaded_and_can_then_be_queried(warehouse, tmp_path, capsys):
+    pq.write_table(pa.table({"Total_Amount": [12.5, 30.0], "note": ["a", "b"]}), tmp_path / "old.parquet")
+    main(["load-files", "--root", warehouse.root, str(tmp_path / "old.parquet")])
+    main(["sql", "--root", warehouse.root, "SELECT sum(total_amount) FROM bronze_standard_trips"])
+    output = capsys.readouterr().out
+    assert "unknown" in output and "42.5" in output

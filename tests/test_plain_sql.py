@@ -1,12 +1,30 @@
 """Every job with a fixed result returns what its plain SQL says."""
 
+import inspect
+
 import pytest
 
 from farelake.jobs import JOBS
 from farelake.plain_sql import plain_sql
 from tests.compare import assert_as_sql_says
 
+WITH_SQL = [name for name, job in JOBS.items() if plain_sql(job)]
+STORING = [name for name in WITH_SQL if "root" in inspect.signature(JOBS[name]).parameters]
+# These report what the run itself changed, which a second time is nothing.
+REPORTING_CHANGES = ("land_trip_files_once", "zones_upsert")
+
+
+@pytest.fixture(scope="module")
+def shared_root(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("shared"))
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if plain_sql(job)])
+
+@pytest.mark.parametrize("name", WITH_SQL)
 def test_job_agrees_with_its_sql(spark, source_dir, name):
     assert_as_sql_says(JOBS[name](spark, source_dir), JOBS[name], source_dir)
+
+
+@pytest.mark.parametrize("name", [name for name in STORING if name not in REPORTING_CHANGES])
+def test_job_can_run_again_in_a_warehouse_that_it_shares(spark, odd_dir, shared_root, name):
+    JOBS[name](spark, odd_dir, shared_root)
+    assert_as_sql_says(JOBS[name](spark, odd_dir, shared_root), JOBS[name], odd_dir)

@@ -1,5 +1,6 @@
 """The shape of the physical plans, which decides whether a job holds up on large and skewed data."""
 
+import inspect
 import re
 from collections import Counter
 
@@ -16,7 +17,7 @@ from farelake.storage.tables import TableSpec, Warehouse, by_day
 from tests.builders import deliver, trip, write_sources
 
 # Jobs that store nothing return their whole plan.
-REPORTS = [name for name, job in JOBS.items() if "root" not in job.__annotations__]
+REPORTS = [name for name, job in JOBS.items() if "root" not in inspect.signature(job).parameters]
 
 
 @pytest.fixture
