@@ -18,7 +18,7 @@ from farelake.sources.schemas import METER_COLUMNS, PICKUP
 from farelake.storage.tables import TableSpec, Warehouse, by_day
 
 REVISED_TRIPS = TableSpec("bronze", "revised_trips", {**METER_COLUMNS, "revision": "int"}, by_day(PICKUP))
-REVISED_DAILY = TableSpec("gold", "revised_daily", {**DAILY_COLUMNS, "revision": "int"}, by_day("day"))
+REVISED_DAILY = TableSpec("gold", "revised_daily", {**DAILY_COLUMNS, "revision": "int"}, by_day("day", scattered=False))
 
 
 def latest_revisions(reissues: DataFrame) -> dict[str, int]:
@@ -36,7 +36,9 @@ def _rows_of(reissues: DataFrame, revisions: Mapping[str, int]) -> DataFrame:
 
 
 def _daily(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    return clean_trips(trips, zones).groupBy(pickup_day(), "pickup_borough", "revision").agg(*trips_and_fare())
+    totals = clean_trips(trips, zones).groupBy(pickup_day(), "pickup_borough", "revision").agg(*trips_and_fare())
+    # The totals are so small that Spark would otherwise leave a folder for every day to a single task.
+    return totals.repartition(trips.sparkSession.sparkContext.defaultParallelism, "day")
 
 
 def store_original_days(warehouse: Warehouse, trips: DataFrame, zones: DataFrame) -> None:

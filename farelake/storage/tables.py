@@ -58,8 +58,8 @@ class Partitioning:
 BY_SOURCE_FILE = Partitioning("source_file", "file_month")
 
 
-def by_day(time: str) -> Partitioning:
-    return Partitioning("day_start", f"CAST({time} AS DATE)", scattered=True)
+def by_day(time: str, scattered: bool = True) -> Partitioning:
+    return Partitioning("day_start", f"CAST({time} AS DATE)", scattered)
 
 
 def by_month(time: str) -> Partitioning:
