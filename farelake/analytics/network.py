@@ -63,8 +63,10 @@ def market_areas(trips: DataFrame) -> DataFrame:
     zones = materialize(ends.groupBy("month", "node").agg(F.expr("min(choice).target AS main_destination")))
     # A zone with arrivals only is tied to itself, which keeps it in the graph.
     ties = zones.selectExpr("month", "node AS source", "nvl(main_destination, node) AS target")
-    return lookup_join(connected_components(ties, ["month"]), zones, ["month", "node"]).selectExpr(
-        "month", "node AS location_id", "main_destination", "component AS area_id", "size AS area_zones"
+    areas = connected_components(ties, ["month"])
+    sized = lookup_join(areas, areas.groupBy("month", "component").count(), ["month", "component"])
+    return lookup_join(sized, zones, ["month", "node"]).selectExpr(
+        "month", "node AS location_id", "main_destination", "component AS area_id", "count AS area_zones"
     )
 
 

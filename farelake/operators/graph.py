@@ -1,131 +1,126 @@
 """PageRank, connected components and shortest paths over edges ``source``, ``target`` and ``weight``.
 
-The edges are measured first. Graphs within ``task_edges`` are solved side by side, each in a task,
-which spares them the dozens of shuffles of an iteration by joins. Larger ones take that iteration,
-with every step written to the shared folder. Both ways run until the result is final, and read the
-edges more than once, so edges that are costly to compute should be materialized.
+Each is an iteration of joins and aggregations that runs until its result is final. Rounds are stored
+in the shared folder, so a lost executor costs one round at most. The edges are read more than once,
+so those that are costly to compute should be materialized. Node ids and ``by`` must not be null.
 """
 
-from collections.abc import Iterator, Sequence
+from __future__ import annotations
+
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators import graph_arrays
-from farelake.operators.lookup import lookup_join
+from farelake.operators.lookup import as_lookup, lookup_join
 from farelake.operators.shape import union_all
-from farelake.storage.scratch import ddl, materialize
-
-TASK_EDGES = 1_000_000
-SEARCH_TASKS = 8
-
-
-def _largest_graph(edges: DataFrame, by: Sequence[str]) -> int:
-    return edges.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+from farelake.storage.scratch import materialize
 
+WALK_STEPS_PER_ROUND = 12
 
-def _schema(edges: DataFrame, by: Sequence[str], **columns: str) -> str:
-    return ddl({**dict(edges.select(*by).dtypes), **columns})
 
+def _moves(edges: DataFrame, nodes: DataFrame, by: list[str], damping: float) -> DataFrame:
+    """The ``chance`` of each move of the walker from one ``place`` to the ``next``.
 
-def page_rank(
-    edges: DataFrame, by: Sequence[str], damping: float = 0.85, tolerance: float = 1e-12, task_edges: int = TASK_EDGES
-) -> DataFrame:
+    A jump goes through one extra place per graph, where the walker is ``aloft``. That takes two moves
+    per node instead of one per pair, and leaves the proportions between the nodes as they are.
+    """
+    aloft = "struct(true AS aloft, 0L AS node)"
+    at_node, at_target = (f"struct(false AS aloft, bigint({name}) AS node)" for name in ("node", "target"))
+    sizes = nodes.groupBy(*by).count()
+    leaving = lookup_join(edges.withColumnRenamed("source", "node"), nodes, [*by, "node"])
+    kinds = [
+        (leaving, at_node, at_target, f"{damping}D * weight / out_weight"),
+        (nodes, at_node, aloft, f"IF(out_weight > 0, 1 - {damping}D, 1)"),
+        (lookup_join(nodes, sizes, by), aloft, at_node, f"{damping}D / count"),
+        (sizes, aloft, aloft, f"1 - {damping}D"),
+    ]
+    return union_all(
+        [
+            rows.selectExpr(*by, f"{start} AS place", f"{end} AS next", f"{chance} AS chance")
+            for rows, start, end, chance in kinds
+        ]
+    ).select(*by, "place.*", "next", "chance")
+
+
+def page_rank(edges: DataFrame, by: Sequence[str], damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Per graph ``by`` and ``node``, its ``out_weight`` and the ``score``, the share of time a walker spends there.
 
     The walker follows an edge with probability ``damping``, and otherwise, or where there is none,
-    jumps to any node. The iteration ends when a graph's scores together change by ``tolerance`` at most.
-    """
-    if _largest_graph(edges, by) > task_edges:
-        return _page_rank_by_joins(edges, list(by), damping, tolerance)
-
-    def rank(graph: pa.Table) -> pa.Table:
-        return graph_arrays.page_rank(graph, by, damping, tolerance)
-
-    return edges.groupBy(*by).applyInArrow(rank, _schema(edges, by, node="bigint", out_weight="bigint", score="double"))
-
-
-def _page_rank_by_joins(edges: DataFrame, by: list[str], damping: float, tolerance: float) -> DataFrame:
-    """Sums the visits of walks that start once at every node and end at their first jump.
-
-    Jumps are uniform, so these visits are proportional to the scores, and no step needs a total.
+    jumps to any node. A graph leaves the iteration once a round changes its scores by ``tolerance``
+    at most in all.
     """
+    by = list(by)
+    place = [*by, "aloft", "node"]
     ends = edges.selectExpr(*by, "stack(2, source, weight, target, 0L) AS (node, weight)")
     nodes = materialize(ends.groupBy(*by, "node").agg(F.sum("weight").alias("out_weight")))
-    leaving = edges.withColumnRenamed("source", "node").join(nodes, [*by, "node"])
-    moves = materialize(leaving.selectExpr(*by, "node", "target", f"{damping}D * weight / out_weight AS chance"))
-    state = nodes.selectExpr(*by, "node", "1D AS walking", "1D AS visits")
-    while not state.groupBy(*by).agg(F.avg("walking").alias("left")).where(F.col("left") > tolerance).isEmpty():
-        arrivals = state.join(moves, [*by, "node"]).selectExpr(*by, "target AS node", "walking * chance AS walking")
-        state = materialize(
-            union_all([state.drop("walking"), arrivals.withColumn("visits", F.col("walking"))])
-            .groupBy(*by, "node")
-            .agg(F.expr("nvl(sum(walking), 0) AS walking"), F.expr("sum(visits) AS visits"))
-        )
-    totals = state.groupBy(*by).agg(F.sum("visits").alias("total"))
-    scored = lookup_join(state.join(nodes, [*by, "node"]), totals, by)
-    return scored.selectExpr(*by, "node", "out_weight", "visits / total AS score")
-
-
-def connected_components(edges: DataFrame, by: Sequence[str], task_edges: int = TASK_EDGES) -> DataFrame:
-    """Per graph ``by`` and ``node``, the smallest id that it is connected with and that ``component``'s ``size``."""
-    if _largest_graph(edges, by) > task_edges:
-        return _components_by_joins(edges, list(by))
-
-    def label(graph: pa.Table) -> pa.Table:
-        return graph_arrays.components(graph, by)
-
-    return edges.groupBy(*by).applyInArrow(label, _schema(edges, by, node="bigint", component="bigint", size="bigint"))
-
-
-def _components_by_joins(edges: DataFrame, by: list[str]) -> DataFrame:
-    """Every node whose label has just dropped passes it on to its neighbours."""
-    neighbours = edges.selectExpr(*by, "stack(2, source, target, target, source) AS (node, neighbour)")
-    labels = neighbours.selectExpr(*by, "node", "node AS component", "true AS dropped").distinct()
-    while not labels.where("dropped").isEmpty():
-        offers = labels.where("dropped").join(neighbours, [*by, "node"])
-        labels = materialize(
-            union_all([labels, offers.selectExpr(*by, "neighbour AS node", "component AS offer")])
-            .groupBy(*by, "node")
-            .agg(F.expr("min(offer) < min(component) AS dropped"), F.expr("min(nvl(offer, component)) AS component"))
-        )
-    sizes = labels.groupBy(*by, "component").agg(F.count("*").alias("size"))
-    return lookup_join(labels, sizes, [*by, "component"]).select(*by, "node", "component", "size")
-
-
-def shortest_paths(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+    moves = as_lookup(materialize(_moves(edges, nodes, by, damping)))
+    walking, settled = nodes.selectExpr(*by, "true AS aloft", "0L AS node", "1D AS share").distinct(), []
+    while not settled or not walking.isEmpty():
+        before = walking.withColumnRenamed("share", "before")
+        for _ in range(WALK_STEPS_PER_ROUND):
+            arrivals = walking.join(moves, place).selectExpr(*by, "next.*", "share * chance AS share")
+            walking = arrivals.groupBy(*place).agg(F.sum("share").alias("share"))
+        walked = materialize(walking.join(before, place, "left"))
+        changes = walked.groupBy(*by).agg(F.expr(f"sum(abs(share - nvl(before, 0))) > {tolerance}D AS moving"))
+        walked = materialize(lookup_join(walked, changes, by))
+        settled.append(walked.where("NOT moving AND NOT aloft"))
+        walking = walked.where("moving").select(*place, "share")
+    shares = union_all(settled)
+    scored = lookup_join(shares.join(nodes, [*by, "node"]), shares.groupBy(*by).agg(F.sum("share").alias("total")), by)
+    return scored.selectExpr(*by, "node", "out_weight", "share / total AS score")
+
+
+def _follow(rows: DataFrame, column: str, pointers: DataFrame, by: list[str]) -> DataFrame:
+    """Replace each node in ``column`` by the one that it points to, if any."""
+    steps = pointers.selectExpr(*by, f"node AS {column}", "component AS ahead")
+    return lookup_join(rows, steps, [*by, column]).withColumn(column, F.coalesce("ahead", column)).drop("ahead")
+
+
+def _roots(links: DataFrame, by: list[str]) -> DataFrame:
+    """Point every node at its least neighbour, then jump along the pointers to where they end."""
+    ends = links.selectExpr(*by, "explode(array(source, target)) AS node", "least(source, target) AS component")
+    pointers = materialize(ends.groupBy(*by, "node").agg(F.min("component").alias("component")))
+    while True:
+        jumped = _follow(pointers, "component", pointers, by).withColumn("before", F.col("component"))
+        jumped = materialize(_follow(jumped, "component", pointers, by))
+        pointers = jumped.select(*by, "node", "component")
+        if jumped.where("component <> before").isEmpty():
+            return pointers
+
+
+def connected_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per graph ``by`` and ``node``, the least id that it is connected with, as ``component``.
+
+    Each round contracts trees of pointers into their roots, so even a long chain takes few rounds.
+    """
+    by, labels = list(by), None
+    links = edges.select(*by, "source", "target")
+    while labels is None or not links.isEmpty():
+        roots = _roots(links, by)
+        labels = roots if labels is None else materialize(_follow(labels, "component", roots, by))
+        contracted = _follow(_follow(links, "source", roots, by), "target", roots, by)
+        links = materialize(contracted.where("source <> target").distinct())
+    return labels.select(*by, "node", "component")
+
+
+def shortest_paths(edges: DataFrame) -> DataFrame:
     """Per ``source`` and other ``target`` that it reaches, the least ``length`` and the fewest ``hops`` for it.
 
-    Weights are positive whole numbers. A small graph is copied to ``SEARCH_TASKS`` tasks, each of
-    which searches from its share of the nodes.
+    Weights are positive whole numbers. Each round doubles the hops that are covered, by extending
+    the best paths of exactly that many hops with every best path known.
     """
-    if edges.count() > task_edges:
-        return _shortest_paths_by_joins(edges)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        graph = pa.Table.from_batches(batches)
-        yield from graph_arrays.shortest_paths(graph, graph["share"][0].as_py(), SEARCH_TASKS)
-
-    copies = edges.selectExpr("*", f"explode(sequence(0, {SEARCH_TASKS - 1})) AS share")
-    shares = copies.repartitionById(SEARCH_TASKS, "share").groupBy("share")
-    return shares.applyInArrow(search, "source bigint, target bigint, length bigint, hops int")
-
-
-def _shortest_paths_by_joins(edges: DataFrame) -> DataFrame:
-    """Every path that has just got shorter is extended by one edge."""
-    onward = edges.selectExpr("source AS target", "target AS next", "weight")
-    paths = edges.selectExpr("source", "target", "struct(weight AS length, 1 AS hops) AS path", "true AS shorter")
-    paths = paths.where("source <> target")
-    while not paths.where("shorter").isEmpty():
-        extended = paths.where("shorter").join(onward, "target").where("source <> next")
-        offer = "struct(path.length + weight AS length, path.hops + 1 AS hops) AS offer"
-        paths = materialize(
-            union_all([paths, extended.selectExpr("source", "next AS target", offer)])
-            .groupBy("source", "target")
-            .agg(
-                F.expr("min(path) IS NULL OR min(offer) < min(path) AS shorter"),
-                F.expr("min(nvl(offer, path)) AS path"),
-            )
-        )
-    return paths.select("source", "target", "path.*")
+    # Length and hops share one number, whose minimum needs no sort. No joined path has this many hops.
+    unit = 2 * edges.count() + 1
+
+    def best(paths: DataFrame) -> DataFrame:
+        return materialize(paths.where("source <> target").groupBy("source", "target").agg(F.min("cost").alias("cost")))
+
+    paths, hops = best(edges.selectExpr("source", "target", f"weight * {unit}L + 1 AS cost")), 1
+    while not (heads := paths.where(f"cost % {unit} = {hops}")).isEmpty():
+        tails = paths.selectExpr("source AS target", "target AS end", "cost AS rest")
+        # The join multiplies the rows, so they are spread out before it.
+        spread = heads.repartition(edges.sparkSession.sparkContext.defaultParallelism, "source")
+        joined = lookup_join(spread, tails, "target", "inner")
+        paths, hops = best(paths.union(joined.selectExpr("source", "end", "cost + rest"))), 2 * hops
+    return paths.selectExpr("source", "target", f"cost DIV {unit} AS length", f"int(cost % {unit}) AS hops")

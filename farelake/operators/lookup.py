@@ -22,16 +22,19 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return allowed and reads_at_most(lookup, BROADCAST_LIMIT_BYTES)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``lookup`` to ``rows``, without shuffling ``rows`` if the lookup is small.
+def as_lookup(lookup: DataFrame) -> DataFrame:
+    """``lookup``, ready to be joined: marked for a broadcast if it is small, and stored if it is not.
 
     A lookup made from large files is stored first and measured again. If it is still too large, it
     takes a shuffle join in which adaptive execution splits busy keys. That, too, needs the stored
     lookup: no key is split while the other side is still partitioned by an aggregation.
     """
-    is_small = fits_broadcast(lookup)
-    if not is_small:
-        lookup = materialize(lookup)
-        is_small = fits_broadcast(lookup)
-    side = F.broadcast(lookup) if is_small else lookup
-    return rows.join(side, on if isinstance(on, str) else list(on), how)
+    if fits_broadcast(lookup):
+        return F.broadcast(lookup)
+    stored = materialize(lookup)
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``lookup`` to ``rows``, without shuffling ``rows`` if the lookup is small."""
+    return rows.join(as_lookup(lookup), on if isinstance(on, str) else list(on), how)

@@ -1,5 +1,4 @@
 import numpy as np
-import pytest
 
 from farelake.operators import graph
 from farelake.storage.scratch import literal_rows
@@ -8,8 +7,6 @@ from tests.compare import assert_same_rows
 
 EDGE = {"source": "bigint", "target": "bigint", "weight": "bigint"}
 
-both_ways = pytest.mark.parametrize("task_edges", [graph.TASK_EDGES, 0], ids=["in tasks", "by joins"])
-
 
 def random_edges(nodes, count):
     """Weights by pair of nodes, with loops, dead ends and ids that are negative or far apart."""
@@ -23,25 +20,32 @@ def stacked(spark, graphs):
     return literal_rows(spark, edges, {"name": "string", **EDGE})
 
 
-@both_ways
-def test_page_rank_solves_the_balance_equations(spark, task_edges):
-    graphs = {"sparse": random_edges(12, 14), "dense": random_edges(6, 30)}
-    ranked = graph.page_rank(stacked(spark, graphs), ["name"], damping=0.3, task_edges=task_edges)
-    expected = [(name, *row) for name, weights in graphs.items() for row in brute_force.page_rank(weights, 0.3)]
+def test_page_rank_solves_the_balance_equations(spark):
+    # A pair that only points at each other is the slowest case to settle.
+    graphs = {"sparse": random_edges(12, 14), "dense": random_edges(6, 30), "pair": {(1, 2): 1, (2, 1): 1, (3, 1): 1}}
+    ranked = graph.page_rank(stacked(spark, graphs), ["name"], damping=0.85)
+    expected = [(name, *row) for name, weights in graphs.items() for row in brute_force.page_rank(weights, 0.85)]
     assert_same_rows(ranked, expected)
 
 
-@both_ways
-def test_components_hold_what_is_connected_in_either_direction(spark, task_edges):
+def test_components_hold_what_is_connected_in_either_direction(spark):
     chain = [5, 9, 2, 8, 3, 7, 4, 6, 1]
     graphs = {"random": random_edges(40, 25), "chain": dict.fromkeys([*zip(chain, chain[1:]), (0, 0)], 1)}
-    labelled = graph.connected_components(stacked(spark, graphs), ["name"], task_edges)
-    expected = [(name, *row) for name, pairs in graphs.items() for row in brute_force.components(pairs)]
+    labelled = graph.connected_components(stacked(spark, graphs), ["name"])
+    expected = [(name, *row[:2]) for name, pairs in graphs.items() for row in brute_force.components(pairs)]
     assert_same_rows(labelled, expected)
 
 
-@both_ways
-def test_shortest_paths_take_the_fewest_hops_among_equal_lengths(spark, task_edges):
+def test_a_long_chain_takes_few_rounds(spark, monkeypatch):
+    stored, store = [], graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda rows: stored.append(rows) or store(rows))
+    chain = store(spark.range(300).selectExpr("id AS source", "id + 1 AS target", "2L AS weight"))
+    assert graph.connected_components(chain).where("component = 0").count() == 301
+    assert graph.shortest_paths(chain).where("length = 2 * (target - source)").count() == 301 * 300 // 2
+    assert len(stored) < 25
+
+
+def test_shortest_paths_take_the_fewest_hops_among_equal_lengths(spark):
     weights = random_edges(20, 45)
     edges = literal_rows(spark, [(*pair, weight) for pair, weight in weights.items()], EDGE)
-    assert_same_rows(graph.shortest_paths(edges, task_edges), brute_force.shortest_paths(weights))
+    assert_same_rows(graph.shortest_paths(edges), brute_force.shortest_paths(weights))
