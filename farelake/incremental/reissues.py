@@ -55,14 +55,12 @@ def apply_reissues(warehouse: Warehouse, reissues: DataFrame, zones: DataFrame)
     """
     trips, daily = warehouse[REVISED_TRIPS], warehouse[REVISED_DAILY]
     due = latest_revisions(reissues)
-    for day, applied in (load_id.split("_") for load_id in daily.loads.names()):
+    for day, applied in (load_id.split("_") for load_id in daily.loads()):
         if day in due and due[day] <= int(applied):
             del due[day]
     if due:
         trips.replace_partitions(_rows_of(reissues, due).where(f"date({PICKUP}) = service_day"), due)
-        daily.replace_partitions(_daily(trips.read(due), zones), due)
-    for load_id in _load_ids(due):
-        daily.loads.record(load_id)
+        daily.replace_partitions(_daily(trips.read(due), zones), due, _load_ids(due))
     return sorted(due)
 
 

@@ -45,13 +45,9 @@ def compare_zones(stored: DataFrame, exported: DataFrame) -> DataFrame:
 def merge_zone_export(warehouse: Warehouse) -> DataFrame:
     """Insert and update the stored zones from the export in bronze, and return the changes.
 
-    Zones that the export lacks stay, as older trips refer to them. The table of changes, which holds
-    every id, is written first, so it can restore the zones should their write be interrupted.
+    Zones that the export lacks stay, as older trips refer to them.
     """
-    zones = warehouse[CURRENT_ZONES]
-    changes = warehouse[ZONE_CHANGES]
-    if not zones.exists():
-        zones.replace(changes.read())
+    zones, changes = warehouse[CURRENT_ZONES], warehouse[ZONE_CHANGES]
     changes.replace(compare_zones(zones.read(), zone_lookup(warehouse[ZONE_EXPORT].read())))
     zones.replace(changes.read())
     require_passed(record_checks(warehouse, CURRENT_ZONES, zone_checks("silver")))
@@ -66,7 +62,7 @@ def zones_upsert(spark: SparkSession, source_dir: str, root: str | None = None)
     """
     warehouse, sources = Warehouse(spark, root), SourceFolder(spark, source_dir)
     loads = [partial(load_zone_export, warehouse, sources.read("zone_csv_lines"))]
-    if not (warehouse[CURRENT_ZONES].exists() or warehouse[ZONE_CHANGES].exists()):
+    if not warehouse[CURRENT_ZONES].exists():
         loads.append(partial(warehouse[CURRENT_ZONES].replace, sources.zone_lookup()))
     run_together(spark, loads)
     pickups = sources.trips().groupBy(F.col("pulocationid").alias("location_id")).agg(F.count("*").alias("trips"))

@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from farelake.storage.files import reads_at_most
 from farelake.storage.scratch import materialize
 
+# Regular keys compress so well that small files can hold very many rows, so both are limited.
 BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+BROADCAST_LIMIT_ROWS = 1_000_000
+
+STREAM_LANES = 32
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
@@ -19,7 +23,7 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     A lookup that is aggregated from a large table counts as large until it is materialized.
     """
     allowed = not lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return allowed and reads_at_most(lookup, BROADCAST_LIMIT_BYTES)
+    return allowed and reads_at_most(lookup, BROADCAST_LIMIT_BYTES, BROADCAST_LIMIT_ROWS)
 
 
 def as_lookup(lookup: DataFrame) -> DataFrame:
@@ -36,5 +40,14 @@ def as_lookup(lookup: DataFrame) -> DataFrame:
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``lookup`` to ``rows``, without shuffling ``rows`` if the lookup is small."""
-    return rows.join(as_lookup(lookup), on if isinstance(on, str) else list(on), how)
+    """Join ``lookup`` to ``rows``, without shuffling ``rows`` if the lookup is small.
+
+    A stream has no adaptive execution to split its busy keys. There, a lookup too large to broadcast
+    is copied to ``STREAM_LANES`` lanes instead, over which the rows of each key are dealt out.
+    """
+    keys, side = [on] if isinstance(on, str) else list(on), as_lookup(lookup)
+    if not rows.isStreaming or fits_broadcast(side):
+        return rows.join(side, keys, how)
+    dealt = rows.withColumn("_lane", F.pmod(F.hash(*rows.columns), F.lit(STREAM_LANES)))
+    copies = side.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(STREAM_LANES - 1))))
+    return dealt.join(copies, [*keys, "_lane"], how).drop("_lane")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable
+from contextlib import closing
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +36,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create ``folder`` and those above it, and return its full URI."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toString()
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Create or replace one small file, and the folders above it."""
     file_system, location = _locate(spark, path)
@@ -43,17 +53,65 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
-def reads_at_most(rows: DataFrame, limit_bytes: int) -> bool:
-    """Whether ``rows`` is computed from a few files that together are within ``limit_bytes``. Runs no job."""
-    uris, total = rows.inputFiles(), 0
-    if len(uris) > MAX_MEASURED_FILES:
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create one small file that is never seen half-written."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_text(spark, draft, text)
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(f"another writer has published {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def reads_at_most(rows: DataFrame, limit_bytes: int, limit_rows: int | None = None) -> bool:
+    """Whether ``rows`` is computed from a few files that together are within the limits. Runs no job.
+
+    Rows are counted from Parquet footers, so files of another format are never within ``limit_rows``.
+    """
+    spark, uris, size, count = rows.sparkSession, rows.inputFiles(), 0, 0
+    if len(uris) > MAX_MEASURED_FILES or limit_rows is not None and not all(uri.endswith(".parquet") for uri in uris):
         return False
+    settings = spark._jsc.hadoopConfiguration()
+    as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    as_file = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath
+    read_footer = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open
     for uri in uris:
-        file_system, location = _locate(rows.sparkSession, unquote(uri))
-        total += file_system.getFileStatus(location).getLen()
-        if total > limit_bytes:
+        file = as_file(as_path(unquote(uri)), settings)
+        size += file.getLength()
+        if size > limit_bytes:
             return False
-    return total > 0
+        if limit_rows is not None:
+            with closing(read_footer(file)) as footer:
+                count += footer.getRecordCount()
+            if count > limit_rows:
+                return False
+    return size > 0
+
+
+class OwnPaths:
+    """The files and folders that one run has made. Nothing else is ever removed."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._paths: set[str] = set()
+
+    def add(self, *paths: str) -> None:
+        self._paths.update(paths)
+
+    def remove(self, paths: Iterable[str] | None = None) -> None:
+        """Delete those of ``paths`` that this run has made, or all that it has made."""
+        for path in self._paths.copy() if paths is None else self._paths.intersection(paths):
+            file_system, location = _locate(self._spark, path)
+            file_system.delete(location, True)
+            self._paths.discard(path)
 
 
 class Ledger:

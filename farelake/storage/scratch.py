@@ -6,12 +6,19 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from farelake.storage.files import OwnPaths
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_stored: WeakSet[DataFrame] = WeakSet()
+_to_release: ContextVar[OwnPaths | None] = ContextVar("to_release", default=None)
+
 
 def new_folder(spark: SparkSession) -> str:
     """An unused path inside the shared folder named by ``spark.checkpoint.dir``."""
@@ -31,10 +38,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, so later steps do not scan the trips again and a lost executor costs one
     file read. It also gives the result a measured size to decide on broadcasting.
     """
+    if rows in _stored:
+        return rows
     spark = rows.sparkSession
     path = new_folder(spark)
+    if (temporary := _to_release.get()) is not None:
+        temporary.add(path)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _stored.add(stored)
+    return stored
+
+
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized inside the block at its end, as each batch of an endless stream must."""
+    temporary = OwnPaths(spark)
+    token = _to_release.set(temporary)
+    try:
+        yield
+    finally:
+        _to_release.reset(token)
+        temporary.remove()
 
 
 @contextmanager

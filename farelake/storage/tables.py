@@ -1,29 +1,30 @@
 """Parquet tables in layer folders, and the ways the jobs write them.
 
-A table is a plain Parquet folder that any tool can read, and only Spark's own writer changes its
-data. Its bookkeeping lies in the same folder under names that start with an underscore:
+Every write goes to a new folder ``write=<id>`` inside the table. It takes effect all at once, when a
+small file in ``_versions`` is published that lists the table's folders and the loads that they hold.
+Until then, and if the write fails, readers find the table as it was. A table has one writing run at a time.
 
-``_COMPLETE``  written last; without it the table is half-written and is not read
-``_loads``     the loads (files, batches, runs) that the table holds
-``_pending``   the new content of partitions that are being updated in place
-
-A table has one writer at a time, except that different partitions may be replaced side by side.
+A run removes the folders that it has written itself once they are two versions out of date. Those of
+earlier runs stay; :meth:`Table.unused_folders` lists them.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import re
-import secrets
+import threading
 import uuid
 from collections.abc import Callable, Collection, Mapping
-from contextlib import nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
+from farelake.periods import Period
 from farelake.storage import files
-from farelake.storage.scratch import cached, ddl, literal_rows, new_folder
+from farelake.storage.scratch import cached, ddl, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -31,59 +32,94 @@ Partitions = Collection[str | None]
 Transform = Callable[[DataFrame], DataFrame]
 
 _WAREHOUSE_MARKER = "_WAREHOUSE"
+_STREAM_FOLDER = "write=stream"
 
-# Spark's folder name for a null or empty partition value, and the characters it escapes in others.
+# Spark's folder name for a null or empty partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
+# Partitions may be written side by side, but versions follow each other.
+_publishing = threading.Lock()
 
 
 class IncompleteTableError(RuntimeError):
-    """The table does not exist, or its last write did not finish."""
+    """No write of the table has finished."""
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The folder level of a table: a SQL ``expression`` over its columns, stored as ``column``.
+    """A folder level of a table: a SQL ``expression`` over its columns, stored as ``column``.
 
     If every task holds a little of many partitions, they are ``scattered``, and rows are rebalanced
     before a write. That avoids a sliver of a file per task and partition, and unlike a plain
-    repartition it still splits a busy partition over several tasks.
+    repartition it still splits a busy partition over several tasks. ``time`` names the column that
+    the expression cuts to a date, if it does.
     """
 
     column: str
     expression: str
     scattered: bool = False
+    time: str | None = None
+
+    def overlaps(self, period: Period) -> str:
+        """A filter on the folders that can hold rows of ``period``."""
+        first = self.expression.replace(f"`{self.time}`", f"DATE '{period.start}'")
+        return f"{self.column} >= {first} AND {self.column} < DATE '{period.end}'"
 
 
 BY_SOURCE_FILE = Partitioning("source_file", "file_month")
 
 
 def by_day(time: str, scattered: bool = True) -> Partitioning:
-    return Partitioning("day_start", f"CAST({time} AS DATE)", scattered)
+    return Partitioning("day_start", f"CAST(`{time}` AS DATE)", scattered, time)
 
 
 def by_month(time: str) -> Partitioning:
-    return Partitioning("month_start", f"trunc({time}, 'month')")
-
-
-def by_hash(*keys: str, shards: int) -> Partitioning:
-    return Partitioning("shard", f"pmod(hash({', '.join(keys)}), {shards})", scattered=True)
+    return Partitioning("month_start", f"trunc(`{time}`, 'month')", time=time)
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """Where a table lies and what it holds. Declared columns spare every reader a schema scan."""
+    """Where a table lies and what it holds. Declared columns spare every reader a schema scan.
+
+    A partition is what can be replaced by itself. ``subfolders`` divide it further, for readers only.
+    """
 
     layer: str
     name: str
     columns: Mapping[str, str]
     partitioning: Partitioning | None = None
     order_by: tuple[str, ...] = ()
+    subfolders: Partitioning | None = None
 
     @property
     def full_name(self) -> str:
         return f"{self.layer}_{self.name}"
 
+    @property
+    def levels(self) -> list[Partitioning]:
+        return [level for level in (self.partitioning, self.subfolders) if level]
+
+
+@dataclass(frozen=True)
+class _Version:
+    """Per folder of ``writes``, the partition folders that still count, or ``[""]`` for all of it."""
+
+    number: int = 0
+    writes: Mapping[str, list[str]] = field(default_factory=dict)
+    loads: Collection[str] = ()
+
+    def folders(self) -> set[str]:
+        return {f"{write}/{name}".rstrip("/") for write, names in self.writes.items() for name in names}
+
+
+def _partition_of(folder: str) -> str | None:
+    value = folder.rpartition("/")[2].partition("=")[2]
+    return None if value == _NULL_PARTITION else unquote(value)
+
+
+def _as_stored(partitions: Partitions) -> set[str | None]:
+    return {partition or None for partition in partitions}
+
 
 class Warehouse:
     """A root folder with one subfolder per layer. Without ``root``, a new one in the shared folder.
@@ -94,6 +130,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_folder(spark)
+        self._own = files.OwnPaths(spark)
         contents = files.list_names(spark, self.root)
         if not contents:
             files.write_text(spark, f"{self.root}/{_WAREHOUSE_MARKER}")
@@ -104,49 +141,69 @@ class Warehouse:
         return f"{self.root}/{layer}/{name}"
 
     def __getitem__(self, spec: TableSpec) -> Table:
-        return Table(self.spark, self.path(spec.layer, spec.name), spec)
+        return Table(self.spark, self.path(spec.layer, spec.name), spec, self._own)
+
+    def tables(self) -> list[Table]:
+        """All stored tables, whose columns are then taken from their files."""
+        layers = (name for name in files.list_names(self.spark, self.root) if name != _WAREHOUSE_MARKER)
+        names = ((layer, name) for layer in layers for name in files.list_names(self.spark, f"{self.root}/{layer}"))
+        return [table for layer, name in names if (table := self[TableSpec(layer, name, {})]).exists()]
 
     def sql(self, statement: str) -> DataFrame:
         """Run Spark SQL in which a stored table is called ``<layer>_<name>``, such as ``gold_hourly``."""
-        mentioned = set(re.findall(r"\b([a-z]+)_(\w+)", statement.lower()))
-        for table in (self[TableSpec(layer, name, {})] for layer, name in mentioned):
-            if table.is_complete():
-                self.spark.read.parquet(table.path).createOrReplaceTempView(table.spec.full_name)
+        mentioned = set(re.findall(r"\w+", statement.lower()))
+        for table in self.tables():
+            if table.spec.full_name in mentioned:
+                table.scan().createOrReplaceTempView(table.spec.full_name)
         return self.spark.sql(statement)
 
 
 class Table:
     """One stored table. Partition values are given as text, with None for null."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, own: files.OwnPaths) -> None:
         self.spark = spark
         self.path = path
         self.spec = spec
-        self.loads = files.Ledger(spark, f"{path}/_loads")
-        self._marker = f"{path}/_COMPLETE"
-        self._pending = f"{path}/_pending/rows"
-        self._staged_loads = files.Ledger(spark, f"{self._pending}/_staged")
+        self._own = own
 
     def exists(self) -> bool:
-        return files.exists(self.spark, self._marker)
+        return self._newest_number() > 0
 
-    def is_complete(self) -> bool:
-        return self.exists() and not self._unpublished_loads()
+    def loads(self) -> list[str]:
+        """The files, batches or runs that the table holds."""
+        return sorted(self._version().loads)
 
-    def create_if_absent(self) -> Table:
-        if not files.exists(self.spark, self.path):
-            files.write_text(self.spark, self._marker)
-        return self
+    def partitions(self) -> set[str | None]:
+        return set(map(_partition_of, self._version().folders()))
+
+    def write_count(self) -> int:
+        """Over how many writes the rows are spread."""
+        return len(self._version().writes)
 
-    def read(self, partitions: Partitions | None = None) -> DataFrame:
-        """The declared columns of all rows, or of those in ``partitions``, whose folders alone are listed."""
-        if not self.is_complete():
+    def scan(self, partitions: Partitions | None = None) -> DataFrame:
+        """All rows, or those in ``partitions``, whose folders alone are listed, with the folder columns."""
+        version = self._version()
+        if not version.number:
             raise IncompleteTableError(f"{self.path} is missing or half-written")
-        reader = self.spark.read.schema(ddl(self.spec.columns))
-        if partitions is None:
-            return reader.parquet(self.path).selectExpr(*self.spec.columns)
-        stored = {f"{self.path}/{name}" for name in files.list_names(self.spark, self.path)}
-        return reader.parquet(*sorted(stored.intersection(map(self._partition_path, partitions))))
+        wanted = None if partitions is None else _as_stored(partitions)
+        folders = sorted(name for name in version.folders() if wanted is None or _partition_of(name) in wanted)
+        reader = self.spark.read.option("basePath", self.path)
+        if self.spec.columns:
+            levels = {level.column: "date" if level.time else "string" for level in self.spec.levels}
+            reader = reader.schema(ddl({**self.spec.columns, **levels}))
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).drop("write")
+
+    def read(self, partitions: Partitions | None = None, period: Period | None = None) -> DataFrame:
+        """The declared columns of :meth:`scan`. Given a ``period``, only its rows, read from its folders alone."""
+        rows = self.scan(partitions)
+        if period:
+            level = next(level for level in self.spec.levels if level.time)
+            rows = rows.where(level.overlaps(period)).where(period.contains(level.time))
+        return rows.selectExpr(*self.spec.columns)
+
+    def read_in_order(self) -> DataFrame:
+        return self.read().orderBy(*map(F.asc_nulls_last, self.spec.order_by))
 
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
         """The partitions that ``rows`` belong to: at most one value per folder."""
@@ -154,92 +211,145 @@ class Table:
         return [row.value for row in values.selectExpr("CAST(value AS STRING) AS value").collect()]
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with exactly the declared columns and types, followed by the partition value."""
+        """``rows`` with exactly the declared columns and types, followed by the folder columns."""
         columns = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.spec.columns.items()]
-        layout = self.spec.partitioning
-        return rows.selectExpr(*columns, *([f"{layout.expression} AS {layout.column}"] if layout else []))
-
-    def replace(self, rows: DataFrame, load_id: str | None = None) -> Table:
-        """Make ``rows`` the whole table."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
-        if load_id is not None:
-            self.loads.record(load_id)
-        files.write_text(self.spark, self._marker)
-        log.info("replaced %s", self.path)
-        return self
+        return rows.selectExpr(*columns, *(f"{level.expression} AS {level.column}" for level in self.spec.levels))
 
-    def append(self, rows: DataFrame) -> Table:
-        self.create_if_absent()
-        # Under the default attempt id, the commit would also publish the finished tasks of a write that was killed.
-        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        self._writer(rows).options(**attempt).mode("append").parquet(self.path)
-        return self
+    def create_if_absent(self) -> Table:
+        return self if self.exists() else self._publish({})
 
-    def replace_partitions(self, rows: DataFrame, expected: Partitions = ()) -> Table:
-        """Replace the partitions that ``rows`` fall in, and empty the ``expected`` ones that get no row.
+    def stream_folder(self) -> str:
+        """A folder of the table for Spark's file sink, whose own log then decides which files count."""
+        if not self.exists():
+            files.write_text(self.spark, f"{self.path}/{_STREAM_FOLDER}/_STREAM")
+            self._publish({_STREAM_FOLDER: [""]})
+        return f"{self.path}/{_STREAM_FOLDER}"
 
-        The files of all other partitions are not touched. ``rows`` must not come from this table;
-        use :meth:`update` for that.
-        """
-        self.create_if_absent()
-        folders = map(self._partition_path, expected)
-        before = {folder: files.list_names(self.spark, folder) for folder in folders}
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        for folder, names in before.items():
-            # Every write names its files anew, so unchanged names mean that no row came.
-            if names and names == files.list_names(self.spark, folder):
-                literal_rows(self.spark, [], self.spec.columns).write.mode("overwrite").parquet(folder)
-        log.info("replaced partitions of %s", self.path)
-        return self
+    def record(self, load_id: str) -> Table:
+        return self._publish({}, loads=[load_id])
 
-    def update(self, partitions: Partitions, transform: Transform, load_id: str | None = None) -> Table:
-        """Replace ``partitions`` by ``transform`` of their stored rows.
+    def replace(self, rows: DataFrame, loads: Collection[str] = ()) -> Table:
+        """Make ``rows`` the whole table, and ``loads`` all that it holds."""
+        return self._publish(self._write(self._writer(rows)), dropped=None, loads=loads)
 
-        The new rows are staged in full before any stored file changes. A stop while staging leaves
-        the table as it was; after a stop while publishing, :meth:`recover` publishes the staged
-        rows again. ``transform`` may add and change rows but must leave no partition empty.
-        """
-        rows = transform(self.recover().read(partitions))
-        self.conform(rows).drop(self.spec.partitioning.column).write.mode("overwrite").parquet(self._pending)
-        self._staged_loads.record(uuid.uuid4().hex if load_id is None else load_id)
-        return self.recover()
+    def append(self, rows: DataFrame) -> Table:
+        return self.exchange((), self._writer(rows))
+
+    def replace_partitions(self, rows: DataFrame, expected: Partitions = (), loads: Collection[str] = ()) -> Table:
+        """Replace the partitions that ``rows`` fall in, and empty the ``expected`` ones that get no row."""
+        written = self._write(self._writer(rows))
+        filled = (_partition_of(name) for names in written.values() for name in names)
+        return self._publish(written, [*expected, *filled], loads)
+
+    def exchange(self, partitions: Partitions, writer: DataFrameWriter) -> Table:
+        """Drop ``partitions`` and add the files of ``writer``, which must be partitioned like the table."""
+        return self._publish(self._write(writer), partitions)
 
-    def merge(self, changes: DataFrame, combine: Transform, load_id: str | None = None, cache: bool = True) -> bool:
-        """:meth:`update` the partitions that ``changes`` touch, at most once per ``load_id``.
+    def update(self, partitions: Partitions, transform: Transform) -> Table:
+        """Replace ``partitions`` by ``transform`` of their stored rows."""
+        return self.exchange(partitions, self._writer(transform(self.read(partitions))))
+
+    def merge(
+        self, changes: DataFrame, combine: Transform, load_id: str | None = None, follows: str | None = None
+    ) -> bool:
+        """Rewrite the partitions that ``changes`` touch, at most once per ``load_id``. False if it held the load.
 
         ``combine`` gets the changes together with the stored rows of their partitions, and returns
-        the rows to store. ``changes`` are read twice, so ``cache`` them unless they are cheap to
-        compute again. False if the table held the load.
+        the rows to store. The load that this one ``follows`` can never come again, and is forgotten.
         """
-        if not self.exists():
-            self.replace(combine(changes), load_id)
-            return True
-        if load_id is not None and load_id in self.recover().loads:
+        version, loads = self._version(), [] if load_id is None else [load_id]
+        if load_id in version.loads:
             log.info("%s already holds %s", self.path, load_id)
             return False
-        with cached(changes) if cache else nullcontext():
+        if not version.number:
+            self.replace(combine(changes), loads)
+            return True
+        with cached(changes):
             touched = self.partitions_of(changes)
-            self.update(touched, lambda stored: combine(stored.select(*changes.columns).union(changes)), load_id)
+            merged = combine(self.read(touched).select(*changes.columns).union(changes))
+            self._publish(self._write(self._writer(merged)), touched, loads, forgotten=follows)
         return True
 
-    def recover(self) -> Table:
-        """Finish an update that was stopped while it was being published."""
-        for load_id in self._unpublished_loads():
-            self.replace_partitions(self.spark.read.schema(ddl(self.spec.columns)).parquet(self._pending))
-            self.loads.record(load_id)
-        return self
-
-    def _unpublished_loads(self) -> list[str]:
-        return [load_id for load_id in self._staged_loads.names() if load_id not in self.loads]
+    def remove_unused(self) -> None:
+        """Remove now those of :meth:`unused_folders` that this run wrote. Readers of older versions will fail."""
+        self._own.remove(self.unused_folders())
+
+    def unused_folders(self) -> list[str]:
+        """What was replaced or never published. It can be deleted while no job is running."""
+        version, unused = self._version(), []
+        for write in (name for name in files.list_names(self.spark, self.path) if name.startswith("write=")):
+            if write not in version.writes:
+                unused.append(write)
+            elif version.writes[write] != [""]:
+                names = set(files.list_names(self.spark, f"{self.path}/{write}")) - set(version.writes[write])
+                unused += (f"{write}/{name}" for name in sorted(names) if "=" in name)
+        return [f"{self.path}/{folder}" for folder in unused]
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows, layout, order = self.conform(rows), self.spec.partitioning, self.spec.order_by
-        if not layout:
+        rows, order = self.conform(rows), self.spec.order_by
+        columns = [level.column for level in self.spec.levels]
+        if not columns:
             return (rows.orderBy(*order) if order else rows).write
-        if layout.scattered:
-            rows = rows.hint("rebalance", layout.column)
-        return (rows.sortWithinPartitions(layout.column, *order) if order else rows).write.partitionBy(layout.column)
+        if self.spec.partitioning.scattered:
+            rows = rows.hint("rebalance", *columns)
+        return (rows.sortWithinPartitions(*columns, *order) if order else rows).write.partitionBy(*columns)
+
+    def _write(self, writer: DataFrameWriter) -> dict[str, list[str]]:
+        write = f"write=w{uuid.uuid4().hex[:15]}"
+        folder = f"{self.path}/{write}"
+        self._own.add(folder)
+        try:
+            writer.parquet(folder)
+        except Exception:
+            self._own.remove([folder])
+            # Tasks that are still being cancelled can put files back.
+            self._own.add(folder)
+            raise
+        if not self.spec.partitioning:
+            return {write: [""]}
+        names = [name for name in files.list_names(self.spark, folder) if "=" in name]
+        self._own.add(*(f"{folder}/{name}" for name in names))
+        return {write: names}
+
+    def _publish(
+        self,
+        written: Mapping[str, list[str]],
+        dropped: Partitions | None = (),
+        loads: Collection[str] = (),
+        forgotten: str | None = None,
+    ) -> Table:
+        """Add ``written`` in place of the partitions ``dropped``, or of the whole table if that is None."""
+        with _publishing:
+            current = self._version()
+            base, gone = (_Version(), set()) if dropped is None else (current, _as_stored(dropped))
+            kept = {
+                write: [name for name in names if not name or _partition_of(name) not in gone]
+                for write, names in base.writes.items()
+            }
+            writes = {write: names for write, names in {**kept, **written}.items() if names}
+            content = {"writes": writes, "loads": sorted({*base.loads, *loads} - {forgotten})}
+            files.publish_text(self.spark, self._version_file(current.number + 1), json.dumps(content))
+            self._own.add(self._version_file(current.number + 1))
+            self._remove_predecessor(current)
+        log.info("published version %d of %s", current.number + 1, self.path)
+        return self
 
-    def _partition_path(self, partition: str | None) -> str:
-        name = _ESCAPED.sub(lambda match: f"%{ord(match[0]):02X}", partition) if partition else _NULL_PARTITION
-        return f"{self.path}/{self.spec.partitioning.column}={name}"
+    def _remove_predecessor(self, version: _Version) -> None:
+        file = self._version_file(version.number - 1)
+        if version.number > 1 and files.exists(self.spark, file):
+            before = self._version(version.number - 1)
+            replaced = {*before.folders(), *before.writes} - {*version.folders(), *version.writes}
+            self._own.remove([file, *(f"{self.path}/{folder}" for folder in replaced)])
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number}.json"
+
+    def _newest_number(self) -> int:
+        names = files.list_names(self.spark, f"{self.path}/_versions")
+        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+
+    def _version(self, number: int | None = None) -> _Version:
+        number = number or self._newest_number()
+        if not number:
+            return _Version()
+        return _Version(number, **json.loads(files.read_text(self.spark, self._version_file(number))))

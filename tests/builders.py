@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -113,12 +114,11 @@ def write_sources(folder: Path, **tables: Sequence[dict]) -> str:
 
 
 def data_files(table: Table) -> dict[str, int]:
-    """The stored files of a table and when each was written."""
-    root = Path(table.path)
-    names = (str(path.relative_to(root)) for path in root.rglob("*.parquet"))
-    return {name: (root / name).stat().st_mtime_ns for name in names if not name.startswith("_")}
+    """The files that a table holds now, and when each was written."""
+    paths = (Path(unquote(urlparse(uri).path)) for uri in table.read().inputFiles())
+    return {str(path.relative_to(table.path)): path.stat().st_mtime_ns for path in paths}
 
 
 def changed_partitions(before: dict[str, int], after: dict[str, int]) -> set[str]:
     """The values of the partitions in which two :func:`data_files` listings differ."""
-    return {Path(name).parent.name.partition("=")[2] for name, _ in before.items() ^ after.items()}
+    return {Path(name).parts[1].partition("=")[2] for name, _ in before.items() ^ after.items()}

@@ -1,14 +1,20 @@
 """Stored tables stay whole, whenever a write is stopped."""
 
 import shutil
+from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from farelake.parallel import run_together
-from farelake.storage.scratch import CHECKPOINT_SETTING, literal_rows, materialize
-from farelake.storage.tables import IncompleteTableError, Partitioning, Table, TableSpec, Warehouse
+from farelake.periods import Period
+from farelake.storage import files
+from farelake.storage.compaction import compact, file_counts
+from farelake.storage.scratch import CHECKPOINT_SETTING, literal_rows, materialize, releasing_scratch
+from farelake.storage.tables import IncompleteTableError, Partitioning, TableSpec, Warehouse, by_month
 from tests.builders import changed_partitions, data_files
 from tests.compare import assert_same_rows
 from tests.faults import failing, is_stopped, stop_after
@@ -27,17 +33,49 @@ def counts(spark):
 
 @pytest.fixture
 def table(warehouse, counts):
-    return warehouse[COUNTS].replace(counts(("a", 1), ("b", 2)), load_id="first")
+    return warehouse[COUNTS].replace(counts(("a", 1), ("b", 2)), loads=["first"])
+
+
+def parquet_files(table):
+    return {str(path.relative_to(table.path)) for path in Path(table.path).rglob("*.parquet")}
 
 
 def test_a_missing_or_half_written_table_is_not_read(warehouse, counts):
     with pytest.raises(IncompleteTableError):
         warehouse[COUNTS].read()
-    warehouse[COUNTS].replace(counts(("a", 1)))
     with is_stopped():
         warehouse[COUNTS].replace(failing(counts(("b", 2))))
     with pytest.raises(IncompleteTableError):
-        warehouse[COUNTS].create_if_absent().read()
+        warehouse[COUNTS].read()
+
+
+@pytest.mark.parametrize("write", ["replace", "replace_partitions", "append"])
+def test_readers_keep_the_old_rows_wherever_a_write_fails(table, counts, write):
+    before = parquet_files(table)
+    with is_stopped():
+        getattr(table, write)(failing(counts(("b", 9))))
+    with stop_after(DataFrameWriter, "parquet"):
+        getattr(table, write)(counts(("b", 9)))
+    with stop_after(files, "write_text"):
+        getattr(table, write)(counts(("b", 9)))
+    assert_same_rows(table.read(), [("a", 1), ("b", 2)])
+    table.remove_unused()
+    assert parquet_files(table) == before
+
+
+def test_a_reader_outlives_one_replacement_and_older_files_are_removed(table, counts):
+    first, reader = parquet_files(table), table.read()
+    table.replace(counts(("c", 3)))
+    assert reader.count() == 2
+    table.replace(counts(("d", 4)))
+    assert not first & parquet_files(table)
+
+
+def test_what_an_earlier_run_wrote_is_listed_but_never_removed(spark, warehouse, table, counts):
+    first, later = parquet_files(table), Warehouse(spark, warehouse.root)[COUNTS]
+    later.replace(counts(("c", 3))).replace(counts(("d", 4))).remove_unused()
+    [unused] = later.unused_folders()
+    assert first < parquet_files(table) and all(f"{table.path}/{name}".startswith(unused) for name in first)
 
 
 def test_a_folder_with_other_data_is_not_taken_for_a_warehouse(spark, table, warehouse, tmp_path):
@@ -67,9 +105,8 @@ def test_replacing_partitions_empties_the_expected_ones_and_touches_no_other(tab
 
 
 def test_an_append_does_not_pick_up_what_a_killed_write_left_behind(table, counts):
-    # This is where Hadoop keeps the output of a finished task until its job commits.
-    leftover = Path(table.path) / "_temporary" / "0" / "task_202401010000_0001_m_000000" / "part=z"
-    shutil.copytree(Path(table.path) / "part=a", leftover)
+    [finished] = Path(table.path).glob("write=*")
+    shutil.copytree(finished, Path(table.path) / "write=killed")
     assert_same_rows(table.append(counts(("c", 3))).read(), [("a", 1), ("b", 2), ("c", 3)])
 
 
@@ -81,7 +118,7 @@ def test_a_load_is_merged_once(table, counts):
     assert changed_partitions(before, data_files(table)) == {"b", "c"}
 
 
-def test_a_merge_stopped_while_staging_leaves_the_table_as_it_was(table, counts):
+def test_a_merge_stopped_while_writing_leaves_the_table_as_it_was(table, counts):
     with is_stopped():
         table.merge(counts(("b", 5)), lambda rows: failing(add_up(rows)), "second")
     assert_same_rows(table.read(), [("a", 1), ("b", 2)])
@@ -90,19 +127,53 @@ def test_a_merge_stopped_while_staging_leaves_the_table_as_it_was(table, counts)
 
 
 @pytest.mark.parametrize(("next_load", "expected"), [("second", 7), ("third", 12)])
-def test_a_merge_stopped_while_publishing_is_finished_by_the_next_one(table, counts, next_load, expected):
-    with stop_after(Table, "replace_partitions"):
+def test_a_merge_stopped_right_after_publishing_counts_once(table, counts, next_load, expected):
+    with stop_after(files, "publish_text"):
         table.merge(counts(("b", 5)), add_up, "second")
-    with pytest.raises(IncompleteTableError):
-        table.read()
     table.merge(counts(("b", 5)), add_up, next_load)
     assert_same_rows(table.read(), [("a", 1), ("b", expected)])
 
 
+def test_a_merge_writes_its_rows_once(table, counts, monkeypatch):
+    paths, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: paths.append(path) or write(writer, path))
+    table.merge(counts(("b", 5)), add_up, "second", follows="first")
+    assert len(paths) == 1 and table.loads() == ["second"]
+
+
+def test_compaction_leaves_few_sorted_files_and_changes_no_row(spark, warehouse):
+    days = warehouse[TableSpec("bronze", "days", {"day": "date"}, by_month("day"), order_by=("day",))]
+    loads = [[(date(2024, 1, 31 - load - step),) for step in (0, 20, 20)] + [(None,)] for load in range(9)]
+    for rows in [*loads, [(date(2024, 2, 1),)]]:
+        days.append(literal_rows(spark, rows, days.spec.columns).coalesce(1))
+    before = days.read().collect()
+    with stop_after(DataFrameWriter, "parquet"):
+        compact(days, max_file_rows=10)
+    assert_same_rows(days.read(), before)
+
+    assert set(compact(days, max_file_rows=10)) == {"2024-01-01", None}
+    assert_same_rows(days.read(), before)
+    assert file_counts(days).where("largest > 10 OR files > 2 * ceil(rows / 10)").isEmpty()
+    assert parquet_files(days) == set(data_files(days))
+    for path in Path(days.path).glob("*/month_start=2024-01-01/*.parquet"):
+        stored = pq.ParquetFile(path).read()["day"].to_pylist()
+        assert stored == sorted(stored)
+    assert compact(days, max_file_rows=10) == []
+    assert days.read(period=Period.parse("2024-01-31..2024-02-02")).count() == 2
+
+
+def test_scratch_is_released_only_where_that_is_asked_for(spark, counts):
+    lasting = materialize(counts(("a", 1)))
+    with releasing_scratch(spark):
+        [temporary] = run_together(spark, [lambda: materialize(counts(("b", 2)))])
+        assert materialize(lasting) is lasting
+    assert [files.exists(spark, rows.inputFiles()[0]) for rows in (lasting, temporary)] == [True, False]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark, counts):
-    files = materialize(counts(("a", 1))).inputFiles()
+    uris = materialize(counts(("a", 1))).inputFiles()
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert files and all(Path(shared).name in file for file in files)
+    assert uris and all(Path(shared).name in uri for uri in uris)
 
 
 def test_a_failing_action_does_not_keep_the_others_from_finishing(spark):
