@@ -12,7 +12,7 @@ from farelake.operators.nested import POSITION, child_table
 from farelake.operators.shape import union_all
 from farelake.parallel import run_together
 from farelake.periods import JANUARY_2024, Period
-from farelake.plans.table_checks import record_checks, trip_checks, zone_checks
+from farelake.plans.table_checks import record_checks, replace_and_check, trip_checks, zone_checks
 from farelake.sources import landing
 from farelake.sources.folder import SourceFolder
 from farelake.sources.schemas import PICKUP, RESPONSE_COLUMNS, TRIP_COLUMNS, WEATHER_LISTS, ZONE_COLUMNS
@@ -43,8 +43,7 @@ UNUSABLE_ZONE_LINES = TableSpec("quarantine", "zone_lines", {"line_no": "bigint"
 
 def load_trips(warehouse: Warehouse, trips: DataFrame, period: Period) -> None:
     """Replace the bronze trips by those picked up in ``period``; files also hold strays of other months."""
-    warehouse[TRIPS].replace(trips.where(period.contains(PICKUP)))
-    record_checks(warehouse, TRIPS, trip_checks("bronze"))
+    replace_and_check(warehouse, TRIPS, trips.where(period.contains(PICKUP)), trip_checks("bronze"))
 
 
 def load_zones(warehouse: Warehouse, zones: DataFrame) -> None:
@@ -99,8 +98,8 @@ def bronze_trips_load(
     and repeats and faulty values are left to the later layers.
     """
     warehouse, trips = Warehouse(spark, root), SourceFolder(spark, source_dir).trips()
-    landing.land_trips(warehouse, trips, landing.file_months(trips))
-    load_trips(warehouse, landing.landed_trips(warehouse), period)
+    landing.land_trips(warehouse, trips, landing.file_months(trips, warehouse[landing.LANDED_TRIPS].loads()))
+    load_trips(warehouse, landing.landed_trips(warehouse, period), period)
     return warehouse[TRIPS].read()
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import hour_start, month_start, slot_start
 from farelake.operators.lookup import lookup_join
+from farelake.parallel import run_together
 from farelake.periods import JANUARY_2024, Period
 from farelake.plans import silver
 from farelake.plans.cleaning import clean_trips, zoned_trips
@@ -80,6 +83,12 @@ def build_daily(warehouse: Warehouse, silver_table: TableSpec = silver.TRIPS) ->
     warehouse[DAILY].replace(daily_borough_metrics(warehouse[silver_table].read()))
 
 
+def build_from_sources(warehouse: Warehouse, sources: SourceFolder, period: Period) -> None:
+    """Replace silver and both gold tables straight from the raw tables."""
+    silver.build_from_sources(warehouse, sources, period)
+    run_together(warehouse.spark, [partial(build_hourly, warehouse), partial(build_daily, warehouse)])
+
+
 def gold_hourly_metrics(
     spark: SparkSession, source_dir: str, root: str | None = None, period: Period = JANUARY_2024
 ) -> DataFrame:
@@ -90,7 +99,7 @@ def gold_hourly_metrics(
     warehouse = Warehouse(spark, root)
     silver.build_from_sources(warehouse, SourceFolder(spark, source_dir), period)
     build_hourly(warehouse)
-    return warehouse[HOURLY].read()
+    return warehouse[HOURLY].read_in_order()
 
 
 def gold_daily_borough_metrics(
@@ -104,4 +113,4 @@ def gold_daily_borough_metrics(
     trips = sources.trips().where(period.contains(PICKUP))
     warehouse[silver.ZONED_TRIPS].replace(zoned_trips(trips, sources.zone_lookup()))
     build_daily(warehouse, silver.ZONED_TRIPS)
-    return warehouse[DAILY].read()
+    return warehouse[DAILY].read_in_order()

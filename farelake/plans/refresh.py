@@ -12,14 +12,14 @@ from itertools import groupby
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.dashboard import build as dashboard
-from farelake.operators.shape import standardize, union_all
+from farelake.operators.shape import union_all
 from farelake.parallel import run_together
 from farelake.periods import JANUARY_2024, Period
 from farelake.plans import bronze, gold, silver
 from farelake.plans.table_checks import results_of
 from farelake.sources.folder import SourceFolder
 from farelake.sources.landing import land_weather, land_zones
-from farelake.sources.schemas import TRIP_COLUMNS
+from farelake.sources.trip_files import read_trip_files
 from farelake.sources.weather import read_weather_documents
 from farelake.sources.zones import read_zone_csv
 from farelake.storage.tables import TableSpec, Warehouse
@@ -47,7 +47,7 @@ def _steps(warehouse: Warehouse, inputs: Inputs, period: Period, time_zone: str
     spark = warehouse.spark
 
     def load_trips() -> None:
-        bronze.load_trips(warehouse, standardize(spark.read.parquet(inputs.trips), TRIP_COLUMNS), period)
+        bronze.load_trips(warehouse, read_trip_files(spark, inputs.trips), period)
 
     def load_zones() -> None:
         bronze.load_zones(warehouse, read_zone_csv(spark, inputs.zones))
@@ -91,12 +91,12 @@ def refresh(
     load_id = f"{run_id or uuid.uuid4().hex}_{period}_{time_zone or 'as-written'}"
 
     def is_done(step: _Step) -> bool:
-        return all(warehouse[table].is_complete() and load_id in warehouse[table].loads for table in step.tables)
+        return all(load_id in warehouse[table].loads() for table in step.tables)
 
     def run(step: _Step) -> str:
         step.build()
         for table in step.tables:
-            warehouse[table].loads.record(load_id)
+            warehouse[table].record(load_id)
         log.info("finished %s", step.name)
         return step.name
 
@@ -108,13 +108,17 @@ def refresh(
     return ran
 
 
-def land_inputs(warehouse: Warehouse, sources: SourceFolder) -> Inputs:
-    """The inputs of a refresh from a folder of raw tables, with zones landed as CSV and weather as JSON."""
+def land_inputs(warehouse: Warehouse, sources: SourceFolder, run_id: str | None = None) -> Inputs:
+    """The inputs of a refresh from a folder of raw tables, with zones landed as CSV and weather as JSON.
+
+    Every run lands them anew. Only one that is taken up again under its ``run_id`` reuses its copies.
+    """
+    delivery = run_id or uuid.uuid4().hex
     zones, weather = run_together(
         warehouse.spark,
         [
-            partial(land_zones, warehouse, sources.read("taxi_zones")),
-            partial(land_weather, warehouse, sources.read("weather_docs")),
+            partial(land_zones, warehouse, sources.read("taxi_zones"), delivery),
+            partial(land_weather, warehouse, sources.read("weather_docs"), delivery),
         ],
     )
     return Inputs(sources.path("taxi_trips"), zones, weather)
@@ -144,15 +148,20 @@ def check_results(warehouse: Warehouse) -> DataFrame:
 
 
 def full_refresh_run(
-    spark: SparkSession, source_dir: str, root: str | None = None, period: Period = JANUARY_2024
+    spark: SparkSession,
+    source_dir: str,
+    root: str | None = None,
+    period: Period = JANUARY_2024,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Run everything from the sources to the dashboard, and return the size of each stored table.
 
     The zones and the weather are first landed as CSV and JSON, the forms that :func:`refresh` reads. Silver
-    and both gold tables must account for the same number of trips.
+    and both gold tables must account for the same number of trips. Nothing of an earlier run is used,
+    unless its ``run_id`` is given to take it up again.
     """
     warehouse = Warehouse(spark, root)
-    refresh(warehouse, land_inputs(warehouse, SourceFolder(spark, source_dir)), period)
+    refresh(warehouse, land_inputs(warehouse, SourceFolder(spark, source_dir), run_id), period, run_id=run_id)
     return table_sizes(warehouse)
 
 
@@ -164,7 +173,7 @@ def restart_after_stop(
     The second start finds bronze, silver and hourly gold finished and leaves them alone.
     """
     warehouse, run_id = Warehouse(spark, root), uuid.uuid4().hex
-    inputs = land_inputs(warehouse, SourceFolder(spark, source_dir))
+    inputs = land_inputs(warehouse, SourceFolder(spark, source_dir), run_id)
     refresh(warehouse, inputs, period, run_id=run_id, stop_before="gold_daily")
     refresh(warehouse, inputs, period, run_id=run_id, stop_before="dashboard")
-    return warehouse[gold.DAILY].read()
+    return warehouse[gold.DAILY].read_in_order()

@@ -11,7 +11,7 @@ from farelake.parallel import run_together
 from farelake.periods import JANUARY_2024, Period
 from farelake.plans import bronze
 from farelake.plans.cleaning import with_weather, zoned_trips
-from farelake.plans.table_checks import record_checks, silver_checks
+from farelake.plans.table_checks import replace_and_check, silver_checks
 from farelake.sources.folder import SourceFolder
 from farelake.sources.schemas import PICKUP, READINGS, TRIP_COLUMNS, TRIP_FACTS
 from farelake.sources.weather import in_local_time, last_entry_per_hour, realign_lists
@@ -46,8 +46,8 @@ def build(warehouse: Warehouse, time_zone: str | None = None) -> None:
     weather = last_entry_per_hour(realign_lists("response_id", *lists))
     if time_zone:
         weather = in_local_time(weather, time_zone)
-    warehouse[TRIPS].replace(enrich(warehouse[bronze.TRIPS].read(), warehouse[bronze.ZONES].read(), weather))
-    require_passed(record_checks(warehouse, TRIPS, silver_checks("silver")))
+    trips = enrich(warehouse[bronze.TRIPS].read(), warehouse[bronze.ZONES].read(), weather)
+    require_passed(replace_and_check(warehouse, TRIPS, trips, silver_checks("silver")))
 
 
 def build_from_sources(warehouse: Warehouse, sources: SourceFolder, period: Period) -> None:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 
 from farelake.operators.checks import RESULT_COLUMNS, Check, non_negative, not_null, run_checks, unique
+from farelake.storage.scratch import literal_rows
 from farelake.storage.tables import TableSpec, Warehouse
 
 
@@ -30,3 +32,15 @@ def results_of(table: TableSpec) -> TableSpec:
 def record_checks(warehouse: Warehouse, table: TableSpec, checks: Sequence[Check]) -> DataFrame:
     """Check ``table`` as it is stored, keep the results and return them. A failed check raises nothing."""
     return warehouse[results_of(table)].replace(run_checks(warehouse[table].read(), checks)).read()
+
+
+def replace_and_check(warehouse: Warehouse, table: TableSpec, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Replace ``table`` and :func:`record_checks` on single rows, counted while writing instead of by another scan."""
+    written = Observation()
+    counts = [(check.rows_checked.alias(f"{check.name} rows"), check.violations.alias(check.name)) for check in checks]
+    warehouse[table].replace(rows.observe(written, *chain.from_iterable(counts)))
+    seen = written.get
+    outcomes = [(check.name, check.stage, seen[f"{check.name} rows"], seen[check.name]) for check in checks]
+    results = literal_rows(warehouse.spark, [(*outcome, not outcome[-1]) for outcome in outcomes], RESULT_COLUMNS)
+    warehouse[results_of(table)].replace(results)
+    return results

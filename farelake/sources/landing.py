@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Collection, Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.periods import Period
 from farelake.sources.folder import SourceFolder
 from farelake.sources.schemas import PICKUP, TRIP_COLUMNS
 from farelake.sources.weather import write_weather_documents
 from farelake.sources.zones import write_zone_csv
 from farelake.storage.files import Ledger
-from farelake.storage.tables import BY_SOURCE_FILE, TableSpec, Warehouse
+from farelake.storage.tables import BY_SOURCE_FILE, TableSpec, Warehouse, by_month
 
-LANDED_TRIPS = TableSpec("landing", "trips", TRIP_COLUMNS, BY_SOURCE_FILE)
+LANDED_TRIPS = TableSpec("landing", "trips", TRIP_COLUMNS, BY_SOURCE_FILE, subfolders=by_month(PICKUP))
 
 
-def file_months(trips: DataFrame) -> list[str]:
-    """The monthly files that ``trips`` came in, in order of arrival."""
+def file_months(trips: DataFrame, known: Collection[str] = ()) -> list[str]:
+    """The monthly files that ``trips`` came in, in order of arrival, except for the ``known`` ones.
+
+    Those are ruled out one by one, which lets the scan skip them by their Parquet statistics.
+    """
+    for month in known:
+        trips = trips.where(F.col("file_month") != month)
     return sorted(row.file_month for row in trips.select("file_month").distinct().collect())
 
 
@@ -28,37 +36,36 @@ def land_trips(warehouse: Warehouse, trips: DataFrame, months: Sequence[str]) ->
     A file counts as landed only once its copy is committed, so an interrupted copy is made again.
     """
     table = warehouse[LANDED_TRIPS]
-    missing = sorted(set(months) - set(table.loads.names()))
+    missing = sorted(set(months) - set(table.loads()))
     if missing:
-        table.replace_partitions(trips.where(F.col("file_month").isin(missing)))
-    for month in missing:
-        table.loads.record(month)
+        table.replace_partitions(trips.where(F.col("file_month").isin(missing)), loads=missing)
     return missing
 
 
-def landed_trips(warehouse: Warehouse) -> DataFrame:
-    """The rows of all trip files whose copy is complete."""
-    table = warehouse[LANDED_TRIPS].create_if_absent()
-    return table.read(table.loads.names())
+def landed_trips(warehouse: Warehouse, period: Period | None = None) -> DataFrame:
+    """The rows of all trip files whose copy is complete, or those of them that were picked up in ``period``."""
+    return warehouse[LANDED_TRIPS].create_if_absent().read(period=period)
 
 
-def land_zones(warehouse: Warehouse, zones: DataFrame) -> str:
-    """Land the zone list as CSV unless it is there, and return its path."""
-    return _land_once(warehouse, "zones_csv", zones, write_zone_csv)
+def land_zones(warehouse: Warehouse, zones: DataFrame, delivery: str = "first") -> str:
+    """Land this ``delivery`` of the zone list as CSV unless it is there, and return its path."""
+    return _land_once(warehouse.path("landing", "zones_csv"), delivery, zones, write_zone_csv)
 
 
-def land_weather(warehouse: Warehouse, documents: DataFrame) -> str:
-    """Land the city's weather responses as JSON unless they are there, and return their path."""
-    return _land_once(warehouse, "weather_json", documents, write_weather_documents)
+def land_weather(warehouse: Warehouse, documents: DataFrame, delivery: str) -> str:
+    """Land this ``delivery`` of the city's weather responses as JSON unless it is there, and return its path."""
+    return _land_once(warehouse.path("landing", "weather_json"), delivery, documents, write_weather_documents)
 
 
-def _land_once(warehouse: Warehouse, name: str, rows: DataFrame, write: Callable[[DataFrame, str], None]) -> str:
-    landed = Ledger(warehouse.spark, warehouse.path("landing", "_loads"))
-    path = warehouse.path("landing", name)
-    if name not in landed:
-        write(rows, path)
-        landed.record(name)
-    return path
+def _land_once(source: str, delivery: str, rows: DataFrame, write: Callable[[DataFrame, str], None]) -> str:
+    """Each attempt copies into a new folder, and only one that finishes is recorded."""
+    folder = f"{source}/{quote(delivery, safe='')}"
+    finished = Ledger(rows.sparkSession, folder)
+    if not finished.names():
+        attempt = uuid.uuid4().hex
+        write(rows, f"{folder}/{attempt}")
+        finished.record(attempt)
+    return f"{folder}/{finished.names()[0]}"
 
 
 def land_trip_files_once(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:

@@ -34,8 +34,10 @@ point_responses AS (
     SELECT response_id, fetched_at, latitude, longitude,
            coalesce(json_type(document) = 'OBJECT', false) AS readable,
            TRY_CAST(document -> '$.hourly.time' AS VARCHAR[]) AS labels,
-           TRY_CAST(document -> '$.hourly.temperature_2m' AS DOUBLE[]) AS temperatures,
-           TRY_CAST(document -> '$.hourly.precipitation' AS DOUBLE[]) AS precipitations
+           [TRY_CAST(item::VARCHAR AS DOUBLE) FOR item IN json_extract(document, '$.hourly.temperature_2m[*]')]
+               AS temperatures,
+           [TRY_CAST(item::VARCHAR AS DOUBLE) FOR item IN json_extract(document, '$.hourly.precipitation[*]')]
+               AS precipitations
     FROM (
         -- DuckDB reads NaN and Infinity as numbers, but they are not valid JSON.
         SELECT *, if(regexp_matches(body, '[\[,:]\s*-?(NaN|Infinity)'), NULL, TRY_CAST(body AS JSON)) AS document
@@ -86,6 +88,12 @@ complete_january_hours AS (
     WHERE date_trunc('month', hour) = '2024-01-01'
       AND NOT (isnan(avg_fare) OR isnan(avg_distance) OR isnan(temperature) OR isnan(precipitation))
 ),
+dashboard_boroughs AS (
+    SELECT pickup_borough, sum(trips)::BIGINT AS trips
+    FROM (SELECT pickup_borough, day, count(*) AS trips, sum(total_amount) AS fare FROM clean_january GROUP BY ALL)
+    WHERE NOT isnan(fare)
+    GROUP BY ALL
+),
 quarter_hours AS (
     SELECT range AS hour FROM range(TIMESTAMP '2024-01-01', TIMESTAMP '2024-04-01', INTERVAL 1 HOUR)
 ),

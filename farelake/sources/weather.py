@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,12 +19,15 @@ from farelake.sources.schemas import (
     READINGS,
     RESPONSE_COLUMNS,
     WEATHER_DOCUMENT_COLUMNS,
+    WEATHER_LISTS,
 )
 from farelake.storage.scratch import ddl
 
 # The time format of weather documents on disk. Spark's default would drop microseconds.
 _JSON_TIME = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_odd"}
+# A key that no body can contain.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 # What makes one entry for a point and time newer than another.
 RECENCY = {"fetched_at": "timestamp_ntz", "response_id": "bigint", POSITION: "bigint"}
@@ -31,26 +35,50 @@ UNUSABLE_COLUMNS = {**RESPONSE_COLUMNS, "problem": "string", "body": "string"}
 
 
 def write_weather_documents(documents: DataFrame, path: str) -> None:
-    documents.write.option("timestampNTZFormat", _JSON_TIME).json(path, mode="overwrite")
+    documents.write.options(timestampNTZFormat=_JSON_TIME, maxRecordsPerFile=1000).json(path)
 
 
 def read_weather_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Read responses stored one per line. Those saved without a ``response_id`` get a stable one."""
-    reader = spark.read.schema(ddl(WEATHER_DOCUMENT_COLUMNS)).options(mode="FAILFAST", timestampNTZFormat=_JSON_TIME)
-    response_id = F.coalesce("response_id", F.xxhash64("_metadata.file_name", "hourly"))
-    return reader.json(path).withColumn("response_id", response_id)
+    """Read files that each hold one response in any layout, a list of responses, or one per line.
+
+    The service itself sends no ``response_id``. Such a response gets one that grows with its
+    ``fetched_at``, then its file's name and then its place in the file, so that the later fetch wins.
+    """
+    is_by_line = r"try_parse_json(regexp_extract(value, r'\S[^\n]*', 0)) IS NOT NULL"
+    texts = spark.read.text(path, wholetext=True).selectExpr(
+        "_metadata.file_path", rf"posexplode(IF({is_by_line}, split(value, '\n'), array(value))) AS (place, text)"
+    )
+    options = {"mode": "FAILFAST", "timestampNTZFormat": _JSON_TIME}
+    parsed = F.from_json("text", f"array<struct<{ddl(WEATHER_DOCUMENT_COLUMNS)}>>", options)
+    documents = texts.where(r"text RLIKE r'\S'").select("file_path", "place", F.posexplode(parsed))
+    second = "nvl(bigint(col.fetched_at - TIMESTAMP_NTZ '1970-01-01'), 0)"
+    turn = f"row_number() OVER (PARTITION BY {second} ORDER BY col.fetched_at, file_path, place, pos)"
+    response_id = F.expr(f"nvl(col.response_id, {second} * 10000000 + {turn})")
+    return documents.select(F.col("col").withField("response_id", response_id).alias("document")).select("document.*")
 
 
 def _parse_in_envelope(hourly_type: str) -> Column:
-    """``body`` as the only element of the list ``_items``, with ``_odd`` set if it does not fit the type.
+    """A list of ``body`` and a seal, with ``_odd`` set if it does not fit the type.
 
-    ``from_json`` ignores whatever follows the first value. The envelope is ``_closed`` only if nothing does.
+    ``from_json`` ignores whatever follows the first value. The seal comes second only if nothing does.
     """
-    envelope = F.concat(F.lit('{"_items":['), "body", F.lit('],"_closed":true}'))
-    schema = f"_items array<struct<hourly: {hourly_type}>>, _closed boolean, _odd string"
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), "body", F.lit(f',{{"{_SEAL}":true}}]}}'))
+    schema = f"{_SEAL} array<struct<hourly: {hourly_type}, {_SEAL}: boolean>>, _odd string"
     return F.from_json(envelope, schema, _STRICT_JSON)
 
 
+def _lenient_lists() -> str:
+    """The lists of ``_variant`` in SQL, with null for each reading that is no JSON number."""
+
+    def read(name: str, kind: str) -> str:
+        if kind == "string":
+            return f"try_variant_get(_variant, '$.hourly.{name}', 'array<string>') AS {name}"
+        number = "IF(schema_of_variant(item) RLIKE '^(BIGINT|DECIMAL|DOUBLE)', try_cast(item AS DOUBLE), NULL)"
+        return f"transform(try_variant_get(_variant, '$.hourly.{name}', 'array<variant>'), item -> {number}) AS {name}"
+
+    return f"struct({', '.join(read(*entry) for entry in WEATHER_LISTS.items())})"
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add ``hourly``, the lists of each raw ``body``, and the ``problem`` that makes it unusable.
 
@@ -63,18 +91,18 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     # As a generator the parser runs once per row; as a plain column, once more for every filter on it.
     parser = F.explode(F.array(_parse_in_envelope(HOURLY_TYPE)))
     parsed = spread_if_small(responses, "response_id").withColumn("_typed", parser)
-    checked = parsed.withColumn("_untyped", F.when(F.isnotnull("_typed._odd"), _parse_in_envelope("string")))
+    second_look = {"_untyped": _parse_in_envelope("string"), "_variant": F.try_parse_json("body")}
+    checked = parsed.withColumns({name: F.when(F.isnotnull("_typed._odd"), look) for name, look in second_look.items()})
 
     def is_one_object(envelope: str) -> str:
-        items = f"{envelope}._items"
-        return f"({envelope}._odd IS NULL AND {envelope}._closed AND size({items}) = 1 AND get({items}, 0) IS NOT NULL)"
+        items = f"{envelope}.{_SEAL}"
+        return f"({envelope}._odd IS NULL AND get({items}, 1).{_SEAL} AND get({items}, 0) IS NOT NULL)"
 
     read = checked.selectExpr(
         *RESPONSE_COLUMNS,
         "body",
         f"{is_one_object('_typed')} OR {is_one_object('_untyped')} AS _readable",
-        f"""if(_typed._odd IS NULL, get(_typed._items, 0).hourly,
-               try_variant_get(try_parse_json(body), '$.hourly', '{HOURLY_TYPE}')) AS hourly""",
+        f"if(_typed._odd IS NULL, get(_typed.{_SEAL}, 0).hourly, {_lenient_lists()}) AS hourly",
     )
     problem = "CASE WHEN _readable IS NOT TRUE THEN 'unreadable' WHEN hourly.time IS NULL THEN 'no_data' END"
     return read.withColumn("problem", F.expr(problem)).selectExpr(

@@ -27,7 +27,7 @@ _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 
 
 def write_zone_csv(zones: DataFrame, path: str) -> None:
-    zones.select(*CSV_HEADER).toDF(*CSV_HEADER.values()).write.csv(path, mode="overwrite", **_CSV_DIALECT)
+    zones.select(*CSV_HEADER).toDF(*CSV_HEADER.values()).write.csv(path, **_CSV_DIALECT)
 
 
 def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:

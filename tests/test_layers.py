@@ -10,14 +10,24 @@ from pyspark.sql import functions as F
 
 from farelake.operators.checks import CheckFailedError
 from farelake.periods import Period
-from farelake.plans import bronze, gold, silver
-from farelake.plans.refresh import Inputs, land_inputs, refresh, table_sizes
+from farelake.plans import bronze, gold, silver, weather_files
+from farelake.plans.refresh import Inputs, full_refresh_run, land_inputs, refresh, table_sizes
 from farelake.plans.table_checks import results_of
 from farelake.quality import trips as trip_quality
 from farelake.sources.folder import SourceFolder
 from farelake.sources.schemas import DROPOFF, PICKUP
 from farelake.storage.tables import IncompleteTableError
-from tests.builders import at, data_files, hourly_lists, raw_response, trip, weather_document, write_sources
+from tests.builders import (
+    at,
+    data_files,
+    deliver,
+    hourly_lists,
+    raw_response,
+    trip,
+    weather_document,
+    write_sources,
+    zone,
+)
 from tests.compare import assert_same_rows
 from tests.faults import failing, is_stopped
 
@@ -59,6 +69,18 @@ def test_a_new_run_replaces_every_table(warehouse, inputs):
     assert_same_rows(warehouse[gold.DAILY].read(), [(at("2024-02-01"), "North", 1, 10.0)])
 
 
+def test_a_second_run_takes_in_new_zones_and_weather_and_a_resumed_one_does_not(spark, warehouse, tmp_path):
+    first_weather = [weather_document(1, hourly_lists("2024-01-05 08:00", [1.0]))]
+    source_dir = write_sources(tmp_path / "raw", taxi_trips=[trip()], weather_docs=first_weather)
+    first_sizes = full_refresh_run(spark, source_dir, warehouse.root, run_id="a").collect()
+    deliver(source_dir, "weather_docs", [weather_document(2, hourly_lists("2024-01-05 08:00", [9.0, 9.0]))])
+    deliver(source_dir, "taxi_zones", [zone(4, "Heath", "West")])
+    deliver(source_dir, "taxi_trips", [trip(pulocationid=4)])
+    assert_same_rows(full_refresh_run(spark, source_dir, warehouse.root, run_id="a"), first_sizes)
+    assert_same_rows(full_refresh_run(spark, source_dir, warehouse.root), full_refresh_run(spark, source_dir))
+    assert_same_rows(warehouse[gold.HOURLY].read(), [(at("2024-01-05 08:00"), 2, 10.0, 2.0, 9.0, 0.0)])
+
+
 def test_a_run_that_dies_while_writing_gold_resumes_without_touching_finished_tables(warehouse, inputs, monkeypatch):
     daily_metrics = gold.daily_borough_metrics
     with monkeypatch.context() as patch, is_stopped():
@@ -108,7 +130,7 @@ def test_files_load_in_the_layout_that_their_publishers_use(warehouse, tmp_path)
 
 def test_gold_is_stored_in_order(spark, warehouse, sample_dir):
     gold.gold_daily_borough_metrics(spark, sample_dir, warehouse.root)
-    files = sorted(Path(warehouse[gold.DAILY].path).glob("*.parquet"))
+    files = sorted(Path(warehouse[gold.DAILY].path).rglob("*.parquet"))
     keys = [(row["day"], row["pickup_borough"]) for file in files for row in pq.read_table(file).to_pylist()]
     assert len(keys) > 100 and keys == sorted(keys)
 
@@ -124,6 +146,23 @@ def test_a_weather_load_splits_the_responses_and_replaces_the_earlier_load(spark
     assert_same_rows(unusable, [(2, "unreadable", responses[1]["body"]), (3, "no_data", responses[2]["body"])])
 
 
+def test_response_files_are_landed_unchanged_and_the_later_fetch_wins(spark, warehouse, tmp_path):
+    # These bodies, the empty and the doubled one included, are made up for the test.
+    indented = json.dumps({"hourly": hourly_lists("2024-01-05", [None]), "place": "Île"}, indent=2, ensure_ascii=False)
+    responses = [
+        raw_response(1, f"{indented}\r\n", "2024-03-01"),
+        raw_response(2, hourly_lists("2024-01-05", [5.0, 6.0]), "2024-02-01"),
+        raw_response(3, None),
+        raw_response(4, indented * 2, "2024-04-01"),
+    ]
+    hours = weather_files.weather_files_load(spark, write_sources(tmp_path, weather_json=responses), warehouse.root)
+    assert_same_rows(hours.select("temperature", "fetched_at"), [(None, at("2024-03-01")), (6.0, at("2024-02-01"))])
+    landed = sorted(Path(warehouse.path("landing", "weather_files")).rglob("*.json"))
+    assert [path.read_bytes() for path in landed] == [(response["body"] or "").encode() for response in responses]
+    set_aside = warehouse[weather_files.UNUSABLE_FILES].read()
+    assert_same_rows(set_aside, [("0/3.json", "unreadable"), ("0/4.json", "unreadable")])
+
+
 def test_bad_zone_lines_are_kept_with_their_text_and_reason(spark, warehouse, odd_dir):
     parsed = bronze.zone_export_parse(spark, odd_dir, warehouse.root)
     lines = SourceFolder(spark, odd_dir).read("zone_csv_lines")

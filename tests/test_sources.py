@@ -3,12 +3,14 @@
 import json
 from random import Random
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from farelake.sources import landing, weather, zones
+from farelake.sources import landing, trip_files, weather, zones
 from farelake.storage.scratch import literal_rows
-from farelake.storage.tables import Table
-from tests.builders import at, changed_partitions, data_files, frame, raw_response, trip, zone
+from tests.builders import at, changed_partitions, data_files, frame, hourly_lists, raw_response, trip, zone
 from tests.compare import assert_same_rows
 from tests.faults import stop_after
 
@@ -27,7 +29,7 @@ def test_landing_skips_the_files_that_are_there(spark, warehouse):
 
 
 def test_an_interrupted_copy_is_not_taken_for_a_landed_file(spark, warehouse):
-    with stop_after(Table, "replace_partitions"):
+    with stop_after(DataFrameWriter, "parquet"):
         landing.land_trips(warehouse, frame(spark, "taxi_trips", TRIPS[:1]), MONTHS)
     assert landing.landed_trips(warehouse).isEmpty()
     trips = frame(spark, "taxi_trips", TRIPS)
@@ -51,11 +53,38 @@ def test_a_zone_file_without_zone_names_is_refused(spark, tmp_path):
         zones.read_zone_csv(spark, str(path)).collect()
 
 
+def test_trip_files_keep_every_column_whichever_file_lacks_or_retypes_it(spark, tmp_path):
+    layouts = [
+        {"passenger_count": [1.0]},
+        {"passenger_count": [2.0], "airport_fee": [1.25]},
+        {"passenger_count": [3], "Airport_fee": [1.75]},
+        {"passenger_count": pa.array([4], pa.int32()), "Airport_fee": [2.0]},
+    ]
+    for month, columns in enumerate(layouts):
+        pq.write_table(pa.table(columns), tmp_path / f"trips {month}.parquet")
+    trips = trip_files.read_trip_files(spark, str(tmp_path))
+    assert_same_rows(trips.select("passenger_count", "airport_fee"), [(1, None), (2, 1.25), (3, 1.75), (4, 2.0)])
+
+
+def test_responses_load_in_any_layout_and_without_ids_the_later_fetch_wins(spark, tmp_path):
+    def response(hour, temperature, fetched_at=None):
+        return {"fetched_at": fetched_at, "hourly": hourly_lists(f"2024-01-05 {hour:02}:00", [temperature])}
+
+    newer = [response(hour, 9.0, "2024-03-01T00:00:00") for hour in range(6)]
+    older = [response(hour, 1.0, "2024-02-01T00:00:00") for hour in range(6)]
+    (tmp_path / "a.json").write_text("\n".join(map(json.dumps, newer)) + "\n")
+    (tmp_path / "b.json").write_text(json.dumps(older, indent=1))
+    (tmp_path / "c.json").write_text(json.dumps(response(6, 1.0)))
+    (tmp_path / "d.json").write_text(json.dumps(response(6, 9.0), indent=4))
+    hours = weather.city_weather(weather.read_weather_documents(spark, str(tmp_path)))
+    assert_same_rows(hours.select("temperature"), [(9.0,)] * 7)
+
+
 def test_a_reading_of_the_wrong_type_costs_only_itself(spark):
-    lists = {"time": ["2024-01-01T00:00", 17], "temperature_2m": ["cold", 2], "precipitation": "none"}
+    lists = {"time": ["2024-01-01T00:00", 17], "temperature_2m": ["cold", 2, True, "3", 1.5, 1e300], "precipitation": "none"}
     parsed = weather.parse_responses(frame(spark, "weather_json", [raw_response(1, lists)])).first()
     assert parsed.problem is None
-    assert parsed.hourly == (["2024-01-01T00:00", "17"], [None, 2.0], None)
+    assert parsed.hourly == (["2024-01-01T00:00", "17"], [None, 2.0, None, None, 1.5, 1e300], None)
 
 
 def problem_by_python(body):
@@ -84,6 +113,7 @@ def test_damaged_bodies_are_readable_exactly_if_python_can_read_them(spark):
         return body[:start] + random.choice(scraps) + body[start + random.choice((0, 0, 1, 1, 2, 5, 11, 100)) :]
 
     bodies = [damage(whole) for _ in range(3000)] + [damage(damage(whole)) for _ in range(3000)]
+    bodies += [whole + tail for tail in ('],"x":[1', ",{}", ",{}]}", "]}", '],"_items":[{}')]
     responses = frame(spark, "weather_json", [raw_response(*numbered) for numbered in enumerate(bodies)])
     found = {bodies[row.response_id]: row.problem for row in weather.parse_responses(responses).collect()}
     assert found == {body: problem_by_python(body) for body in bodies}
