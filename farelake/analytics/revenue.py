@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.numbers import percent, sum_where
+from farelake.operators.dedup import may_repeat
 from farelake.operators.stats import share_of_total
 from farelake.plans.cleaning import IS_BILLED, UNEXPLAINED_AMOUNT, billed, clean_trips, with_zone, zoned_trips
 from farelake.plans.gold import pickup_day, pickup_month, trips_and_fare
@@ -80,19 +81,23 @@ def charge_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def net_revenue(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Per day and pickup borough, gold's ``total_fare``, what repeats and refunds take from it, and the rest."""
-    records = trips.where("total_amount IS NOT NULL").groupBy(*METER_COLUMNS).agg(F.count("*").alias("copies"))
-    is_billed, amount, copies = F.expr(IS_BILLED), F.col("total_amount"), F.col("copies")
-    return (
-        with_zone(records, zones, "pickup")
-        .where("pickup_borough IS NOT NULL")
-        .groupBy(pickup_day(), "pickup_borough")
-        .agg(
-            sum_where(copies * amount, is_billed).alias("total_fare"),
-            sum_where((copies - 1) * amount, is_billed & (copies > 1)).alias("repeated_fare"),
-            sum_where(-amount, ~is_billed).alias("refunded_fare"),
-            F.sum(amount).alias("net_fare"),
-        )
+    """Per day and pickup borough, gold's ``total_fare``, what repeats and refunds take from it, and the rest.
+
+    Only records whose hash repeats are shuffled whole, to be compared. All others are summed up where they are.
+    """
+    placed = with_zone(trips.where("total_amount IS NOT NULL"), zones, "pickup").where("pickup_borough IS NOT NULL")
+    record = F.when(may_repeat(placed, list(METER_COLUMNS)), F.struct(*METER_COLUMNS))
+    groups = (
+        placed.withColumns({"record": record, "is_billed": F.expr(IS_BILLED)})
+        .groupBy(pickup_day(), "pickup_borough", "is_billed", "record")
+        .agg(F.sum("total_amount").alias("amount"), F.count("record").alias("copies"))
+    )
+    is_billed, once = F.col("is_billed"), F.coalesce("record.total_amount", "amount")
+    return groups.groupBy("day", "pickup_borough").agg(
+        sum_where("amount", is_billed).alias("total_fare"),
+        sum_where((F.col("copies") - 1) * once, is_billed & (F.col("copies") > 1)).alias("repeated_fare"),
+        sum_where(-once, ~is_billed).alias("refunded_fare"),
+        F.sum(once).alias("net_fare"),
     )
 
 

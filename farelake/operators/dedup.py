@@ -8,13 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.lookup import fits_broadcast, lookup_join
+from farelake.operators.bloom import BloomFilter
 from farelake.storage.scratch import materialize
 from farelake.storage.tables import Table
 
+# The column in which a table for :func:`append_unseen` keeps the hash of the other ones.
+ROW_HASH = "row_hash"
+
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None) -> DataFrame:
     """One whole row per ``keys``: the greatest by the columns of ``order``.
@@ -28,23 +31,33 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], co
     return groups.select("*", "_kept.*").select(*rows.columns, *([count_as] if count_as else []))
 
 
-def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
-    """The distinct ``rows`` that are not in ``seen``, null being equal to null.
+def may_repeat(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """True for all ``rows`` that agree with another in ``columns``, and for few others. Only hashes are shuffled."""
+    row_hash = F.xxhash64(*columns)
+    repeated = rows.groupBy(row_hash.alias(ROW_HASH)).count().where("count > 1").select(ROW_HASH)
+    return BloomFilter(repeated).may_contain(row_hash)
+
+
+def unseen_rows(table: Table, rows: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that ``table`` does not hold, null being equal to null, with their ``ROW_HASH``.
 
-    While ``rows`` are few, their hashes are broadcast and keep nearly all of ``seen`` out of the shuffle.
+    Equal rows share a partition, and of those partitions only the hashes are read at first. Whole rows
+    are read where a hash matches, and shuffled only if it is theirs that does.
     """
-    row_hash = F.xxhash64(*rows.columns).alias("_hash")
-    hashes = materialize(rows.select(row_hash).distinct())
-    if fits_broadcast(hashes):
-        seen = lookup_join(seen.select("*", row_hash), hashes, "_hash", "left_semi").drop("_hash")
+    values = [name for name in table.spec.columns if name != ROW_HASH]
+    rows = rows.select(*values, F.xxhash64(*values).alias(ROW_HASH))
+    reached = table.exists() and table.partitions().intersection(table.partitions_of(rows))
+    if not reached:
+        return rows.distinct()
+    hashes = materialize(rows.select(ROW_HASH).distinct())
+    may_match = BloomFilter(hashes).may_contain(F.col(ROW_HASH))
+    matches = table.scan(reached).where(may_match).join(hashes, ROW_HASH, "left_semi")
+    matched = matches.selectExpr(f"string({table.spec.partitioning.column})").distinct().collect()
+    seen = table.read([partition for (partition,) in matched]).where(may_match)
     both = rows.withColumn("_seen", F.lit(False)).unionByName(seen.withColumn("_seen", F.lit(True)))
     return both.groupBy(*rows.columns).agg(F.max("_seen").alias("_seen")).where("NOT _seen").drop("_seen")
 
 
 def append_unseen(table: Table, rows: DataFrame) -> None:
-    """Append those of ``rows`` that ``table`` does not hold yet, each once, which makes it safe to repeat.
-
-    Equal rows share a partition, so only the partitions of ``rows`` are searched.
-    """
-    rows = rows.selectExpr(*table.spec.columns)
-    table.append(unseen_rows(rows, table.read(table.partitions_of(rows))) if table.exists() else rows.distinct())
+    """Append those of ``rows`` that ``table`` does not hold yet, each once, which makes it safe to repeat."""
+    table.append(unseen_rows(table, rows))

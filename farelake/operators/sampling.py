@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.operators.dedup import may_repeat
 from farelake.operators.lookup import lookup_join
 from farelake.operators.series import running_total
 from farelake.storage.scratch import materialize
@@ -21,18 +22,19 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
     """From each stratum of n rows, ceil(n / ``one_in``) at random, with ``stratum_rows`` and ``weight``.
 
     Every row draws a number by hashing its values, each copy of a repeated row its own, and the lowest
-    draws win. Only draws below a cutoff are ranked, block by block, so no stratum is sorted in one
-    task. Should the cutoff leave a stratum short, all draws are ranked. ``strata`` must not be null.
+    draws win. Only repeated rows and those that draw below a cutoff are shuffled, and they are ranked
+    block by block, so no stratum is sorted in one task. Should the cutoff leave a stratum short, all
+    draws are ranked. ``strata`` must not be null.
     """
     sizes = rows.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
     sizes = materialize(sizes.withColumn("_wanted", F.expr(f"(stratum_rows + {one_in - 1}) div {one_in}")))
-    distinct = lookup_join(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")), sizes, strata, "inner")
+    sized = lookup_join(rows.withColumn("_may_repeat", may_repeat(rows, rows.columns)), sizes, strata, "inner")
 
     enough = f"_wanted + {CUTOFF_SAFETY} + sqrt({CUTOFF_SAFETY} * ({CUTOFF_SAFETY} + 2 * _wanted))"
-    draws = materialize(_draws_below(distinct, rows.columns, f"({enough}) / stratum_rows", seed))
+    draws = materialize(_draws_below(sized, rows.columns, f"({enough}) / stratum_rows", seed))
     found = sizes.join(draws.groupBy(*strata).count(), list(strata), "left")
     if not found.where("nvl(count, 0) < _wanted").isEmpty():
-        draws = materialize(_draws_below(distinct, rows.columns, "1", seed))
+        draws = materialize(_draws_below(sized, rows.columns, "1", seed))
 
     block = F.expr(f"floor(_draw * stratum_rows / {DRAWS_PER_BLOCK})")
     ranked = running_total(draws, F.lit(1), block, ["_draw", *rows.columns], by=strata)
@@ -40,7 +42,7 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int, seed:
     return chosen.select(*rows.columns, "stratum_rows", F.expr("stratum_rows / _wanted AS weight"))
 
 
-def _draws_below(distinct: DataFrame, columns: Sequence[str], cutoff: str, seed: int) -> DataFrame:
+def _draws_below(sized: DataFrame, columns: Sequence[str], cutoff: str, seed: int) -> DataFrame:
     """One row per copy whose ``_draw``, a number from 0 to 1, is below ``cutoff``."""
     # Hashing skips nulls, so their positions are hashed as well.
     values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in columns)
@@ -52,7 +54,9 @@ def _draws_below(distinct: DataFrame, columns: Sequence[str], cutoff: str, seed:
     first_copy = f"_chunk * {COPIES_PER_CHUNK}"
     last_copy = f"least({first_copy} + {COPIES_PER_CHUNK}, _copies) - 1"
     return (
-        distinct.where(f"_copies > 1 OR {draw('0L')} < {cutoff}")
+        sized.where(f"_may_repeat OR {draw('0L')} < {cutoff}")
+        .groupBy(*columns, "stratum_rows", "_wanted")
+        .agg(F.count("*").alias("_copies"))
         .selectExpr("*", f"explode(sequence(0, (_copies - 1) div {COPIES_PER_CHUNK})) AS _chunk")
         .repartition("_chunk", *columns)
         .selectExpr("*", f"explode(sequence({first_copy}, {last_copy})) AS _copy")

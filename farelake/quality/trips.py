@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from farelake.functions.clock import day_start
 from farelake.functions.numbers import is_finite, sum_where
+from farelake.operators.bloom import BloomFilter
 from farelake.operators.dedup import keep_greatest
-from farelake.operators.lookup import fits_broadcast, lookup_join
+from farelake.operators.lookup import lookup_join
 from farelake.operators.quantiles import LOWER_QUARTILE, UPPER_QUARTILE, exact_quantiles
 from farelake.parallel import run_together
 from farelake.plans.cleaning import billed
@@ -79,18 +80,13 @@ def refunds_per_day(trips: DataFrame) -> DataFrame:
     """Per pickup day, the charges and refunds, and how many cancel each other.
 
     A charge and a refund pair up if they share the ride and the amount. The pairs of such a group
-    are the lesser of its two counts, so records are never joined with each other. While the refunded
-    rides are few enough to broadcast, all other charges are summed up per day before the shuffle.
+    are the lesser of its two counts, so records are never joined with each other. The charges of rides
+    that a filter shows to have no refund are summed up per day before the shuffle.
     """
-    records = trips.where("total_amount <> 0").select(
-        day_start(PICKUP).alias("day"),
-        "total_amount",
-        F.struct(*SAME_RIDE, F.abs("total_amount").alias("amount")).alias("bill"),
-        F.xxhash64(*SAME_RIDE).alias("ride_hash"),
-    )
-    refunded = materialize(records.where("total_amount < 0").selectExpr("ride_hash", "true AS refunded").distinct())
-    if fits_broadcast(refunded):
-        records = lookup_join(records, refunded, "ride_hash").withColumn("bill", F.expr("if(refunded, bill, NULL)"))
+    ride = F.xxhash64(*SAME_RIDE)
+    refunded = BloomFilter(trips.where("total_amount < 0").select(ride.alias("ride")))
+    bill = F.when(refunded.may_contain(ride), F.struct(*SAME_RIDE, F.abs("total_amount").alias("amount")))
+    records = trips.where("total_amount <> 0").select(day_start(PICKUP).alias("day"), "total_amount", bill.alias("bill"))
     bills = records.groupBy("day", "bill").agg(
         F.expr("count_if(total_amount > 0) AS charges"),
         F.expr("count_if(total_amount < 0) AS refunds"),
