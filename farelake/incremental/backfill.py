@@ -63,8 +63,8 @@ def monthly_backfill(
     """
     warehouse, sources = Warehouse(spark, root), SourceFolder(spark, source_dir)
     trips, zones = sources.trips(), sources.zone_lookup()
-    loaded = list(months or file_months(trips))
+    loaded = file_months(trips) if months is None else list(months)
     load_months(warehouse, trips, zones, loaded)
-    if not months:
+    if months is None:
         load_months(warehouse, trips, zones, loaded[:1])
     return monthly_account(warehouse, trips).where(F.col("file_month").isin(loaded))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,14 +64,17 @@ def merged_hours(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def gold_hourly_merge(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+def gold_hourly_merge(
+    spark: SparkSession, source_dir: str, root: str | None = None, months: Sequence[str] | None = None
+) -> DataFrame:
     """Merge the monthly files into hourly gold one by one, adding late trips to the hours already stored.
 
-    The newest file is offered twice, as it would be after a retry, and counts once.
+    Without ``months``, these are the files that the table does not hold yet. The newest file is offered
+    twice, as it would be after a retry, and counts once.
     """
     warehouse, sources = Warehouse(spark, root), SourceFolder(spark, source_dir)
     trips, zones = sources.trips(), sources.zone_lookup()
-    months = file_months(trips)
-    for month in months + months[-1:]:
+    due = file_months(trips, known=warehouse[HOURLY_SUMS].loads()) if months is None else sorted(months)
+    for month in due + due[-1:]:
         merge_file(warehouse, trips, zones, month)
     return merged_hours(warehouse)

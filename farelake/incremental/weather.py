@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import moment
-from farelake.operators.dedup import append_unseen
+from farelake.operators.bloom import BloomFilter
+from farelake.operators.dedup import ROW_HASH, append_unseen
 from farelake.operators.lookup import lookup_join
 from farelake.parallel import run_together
 from farelake.periods import JANUARY_2024, Period
@@ -18,7 +19,7 @@ from farelake.plans import silver
 from farelake.plans.cleaning import with_weather
 from farelake.plans.gold import pickup_hour
 from farelake.sources.folder import SourceFolder
-from farelake.sources.schemas import PICKUP, POINT_HOUR_COLUMNS, READINGS
+from farelake.sources.schemas import PICKUP, POINT, POINT_HOUR_COLUMNS, READINGS
 from farelake.sources.weather import (
     RECENCY,
     UNUSABLE_COLUMNS,
@@ -27,7 +28,7 @@ from farelake.sources.weather import (
     parse_responses,
     versioned_entries,
 )
-from farelake.storage.scratch import cached, ddl
+from farelake.storage.scratch import cached, ddl, releasing_scratch
 from farelake.storage.tables import Table, TableSpec, Warehouse, by_day, by_month
 
 POINT_HOURS = TableSpec(
@@ -38,9 +39,10 @@ POINT_HOURS = TableSpec(
         **{f"{reading}_version": f"struct<{ddl(RECENCY)}>" for reading in READINGS},
         "last_fetched_at": "timestamp_ntz",
     },
-    by_month("observation_time"),
+    by_day("observation_time"),
 )
-UNMERGED_RESPONSES = TableSpec("quarantine", "unmerged_weather", UNUSABLE_COLUMNS, by_month("fetched_at"))
+SET_ASIDE_COLUMNS = {**UNUSABLE_COLUMNS, ROW_HASH: "bigint"}
+UNMERGED_RESPONSES = TableSpec("quarantine", "unmerged_weather", SET_ASIDE_COLUMNS, by_month("fetched_at"))
 
 SILVER_BY_DAY = TableSpec("silver", "trips_by_day", silver.COLUMNS, by_day(PICKUP))
 RESTATED_HOURS = TableSpec(
@@ -65,13 +67,27 @@ def merge_responses(warehouse: Warehouse, responses: DataFrame) -> None:
     """Merge raw ``responses`` into the hourly table of all points.
 
     Every stored reading carries the version that it came from, so loads may repeat and come in any
-    order. Only the months that the responses cover are rewritten.
+    order. Only the days that the responses cover are rewritten, and within them the rows of other
+    points pass through without being merged.
     """
+    table = warehouse[POINT_HOURS]
+    point_day = F.xxhash64(*(F.col(axis) + 0.0 for axis in POINT), F.col("observation_time").cast("date"))
 
     def store(usable: DataFrame) -> None:
-        warehouse[POINT_HOURS].merge(versioned_entries(usable), newest_readings, cache=False)
+        changes = versioned_entries(usable)
+        days = table.exists() and table.partitions().intersection(table.partitions_of(changes))
+        if not days:
+            table.append(newest_readings(changes))
+            return
+        is_touched = BloomFilter(changes.select(point_day.alias("point_day")).distinct()).may_contain(point_day)
 
-    load_responses(responses, store, warehouse[UNMERGED_RESPONSES])
+        def merged(stored: DataFrame) -> DataFrame:
+            return newest_readings(changes.unionByName(stored.where(is_touched))).unionByName(stored.where(~is_touched))
+
+        table.update(days, merged)
+
+    with releasing_scratch(warehouse.spark):
+        load_responses(responses, store, warehouse[UNMERGED_RESPONSES])
 
 
 def _months_of(responses: DataFrame) -> list[date]:
@@ -102,7 +118,7 @@ def restate_weather(warehouse: Warehouse, weather: DataFrame, silver_table: Tabl
 
     The stored rows themselves show what is out of date, and only partitions with such rows are rewritten.
     """
-    table = warehouse[silver_table].recover()
+    table = warehouse[silver_table]
     changed = warehouse[RESTATED_HOURS].replace(outdated_hours(table.read(), weather)).read()
     partitions = table.partitions_of(changed.withColumnRenamed("hour", PICKUP))
     if partitions:

@@ -15,7 +15,6 @@ from farelake.operators.stats import share_of_total
 from farelake.plans import gold
 from farelake.plans.cleaning import clean_trips, destination, with_zone
 from farelake.plans.table_checks import trip_checks
-from farelake.sources.folder import SourceFolder
 from farelake.sources.schemas import READINGS
 from farelake.sources.weather import hourly_entries
 from farelake.storage.tables import BY_SOURCE_FILE, TableSpec, Warehouse, by_month
@@ -65,7 +64,7 @@ def stream_hourly_metrics(
 
     The table also stores the weather of hours without trips, for the trips that are yet to come.
     """
-    sources, table = SourceFolder(spark, source_dir), Warehouse(spark, root)[HOURLY]
+    sources, table = pace.with_state(spark, source_dir), Warehouse(spark, root)[HOURLY]
     hours = running_hours(pace.read(sources, "taxi_trips"), sources.zone_lookup(), pace.read(sources, "weather_docs"))
     pace.run([for_changed_totals(table, hours, partial(table.merge, combine=newest_per_hour))])
     return table.create_if_absent().read().where("total_trips > 0").select(*gold.HOURLY.columns)
@@ -84,7 +83,7 @@ def stream_daily_borough_upsert(
 
     Returns the stored table. One late trip changes the share of every borough on its day.
     """
-    sources, table = SourceFolder(spark, source_dir), Warehouse(spark, root)[DAILY]
+    sources, table = pace.with_state(spark, source_dir), Warehouse(spark, root)[DAILY]
     days = gold.daily_borough_metrics(clean_trips(pace.read(sources, "taxi_trips"), sources.zone_lookup()))
     pace.run([for_changed_totals(table, days, partial(table.merge, combine=newest_per_day_and_borough))])
     return table.create_if_absent().read()
@@ -109,7 +108,7 @@ def stream_quality_monitor(
 
     One row per file and check. A trip can fail several checks.
     """
-    sources, table = SourceFolder(spark, source_dir), Warehouse(spark, root)[CHECKS_PER_FILE]
+    sources, table = pace.with_state(spark, source_dir), Warehouse(spark, root)[CHECKS_PER_FILE]
     trips = with_zone(pace.read(sources, "taxi_trips"), sources.zone_lookup(), "pickup")
     results = run_checks(trips, arrival_checks(), by=["file_month"])
     pace.run([for_changed_totals(table, results, table.replace_partitions)])

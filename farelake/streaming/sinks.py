@@ -6,16 +6,13 @@ from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from farelake.sources.folder import SourceFolder
+from farelake.storage.scratch import releasing_scratch
 from farelake.storage.tables import Table, Transform
 
-# Running totals are few. With a cluster's thousands of partitions, each batch would write as many state files.
-STATE_PARTITIONS = 8
-
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _FAILURE_POLL_SECONDS = 1
 
 
@@ -25,16 +22,9 @@ class Sink:
 
     table: Table
     writer: DataStreamWriter
-    has_state: bool = False
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
-        settings = self.table.spark.conf
-        with ExitStack() as restore:
-            if self.has_state:
-                # A stream copies the session's settings as it starts.
-                restore.callback(settings.set, _SHUFFLE_PARTITIONS, settings.get(_SHUFFLE_PARTITIONS))
-                settings.set(_SHUFFLE_PARTITIONS, STATE_PARTITIONS)
-            return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.table.path}.checkpoint")
+        return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.table.path}.checkpoint")
 
 
 @dataclass(frozen=True)
@@ -42,10 +32,22 @@ class Pace:
     """How files are taken in: at most ``files_per_batch`` at a time, until none is left.
 
     With ``every``, a length such as ``"1 minute"``, a stream keeps running and looks for new files that often.
+    Running totals are kept in ``state_partitions``. They are few, and with a cluster's thousands of partitions
+    each batch would write as many state files.
     """
 
     files_per_batch: int = 10_000
     every: str | None = None
+    state_partitions: int = 8
+
+    def with_state(self, spark: SparkSession, source_dir: str) -> SourceFolder:
+        """The sources of a stream with running totals, in a session of its own that leaves the caller's alone."""
+        session = spark.newSession()
+        for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+            if session.conf.isModifiable(name):
+                session.conf.set(name, value)
+        session.conf.set("spark.sql.shuffle.partitions", self.state_partitions)
+        return SourceFolder(session, source_dir)
 
     def read(self, sources: SourceFolder, table: str) -> DataFrame:
         return sources.stream(table, self.files_per_batch)
@@ -67,25 +69,29 @@ CATCH_UP = Pace()
 
 def append_to(table: Table, rows: DataFrame) -> Sink:
     """Append through Spark's file sink, whose log shows readers only the files of finished batches."""
-    writer = table.conform(rows).writeStream.format("parquet").option("path", table.path)
-    return Sink(table.create_if_absent(), writer.partitionBy(table.spec.partitioning.column))
+    writer = table.conform(rows).writeStream.format("parquet").option("path", table.stream_folder())
+    return Sink(table, writer.partitionBy(table.spec.partitioning.column))
 
 
-def for_each_batch(table: Table, rows: DataFrame, store: Callable[[DataFrame], object]) -> Sink:
+def for_each_batch(table: Table, rows: DataFrame, store: Callable[[DataFrame], object], mode: str = "append") -> Sink:
     """Hand the rows of each batch to ``store``, which must be safe to repeat."""
-    return Sink(table, rows.writeStream.foreachBatch(lambda batch, _: store(batch)))
+
+    def on_batch(batch: DataFrame, _: int) -> None:
+        with releasing_scratch(table.spark):
+            store(batch)
+
+    return Sink(table, rows.writeStream.outputMode(mode).foreachBatch(on_batch))
 
 
 def for_changed_totals(table: Table, totals: DataFrame, store: Callable[[DataFrame], object]) -> Sink:
     """Hand the running ``totals`` that a batch has changed to ``store``, which must be safe to repeat."""
-    writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: store(changed))
-    return Sink(table, writer, has_state=True)
+    return for_each_batch(table, totals, store, mode="update")
 
 
 def accumulate_in(table: Table, rows: DataFrame, summarize: Transform, combine: Transform) -> Sink:
-    """``summarize`` each batch and ``combine`` that with the stored rows. The table records the batches it holds."""
+    """``summarize`` each batch and ``combine`` that with the stored rows. The table records its last batch."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(summarize(batch), combine, load_id=f"batch-{batch_id}")
+        table.merge(summarize(batch), combine, f"batch-{batch_id}", follows=f"batch-{batch_id - 1}")
 
     return Sink(table, rows.writeStream.foreachBatch(on_batch))

@@ -8,19 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import day_start
-from farelake.operators.dedup import append_unseen
+from farelake.operators.dedup import ROW_HASH, append_unseen
 from farelake.operators.shape import union_all
 from farelake.plans import silver
 from farelake.plans.cleaning import destination
 from farelake.sources.folder import SourceFolder
 from farelake.sources.schemas import METER_COLUMNS, PICKUP, TRIP_COLUMNS
-from farelake.storage.tables import BY_SOURCE_FILE, TableSpec, Warehouse, by_month
+from farelake.storage.tables import BY_SOURCE_FILE, TableSpec, Warehouse, by_day, by_month
 from farelake.streaming.sinks import CATCH_UP, Pace, append_to, for_each_batch
 
 BRONZE_TRIPS = TableSpec("bronze", "streamed_trips", TRIP_COLUMNS, BY_SOURCE_FILE)
 STRAY_TRIPS = TableSpec("quarantine", "stray_trips", {**TRIP_COLUMNS, "reason": "string"}, BY_SOURCE_FILE)
 SILVER_TRIPS = TableSpec("silver", "streamed_trips", silver.COLUMNS, by_month(PICKUP))
-DISTINCT_TRIPS = TableSpec("bronze", "distinct_trips", METER_COLUMNS, by_month(PICKUP))
+DISTINCT_TRIPS = TableSpec("bronze", "distinct_trips", {**METER_COLUMNS, ROW_HASH: "bigint"}, by_day(PICKUP))
 
 
 def stream_bronze_ingest(
@@ -66,4 +66,4 @@ def stream_trip_dedup(
     table = Warehouse(spark, root)[DISTINCT_TRIPS]
     trips = pace.read(SourceFolder(spark, source_dir), "taxi_trips").select(*METER_COLUMNS)
     pace.run([for_each_batch(table, trips, partial(append_unseen, table))])
-    return table.create_if_absent().read()
+    return table.create_if_absent().read().drop(ROW_HASH)

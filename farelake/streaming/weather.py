@@ -6,16 +6,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.incremental.weather import load_responses
+from farelake.incremental.weather import SET_ASIDE_COLUMNS, load_responses
 from farelake.operators.dedup import keep_greatest
 from farelake.sources.folder import SourceFolder
 from farelake.sources.schemas import POINT, POINT_HOUR_COLUMNS, READINGS, RESPONSE_COLUMNS
-from farelake.sources.weather import RECENCY, UNUSABLE_COLUMNS, hourly_entries
-from farelake.storage.tables import TableSpec, Warehouse, by_hash, by_month
+from farelake.sources.weather import RECENCY, hourly_entries
+from farelake.storage.tables import TableSpec, Warehouse, by_month
 from farelake.streaming.sinks import CATCH_UP, Pace, for_each_batch
 
-LATEST_WEATHER = TableSpec("silver", "latest_weather", {**POINT_HOUR_COLUMNS, **RECENCY}, by_hash(*POINT, shards=16))
-UNUSABLE_RESPONSES = TableSpec("quarantine", "streamed_weather", UNUSABLE_COLUMNS, by_month("fetched_at"))
+LATEST_WEATHER = TableSpec("silver", "latest_weather", {**POINT_HOUR_COLUMNS, **RECENCY})
+UNUSABLE_RESPONSES = TableSpec("quarantine", "streamed_weather", SET_ASIDE_COLUMNS, by_month("fetched_at"))
+
+BATCHES_PER_COMPACTION = 16
 
 
 def latest_per_point(entries: DataFrame) -> DataFrame:
@@ -29,14 +31,18 @@ def stream_latest_weather(
 ) -> DataFrame:
     """Keep the most recent full reading of every point. An older one that arrives later never replaces it.
 
-    One row per point, with the response that the reading came from.
+    One row per point, with the response that the reading came from. A batch only appends its own winners,
+    and every so often the table is reduced to one row per point again.
     """
     warehouse = Warehouse(spark, root)
     table, quarantine = warehouse[LATEST_WEATHER], warehouse[UNUSABLE_RESPONSES]
 
     def store(usable: DataFrame) -> None:
-        table.merge(latest_per_point(hourly_entries(usable, list(RESPONSE_COLUMNS))), latest_per_point)
+        table.append(latest_per_point(hourly_entries(usable, list(RESPONSE_COLUMNS))))
+        if table.write_count() > BATCHES_PER_COMPACTION:
+            table.replace(latest_per_point(table.read()))
 
     responses = pace.read(SourceFolder(spark, source_dir), "weather_json")
     pace.run([for_each_batch(table, responses, partial(load_responses, store=store, quarantine=quarantine))])
-    return table.create_if_absent().read().select(*POINT, "observation_time", "response_id", *READINGS)
+    latest = latest_per_point(table.create_if_absent().read())
+    return latest.select(*POINT, "observation_time", "response_id", *READINGS)

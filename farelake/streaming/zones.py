@@ -15,7 +15,7 @@ from farelake.plans.cleaning import billed
 from farelake.plans.gold import trips_and_fare
 from farelake.sources.folder import SourceFolder
 from farelake.sources.schemas import PICKUP
-from farelake.storage.tables import TableSpec, Warehouse, by_hash, by_month
+from farelake.storage.tables import TableSpec, Warehouse, by_day
 from farelake.streaming.sinks import CATCH_UP, Pace, accumulate_in
 
 WINDOW_LENGTH, WINDOW_STEP = "60 minutes", "15 minutes"
@@ -24,12 +24,13 @@ LONGEST_PAUSE = "30 minutes"
 _TOTALS = {"total_trips": "bigint", "total_fare": "double"}
 _WINDOW_KEY = {"pulocationid": "bigint", "window_start": "timestamp_ntz", "window_end": "timestamp_ntz"}
 
-SLIDING_DEMAND = TableSpec("gold", "sliding_zone_demand", {**_WINDOW_KEY, **_TOTALS}, by_month("window_start"))
+SLIDING_DEMAND = TableSpec("gold", "sliding_zone_demand", {**_WINDOW_KEY, **_TOTALS}, by_day("window_start"))
+# Spells are stored cut at midnight, so that a batch rewrites only its own days, however long a spell lasts.
 BUSY_SPELLS = TableSpec(
     "gold",
     "zone_busy_spells",
     {"pulocationid": "bigint", "first_pickup": "timestamp_ntz", "last_pickup": "timestamp_ntz", **_TOTALS},
-    by_hash("pulocationid", shards=16),
+    by_day("first_pickup"),
 )
 
 
@@ -62,16 +63,24 @@ def stream_sliding_zone_demand(
 
 
 def busy_spells(pickups: DataFrame) -> DataFrame:
-    """Each zone's unbroken spells. A slot as long as the longest pause cannot hold a break."""
+    """Each zone's unbroken spells within each day. A slot as long as the longest pause cannot hold a break."""
     slots = pickups.groupBy("pulocationid", slot_start(PICKUP, LONGEST_PAUSE)).agg(
         F.min(PICKUP).alias("first_pickup"), F.max(PICKUP).alias("last_pickup"), *trips_and_fare()
     )
-    return _join_spells(slots)
+    return _join_within_days(slots)
 
 
-def _join_spells(spells: DataFrame) -> DataFrame:
-    spells = spells.select(*BUSY_SPELLS.columns)
-    return merge_spells(spells, ["pulocationid"], "first_pickup", "last_pickup", LONGEST_PAUSE)
+def _join_within_days(spells: DataFrame) -> DataFrame:
+    dated = spells.select(*BUSY_SPELLS.columns, F.col("first_pickup").cast("date").alias("day"))
+    return merge_spells(dated, ["pulocationid", "day"], "first_pickup", "last_pickup", LONGEST_PAUSE).drop("day")
+
+
+def _join_across_days(spells: DataFrame) -> DataFrame:
+    """Only spells near a midnight can go on in another day, and a zone has two of those a day at most."""
+    pause = f"INTERVAL {LONGEST_PAUSE}"
+    is_near_midnight = F.expr(f"date(first_pickup - {pause}) < date(last_pickup + {pause})")
+    joined = merge_spells(spells.where(is_near_midnight), ["pulocationid"], "first_pickup", "last_pickup", LONGEST_PAUSE)
+    return spells.where(~is_near_midnight).unionByName(joined)
 
 
 def stream_zone_busy_spells(
@@ -81,6 +90,6 @@ def stream_zone_busy_spells(
 
     One row per spell. The pauses between them show when a zone is quiet, or when its data is missing.
     """
-    table = Warehouse(spark, root)[BUSY_SPELLS]
-    pace.run([accumulate_in(table, _pickups(SourceFolder(spark, source_dir), pace), busy_spells, _join_spells)])
-    return table.create_if_absent().read()
+    table, pickups = Warehouse(spark, root)[BUSY_SPELLS], _pickups(SourceFolder(spark, source_dir), pace)
+    pace.run([accumulate_in(table, pickups, busy_spells, _join_within_days)])
+    return _join_across_days(table.create_if_absent().read())

@@ -13,6 +13,7 @@ from farelake.incremental import zones as zone_updates
 from farelake.plans import silver
 from farelake.sources.weather import city_weather
 from farelake.sources.zones import zone_lookup
+from farelake.storage import files
 from farelake.storage.tables import Table, Warehouse
 from tests.builders import (
     ZONES,
@@ -24,6 +25,7 @@ from tests.builders import (
     raw_response,
     trip,
     weather_document,
+    write_sources,
 )
 from tests.compare import assert_same_rows
 from tests.faults import failing, is_stopped, stop_after
@@ -50,14 +52,28 @@ def test_a_month_is_redone_alone_even_if_nothing_is_left_of_it(warehouse, trips,
     assert_same_rows(tables[1].read().select("file_month"), [("2024-02",)])
 
 
+def test_a_backfill_of_no_months_loads_nothing(spark, warehouse, odd_dir):
+    assert backfill.monthly_backfill(spark, odd_dir, warehouse.root, months=[]).isEmpty()
+    assert warehouse[backfill.MONTHLY_BRONZE].read().isEmpty()
+
+
+def test_only_the_months_asked_for_or_not_yet_held_are_merged(spark, warehouse, tmp_path, monkeypatch):
+    source_dir = write_sources(tmp_path, taxi_trips=[trip(), trip("2024-02-05")])
+    assert hourly.gold_hourly_merge(spark, source_dir, warehouse.root, months=["2024-01"]).count() == 1
+    offered = []
+    monkeypatch.setattr(hourly, "merge_file", lambda *arguments: offered.append(arguments[-1]))
+    hourly.gold_hourly_merge(spark, source_dir, warehouse.root)
+    assert set(offered) == {"2024-02"}
+
+
 def test_late_trips_join_stored_hours_once_although_the_merge_is_stopped(warehouse, trips, zones):
     hourly.merge_file(warehouse, trips(trip(), trip(trip_distance=None), trip("2023-12-01")), zones, "2024-01")
     late = trips(trip(total_amount=40.0, trip_distance=5.0, file_month="2024-02"))
-    with stop_after(Table, "replace_partitions"):
+    with stop_after(files, "publish_text"):
         hourly.merge_file(warehouse, late, zones, "2024-02")
     assert not hourly.merge_file(warehouse, late, zones, "2024-02")
     assert_same_rows(hourly.merged_hours(warehouse), [(at("2024-01-05 08:00"), 3, 20.0, 3.5, 2, "2024-02")])
-    assert warehouse[hourly.HOURLY_SUMS].loads.names() == ["2024-01", "2024-02"]
+    assert warehouse[hourly.HOURLY_SUMS].loads() == ["2024-01", "2024-02"]
 
 
 def reissue(spark, revision, *rows):
@@ -105,6 +121,20 @@ def test_weather_merges_to_the_same_table_in_any_order_and_when_repeated(spark,
         assert_same_rows(warehouse[weather_updates.UNMERGED_RESPONSES].read().select("response_id"), [(3,)])
 
 
+def test_weather_for_one_day_of_many_points_leaves_other_days_and_points_alone(spark, warehouse):
+    def load(first_id, points, temperatures):
+        lists = hourly_lists("2024-01-05 23:00", temperatures)
+        responses = [raw_response(first_id + number, lists, point=(40.0, float(number))) for number in range(points)]
+        weather_updates.merge_responses(warehouse, frame(spark, "weather_json", responses))
+
+    load(0, 50, [1.0, 2.0])
+    table = warehouse[weather_updates.POINT_HOURS]
+    before = data_files(table)
+    load(100, 40, [7.0])
+    assert changed_partitions(before, data_files(table)) == {"2024-01-05"}
+    assert_same_rows(table.read().groupBy("temperature").count(), [(1.0, 10), (2.0, 50), (7.0, 40)])
+
+
 def test_restated_silver_equals_a_rebuild_and_keeps_unchanged_days(spark, warehouse, trips, zones):
     rides = trips(*map(trip, ("2024-01-05 23:30", "2024-01-06 00:30", "2024-01-06 05:00", "2024-01-07 00:30")))
     documents = [

@@ -10,8 +10,18 @@ import pytest
 from farelake.jobs import TOPICS
 from farelake.storage.tables import Table
 from farelake.streaming import metrics, trips, weather, zones
-from farelake.streaming.sinks import STATE_PARTITIONS, Pace
-from tests.builders import at, deliver, hourly_lists, raw_response, trip, weather_document, write_sources
+from farelake.streaming.sinks import Pace
+from tests.builders import (
+    at,
+    changed_partitions,
+    data_files,
+    deliver,
+    hourly_lists,
+    raw_response,
+    trip,
+    weather_document,
+    write_sources,
+)
 from tests.compare import assert_as_sql_says, assert_same_rows
 from tests.faults import stop_after
 from tests.odd_rows import odd_tables
@@ -26,7 +36,7 @@ LAST_WRITES = {
     metrics.stream_quality_monitor: "replace_partitions",
     zones.stream_sliding_zone_demand: "merge",
     zones.stream_zone_busy_spells: "merge",
-    weather.stream_latest_weather: "merge",
+    weather.stream_latest_weather: "append",
 }
 
 
@@ -71,6 +81,45 @@ def test_a_late_trip_joins_two_stored_spells(spark, warehouse, tmp_path):
     assert_same_rows(spells, [(1, at("2024-01-31 23:30"), at("2024-02-01 00:30"), 3, 30.0)])
 
 
+@pytest.mark.parametrize(
+    ("job", "spec"),
+    [
+        (zones.stream_zone_busy_spells, zones.BUSY_SPELLS),
+        (zones.stream_sliding_zone_demand, zones.SLIDING_DEMAND),
+        (trips.stream_trip_dedup, trips.DISTINCT_TRIPS),
+    ],
+)
+def test_a_batch_over_many_zones_on_one_day_leaves_other_days_untouched(spark, warehouse, tmp_path, job, spec):
+    def pickups(*times):
+        return [trip(time, pulocationid=zone_id) for time in times for zone_id in range(100)]
+
+    source_dir = write_sources(tmp_path, taxi_trips=pickups("2024-01-04 12:00", "2024-01-05 12:00", "2024-01-06 12:00"))
+    job(spark, source_dir, warehouse.root)
+    before = data_files(warehouse[spec])
+    deliver(source_dir, "taxi_trips", pickups("2024-01-05 12:00", "2024-01-05 12:20"))
+    assert_as_sql_says(job(spark, source_dir, warehouse.root), job, source_dir)
+    assert changed_partitions(before, data_files(warehouse[spec])) == {"2024-01-05"}
+
+
+def test_latest_weather_appends_its_winners_and_compacts_now_and_then(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(weather, "BATCHES_PER_COMPACTION", 2)
+    source_dir, table, listings = write_sources(tmp_path), warehouse[weather.LATEST_WEATHER], []
+    for day in (2, 3, 1):
+        lists = hourly_lists(f"2024-01-0{day}", [float(day)])
+        deliver(source_dir, "weather_json", [raw_response(100 * day + n, lists, point=(1.0, n / 2)) for n in range(40)])
+        latest = weather.stream_latest_weather(spark, source_dir, warehouse.root)
+        listings.append(data_files(table))
+    assert listings[0].items() < listings[1].items()
+    assert table.read().count() == latest.where("temperature = 3").count() == 40
+
+
+def test_running_totals_are_right_when_the_zones_cannot_be_broadcast(spark, odd_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    job = metrics.stream_daily_borough_upsert
+    assert_as_sql_says(job(session, odd_dir), job, odd_dir)
+
+
 def test_weather_reaches_stored_hours_unless_it_is_older(spark, warehouse, tmp_path):
     source_dir = write_sources(tmp_path, taxi_trips=[trip("2024-01-05 08:10")])
     seen = [metrics.stream_hourly_metrics(spark, source_dir, warehouse.root).first().temperature]
@@ -84,9 +133,9 @@ def test_weather_reaches_stored_hours_unless_it_is_older(spark, warehouse, tmp_p
 def test_running_totals_get_few_state_stores_whatever_the_session_says(spark, warehouse, odd_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 500)
-    metrics.stream_quality_monitor(session, odd_dir, warehouse.root)
+    metrics.stream_quality_monitor(session, odd_dir, warehouse.root, Pace(state_partitions=3))
     stores = Path(f"{warehouse[metrics.CHECKS_PER_FILE].path}.checkpoint").glob("state/0/[0-9]*")
-    assert len(list(stores)) == STATE_PARTITIONS
+    assert len(list(stores)) == 3
     assert session.conf.get("spark.sql.shuffle.partitions") == "500"
 
 
