@@ -65,13 +65,15 @@ def _with_calendar(hours: DataFrame, history: Period) -> DataFrame:
 def _zone_hours(trips: DataFrame, history: Period) -> DataFrame:
     """Per zone and hour with pickups, ``total_trips`` and their weighted number, ``seen``.
 
-    A surge is seen as no more than twice the zone's third-busiest hour of ``history``.
+    A surge says little about next week, so trips beyond the zone's third-busiest hour of ``history``
+    weigh the less the further they lie beyond it.
     """
     totals = billed(trips, "pulocationid").groupBy("pulocationid", pickup_hour()).agg(trip_count())
     known = F.when(history.contains("hour"), F.col("total_trips"))
     zone = Window.partitionBy("pulocationid").orderBy(known.desc())
     third_busiest = F.nth_value(known, 3).over(zone.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    seen = F.col("weight") * F.least("total_trips", 2 * third_busiest)
+    excess = F.greatest(F.col("total_trips") / third_busiest, F.lit(1.0))
+    seen = F.col("weight") * F.col("total_trips") * (1 + F.log(excess)) / excess
     return _with_calendar(totals, history).select(*totals.columns, "target", seen.alias("seen"))
 
 

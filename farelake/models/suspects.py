@@ -32,7 +32,7 @@ _SIZES = {
 SIGNALS = (
     Signal("distance_for_zones", "_distance - nvl(_beeline, 0)", ("floor(2 * _beeline)",), min_spread=0.15),
     Signal("duration_for_distance", "_duration - _distance", ("floor(2 * _distance)",), min_spread=0.15),
-    Signal("fare_for_ride", "_fare", ("ratecodeid", "floor(3 * _distance)", "floor(2 * _duration)"), min_spread=0.1),
+    Signal("fare_for_ride", "_fare", ("floor(3 * _distance)", "ratecodeid", "floor(2 * _duration)"), min_spread=0.1),
     Signal("total_for_fare", "_total - _fare", ("payment_type", "floor(2 * _fare)"), min_spread=0.1),
     Signal("total_for_charges", "_unexplained", ("isnull(congestion_surcharge)",), min_spread=0.25),
 )

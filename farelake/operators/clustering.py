@@ -1,76 +1,83 @@
-"""K-means that gives the same clusters however the rows are ordered or partitioned."""
+"""K-means that gives the same clusters however the rows are ordered or partitioned.
+
+K-means stops in a poor optimum easily, so many starts are tried. They advance together, with the start
+as a grouping key: each step is one aggregation over all points, of which only the centres are collected.
+"""
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-SEEDING_VECTORS = 1024
-SEEDING_ATTEMPTS = 48
 CENTRE_TOLERANCE = 1e-12
 MAX_STEPS = 1000
 
+Starts = dict[int, list[list[float]]]
 
-def k_means(points: DataFrame, vector: str, clusters: int) -> DataFrame:
+
+def k_means(points: DataFrame, vector: str, clusters: int, starts: int = 32) -> DataFrame:
     """Add each point's ``cluster`` and its ``squared_distance`` to the cluster's mean.
 
-    There are fewer ``clusters`` only if there are fewer distinct vectors. K-means stops in a poor
-    optimum easily, so many starts are compared on a bounded sample. The best one is then iterated
-    over all ``points``, one aggregation per step, until no centre moves.
+    There are fewer ``clusters`` only if there are fewer distinct vectors. Each of ``starts`` is
+    iterated until no centre moves, and the one with the least sum over all points is taken.
     """
-    distinct = points.select(vector).distinct()
-    sample = np.array([row[0] for row in distinct.orderBy(F.xxhash64(vector), vector).take(SEEDING_VECTORS)])
-    if not len(sample):
-        return _assign(points, vector, np.zeros((1, 1)))
-    centres = _best_start(sample, min(clusters, len(sample)))
+    moving, settled = _seed(points, vector, clusters, starts), []
     for _ in range(MAX_STEPS):
-        assigned = _assign(points, vector, centres)
-        previous, centres = centres, _centres(assigned, vector, centres.shape)
-        if np.abs(centres - previous).max() <= CENTRE_TOLERANCE:
-            return assigned
+        if not moving:
+            *_, best = min(settled, default=[[]])
+            return _assign(points, vector, {0: best}).drop("start")
+        for start, found in _summarize(points, vector, moving).items():
+            # A cluster that has lost all its points moves to the point that is served worst.
+            worst_served = max(row.farthest for row in found.values())[vector]
+            previous = moving.pop(start)
+            centres = [found[cluster].mean if cluster in found else worst_served for cluster in range(len(previous))]
+            if np.abs(np.subtract(centres, previous)).max() > CENTRE_TOLERANCE:
+                moving[start] = centres
+            else:
+                # Rounded, so that the order of a sum cannot decide between equally good groupings.
+                settled.append((round(sum(row.cost for row in found.values()), 9), start, previous))
     raise RuntimeError(f"k-means has not settled after {MAX_STEPS} steps")
 
 
-def _assign(points: DataFrame, vector: str, centres: np.ndarray) -> DataFrame:
-    def distance(centre: np.ndarray) -> str:
-        return " + ".join(f"pow(`{vector}`[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(centre.tolist()))
+def _assign(points: DataFrame, vector: str, starts: Starts) -> DataFrame:
+    """Each point once per ``start``, with its nearest ``cluster`` there."""
+    listed = json.dumps([{"start": start, "_centres": centres} for start, centres in starts.items()])
+    tried = F.inline(F.from_json(F.lit(listed), "array<struct<start: int, _centres: array<array<double>>>>"))
+    squares = f"zip_with(`{vector}`, centre, (ours, theirs) -> (ours - theirs) * (ours - theirs))"
+    option = f"struct(aggregate({squares}, 0D, (sum, square) -> sum + square) AS squared_distance, cluster AS cluster)"
+    nearest = f"inline(array(array_min(transform(_centres, (centre, cluster) -> {option}))))"
+    return points.select("*", tried).selectExpr("*", nearest).drop("_centres")
 
-    options = [
-        f"struct({distance(centre)} AS squared_distance, {index} AS cluster)" for index, centre in enumerate(centres)
-    ]
-    return points.selectExpr("*", f"inline(array(array_min(array({', '.join(options)}))))")
 
+def _seed(points: DataFrame, vector: str, clusters: int, count: int) -> Starts:
+    """K-means++ (Arthur and Vassilvitskii, 2007): points are drawn by their squared distance to the nearest centre.
 
-def _centres(assigned: DataFrame, vector: str, shape: tuple[int, int]) -> np.ndarray:
-    """The mean of each cluster. One that has lost all its points moves to the point that is served worst."""
-    clusters, axes = shape
-    summaries = assigned.groupBy("cluster").agg(
+    The least of exponential draws, each divided by its weight, is such a draw, and needs one aggregation.
+    """
+    starts: Starts = {start: [] for start in range(count)}
+    for turn in range(clusters):
+        uniform = (F.shiftrightunsigned(F.xxhash64("start", F.lit(turn), *points.columns), 11) + 1) / 2.0**53
+        wait = -F.log(uniform) / F.coalesce("squared_distance", F.lit(1.0))
+        uncovered = _assign(points, vector, starts).where("nvl(squared_distance, 1) > 0")
+        for start, drawn in uncovered.groupBy("start").agg(F.min(F.struct(wait, vector))[vector]).collect():
+            starts[start].append(drawn)
+    return {start: centres for start, centres in starts.items() if centres}
+
+
+def _summarize(points: DataFrame, vector: str, starts: Starts) -> dict[int, dict[int, Row]]:
+    """Per start and cluster, the ``mean``, the ``cost`` and the ``farthest`` point."""
+    axes = len(next(iter(starts.values()))[0])
+    clusters = _assign(points, vector, starts).groupBy("start", "cluster")
+    summaries = clusters.agg(
         F.expr(f"array({', '.join(f'avg(`{vector}`[{axis}])' for axis in range(axes))}) AS mean"),
+        F.sum("squared_distance").alias("cost"),
         F.max(F.struct("squared_distance", vector)).alias("farthest"),
     )
-    found = {row.cluster: row for row in summaries.collect()}
-    worst_served = max(row.farthest for row in found.values())[vector]
-    return np.array([found[cluster].mean if cluster in found else worst_served for cluster in range(clusters)])
-
-
-def _best_start(sample: np.ndarray, clusters: int) -> np.ndarray:
-    """The centres of the best of several k-means++ runs (Arthur and Vassilvitskii, 2007) on ``sample``."""
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return np.square(sample[:, None] - centres).sum(axis=2)
-
-    def attempt() -> np.ndarray:
-        centres = random.choice(sample, 1)
-        while len(centres) < clusters:
-            gaps = distances(centres).min(axis=1)
-            centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
-        labels, previous = distances(centres).argmin(axis=1), None
-        while not np.array_equal(labels, previous):
-            for cluster in np.unique(labels):
-                centres[cluster] = sample[labels == cluster].mean(axis=0)
-            labels, previous = distances(centres).argmin(axis=1), labels
-        return centres
-
-    return min((attempt() for _ in range(SEEDING_ATTEMPTS)), key=lambda centres: distances(centres).min(axis=1).sum())
+    found = defaultdict(dict)
+    for row in summaries.collect():
+        found[row.start][row.cluster] = row
+    return found

@@ -12,9 +12,12 @@ from farelake.operators.lookup import lookup_join
 from farelake.operators.quantiles import LOWER_QUARTILE, MEDIAN, UPPER_QUARTILE, exact_quantiles
 from farelake.storage.scratch import materialize
 
+# A peer group with fewer rows borrows its norms from a wider one.
 MIN_PEERS = 20
 # Values are compared on a grid, so that a peer group of any size is a histogram of bounded length.
-GRID_STEP, GRID_LIMIT = 0.01, 20
+GRID_STEP = 0.01
+# Where NaN and infinities land: beyond the logarithm of any ratio of finite numbers.
+NOT_FINITE = 1500
 # The distance between the quartiles of a normal distribution, in standard deviations.
 NORMAL_QUARTILE_RANGE = 1.349
 
@@ -24,7 +27,8 @@ class Signal:
     """A ``value`` that should be much the same among the rows that agree in ``peers``. Both are SQL.
 
     The value is meant to be on a logarithmic scale. Its spread counts as at least ``min_spread``,
-    so that a slight difference from peers that are all alike does not look extreme.
+    so that a slight difference from peers that are all alike does not look extreme. Where peers are
+    few, the last of ``peers`` is given up first.
     """
 
     name: str
@@ -32,29 +36,45 @@ class Signal:
     peers: tuple[str, ...]
     min_spread: float
 
-    def peer_key(self) -> str:
+    def peer_keys(self) -> list[str]:
+        """The row's peer groups, from the narrowest to that of all rows."""
         # Hashing skips nulls, so their positions are hashed as well.
-        return f"xxhash64('{self.name}', {', '.join(f'{peer}, isnull({peer})' for peer in self.peers)})"
+        parts = [f"'{self.name}'", *(f"{peer}, isnull({peer})" for peer in self.peers)]
+        return [f"xxhash64({', '.join(parts[:count])})" for count in range(len(parts), 0, -1)]
 
     def grid_value(self) -> str:
-        """Null stays null; NaN and infinities land on the edge of the grid."""
-        cells = round(2 * GRID_LIMIT / GRID_STEP)
-        return f"width_bucket(nanvl({self.value}, {GRID_LIMIT}), -{GRID_LIMIT}, {GRID_LIMIT}, {cells})"
+        """Null stays null."""
+        cells = round(2 * NOT_FINITE / GRID_STEP)
+        return f"width_bucket(nanvl({self.value}, {NOT_FINITE}), -{NOT_FINITE}, {NOT_FINITE}, {cells})"
+
+
+def _norms(rows: DataFrame, signals: Sequence[Signal]) -> DataFrame:
+    """Per narrowest peer group, the median and spread of the first group around it that is large enough."""
+    pairs = ", ".join(f"array({', '.join(signal.peer_keys())}), {signal.grid_value()}" for signal in signals)
+    values = rows.selectExpr(f"stack({len(signals)}, {pairs}) AS (groups, value)").where("value IS NOT NULL")
+    histogram = materialize(values.groupBy("groups", "value").count())
+    widened = histogram.selectExpr("*", "posexplode(groups) AS (width, group)")
+    quartiles = {"low": LOWER_QUARTILE, "median": MEDIAN, "high": UPPER_QUARTILE}
+    groups = exact_quantiles(widened, ["group"], "value", quartiles, count_as="size", copies="count")
+    options = widened.select("groups", "width", "group").distinct().join(groups, "group")
+    norm = f"struct(median AS _median, (high - low) / {NORMAL_QUARTILE_RANGE}D AS _spread)"
+    return (
+        options.where(f"size >= {MIN_PEERS} OR width = size(groups) - 1")
+        .groupBy(F.expr("groups[0] AS _peers"))
+        .agg(F.expr(f"min_by({norm}, width) AS norm"))
+        .select("_peers", "norm.*")
+    )
 
 
 def with_deviations(rows: DataFrame, signals: Sequence[Signal]) -> DataFrame:
     """Add a column per signal: by how many standard deviations the row lies above the median of its peers.
 
-    The deviation is estimated from the quartiles, and the result is null without a value or with too
-    few peers. One pass finds the norms of all signals and a second one applies them.
+    The deviation is estimated from the quartiles, and the result is null only without a value. One
+    pass finds the norms of all signals and a second one applies them.
     """
-    pairs = ", ".join(f"{signal.peer_key()}, {signal.grid_value()}" for signal in signals)
-    values = rows.selectExpr(f"stack({len(signals)}, {pairs}) AS (_peers, value)").where("value IS NOT NULL")
-    quartiles = {"low": LOWER_QUARTILE, "_median": MEDIAN, "high": UPPER_QUARTILE}
-    groups = exact_quantiles(values, ["_peers"], "value", quartiles, count_as="size").where(f"size >= {MIN_PEERS}")
-    norms = materialize(groups.selectExpr("_peers", "_median", f"(high - low) / {NORMAL_QUARTILE_RANGE}D AS _spread"))
+    norms = materialize(_norms(rows, signals))
     for signal in signals:
         deviation = f"({signal.grid_value()} - _median) / greatest(_spread, {signal.min_spread / GRID_STEP}D)"
-        compared = lookup_join(rows.withColumn("_peers", F.expr(signal.peer_key())), norms, "_peers")
+        compared = lookup_join(rows.withColumn("_peers", F.expr(signal.peer_keys()[0])), norms, "_peers")
         rows = compared.withColumn(signal.name, F.expr(deviation)).drop(*norms.columns)
     return rows

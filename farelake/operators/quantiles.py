@@ -16,14 +16,15 @@ UPPER_QUARTILE = Fraction(3, 4)
 
 
 def exact_quantiles(
-    rows: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, Fraction], count_as: str
+    rows: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, Fraction], count_as: str, copies: str = "1"
 ) -> DataFrame:
     """Per group, its size n and for each quantile p the ``value`` at sorted position ceil(p * n).
 
     Meant for values on a grid, such as seconds or cents. The rows are first counted per value, so
-    the window sees each value once however many rows a group has.
+    the window sees each value once however many rows a group has. A row stands for as many as the
+    SQL expression ``copies`` says.
     """
-    histogram = rows.groupBy(*by, value).agg(F.count("*").alias("_rows"))
+    histogram = rows.groupBy(*by, value).agg(F.expr(f"sum({copies}) AS _rows"))
     ascending = Window.partitionBy(*by).orderBy(value)
     whole_group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     cumulative = histogram.withColumns(

@@ -58,9 +58,7 @@ def cluster(spark, vectors, clusters):
     return sorted(clustering.k_means(points, "vector", clusters).collect())
 
 
-@pytest.mark.parametrize("seeding_vectors", [clustering.SEEDING_VECTORS, 6], ids=["all seed", "a sample seeds"])
-def test_k_means_ends_with_every_point_at_its_nearest_mean(spark, monkeypatch, seeding_vectors):
-    monkeypatch.setattr(clustering, "SEEDING_VECTORS", seeding_vectors)
+def test_k_means_ends_with_every_point_at_its_nearest_mean(spark):
     vectors = np.random.default_rng(8).normal(size=(40, 3))
     rows = cluster(spark, vectors.tolist(), 4)
     distances = brute_force.distances_to_means(vectors, [row.cluster for row in rows])
@@ -75,6 +73,12 @@ def test_k_means_finds_the_best_of_all_groupings(spark):
     assert total == pytest.approx(brute_force.least_k_means_cost(vectors, 3))
 
 
+def test_k_means_weighs_a_vector_by_how_many_points_have_it(spark):
+    common = [[0.7, 0.3, 0.0, 0.0, 0.0]] * 50 + [[0.3, 0.7, 0.0, 0.0, 0.0]] * 50
+    rows = cluster(spark, common + np.eye(5)[2:].tolist(), 4)
+    assert sum(row.squared_distance for row in rows) == pytest.approx(1.0)
+
+
 def test_k_means_makes_no_more_clusters_than_there_are_distinct_vectors(spark):
     rows = cluster(spark, [[0.0, 1.0], [1.0, 0.0], [0.0, 1.0]], 4)
     assert rows[0].cluster == rows[2].cluster != rows[1].cluster

@@ -180,6 +180,13 @@ def test_planted_faults_that_pass_the_fixed_checks_are_suspected(spark, sample_d
     assert scored[scored.file_month.str.startswith("20")].suspicion.notna().mean() < 0.04
 
 
+def test_a_trip_with_few_peers_is_compared_with_wider_ones(spark):
+    usual = [trip(ratecodeid=1, fare_amount=10.0 + step / 10) for step in range(30)]
+    trips = frame(spark, "taxi_trips", [*usual, trip(ratecodeid=6, fare_amount=400.0)])
+    scored = suspects.score_trips(trips, frame(spark, "taxi_zones", []))
+    assert scored.where("fare_amount = 400").first().fare_for_ride > suspects.SUSPECT_SCORE
+
+
 def test_every_trip_gets_a_finite_score(spark, source_dir):
     scored = suspects.suspect_trip_scores(spark, source_dir).where("score BETWEEN 0 AND 1000")
     assert [(scored.count(),)] == select(source_dir, "SELECT count(*) FROM taxi_trips")
