@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.clock import hour_of_week, minutes_between
+from farelake.functions.clock import from_gmt, hour_of_week, minutes_between, to_gmt
 from farelake.functions.numbers import percent
 from farelake.operators.checks import distribution_shifts
-from farelake.operators.series import fill_empty_hours, merge_spells
-from farelake.periods import FIRST_QUARTER_2024, Period
+from farelake.operators.series import fill_empty_hours
+from farelake.periods import JANUARY_2024, Period
 from farelake.plans.cleaning import billed
 from farelake.plans.gold import pickup_hour, pickup_month, trip_count, trips_and_fare
 from farelake.sources.folder import SourceFolder
-from farelake.sources.schemas import DROPOFF, PICKUP, ROUTE
+from farelake.sources.schemas import CITY_TIME_ZONE, DROPOFF, PICKUP, ROUTE
 
 CODE_COLUMNS = ("vendorid", "ratecodeid", "payment_type", "passenger_count", *ROUTE)
 # Amounts are compared in bands that end at these limits. Below 0 and above the last are bands too.
@@ -63,23 +63,51 @@ def file_distribution_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     return shifts_between_files(SourceFolder(spark, source_dir).trips())
 
 
-def silent_stretches(trips: DataFrame, period: Period) -> DataFrame:
-    """Per vendor, the runs of hours without a record that chance does not explain, given its usual week."""
+def delivered_period(trips: DataFrame) -> Period | None:
+    """From the month of the first file to that of the last. Pickup times are no guide, as some are years off."""
+    month = "try_cast(file_month || '-01' AS DATE)"
+    first, last = trips.selectExpr(f"min({month})", f"max({month})").first()
+    return first and Period(first, Period.month_of(last).end)
+
+
+def silent_stretches(trips: DataFrame, period: Period, time_zone: str = CITY_TIME_ZONE) -> DataFrame:
+    """Per vendor, the runs of hours without a record that chance does not explain.
+
+    An hour is expected to have the mean of the same hour in the other weeks or, if there are none,
+    on the other days. An hour that the clock skips neither counts nor ends a run.
+    """
+
+    def mean_of_others(slot: Column) -> Column:
+        alike = Window.partitionBy("vendorid", slot)
+        return F.try_divide(F.sum("total_trips").over(alike) - F.col("total_trips"), F.count("*").over(alike) - 1)
+
     records = trips.where(period.contains(PICKUP)).where("vendorid IS NOT NULL")
     hours = fill_empty_hours(records.groupBy("vendorid", pickup_hour()).agg(trip_count()), "vendorid", period)
-    usual = F.avg("total_trips").over(Window.partitionBy("vendorid", hour_of_week("hour")))
-    silent = (
-        hours.withColumn("expected_trips", usual)
-        .where("total_trips = 0")
-        .selectExpr("vendorid", "hour AS first_hour", "hour AS last_hour", "1 AS hours", "expected_trips")
+    compared = hours.where(from_gmt(to_gmt("hour", time_zone), time_zone) == F.col("hour")).withColumns(
+        {
+            "expected": F.coalesce(mean_of_others(hour_of_week("hour")), mean_of_others(F.hour("hour"))),
+            "run": F.count_if(F.col("total_trips") > 0).over(Window.partitionBy("vendorid").orderBy("hour")),
+        }
+    )
+    stretches = (
+        compared.where("total_trips = 0")
+        .groupBy("vendorid", "run")
+        .agg(
+            F.min("hour").alias("first_hour"),
+            F.max("hour").alias("last_hour"),
+            F.count("*").alias("hours"),
+            F.sum("expected").alias("expected_trips"),
+        )
     )
-    stretches = merge_spells(silent, ["vendorid"], "first_hour", "last_hour", max_gap="1 hour")
-    return stretches.where(F.exp(-F.col("expected_trips")) < OUTAGE_CHANCE)
+    return stretches.where(F.exp(-F.col("expected_trips")) < OUTAGE_CHANCE).drop("run")
 
 
-def trip_feed_outages(spark: SparkSession, source_dir: str, period: Period = FIRST_QUARTER_2024) -> DataFrame:
+def trip_feed_outages(spark: SparkSession, source_dir: str, period: Period | None = None) -> DataFrame:
     """Find the stretches in which a meter vendor sent nothing, which would otherwise pass for a lack of demand.
 
-    One row per stretch, with both ends included and an estimate of the trips that are missing.
+    One row per stretch, with both ends included and an estimate of the trips that are missing. Without
+    ``period``, all months from the first file to the last are searched.
     """
-    return silent_stretches(SourceFolder(spark, source_dir).trips(), period)
+    trips = SourceFolder(spark, source_dir).trips()
+    # Without a single file, any period gives the same empty result.
+    return silent_stretches(trips, period or delivered_period(trips) or JANUARY_2024)

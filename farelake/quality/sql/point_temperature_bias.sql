@@ -5,7 +5,8 @@ medians AS (
     GROUP BY observation_time
     HAVING count(*) >= 3
 )
-SELECT latitude, longitude, count(*) AS hours, avg(temperature - usual) AS bias,
+SELECT latitude, longitude, count(usual) AS hours, avg(temperature - usual) AS bias,
        max(abs(temperature - usual)) AS largest_difference
-FROM readings JOIN medians USING (observation_time)
+FROM (SELECT DISTINCT latitude, longitude FROM weather_json)
+LEFT JOIN (SELECT * FROM readings JOIN medians USING (observation_time)) USING (latitude, longitude)
 GROUP BY ALL

@@ -1,5 +1,9 @@
-WITH wanted AS (
-    SELECT latitude, longitude, unnest(range(DATE '2024-01-01', DATE '2024-04-01', INTERVAL 1 DAY))::DATE AS day
+WITH span AS (
+    SELECT generate_series(min(observation_time)::DATE, max(observation_time)::DATE, INTERVAL 1 DAY) AS days
+    FROM point_weather
+),
+wanted AS (
+    SELECT latitude, longitude, unnest((SELECT days FROM span))::DATE AS day
     FROM (SELECT DISTINCT latitude, longitude FROM weather_json)
 ),
 complete AS (

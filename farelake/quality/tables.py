@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from farelake.plans.cleaning import IS_BILLED, IS_CLEAN, with_zone
 from farelake.plans.gold import pickup_hour
 from farelake.plans.table_checks import silver_checks, trip_checks, zone_checks
 from farelake.sources.folder import SourceFolder
-from farelake.sources.schemas import CHARGES, PICKUP
+from farelake.sources.schemas import CHARGES, PICKUP, READINGS
 from farelake.sources.weather import hourly_entries
 from farelake.sources.zones import one_row_per_zone, zone_lookup
 from farelake.storage.tables import TableSpec, Warehouse
@@ -93,11 +95,12 @@ def losses_between_layers(bronze_trips: DataFrame, zones: DataFrame, weather: Da
             F.expr("count(*) AS loaded"),
             F.expr(f"count_if({IS_BILLED}) AS billed"),
             F.expr(f"count_if({IS_CLEAN}) AS clean"),
+            F.expr(f"avg(total_amount) FILTER (WHERE {IS_CLEAN}) AS avg_fare"),
             F.expr(f"avg(trip_distance) FILTER (WHERE {IS_CLEAN}) AS avg_distance"),
         )
     )
-    distance, temperature, precipitation = map(nan_to_null, ("avg_distance", "temperature", "precipitation"))
-    is_complete = distance.isNotNull() & temperature.isNotNull() & precipitation.isNotNull()
+    metrics = ("avg_fare", "avg_distance", *READINGS)
+    is_complete = reduce(and_, (nan_to_null(name).isNotNull() for name in metrics))
     return (
         lookup_join(hours, weather, "hour")
         .groupBy(day_start("hour").alias("day"))

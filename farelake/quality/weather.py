@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import parse_time_label
@@ -79,38 +79,44 @@ def weather_coverage_gaps(spark: SparkSession, source_dir: str, period: Period =
     return uncovered_stretches(sources.trips(), sources.city_weather(), period)
 
 
-def missing_day_ranges(points: DataFrame, readings: DataFrame, period: Period) -> DataFrame:
-    """For each of ``points``, the runs of days in ``period`` that lack a reading in any of their 24 hours."""
-    full_hours = readings.where(period.contains("observation_time")).where(
-        "temperature IS NOT NULL AND precipitation IS NOT NULL AND minute(observation_time) = 0"
-    )
-    days = full_hours.groupBy(*POINT, F.col("observation_time").cast("date").alias("day")).count()
-    # The day before the period counts as complete, so that every run follows a complete day.
-    eve = points.distinct().withColumn("day", F.expr(f"DATE '{period.start}' - 1"))
-    complete = union_all([days.where("count = 24"), eve])
-    following = f"lead(day, 1, DATE '{period.end}') OVER (PARTITION BY {', '.join(POINT)} ORDER BY day)"
-    runs = complete.selectExpr(*POINT, "day + 1 AS start_date", f"{following} - 1 AS end_date")
+def missing_day_ranges(points: DataFrame, readings: DataFrame, period: Period | None = None) -> DataFrame:
+    """For each of ``points``, the runs of days that lack a reading in any of their 24 hours.
+
+    Without ``period``, the days run from the first to the last on which any point has an entry.
+    """
+    is_full = "temperature IS NOT NULL AND precipitation IS NOT NULL AND minute(observation_time) = 0"
+    dated = readings.groupBy(*POINT, F.col("observation_time").cast("date").alias("day"))
+    days = materialize(dated.agg(F.expr(f"count_if({is_full}) AS full_hours")))
+    if period:
+        first, last = F.lit(period.start), F.lit(period.end) - 1
+    else:
+        first, last = (F.lit(day).cast("date") for day in days.selectExpr("string(min(day))", "string(max(day))").first())
+    # The day before the first counts as complete, so that every run follows a complete day.
+    eve = points.distinct().withColumn("day", first - 1)
+    complete = union_all([days.where("full_hours = 24").where(F.col("day").between(first, last)), eve])
+    following = F.lead("day").over(Window.partitionBy(*POINT).orderBy("day"))
+    runs = complete.select(*POINT, F.expr("day + 1 AS start_date"), F.coalesce(following - 1, last).alias("end_date"))
     return runs.withColumn("days", F.datediff("end_date", "start_date") + 1).where("days > 0")
 
 
-def weather_refetch_plan(spark: SparkSession, source_dir: str, period: Period = FIRST_QUARTER_2024) -> DataFrame:
+def weather_refetch_plan(spark: SparkSession, source_dir: str, period: Period | None = None) -> DataFrame:
     """List the requests, by point and range of dates, that would make the weather of every point complete.
 
-    One row per request, with both dates included.
+    One row per request, with both dates included. Without ``period``, all days that the responses span count.
     """
     responses = SourceFolder(spark, source_dir).read("weather_json")
     return missing_day_ranges(responses.select(*POINT), point_weather(responses), period)
 
 
-def temperature_bias(readings: DataFrame) -> DataFrame:
-    """Per point, how its temperatures differ from the median of all points in the same hour."""
+def temperature_bias(points: DataFrame, readings: DataFrame) -> DataFrame:
+    """For each of ``points``, how its temperatures differ from the median of all points in the same hour."""
     measured = materialize(readings.where(is_finite("temperature")).select(*POINT, "observation_time", "temperature"))
     tenths = measured.withColumn("tenths", F.expr("floor(temperature * 10 + 0.5)"))
     medians = exact_quantiles(tenths, ["observation_time"], "tenths", {"median": MEDIAN}, count_as="points")
     usual = materialize(medians.where(F.col("points") >= MIN_POINTS_PER_HOUR))
-    compared = lookup_join(measured, usual, "observation_time", "inner")
+    compared = union_all([lookup_join(measured, usual, "observation_time", "inner"), points])
     return compared.groupBy(*POINT).agg(
-        F.expr("count(*) AS hours"),
+        F.expr("count(median) AS hours"),
         F.expr("avg(temperature - median / 10) AS bias"),
         F.expr("max(abs(temperature - median / 10)) AS largest_difference"),
     )
@@ -119,6 +125,8 @@ def temperature_bias(readings: DataFrame) -> DataFrame:
 def point_temperature_bias(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find weather points that read warmer or colder than the others, before zones are given their weather.
 
-    One row per point. Only hours that at least three points have measured are compared.
+    One row per point. Only hours that at least three points have measured are compared, and a point without
+    any has 0 ``hours`` and no bias.
     """
-    return temperature_bias(point_weather(SourceFolder(spark, source_dir).read("weather_json")))
+    responses = SourceFolder(spark, source_dir).read("weather_json")
+    return temperature_bias(responses.select(*POINT), point_weather(responses))

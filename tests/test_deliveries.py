@@ -16,7 +16,29 @@ def test_a_busy_vendor_that_falls_silent_is_an_outage_and_a_quiet_one_is_not(spa
     hours = [at("2024-01-01") + timedelta(hours=hour) for hour in range(336) if not 22 <= hour <= 25]
     trips = frame(spark, "taxi_trips", [trip(hour) for hour in hours] * 6 + [trip(vendorid=2)])
     outages = deliveries.silent_stretches(trips, Period.parse("2024-01-01..2024-01-15"))
-    assert_same_rows(outages, [(1, at("2024-01-01 22:00"), at("2024-01-02 01:00"), 4, 12.0)])
+    assert_same_rows(outages, [(1, at("2024-01-01 22:00"), at("2024-01-02 01:00"), 4, 24.0)])
+
+
+def hourly_trips(spark, period, per_hour, silent):
+    hours = (at(str(period.start)) + timedelta(hours=step) for step in range(period.hours))
+    return frame(spark, "taxi_trips", [trip(hour) for hour in hours if not silent(hour)] * per_hour)
+
+
+def test_a_silent_day_is_found_in_a_single_week(spark):
+    week = Period.parse("2024-01-01..2024-01-08")
+    outages = deliveries.silent_stretches(hourly_trips(spark, week, 20, lambda hour: hour.day == 3), week)
+    assert_same_rows(outages, [(1, at("2024-01-03 00:00"), at("2024-01-03 23:00"), 24, 480.0)])
+
+
+def test_the_hour_that_the_clock_skips_is_no_outage(spark):
+    weeks = Period.parse("2024-03-01..2024-03-15")
+    trips = hourly_trips(spark, weeks, 20, lambda hour: hour == at("2024-03-10 02:00"))
+    assert deliveries.silent_stretches(trips, weeks).isEmpty()
+
+
+def test_the_delivered_period_follows_the_files_and_not_stray_pickups(spark):
+    trips = frame(spark, "taxi_trips", [trip("2009-01-01", file_month="2025-11"), trip("2025-12-24")])
+    assert deliveries.delivered_period(trips) == Period.parse("2025-11-01..2026-01-01")
 
 
 def test_amounts_that_switch_to_cents_show_up_as_drift_in_that_column_alone(spark):
