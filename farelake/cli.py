@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from farelake.dashboard.build import page_path
+from farelake.dashboard.panels import PANELS, serve_panel
 from farelake.incremental.drift import DRIFT_REPORT, load_drifted_files
 from farelake.jobs import JOBS, TOPICS
 from farelake.periods import JANUARY_2024, Period
@@ -19,7 +20,7 @@ from farelake.streaming.sinks import Pace
 
 _PERIOD = {"type": Period.parse, "metavar": "START..END"}
 # The options of ``run`` that are passed on to the job, by the name of its parameter.
-_JOB_OPTIONS = ("root", "period", "history", "cutoff", "as_of", "months", "pace")
+_JOB_OPTIONS = ("root", "period", "history", "cutoff", "as_of", "months", "pace", "run_id")
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
@@ -48,6 +49,17 @@ def _query(arguments: argparse.Namespace) -> None:
     Warehouse(build_session(), arguments.root).sql(arguments.statement).show(truncate=False)
 
 
+def _panel(arguments: argparse.Namespace) -> None:
+    for point in serve_panel(Warehouse(build_session(), arguments.root), arguments.name).toLocalIterator():
+        print(*point, sep="\t")
+
+
+def _list_unused(arguments: argparse.Namespace) -> None:
+    for table in Warehouse(build_session(), arguments.root).tables():
+        for folder in table.unused_folders():
+            print(folder)
+
+
 def _run_job(arguments: argparse.Namespace) -> None:
     job = JOBS[arguments.job]
     options = {name: value for name in _JOB_OPTIONS if (value := getattr(arguments, name)) is not None}
@@ -70,7 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     full.set_defaults(command=_refresh)
     full.add_argument("--trips", required=True, help="Parquet file or folder")
     full.add_argument("--zones", required=True, help="CSV file or folder")
-    full.add_argument("--weather", required=True, help="JSON file or folder, one response per line")
+    full.add_argument("--weather", required=True, help="JSON file or folder, in any layout")
     full.add_argument("--root", required=True, help="folder of the warehouse")
     full.add_argument("--period", default=JANUARY_2024, help="pickup days to load, END excluded", **_PERIOD)
     full.add_argument("--run-id", help="give the same id again to take up a run that was stopped")
@@ -86,6 +98,15 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("statement")
     query.add_argument("--root", required=True, help="folder of the warehouse")
 
+    panel = commands.add_parser("panel", help="print the points of one dashboard panel from stored gold")
+    panel.set_defaults(command=_panel)
+    panel.add_argument("name", choices=PANELS)
+    panel.add_argument("--root", required=True, help="folder of the warehouse")
+
+    unused = commands.add_parser("unused", help="list the folders of earlier runs that no table holds any more")
+    unused.set_defaults(command=_list_unused)
+    unused.add_argument("--root", required=True, help="folder of the warehouse")
+
     single = commands.add_parser("run", help="run one job and show or save its result")
     single.set_defaults(command=_run_job)
     single.add_argument("job", choices=JOBS, metavar="job")
@@ -96,7 +117,8 @@ def _parser() -> argparse.ArgumentParser:
     single.add_argument("--history", help="days that a forecast learns from, END excluded", **_PERIOD)
     single.add_argument("--cutoff", type=date.fromisoformat, help="first day that a model scores")
     single.add_argument("--as-of", type=datetime.fromisoformat, help="the moment that counts as now")
-    single.add_argument("--months", nargs="+", help="monthly files to backfill, written yyyy-MM")
+    single.add_argument("--months", nargs="+", help="monthly files to load, written yyyy-MM")
+    single.add_argument("--run-id", help="give the same id again to take up a refresh that was stopped")
     single.add_argument(
         "--every",
         dest="pace",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -11,11 +12,14 @@ from farelake.dashboard.page import AXIS_HEADROOM, render_page
 from farelake.operators.shape import union_all
 from farelake.parallel import run_together
 from farelake.periods import JANUARY_2024, Period
-from farelake.plans import gold, silver
+from farelake.plans import gold
 from farelake.sources.folder import SourceFolder
 from farelake.storage.files import write_text
 from farelake.storage.tables import TableSpec, Warehouse
 
+# The page draws the hours of this many days, the last of the period. The datasets hold them all.
+PAGE_DAYS = 366
+
 _VOLUME = {"hour": "timestamp_ntz", "total_trips": "bigint"}
 _LINE = dict.fromkeys(("temperature", "fitted", "slope", "intercept", "r2"), "double")
 
@@ -25,7 +29,12 @@ CORRELATIONS = TableSpec(
     "dashboard", "correlations", {"metric_x": "string", "metric_y": "string", "correlation": "double"}
 )
 TREND = TableSpec("dashboard", "trend", {**_VOLUME, **_LINE})
-DAY_PROFILE = TableSpec("dashboard", "day_profile", {"hour_of_day": "int", "hours": "bigint", "avg_trips": "double"})
+DAY_PROFILE = TableSpec(
+    "dashboard",
+    "day_profile",
+    {"hour_of_day": "int", "hours": "bigint", "avg_trips": "double"},
+    order_by=("hour_of_day",),
+)
 BOROUGHS = TableSpec(
     "dashboard",
     "boroughs",
@@ -47,25 +56,27 @@ def page_path(warehouse: Warehouse) -> str:
 def build(warehouse: Warehouse, period: Period) -> None:
     """Replace the six datasets and the page, from gold tables that cover ``period``.
 
-    Drawing fetches the datasets, whose size is set by the hours of the period and the boroughs of
-    the zone list, however many trips there are.
+    Drawing fetches the hours of ``PAGE_DAYS`` days at most and the boroughs of the zone list,
+    however many trips there are.
     """
     hours = datasets.complete_rows(warehouse[gold.HOURLY].read()).where(period.contains("hour"))
-    days = datasets.complete_rows(warehouse[gold.DAILY].read().drop("total_fare")).where(period.contains("day"))
+    days = datasets.complete_rows(warehouse[gold.DAILY].read()).where(period.contains("day"))
     contents = [
         (VOLUME, hours),
-        (MOVING_AVERAGE, datasets.weekly_moving_average(hours, period)),
+        (MOVING_AVERAGE, datasets.weekly_moving_average(hours)),
         (CORRELATIONS, datasets.metric_correlations(hours)),
         (TREND, datasets.trips_against_temperature(hours)),
         (DAY_PROFILE, datasets.mean_trips_by_hour_of_day(hours)),
         (BOROUGHS, datasets.borough_bars(days)),
     ]
+    drawn = Period(max(period.start, period.end - timedelta(days=PAGE_DAYS)), period.end)
 
     def store(table: TableSpec, rows: DataFrame) -> tuple[str, list[Row]]:
-        return table.name, warehouse[table].replace(rows).read().collect()
+        points = warehouse[table].replace(rows).read()
+        return table.name, (points.where(drawn.contains("hour")) if "hour" in table.columns else points).collect()
 
     stored = dict(run_together(warehouse.spark, [partial(store, *content) for content in contents]))
-    write_text(warehouse.spark, page_path(warehouse), render_page(period, **stored))
+    write_text(warehouse.spark, page_path(warehouse), render_page(drawn, **stored))
 
 
 def summary(warehouse: Warehouse) -> DataFrame:
@@ -85,7 +96,6 @@ def dashboard_build(
 ) -> DataFrame:
     """Build both gold tables, write the dashboard's datasets and page, and return its summary."""
     warehouse = Warehouse(spark, root)
-    silver.build_from_sources(warehouse, SourceFolder(spark, source_dir), period)
-    run_together(spark, [partial(gold.build_hourly, warehouse), partial(gold.build_daily, warehouse)])
+    gold.build_from_sources(warehouse, SourceFolder(spark, source_dir), period)
     build(warehouse, period)
     return summary(warehouse)

@@ -1,4 +1,7 @@
-"""The dashboard's datasets, as functions of the gold rows and as reports on the raw tables."""
+"""The dashboard's datasets, as functions of the gold rows and as jobs that return them in order.
+
+Given the ``root`` of a warehouse, a job reads its gold and no trip. Without one, it sums up the raw trips.
+"""
 
 from __future__ import annotations
 
@@ -7,16 +10,15 @@ from pyspark.sql import functions as F
 
 from farelake.functions.clock import HOURS_PER_WEEK, month_start
 from farelake.functions.numbers import count_with_share, round_half_even
-from farelake.operators.series import centered_moving_average, long_moving_average
+from farelake.operators.series import long_moving_average
 from farelake.operators.stats import correlation_matrix, share_of_total, with_trend_line
 from farelake.periods import JANUARY_2024, Period
 from farelake.plans import gold
 from farelake.plans.cleaning import clean_trips
 from farelake.sources.folder import SourceFolder
 from farelake.sources.schemas import PICKUP
-
-# A series of up to a year of hours is averaged in one task, a longer one in chunks.
-ONE_TASK_HOURS = 366 * 24
+from farelake.storage.scratch import materialize
+from farelake.storage.tables import TableSpec, Warehouse
 
 
 def complete_rows(gold_rows: DataFrame) -> DataFrame:
@@ -24,12 +26,13 @@ def complete_rows(gold_rows: DataFrame) -> DataFrame:
     return gold_rows.dropna()
 
 
-def weekly_moving_average(hours: DataFrame, period: Period) -> DataFrame:
-    """Trips per hour of ``period`` and their mean over the 168 rows around it. Missing hours are bridged."""
-    volume = hours.select("hour", "total_trips")
-    if period.hours <= ONE_TASK_HOURS:
-        return centered_moving_average(volume, "total_trips", "hour", HOURS_PER_WEEK, by=[])
-    return long_moving_average(volume, "total_trips", "hour", HOURS_PER_WEEK, block=month_start("hour"))
+def hourly_volume(hours: DataFrame) -> DataFrame:
+    return hours.select("hour", "total_trips")
+
+
+def weekly_moving_average(hours: DataFrame) -> DataFrame:
+    """Trips per hour and their mean over the 168 rows around it. Missing hours are bridged."""
+    return long_moving_average(hourly_volume(hours), "total_trips", "hour", HOURS_PER_WEEK, block=month_start("hour"))
 
 
 def metric_correlations(hours: DataFrame) -> DataFrame:
@@ -58,50 +61,75 @@ def borough_bars(totals: DataFrame) -> DataFrame:
     return ranked.withColumn("label", count_with_share("total_trips", "percentage"))
 
 
-def complete_hourly_metrics(spark: SparkSession, source_dir: str, period: Period = JANUARY_2024) -> DataFrame:
+def _stored_gold(spark: SparkSession, source_dir: str, root: str, table: TableSpec, period: Period) -> DataFrame:
+    """The rows of ``period`` in a gold table, which is built first only if the warehouse lacks it."""
+    warehouse = Warehouse(spark, root)
+    if not warehouse[table].exists():
+        gold.build_from_sources(warehouse, SourceFolder(spark, source_dir), period)
+    return warehouse[table].read().where(period.contains(table.order_by[0]))
+
+
+def complete_hourly_metrics(
+    spark: SparkSession, source_dir: str, root: str | None = None, period: Period = JANUARY_2024
+) -> DataFrame:
     """The hourly metrics that the dashboard works on: those of the hours with full weather."""
+    if root:
+        return complete_rows(_stored_gold(spark, source_dir, root, gold.HOURLY, period))
     sources = SourceFolder(spark, source_dir)
     trips = sources.trips().where(period.contains(PICKUP))
     return complete_rows(gold.hourly_metrics_of_raw(trips, sources.zone_lookup(), sources.city_weather()))
 
 
-def hourly_moving_average(spark: SparkSession, source_dir: str, period: Period = JANUARY_2024) -> DataFrame:
+def hourly_moving_average(
+    spark: SparkSession, source_dir: str, root: str | None = None, period: Period = JANUARY_2024
+) -> DataFrame:
     """Hourly trips with their centered seven-day moving average.
 
     One row per complete hour. The average is null near both ends, where 168 rows do not fit around it.
     """
-    return weekly_moving_average(complete_hourly_metrics(spark, source_dir, period), period)
+    return weekly_moving_average(materialize(complete_hourly_metrics(spark, source_dir, root, period))).orderBy("hour")
 
 
-def metric_correlation_matrix(spark: SparkSession, source_dir: str, period: Period = JANUARY_2024) -> DataFrame:
+def metric_correlation_matrix(
+    spark: SparkSession, source_dir: str, root: str | None = None, period: Period = JANUARY_2024
+) -> DataFrame:
     """How hourly trips, fare, distance, temperature and precipitation move together, to two decimals.
 
     One row per ordered pair of the five metrics, over the complete hours; null where one is constant.
     """
-    return metric_correlations(complete_hourly_metrics(spark, source_dir, period))
+    return metric_correlations(complete_hourly_metrics(spark, source_dir, root, period))
 
 
-def temperature_trend(spark: SparkSession, source_dir: str, period: Period = JANUARY_2024) -> DataFrame:
+def temperature_trend(
+    spark: SparkSession, source_dir: str, root: str | None = None, period: Period = JANUARY_2024
+) -> DataFrame:
     """Hourly trips against temperature, with the least-squares line through them.
 
     One row per complete hour, with its ``fitted`` value. The line's figures are repeated in every row.
     """
-    return trips_against_temperature(complete_hourly_metrics(spark, source_dir, period))
+    hours = complete_hourly_metrics(spark, source_dir, root, period)
+    return trips_against_temperature(hours).orderBy("temperature", "hour")
 
 
-def hour_of_day_profile(spark: SparkSession, source_dir: str, period: Period = JANUARY_2024) -> DataFrame:
+def hour_of_day_profile(
+    spark: SparkSession, source_dir: str, root: str | None = None, period: Period = JANUARY_2024
+) -> DataFrame:
     """The daily cycle of demand: mean trips for each hour of the day.
 
     ``hours`` says how many complete hours are behind each mean. Hours without trips do not count as zero.
     """
-    return mean_trips_by_hour_of_day(complete_hourly_metrics(spark, source_dir, period))
+    return mean_trips_by_hour_of_day(complete_hourly_metrics(spark, source_dir, root, period)).orderBy("hour_of_day")
 
 
-def borough_share(spark: SparkSession, source_dir: str, period: Period = JANUARY_2024) -> DataFrame:
+def borough_share(
+    spark: SparkSession, source_dir: str, root: str | None = None, period: Period = JANUARY_2024
+) -> DataFrame:
     """Each pickup borough's trips and share of all trips, ranked and labelled for a bar chart.
 
     ``bar_order`` starts at 1 for the smallest borough. Trips count whether or not their hour has weather.
     """
+    if root:
+        return borough_bars(_stored_gold(spark, source_dir, root, gold.DAILY, period)).orderBy("bar_order")
     sources = SourceFolder(spark, source_dir)
     trips = clean_trips(sources.trips().where(period.contains(PICKUP)), sources.zone_lookup())
-    return borough_bars(trips.groupBy("pickup_borough").agg(gold.trip_count()))
+    return borough_bars(trips.groupBy("pickup_borough").agg(gold.trip_count())).orderBy("bar_order")

@@ -1,6 +1,5 @@
 SELECT count(*) AS hourly_records,
        coalesce(sum(total_trips), 0)::BIGINT AS total_trips,
-       (SELECT count(*) FROM clean_january) AS borough_trips,
-       (SELECT max(trips) * 1.15::DOUBLE FROM (SELECT count(*) AS trips FROM clean_january GROUP BY pickup_borough))
-           AS axis_max
+       (SELECT coalesce(sum(trips), 0)::BIGINT FROM dashboard_boroughs) AS borough_trips,
+       (SELECT max(trips) * 1.15::DOUBLE FROM dashboard_boroughs) AS axis_max
 FROM complete_january_hours

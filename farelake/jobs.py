@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from farelake.analytics import demand, estimates, network, revenue, routes, weather_effects, weather_matching
-from farelake.dashboard import build, datasets
+from farelake.dashboard import build, datasets, panels
 from farelake.incremental import backfill, hourly, reissues
 from farelake.incremental import weather as weather_updates
 from farelake.incremental import zones as zone_updates
 from farelake.models import duration, fares, forecast, suspects, tips, zone_types
-from farelake.plans import bronze, gold, refresh, silver
+from farelake.plans import bronze, gold, refresh, silver, weather_files
 from farelake.quality import deliveries, lookups, tables, trips
 from farelake.quality import weather as weather_quality
 from farelake.sources import landing
@@ -25,6 +25,7 @@ TOPICS = {
         bronze.bronze_trips_load,
         bronze.bronze_zones_load,
         bronze.bronze_weather_load,
+        weather_files.weather_files_load,
         bronze.zone_export_parse,
         silver.weather_realign,
         silver.silver_trips_build,
@@ -33,6 +34,7 @@ TOPICS = {
     ),
     "Dashboard": (
         build.dashboard_build,
+        panels.dashboard_panels_serve,
         datasets.complete_hourly_metrics,
         datasets.hourly_moving_average,
         datasets.hour_of_day_profile,

@@ -36,6 +36,8 @@ def test_refresh_builds_the_dashboard_from_input_files(spark, warehouse, odd_dir
     inputs = land_inputs(warehouse, SourceFolder(spark, odd_dir))
     main(["refresh", "--root", warehouse.root, *(f"--{name}={path}" for name, path in vars(inputs).items())])
     assert Path(capsys.readouterr().out.split("Dashboard: ")[1].strip()).is_file()
+    main(["panel", "--root", warehouse.root, "borough"])
+    assert capsys.readouterr().out.startswith("1\t")
 
 
 def test_a_backfill_loads_only_the_months_asked_for(spark, odd_dir, tmp_path):
@@ -49,3 +51,12 @@ def test_drifted_files_are_loaded_and_can_then_be_queried(warehouse, tmp_path, c
     main(["sql", "--root", warehouse.root, "SELECT sum(total_amount) FROM bronze_standard_trips"])
     output = capsys.readouterr().out
     assert "unknown" in output and "42.5" in output
+
+
+def test_the_folders_that_a_later_run_replaced_are_listed(warehouse, odd_dir, capsys):
+    for _ in range(2):
+        main(["run", "approx_distinct_routes", odd_dir, "--root", warehouse.root])
+    capsys.readouterr()
+    main(["unused", "--root", warehouse.root])
+    [folder] = capsys.readouterr().out.splitlines()
+    assert Path(folder).parent.name == "route_sketches"

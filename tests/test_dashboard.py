@@ -7,11 +7,11 @@ from xml.etree import ElementTree
 import numpy as np
 import pytest
 
-from farelake.dashboard import build, datasets
+from farelake.dashboard import build, datasets, panels
 from farelake.periods import Period
 from farelake.plans import gold
 from farelake.storage.tables import Warehouse
-from tests.builders import trip, write_sources, zone
+from tests.builders import NAN, trip, write_sources, zone
 from tests.compare import assert_same_rows
 
 
@@ -69,4 +69,39 @@ def test_a_new_build_replaces_the_page_and_escapes_names(spark, warehouse, odd_d
 
 def test_a_period_of_many_years_gives_the_same_moving_average(spark, sample_dir):
     year, decades = Period.parse("2024-01-01..2025-01-01"), Period.parse("2000-01-01..2040-01-01")
-    assert_same_rows(*(datasets.hourly_moving_average(spark, sample_dir, period) for period in (decades, year)))
+    assert_same_rows(*(datasets.hourly_moving_average(spark, sample_dir, period=period) for period in (decades, year)))
+
+
+def test_a_day_whose_revenue_is_not_a_number_is_left_out_of_the_bars(spark, tmp_path):
+    source_dir = write_sources(tmp_path, taxi_trips=[trip(), trip(total_amount=NAN), trip("2024-01-06")])
+    assert_same_rows(build.dashboard_build(spark, source_dir), [(0, 0, 1, 1.15)])
+
+
+def test_the_page_draws_the_last_days_while_the_datasets_keep_all(spark, warehouse, sample_dir, monkeypatch):
+    monkeypatch.setattr(build, "PAGE_DAYS", 2)
+    assert build.dashboard_build(spark, sample_dir, warehouse.root).first().hourly_records > 48
+    volume = ElementTree.fromstring(re.search("<svg.*?</svg>", page_of(warehouse))[0])
+    assert 0 < len(volume.findall("circle")) <= 48
+
+
+@pytest.mark.parametrize("name", panels.PANELS)
+def test_a_panel_comes_from_gold_alone_and_in_order(built, name):
+    points = panels.serve_panel(built, name)
+    assert all("/gold/" in uri for uri in points.inputFiles())
+    positions = [point.position for point in points.collect()]
+    assert positions and positions == list(range(1, len(positions) + 1))
+
+
+@pytest.mark.parametrize(
+    ("job", "order"),
+    [
+        (datasets.hourly_moving_average, "hour"),
+        (datasets.temperature_trend, "temperature"),
+        (datasets.hour_of_day_profile, "hour_of_day"),
+        (datasets.borough_share, "total_trips"),
+    ],
+)
+def test_a_dataset_job_given_a_warehouse_needs_no_source(spark, built, sample_dir, job, order):
+    rows = job(spark, "no such folder", built.root).collect()
+    assert [row[order] for row in rows] == sorted(row[order] for row in rows)
+    assert_same_rows(rows, job(spark, sample_dir))
