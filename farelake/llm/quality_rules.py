@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -77,7 +78,10 @@ class _Reading:
         self.texts = Texts(batch["text"])
         self.words = self.texts.words()
         self.hashes = self.words.hashes()
-        self.is_symbol = _IS_SYMBOL[self.texts.data]
+
+    @cached_property
+    def is_symbol(self) -> np.ndarray:
+        return _IS_SYMBOL[self.texts.data]
 
     def halves(self) -> np.ndarray:
         """Each document's language, with the lowest bit taken from the least hash of its word pairs."""
@@ -113,15 +117,20 @@ class _Reading:
 
 
 def _vocabulary(texts: DataFrame, min_share: float) -> np.ndarray:
-    """The sorted hashes of the words that reach ``min_share`` in some language."""
+    """The sorted hashes of the words that reach ``min_share`` in both halves of some language.
+
+    The words of one much-copied text are common in one half only, and the other half's model would not know them.
+    """
 
     def hashed_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        words = Texts(batch["text"]).words()
-        return words.hashes(), words.counts(), batch["language"].to_numpy()
+        reading = _Reading(batch)
+        return reading.hashes, reading.words.counts(), reading.halves()
 
     counts = materialize(count_keys(texts, hashed_words))
     totals = materialize(counts.groupBy("group").agg(F.sum("count").alias("total")))
-    common = materialize(lookup_join(counts, totals, "group").where(F.col("count") >= F.col("total") * min_share))
+    frequent = lookup_join(counts, totals, "group").where(F.col("count") >= F.col("total") * min_share)
+    in_halves = frequent.groupBy(F.shiftright("group", 1), "key").agg(F.expr("sum(count) AS count"), F.expr("count(*) AS n"))
+    common = materialize(in_halves.where("n = 2").select("key", "count"))
     chosen = common.where(F.col("count") >= count_floor(common, MAX_VOCABULARY))
     return np.unique(chosen.select("key").toArrow()["key"].to_numpy().view(np.uint64))
 
