@@ -25,6 +25,8 @@ from farelake.llm.line_alignment import shared_places
 from farelake.storage.scratch import materialize
 
 _URL = r"^(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^#]*)"
+# Query parameters that say how a reader came to a page, not which page it is.
+_TRACKING = r"[?&](?:utm_[a-z]+|ref|fbclid|gclid)=[^&]*"
 _PROSE = HEADINGS | {"p", "li", "dd", "dt", "td", "th", "pre", "blockquote", "article"}
 
 
@@ -69,14 +71,14 @@ def main_lines(lines: Sequence[Line], shared: set[int]) -> list[str]:
 
 
 def _located(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and ``html`` with the ``host`` and the ``path``, query included."""
+    """``page_id``, ``url`` and ``html`` with the ``host`` and the ``path``, with what matters of the query."""
     url = F.col("url").cast("string")
     return pages.select(
         F.col("page_id").cast("bigint").alias("page_id"),
         url.alias("url"),
         F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"),
         F.nullif(F.lower(F.regexp_extract(url, _URL, 1)), F.lit("")).alias("host"),
-        F.regexp_extract(url, _URL, 2).alias("path"),
+        F.regexp_replace(F.regexp_extract(url, _URL, 2), _TRACKING, "").alias("path"),
     )
 
 
