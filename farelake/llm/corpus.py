@@ -31,10 +31,14 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def columns_of(docs: DataFrame) -> list[str]:
+    """The column names of ``docs`` quoted, so that any of them can be selected."""
+    return ["`" + name.replace("`", "``") + "`" for name in docs.columns]
+
+
 def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``doc_id`` occurs in ``chosen``."""
-    kept = lookup_join(docs, chosen.select("doc_id"), "doc_id", "left_semi")
-    return kept.select(*(docs[index] for index in range(len(docs.columns))))
+    return lookup_join(docs, chosen.select("doc_id"), "doc_id", "left_semi").select(columns_of(docs))
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelake.llm.corpus import SPACED_WORD, one_row_per_id, read_table, texts_of
+from farelake.llm.corpus import SPACED_WORD, columns_of, one_row_per_id, read_table, texts_of
 from farelake.operators.lookup import lookup_join
 from farelake.storage.scratch import materialize
 
@@ -154,8 +154,7 @@ def mix_sources(docs: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> DataFrame:
 def mixed_documents(docs: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> DataFrame:
     """The rows of ``docs``, whole, once for each epoch in which the mixture uses them."""
     uses = materialize(mix_sources(docs, recipe).select("doc_id"))
-    once = one_row_per_id(docs)
-    return once.join(uses, "doc_id").select(*(once[index] for index in range(len(once.columns))))
+    return one_row_per_id(docs).join(uses, "doc_id").select(columns_of(docs))
 
 
 def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
