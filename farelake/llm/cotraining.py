@@ -95,7 +95,8 @@ def _draw(rows: DataFrame, share: Column | float, size: int, seed: int) -> pa.Ta
     """The rows whose hash falls into ``share``, for a fit: about ``size`` of them, and never more than twice that."""
     drawn = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / 2.0**53)
     examples = drawn.where(F.col("draw") < share).orderBy("draw").limit(2 * size)
-    return examples.selectExpr(*WIDTHS, "int(label) AS label", "double(weight) AS weight", "int(fold) AS fold").toArrow()
+    typed = examples.selectExpr(*WIDTHS, "int(label) AS label", "double(weight) AS weight", "int(fold) AS fold")
+    return typed.toArrow()
 
 
 def _pseudo_labels(
@@ -104,14 +105,14 @@ def _pseudo_labels(
     """Per view, documents that the other one is sure of, with the classes in their real proportions if it can."""
     margin = float(np.log(plan.confidence / (1 - plan.confidence)))
     verdicts = {view: F.expr(f"IF(abs({view}_odds) >= {margin}, int({view}_odds > 0), NULL)") for view in models}
-    scored = _with_log_odds(unlabelled, models)
+    scored = _with_log_odds(unlabelled, models).withColumns({"weight": F.lit(plan.pseudo_weight), "fold": F.lit(-1)})
     sure = scored.agg(
         *(F.array(*(F.count_if(verdicts[view] == label) for label in (0, 1))).alias(view) for view in models)
     ).first()
     lessons = {}
     for view, teacher in _TEACHERS.items():
         shares = plan.pseudo_labels * np.array([1 - good_share, good_share]) / np.maximum(sure[teacher], 1)
-        taught = scored.withColumns({"label": verdicts[teacher], "weight": F.lit(plan.pseudo_weight), "fold": F.lit(-1)})
+        taught = scored.withColumn("label", verdicts[teacher])
         lessons[view] = _draw(taught, F.get(F.lit(shares.tolist()), F.col("label")), plan.pseudo_labels, turn)
     return lessons
 
@@ -145,8 +146,9 @@ def classify_quality(docs: DataFrame, labels: DataFrame, plan: CoTraining = CoTr
     models = {view: _fit_view(view, labelled) for view in WIDTHS}
     for turn in range(1, plan.rounds + 1):
         lessons = _pseudo_labels(unlabelled, models, (truth.sum() + 1) / (len(truth) + 2), plan, turn)
-        examples = {view: pa.concat_tables([examples[view], lessons[view]], promote_options="default") for view in WIDTHS}
-        models = {view: _fit_view(view, examples[view]) for view in WIDTHS}
+        for view, taught in lessons.items():
+            examples[view] = pa.concat_tables([examples[view], taught], promote_options="default")
+            models[view] = _fit_view(view, examples[view])
 
     unseen = {view: _unseen_log_odds(view, examples[view], labelled)[:, None] for view in WIDTHS}
     scales = {view: fit_logistic(unseen[view], truth, once, penalty=1.0, prior=1.0) for view in WIDTHS}

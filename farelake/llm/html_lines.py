@@ -25,7 +25,7 @@ _BLOCKS = HEADINGS | frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_SIBLING = frozenset("li dt dd td th".split())
 _NEVER_TEXT = {
-    name: re.compile(f"</{name}", re.IGNORECASE) for name in ("script", "style", "title", "textarea", "iframe", "noscript")
+    name: re.compile(f"</{name}", re.IGNORECASE) for name in "iframe noscript script style textarea title".split()
 }
 
 # The elements, and the words in classes, ids and roles, by which pages mark their parts.

@@ -180,7 +180,9 @@ def _candidates(originals: DataFrame) -> DataFrame:
     """The documents that share a bucket, with those ``buckets`` and, as ``centrality``, their summed sizes."""
     entries = originals.select("doc_id", F.explode("buckets").alias("bucket"))
     shared = lookup_join(entries, materialize(entries.groupBy("bucket").count().where("count > 1")), "bucket", "inner")
-    gathered = shared.groupBy("doc_id").agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality"))
+    gathered = shared.groupBy("doc_id").agg(
+        F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality")
+    )
     return gathered.join(originals.drop("buckets"), "doc_id")
 
 
@@ -188,7 +190,8 @@ def _with_sets(members: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFra
     @F.arrow_udf("binary")
     def packed_set(text: pa.Array) -> pa.Array:
         parts = slices([pa.record_batch({"text": text})])
-        return pa.array([hashes.tobytes() for part in parts for hashes in scheme.shingle_sets(part["text"])], pa.binary())
+        sets = (hashes for part in parts for hashes in scheme.shingle_sets(part["text"]))
+        return pa.array([hashes.tobytes() for hashes in sets], pa.binary())
 
     shingled = lookup_join(texts, members, "doc_id", "inner").withColumn("features", packed_set("text"))
     # Of texts that share an id, the one that was signed counts.

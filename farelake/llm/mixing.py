@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from farelake.llm.corpus import SPACED_WORD, columns_of, one_row_per_id, read_table, texts_of
@@ -113,7 +113,7 @@ def leaf_budgets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     return leaves.join(budgets, LEAF)
 
 
-def _tokens_before(order: Window) -> Column:
+def _tokens_before(order: WindowSpec) -> Column:
     return F.sum("n_tokens").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("n_tokens")
 
 
@@ -132,7 +132,8 @@ def _last_epoch(rows: DataFrame, seed: int) -> DataFrame:
     placed = lookup_join(drawn, materialize(slots), [*LEAF, "slot"], "inner")
     is_cut = F.expr("room > 0 AND room < slot_tokens")
     in_order = Window.partitionBy(*LEAF).orderBy("draw", "doc_id")
-    return placed.where(~is_cut).union(placed.where(is_cut).withColumn("room", F.col("room") - _tokens_before(in_order)))
+    cut = placed.where(is_cut).withColumn("room", F.col("room") - _tokens_before(in_order))
+    return placed.where(~is_cut).union(cut)
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> DataFrame:

@@ -96,7 +96,8 @@ def nearest_paths(paths: DataFrame) -> DataFrame:
     is_end = F.col("before").isNull() | F.col("after").isNull()
     outer = {"before": F.lag("entry").over(across), "after": F.lead("entry").over(across)}
     ends = paired.where(is_end).withColumns({side: F.coalesce(side, entry) for side, entry in outer.items()})
-    return paired.where(~is_end).union(ends).selectExpr("host", "path", "array_compact(array(before, after)) AS neighbours")
+    completed = paired.where(~is_end).union(ends)
+    return completed.selectExpr("host", "path", "array_compact(array(before, after)) AS neighbours")
 
 
 def _subtract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

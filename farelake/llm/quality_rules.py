@@ -129,8 +129,9 @@ def _vocabulary(texts: DataFrame, min_share: float) -> np.ndarray:
     counts = materialize(count_keys(texts, hashed_words))
     totals = materialize(counts.groupBy("group").agg(F.sum("count").alias("total")))
     frequent = lookup_join(counts, totals, "group").where(F.col("count") >= F.col("total") * min_share)
-    in_halves = frequent.groupBy(F.shiftright("group", 1), "key").agg(F.expr("sum(count) AS count"), F.expr("count(*) AS n"))
-    common = materialize(in_halves.where("n = 2").select("key", "count"))
+    by_language = frequent.groupBy(F.shiftright("group", 1), "key")
+    words = by_language.agg(F.sum("count").alias("count"), F.count("*").alias("halves"))
+    common = materialize(words.where("halves = 2").select("key", "count"))
     chosen = common.where(F.col("count") >= count_floor(common, MAX_VOCABULARY))
     return np.unique(chosen.select("key").toArrow()["key"].to_numpy().view(np.uint64))
 

@@ -92,10 +92,10 @@ def write_token_shards(docs: DataFrame, path: str, layout: ShardFormat = STANDAR
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = (WordEncoder if layout.by_word else TextEncoder)(definition.value)
-        offset = 0
+        part, offset = TaskContext.get().partitionId(), 0
         for doc_ids, lengths, ids in _shard_contents(batches, encoder, layout):
             matrix = WaveletMatrix.build(ids)
-            shard = (TaskContext.get().partitionId(), offset, len(ids), doc_ids, lengths, matrix.alphabet, matrix.packed)
+            shard = (part, offset, len(ids), doc_ids, lengths, matrix.alphabet, matrix.packed)
             yield pa.record_batch([[value] for value in shard], names=list(_SHARD_COLUMNS))
             offset += len(ids)
 
@@ -182,8 +182,8 @@ def _batches(start: int, end: int) -> Iterator[np.ndarray]:
 def _ask(shards: DataFrame, question: Callable[[_Shard], Iterator[dict]], schema: str) -> DataFrame:
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_struct_array()):
-            doc_ids, lengths, alphabet = (row[name].values.to_numpy() for name in ("doc_ids", "doc_lengths", "alphabet"))
-            matrix = WaveletMatrix(alphabet, row["planes"].as_py(), row["n_tokens"].as_py())
+            doc_ids, lengths = (row[name].values.to_numpy() for name in ("doc_ids", "doc_lengths"))
+            matrix = WaveletMatrix(row["alphabet"].values.to_numpy(), row["planes"].as_py(), row["n_tokens"].as_py())
             yield from map(pa.record_batch, question(_Shard(row["start"].as_py(), doc_ids, bounds_of(lengths), matrix)))
 
     return shards.mapInArrow(answer, schema)

@@ -41,7 +41,8 @@ def test_metadata_teaches_the_content_view_a_kind_of_junk_that_no_label_shows(sp
 
 def test_odd_rows_and_labels_all_get_a_score(spark):
     rows = with_odd_rows([prose(1), prose(2)])
-    docs = documents(spark, rows).withColumn("url", F.expr("elt(int(doc_id % 3) + 1, 'http://a.example/b', ':::', NULL)"))
+    url = F.expr("elt(int(doc_id % 3) + 1, 'http://a.example/b', ':::', NULL)")
+    docs = documents(spark, rows).withColumn("url", url)
     known = labels(spark, (0, 1), (0, 1), (1, 1), (1, 0), (2, None), (None, 1), (3, 7), (12, 0), (999, 0))
     scored = classify_quality(docs, known).selectExpr("doc_id", "score > 0 AND score < 1 AND kept = (score >= 0.5)")
     assert_same_rows(scored, [(doc_id, True) for doc_id, _ in named_rows(rows)])
@@ -50,4 +51,5 @@ def test_odd_rows_and_labels_all_get_a_score(spark):
 @pytest.mark.parametrize("known", [[], [(0, 1)]], ids=["no labels", "only good ones"])
 def test_without_a_bad_example_everything_is_kept(spark, known):
     docs = documents(spark, [(0, prose(1), "en", "a"), (1, None, None, None)])
-    assert [row.kept for row in classify_quality(docs, labels(spark, *known), CoTraining(rounds=1)).collect()] == [True] * 2
+    scored = classify_quality(docs, labels(spark, *known), CoTraining(rounds=1))
+    assert [row.kept for row in scored.collect()] == [True] * 2

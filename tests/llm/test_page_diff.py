@@ -16,6 +16,8 @@ from farelake.storage.scratch import literal_rows
 from tests.compare import assert_same_rows
 from tests.llm.corpora import prose, sample_rows
 
+SCRAPS = [*"<>/='\" &;!-x\n", "<p>", "</p>", "<a", "<script>", "<!--", "<li>", "</div>", "&#0;"]
+
 repeatable = settings(max_examples=300, deadline=None, derandomize=True, database=None)
 
 
@@ -43,7 +45,7 @@ def test_the_shared_lines_are_a_longest_common_subsequence(ours, theirs):
     assert len(places) == longest(0, 0) and all(ours[place] in rest for place in places)
 
 
-@given(st.lists(st.sampled_from([*"<>/='\" &;!-x\n", "<p>", "</p>", "<a", "<script>", "<!--", "<li>", "</div>", "&#0;"])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 @repeatable
 def test_any_markup_gives_trimmed_lines(pieces):
     assert all(line.text and line.text == " ".join(line.text.split()) for line in text_lines("".join(pieces)))
@@ -53,11 +55,11 @@ def test_any_markup_gives_trimmed_lines(pieces):
     ("markup", "expected"),
     [
         ("<p>a &amp;lt; b&nbsp;&#x1F600;\n <b>c</b>d < e</p>", ["a &lt; b 😀 cd < e"]),
-        ("<TITLE>t</TITLE><script>x='</p><p>'</script><!-- <p>no --><p title='a>b'>one<br>two<p>three", ["one", "two", "three"]),
+        ("<TITLE>t</TITLE><script>x='</p><p>'</script><!-- <p>no --><p title='a>b'>1<br>2<p>3", [*"123"]),
         ("<header>h</header><div class=cookie-notice>c</div><p>text</p><form>f</form><p hidden>x", ["text"]),
-        ("<p>teaser<article><header><h1>Title</h1>By someone</header><p>text<aside>a</aside></article>", ["Title", "text"]),
+        ("<p>teaser<article><header><h1>Title</h1>By me</header><p>text<aside>a</aside></article>", ["Title", "text"]),
         ("<article><p>text</p><section id='comments'><article><p>First!</article></section></article>", ["text"]),
-        ("<div class='has-sidebar'><h1>Title</h1><div class='post-body'><p>text</div><p>other</div>", ["Title", "text"]),
+        ("<div class='has-sidebar'><h1>Title</h1><div class='post-body'><p>text</div><p>x</div>", ["Title", "text"]),
         ("<form><main><p>text</p><ul><li><a href=/a/>Home</a><li>item</ul></main></form>", ["text", "item"]),
         ("<div>" * 50_000 + "deep" + "</span>" * 50_000, ["deep"]),
     ],
@@ -74,13 +76,14 @@ def test_each_page_loses_the_template_that_it_shares_with_its_nearest_url(spark)
     copy = (5, "http://a.example/blog/1?ref=feed", rows[0][2])
     expected = {n: f"{prose(n)}\n{quoted}" for n in range(5)}
     expected |= {4: f"Welcome to blog\n{expected[4]}\nPrinted by blog", 5: expected[0]}
-    assert_same_rows(page_diff.extract_main_text(pages(spark, [*rows, copy])).select("page_id", "text"), expected.items())
+    extracted = page_diff.extract_main_text(pages(spark, [*rows, copy]))
+    assert_same_rows(extracted.select("page_id", "text"), expected.items())
 
 
 def test_neighbours_do_not_depend_on_how_a_host_is_split(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    paths = session.range(20).selectExpr("IF(id < 18, 'a', 'b') AS host", "lpad(id, 2, '0') AS path", "array(id) AS hashes")
+    paths = session.range(20).selectExpr("id DIV 18 AS host", "lpad(id, 2, '0') AS path", "array(id) AS hashes")
     found = page_diff.nearest_paths(paths).selectExpr("int(path)", "string(flatten(neighbours.hashes))")
     hosts = [range(18)] * 18 + [range(18, 20)] * 2
     assert_same_rows(found, [(n, str([m for m in (n - 1, n + 1) if m in hosts[n]])) for n in range(20)])

@@ -1,14 +1,15 @@
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from farelake.llm.__main__ import JOBS, main
 from farelake.llm.token_shards import TokenShards
-from farelake.storage.scratch import literal_rows, materialize
+from farelake.storage.scratch import materialize
 from tests.compare import assert_same_rows
-from tests.llm.corpora import documents, numbered, prose, replaced, with_odd_rows
+from tests.llm.corpora import documents, prose, replaced, with_odd_rows
 
 ITEM = prose(500, 30)
 
@@ -18,9 +19,9 @@ def corpus_dir(spark, tmp_path_factory):
     """Sound documents from id 3 on, after a short one, one with a benchmark item, and the original of two copies."""
     folder = tmp_path_factory.mktemp("corpus")
     texts = ["too short", f"{prose(1)} {ITEM}", *map(prose, range(2, 60)), prose(2), replaced(prose(2), [50])]
-    rows = [(doc_id, text, "en", "src16" if doc_id < 10 or doc_id >= 60 else "src0") for doc_id, text, *_ in numbered(texts)]
+    rows = [(doc_id, text, "en", "src0" if 10 <= doc_id < 60 else "src16") for doc_id, text in enumerate(texts)]
     documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    literal_rows(spark, [(1, ITEM)], {"item_id": "bigint", "text": "string"}).write.parquet(f"{folder}/benchmark.parquet")
+    pq.write_table(pa.table({"item_id": [1], "text": [ITEM]}), folder / "benchmark.parquet")
     return str(folder)
 
 

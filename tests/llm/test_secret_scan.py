@@ -32,7 +32,7 @@ def admits(query, text):
 
 
 def test_spans_agree_with_plain_matching_on_random_and_odd_texts(spark):
-    scraps = ["Token", "API_KEY", "apikey", "secret", "paſswd", "=", ": ", '"', " ", "\n", "😀é", "AKIA", "Z7" * 6, "0f" * 4]
+    scraps = ["Token", "API_KEY", "apikey", "secret", "paſswd", ": ", *'=" \n', "😀é", "AKIA", "Z7" * 6, "0f" * 4]
     random = Random(1)
     texts = ["token=" + "ab" * 10, "token=secret: abcdefghijklmnop", f"{'é' * 2047}passwd={'x' * 12}"]
     texts += [f"{prose(1, 30_000)} AKIA{'A' * 14}", f"{'0' * 16} " * 5000]
@@ -59,7 +59,8 @@ def test_each_known_format_is_found_also_through_a_whole_index(spark):
     }
     docs = documents(spark, numbered([f"é {example} x" for example in examples.values()]))
     for postings in (None, secret_scan.trigram_postings(docs)):
-        assert_same_rows(secret_scan.find_secrets(docs, postings=postings).select("doc_id", "kind"), enumerate(examples))
+        found = secret_scan.find_secrets(docs, postings=postings)
+        assert_same_rows(found.select("doc_id", "kind"), enumerate(examples))
     assert secret_scan.secret_report(docs).where("doc_id = 7").first().spans == "url_password:12:19"
 
 

@@ -17,8 +17,8 @@ from tests.llm.corpora import documents, named_rows, numbered, prose, sample_row
 
 
 def encoded(texts, layout):
-    tokenizer = Tokenizer.from_str(layout.definition())
-    return [(key, [*tokenizer.encode(text, add_special_tokens=False).ids, layout.end_id]) for key, text in sorted(texts)]
+    encode = Tokenizer.from_str(layout.definition()).encode
+    return [(key, [*encode(text, add_special_tokens=False).ids, layout.end_id]) for key, text in sorted(texts)]
 
 
 def manifest_by_brute_force(texts, layout=STANDARD_FORMAT):
@@ -27,7 +27,9 @@ def manifest_by_brute_force(texts, layout=STANDARD_FORMAT):
     return [(key, start, len(ids), zlib.crc32(np.array(ids, "<u4"))) for (key, ids), start in zip(lists, starts)]
 
 
-@pytest.mark.parametrize(("length", "distinct"), [(1, 1), (511, 2), (512, 3), (1024, 256), (5000, 257), (200_000, 90_000)])
+@pytest.mark.parametrize(
+    ("length", "distinct"), [(1, 1), (511, 2), (512, 3), (1024, 256), (5000, 257), (200_000, 90_000)]
+)
 def test_a_wavelet_matrix_answers_like_its_sequence(length, distinct):
     ids = 7 * np.random.default_rng(length).integers(0, distinct, length)
     built = WaveletMatrix.build(ids)
@@ -62,9 +64,10 @@ def test_forgetting_the_words_changes_no_id(encoders, monkeypatch):
         assert all(map(np.array_equal, *(encoder.encode(pa.array([prose(seed)])) for encoder in encoders)))
 
 
-@pytest.mark.parametrize("layout", [STANDARD_FORMAT, ShardFormat("byte_bpe_50k.json", end_id=50256)], ids=["words", "bytes"])
+@pytest.mark.parametrize("layout", [STANDARD_FORMAT, ShardFormat("byte_bpe_50k.json", end_id=50256)])
 def test_odd_rows_come_back_from_small_shards_as_they_were_encoded(spark, tmp_path, layout):
-    rows = with_odd_rows([prose(seed) for seed in range(60)]) + [(-(2**62), "first", None, None), (5, "twin", None, None)]
+    rows = with_odd_rows([prose(seed) for seed in range(60)])
+    rows += [(-(2**62), "first", None, None), (5, "twin", None, None)]
     shards = write_token_shards(documents(spark, rows), f"{tmp_path}/shards", replace(layout, shard_tokens=500))
     assert_same_rows(shards.manifest(), manifest_by_brute_force(named_rows(rows), layout))
     assert len(list((tmp_path / "shards").glob("*.zstd.parquet"))) > 12
