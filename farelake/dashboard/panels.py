@@ -16,6 +16,7 @@ from farelake.sources.folder import SourceFolder
 from farelake.storage.tables import TableSpec, Warehouse
 
 _HOUR_LABEL = "replace(left(string(hour), 16), ' ', 'T')"
+_METRICS, _METRICS_LABEL = ("metric_x", "metric_y"), "metric_x || '/' || metric_y"
 
 
 @dataclass(frozen=True)
@@ -37,9 +38,7 @@ PANELS = {
         gold.HOURLY, datasets.mean_trips_by_hour_of_day, ("hour_of_day",), "lpad(hour_of_day, 2, '0')", "avg_trips"
     ),
     "borough": Panel(gold.DAILY, datasets.borough_bars, ("bar_order",), "pickup_borough", "total_trips"),
-    "correlations": Panel(
-        gold.HOURLY, datasets.metric_correlations, ("metric_x", "metric_y"), "metric_x || '/' || metric_y", "correlation"
-    ),
+    "correlations": Panel(gold.HOURLY, datasets.metric_correlations, _METRICS, _METRICS_LABEL, "correlation"),
 }
 
 
@@ -49,8 +48,8 @@ def serve_panel(warehouse: Warehouse, name: str) -> DataFrame:
         raise ValueError(f"no panel is called {name!r}; choose from {', '.join(PANELS)}")
     panel = PANELS[name]
     points = panel.dataset(datasets.complete_rows(warehouse[panel.table].read()))
-    numbered = points.withColumn("position", F.row_number().over(Window.orderBy(*panel.order)))
-    return numbered.selectExpr("position", f"{panel.label} AS label", f"double({panel.value}) AS value").orderBy("position")
+    numbered = points.withColumn("position", F.row_number().over(Window.orderBy(*panel.order))).orderBy("position")
+    return numbered.selectExpr("position", f"{panel.label} AS label", f"double({panel.value}) AS value")
 
 
 def dashboard_panels_serve(

@@ -10,7 +10,8 @@ points AS (
     UNION ALL
     SELECT 'trend', row_number() OVER (ORDER BY temperature, hour), label,
            if(min(temperature) OVER () < max(temperature) OVER (),
-              regr_intercept(total_trips, temperature) OVER () + regr_slope(total_trips, temperature) OVER () * temperature,
+              regr_intercept(total_trips, temperature) OVER ()
+                  + regr_slope(total_trips, temperature) OVER () * temperature,
               NULL)
     FROM hours
     UNION ALL

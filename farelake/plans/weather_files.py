@@ -18,9 +18,8 @@ from farelake.storage.scratch import cached
 from farelake.storage.tables import TableSpec, Warehouse, by_month
 
 FILE_INDEX = TableSpec("landing", "weather_file_index", INDEX_COLUMNS)
-LAST_FETCHED = TableSpec(
-    "silver", "last_fetched_weather", {**POINT_HOUR_COLUMNS, "fetched_at": "timestamp_ntz"}, by_month("observation_time")
-)
+_HOUR_COLUMNS = {**POINT_HOUR_COLUMNS, "fetched_at": "timestamp_ntz"}
+LAST_FETCHED = TableSpec("silver", "last_fetched_weather", _HOUR_COLUMNS, by_month("observation_time"))
 UNUSABLE_FILES = TableSpec("quarantine", "weather_files", {"file_name": "string", "reason": "string"})
 
 
@@ -34,12 +33,12 @@ def land_response_files(warehouse: Warehouse, responses: DataFrame) -> str:
 def load_response_files(warehouse: Warehouse, index: DataFrame, folder: str) -> None:
     """Replace the stored weather by that of the files in ``index``, and set the unusable ones aside."""
     with cached(parse_responses(read_response_files(index, folder))) as parsed:
-        entries = hourly_entries(parsed, list(RESPONSE_COLUMNS))
+        latest = keep_greatest(hourly_entries(parsed, [*RESPONSE_COLUMNS]), [*POINT, "observation_time"], [*RECENCY])
         problems = parsed.where("problem IS NOT NULL").selectExpr("response_id", "problem AS reason")
         run_together(
             warehouse.spark,
             [
-                partial(warehouse[LAST_FETCHED].replace, keep_greatest(entries, [*POINT, "observation_time"], [*RECENCY])),
+                partial(warehouse[LAST_FETCHED].replace, latest),
                 partial(warehouse[UNUSABLE_FILES].replace, problems.join(index, "response_id")),
             ],
         )

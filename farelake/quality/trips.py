@@ -86,7 +86,7 @@ def refunds_per_day(trips: DataFrame) -> DataFrame:
     ride = F.xxhash64(*SAME_RIDE)
     refunded = BloomFilter(trips.where("total_amount < 0").select(ride.alias("ride")))
     bill = F.when(refunded.may_contain(ride), F.struct(*SAME_RIDE, F.abs("total_amount").alias("amount")))
-    records = trips.where("total_amount <> 0").select(day_start(PICKUP).alias("day"), "total_amount", bill.alias("bill"))
+    records = trips.where("total_amount <> 0").withColumns({"day": day_start(PICKUP), "bill": bill})
     bills = records.groupBy("day", "bill").agg(
         F.expr("count_if(total_amount > 0) AS charges"),
         F.expr("count_if(total_amount < 0) AS refunds"),

@@ -90,7 +90,8 @@ def missing_day_ranges(points: DataFrame, readings: DataFrame, period: Period |
     if period:
         first, last = F.lit(period.start), F.lit(period.end) - 1
     else:
-        first, last = (F.lit(day).cast("date") for day in days.selectExpr("string(min(day))", "string(max(day))").first())
+        span = days.selectExpr("string(min(day))", "string(max(day))").first()
+        first, last = (F.lit(day).cast("date") for day in span)
     # The day before the first counts as complete, so that every run follows a complete day.
     eve = points.distinct().withColumn("day", first - 1)
     complete = union_all([days.where("full_hours = 24").where(F.col("day").between(first, last)), eve])

@@ -78,9 +78,9 @@ def _join_within_days(spells: DataFrame) -> DataFrame:
 def _join_across_days(spells: DataFrame) -> DataFrame:
     """Only spells near a midnight can go on in another day, and a zone has two of those a day at most."""
     pause = f"INTERVAL {LONGEST_PAUSE}"
-    is_near_midnight = F.expr(f"date(first_pickup - {pause}) < date(last_pickup + {pause})")
-    joined = merge_spells(spells.where(is_near_midnight), ["pulocationid"], "first_pickup", "last_pickup", LONGEST_PAUSE)
-    return spells.where(~is_near_midnight).unionByName(joined)
+    may_go_on = F.expr(f"date(first_pickup - {pause}) < date(last_pickup + {pause})")
+    joined = merge_spells(spells.where(may_go_on), ["pulocationid"], "first_pickup", "last_pickup", LONGEST_PAUSE)
+    return spells.where(~may_go_on).unionByName(joined)
 
 
 def stream_zone_busy_spells(

@@ -1,11 +1,14 @@
 """Operators that pick, reshape and look up rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from farelake.operators import lookup, nested
+from farelake.operators import bloom, lookup, nested
 from farelake.operators.checks import CheckFailedError, non_negative, not_null, require_passed, run_checks, unique
-from farelake.operators.dedup import keep_greatest, unseen_rows
+from farelake.operators.dedup import ROW_HASH, append_unseen, keep_greatest, unseen_rows
+from farelake.storage.files import reads_at_most
 from farelake.storage.scratch import literal_rows, materialize
+from farelake.storage.tables import Partitioning, TableSpec
 from tests.builders import NAN
 from tests.compare import assert_same_rows
 
@@ -25,11 +28,12 @@ def test_the_greatest_row_is_kept_whole_by_code_point_with_nulls_losing(spark):
         assert_same_rows(kept, [(1, "a", None, 3), (2, "é", 2, 2), (None, "a", 4, 2)])
 
 
-def test_unseen_rows_treat_nulls_and_nan_as_equal(spark, either_join):
+def test_unseen_rows_treat_nulls_and_nan_as_equal(spark, warehouse):
     columns = {"a": "double", "b": "double"}
     rows = literal_rows(spark, [(1.0, None), (None, 1.0), (None, 1.0), (NAN, -0.0), (2.0, 2.0)], columns)
-    seen = literal_rows(spark, [(1.0, None), (NAN, 0.0), (3.0, 3.0)], columns)
-    assert_same_rows(unseen_rows(rows, seen), [(None, 1.0), (2.0, 2.0)])
+    seen = warehouse[TableSpec("bronze", "seen", {**columns, ROW_HASH: "bigint"}, Partitioning("part", "'all'"))]
+    append_unseen(seen, literal_rows(spark, [(1.0, None), (NAN, 0.0), (3.0, 3.0)], columns))
+    assert_same_rows(unseen_rows(seen, rows).drop(ROW_HASH), [(None, 1.0), (2.0, 2.0)])
 
 
 def test_a_lookup_is_broadcast_only_within_the_limit_and_gives_the_same_rows_beyond(spark, either_join):
@@ -39,6 +43,19 @@ def test_a_lookup_is_broadcast_only_within_the_limit_and_gives_the_same_rows_bey
     assert_same_rows(lookup.lookup_join(rows, names, "key"), [(1, "one"), (1, "one"), (2, None), (None, None)])
 
 
+def test_many_rows_in_a_small_file_are_not_broadcast(spark):
+    repeated = materialize(spark.range(lookup.BROADCAST_LIMIT_ROWS + 1).selectExpr("id DIV 500000 AS key"))
+    assert reads_at_most(repeated, 100_000) and not lookup.fits_broadcast(repeated)
+
+
+@pytest.mark.parametrize(("max_words", "most_mistaken"), [(bloom.MAX_WORDS, 0.015), (1, 0.6)], ids=["roomy", "crowded"])
+def test_a_bloom_filter_passes_all_of_its_set_and_few_others(spark, monkeypatch, max_words, most_mistaken):
+    monkeypatch.setattr(bloom, "MAX_WORDS", max_words)
+    passes = bloom.BloomFilter(spark.range(100_000).select(F.xxhash64("id").alias("h"))).may_contain(F.xxhash64("id"))
+    assert spark.range(100_000).where(passes).count() == 100_000
+    assert spark.range(-100_000, 0).where(passes).count() < most_mistaken * 100_000
+
+
 def test_child_tables_realign_to_the_lists_they_came_from(spark):
     documents = [(1, ["a", None, "c"], [1.0]), (2, ["d"], [None, 2.0]), (3, [], [3.0]), (4, ["e"], None)]
     parents = literal_rows(spark, documents, {"id": "bigint", "labels": "array<string>", "readings": "array<double>"})

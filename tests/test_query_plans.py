@@ -1,23 +1,26 @@
 """The shape of the physical plans, which decides whether a job holds up on large and skewed data."""
 
-import inspect
 import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from farelake.jobs import JOBS
+from farelake.jobs import JOBS, TOPICS
 from farelake.operators import lookup
-from farelake.plans import silver
+from farelake.operators.dedup import append_unseen
+from farelake.plans import bronze, silver
 from farelake.plans.cleaning import with_zone
 from farelake.sources.folder import SourceFolder
 from farelake.sources.schemas import PICKUP, TRIP_COLUMNS
 from farelake.storage.tables import TableSpec, Warehouse, by_day
+from farelake.streaming.trips import DISTINCT_TRIPS
 from tests.builders import deliver, trip, write_sources
 
-# Jobs that store nothing return their whole plan.
-REPORTS = [name for name, job in JOBS.items() if "root" not in inspect.signature(job).parameters]
+BATCH_JOBS = [name for name, job in JOBS.items() if job not in TOPICS["Streams"]]
+# These store trips in a folder per day, and bring each day's rows together for that.
+STORING_BY_DAY = ("reissued_days_replace", "weather_revision_restate")
 
 
 @pytest.fixture
@@ -32,26 +35,87 @@ def plan_of(spark, capsys):
     spark.conf.unset("spark.sql.maxMetadataStringLength")
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """Everything that is written from now on, be it a table or an intermediate result."""
+    frames, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, to: frames.append(writer._df) or write(writer, to))
+    return frames
+
+
+def shuffles_of(rows):
+    """Run ``rows``, and give the rows and the bytes per row of each shuffle."""
+    rows.collect()
+    nodes = [rows._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        name, children = node.nodeName(), node.children()
+        if name == "Exchange" and (count := node.metrics().apply("shuffleRecordsWritten").value()):
+            yield count, node.metrics().apply("dataSize").value() / count
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        nodes += [node.plan()] if name.endswith("QueryStage") else map(children.apply, range(children.size()))
+
+
 def steps_after_scans(plan, table):
     """For each scan of ``table``, the names of the operators that its rows pass, in order."""
     ancestors = []
     for line in plan.splitlines():
-        if node := re.match(r"([ :|]*[+:]- )(\w+)", line):
+        if node := re.match(r"([ :|]*[+:]- )(?:\*\(\d+\) )?(\w+)", line):
             ancestors = [(depth, name) for depth, name in ancestors if depth < node.end(1)]
             if node[2] == "FileScan" and f"/{table}.parquet" in line:
                 yield [name for _, name in reversed(ancestors)]
             ancestors.append((node.end(1), node[2]))
 
 
-@pytest.mark.parametrize("name", REPORTS)
+@pytest.mark.parametrize("name", BATCH_JOBS)
 def test_trips_are_aggregated_before_they_are_shuffled_and_nothing_is_joined_to_everything(
-    spark, sample_dir, plan_of, name
+    spark, odd_dir, plan_of, written, name
 ):
-    plan = plan_of(JOBS[name](spark, sample_dir))
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    for steps in steps_after_scans(plan, "taxi_trips"):
-        first = next((step for step in steps if step.endswith(("Aggregate", "Exchange"))), "")
-        assert not first.endswith("Exchange"), steps
+    result = JOBS[name](spark, odd_dir)
+    for plan in map(plan_of, [result, *written]):
+        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+        for steps in steps_after_scans(plan, "taxi_trips"):
+            first = next((step for step in steps if step.endswith(("Aggregate", "Exchange"))), "")
+            assert not first.endswith("Exchange") or name in STORING_BY_DAY, steps
+
+
+@pytest.fixture
+def unbroadcast(spark, sample_dir):
+    """The sample in a session that broadcasts nothing, as happens by itself once lookups are large."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return SourceFolder(session, sample_dir)
+
+
+def most_rows_shuffled(frames, wider_than=0):
+    return max(count for rows in frames for count, width in shuffles_of(rows) if width > wider_than)
+
+
+def test_only_the_charges_of_refunded_rides_are_shuffled(unbroadcast, written):
+    result = JOBS["refund_matching"](unbroadcast.spark, unbroadcast.folder)
+    assert most_rows_shuffled([result, *written]) < 0.15 * unbroadcast.trips().count()
+
+
+def test_stored_trips_are_not_shuffled_to_find_the_repeats_in_a_batch(unbroadcast, written):
+    table, trips = Warehouse(unbroadcast.spark)[DISTINCT_TRIPS], unbroadcast.trips()
+    append_unseen(table, trips)
+    stored = table.read().count()
+    written.clear()
+    append_unseen(table, trips.where(f"pmod(hash({PICKUP}), 100) = 0"))
+    assert most_rows_shuffled(written) < 0.15 * stored == 0.15 * table.read().count()
+
+
+@pytest.mark.parametrize("name", ["net_daily_revenue", "stratified_trip_sample"])
+def test_repeats_are_found_on_hashes_and_not_on_whole_trips(spark, sample_dir, written, name):
+    result = JOBS[name](spark, sample_dir)
+    assert most_rows_shuffled([result, *written], wider_than=24) < 0.5 * SourceFolder(spark, sample_dir).trips().count()
+
+
+def test_loading_one_month_reads_only_its_folders(spark, odd_dir, plan_of, written):
+    bronze.bronze_trips_load(spark, odd_dir)
+    [load] = [plan for plan in map(plan_of, written) if "/landing/trips/" in plan]
+    assert re.search(r"PartitionFilters: \[[^\]]*month_start#\d+ >= 2024-01-01[^\]]*< 2024-02-01", load)
 
 
 def test_silver_reads_seven_trip_columns_and_shuffles_no_trip(spark, sample_dir, plan_of):

@@ -81,7 +81,8 @@ def test_responses_load_in_any_layout_and_without_ids_the_later_fetch_wins(spark
 
 
 def test_a_reading_of_the_wrong_type_costs_only_itself(spark):
-    lists = {"time": ["2024-01-01T00:00", 17], "temperature_2m": ["cold", 2, True, "3", 1.5, 1e300], "precipitation": "none"}
+    readings = ["cold", 2, True, "3", 1.5, 1e300]
+    lists = {"time": ["2024-01-01T00:00", 17], "temperature_2m": readings, "precipitation": "none"}
     parsed = weather.parse_responses(frame(spark, "weather_json", [raw_response(1, lists)])).first()
     assert parsed.problem is None
     assert parsed.hourly == (["2024-01-01T00:00", "17"], [None, 2.0, None, None, 1.5, 1e300], None)
