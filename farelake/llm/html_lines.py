@@ -7,12 +7,17 @@ comment, script or tag that is cut off takes the rest of the page with it.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
 # The parts of a page, from the least to the most likely to be its main text.
-FURNITURE, FORM, ARTICLE_HEADER, UNMARKED, MAIN, ARTICLE = range(6)
+FURNITURE, FORM, MAIN_HEADER, ARTICLE_HEADER, UNMARKED, MAIN, ARTICLE = range(7)
+
+# A header inside the main text holds its headline, next to bylines and buttons.
+_HEADER_IN = {MAIN: MAIN_HEADER, ARTICLE: ARTICLE_HEADER}
+_AROUND_HEADER = {header: zone for zone, header in _HEADER_IN.items()}
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -49,21 +54,29 @@ _NAME_WORD = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+|([a-z]+)")
 
 
 class Line(NamedTuple):
-    """The ``text`` of a block element ``tag``, whose parent is the page's element number ``parent``."""
+    """The ``text`` of a block element ``tag``, whose parent is the page's element number ``parent``.
+
+    Blocks reached through the same tags and attributes are of one ``kind``. ``common_depth`` counts the
+    elements that hold both this line and the one before it.
+    """
 
     text: str
     zone: int
     tag: str
     parent: int
+    kind: int
+    common_depth: int
     is_links: bool
 
 
 class _Element(NamedTuple):
     name: str
     number: int
+    route: int
     zone: int
     block: str
     block_parent: int
+    block_kind: int
 
 
 def _names(attributes: str) -> set[str]:
@@ -84,10 +97,13 @@ def _zone(name: str, attributes: str, around: int) -> int:
     words = _names(attributes) if attributes and name not in ("html", "body") else ()
     if not _FURNITURE_WORDS.isdisjoint(words):
         return FURNITURE
-    if name == "article" or around == ARTICLE_HEADER and name in HEADINGS:
-        return ARTICLE
-    if name == "header" or "header" in words and name not in HEADINGS:
-        return ARTICLE_HEADER if around == ARTICLE else FURNITURE
+    if name == "article":
+        # HTML reserves articles within articles for comments on them.
+        return FURNITURE if around == ARTICLE else ARTICLE
+    if name in HEADINGS:
+        return _AROUND_HEADER.get(around, around)
+    if name == "header" or "header" in words:
+        return around if around in _AROUND_HEADER else _HEADER_IN.get(around, FURNITURE)
     if name == "form":
         return FORM
     return MAIN if around == UNMARKED and not _MAIN_WORDS.isdisjoint(words) else around
@@ -96,12 +112,13 @@ def _zone(name: str, attributes: str, around: int) -> int:
 class _Page:
     def __init__(self) -> None:
         self.lines: list[Line] = []
-        self._open = [_Element("", 0, UNMARKED, "", 0)]
+        self._open = [_Element("", 0, 0, UNMARKED, "", 0, 0)]
         self._depths: Counter[str] = Counter()
         self._elements = 0
         self._pieces: list[str] = []
         self._holder: _Element | None = None
         self._linked = 0
+        self._least_depth = 0
 
     def add_text(self, raw: str) -> None:
         element = self._open[-1]
@@ -114,8 +131,9 @@ class _Page:
 
     def end_line(self) -> None:
         if self._holder and (text := " ".join("".join(self._pieces).split())):
-            _, _, zone, block, parent = self._holder
-            self.lines.append(Line(text, zone, block, parent, self._linked > 0.6 * len(text)))
+            *_, zone, block, parent, kind = self._holder
+            self.lines.append(Line(text, zone, block, parent, kind, self._least_depth, self._linked > 0.6 * len(text)))
+            self._least_depth = len(self._open)
         self._pieces, self._holder, self._linked = [], None, 0
 
     def start(self, name: str, attributes: str) -> None:
@@ -129,8 +147,9 @@ class _Page:
         around = self._open[-1]
         self._elements += 1
         self._depths[name] += 1
-        block = (name, around.number) if name in _BLOCKS else (around.block, around.block_parent)
-        self._open.append(_Element(name, self._elements, _zone(name, attributes, around.zone), *block))
+        block = (name, around.number, around.route) if name in _BLOCKS else around[-3:]
+        route = zlib.crc32(f"{name}{attributes}".encode(), around.route)
+        self._open.append(_Element(name, self._elements, route, _zone(name, attributes, around.zone), *block))
 
     def end(self, name: str) -> None:
         depth = self._depths[name]
@@ -139,6 +158,7 @@ class _Page:
             self._depths[closed] -= 1
             if closed in _BLOCKS:
                 self.end_line()
+            self._least_depth = min(self._least_depth, len(self._open))
 
 
 def text_lines(html: str) -> list[Line]:

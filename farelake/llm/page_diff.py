@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.llm.corpus import read_table
-from farelake.llm.html_lines import ARTICLE, HEADINGS, Line, text_lines
+from farelake.llm.html_lines import ARTICLE, HEADINGS, MAIN, UNMARKED, Line, text_lines
 from farelake.llm.line_alignment import shared_places
 from farelake.storage.scratch import materialize
 
@@ -29,6 +29,9 @@ _URL = r"^(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^#]
 _TRACKING = r"[?&](?:utm_[a-z]+|ref|fbclid|gclid)=[^&]*"
 _PROSE = HEADINGS | {"p", "li", "dd", "dt", "td", "th", "pre", "blockquote", "article"}
 
+# A marked zone without the headline is believed if it holds this share of the page's own text.
+MIN_ZONE_SHARE = 0.2
+
 
 def line_hashes(lines: Sequence[Line]) -> list[int]:
     return [xxhash.xxh3_64_intdigest(line.text.encode()) >> 1 for line in lines]
@@ -47,27 +50,54 @@ def template_lines(lines: Sequence[Line], neighbours: Sequence[Sequence[int]]) -
     return set()
 
 
+def _main_zone(own: Sequence[Line]) -> int:
+    """The most explicitly marked zone that is more than a teaser."""
+    for zone in (ARTICLE, MAIN):
+        inside = [line for line in own if line.zone >= zone]
+        is_large = sum(len(line.text) for line in inside) > MIN_ZONE_SHARE * sum(len(line.text) for line in own)
+        if is_large or any(line.tag == "h1" for line in inside):
+            return zone
+    return UNMARKED
+
+
+def _container(lines: Sequence[Line], own: Sequence[int], body: Line) -> range:
+    """The lines of the smallest element that holds the headline and all ``own`` blocks of the kind of ``body``."""
+    alike = [place for place in own if lines[place].kind == body.kind]
+    headlines = [place for place in own if lines[place].tag == "h1" and place < alike[-1]]
+    if not headlines:
+        return range(len(lines))
+    first, end = min(headlines[-1], alike[0]), alike[-1] + 1
+    depth = min(line.common_depth for line in lines[first + 1 : end])
+    while first and lines[first].common_depth >= depth:
+        first -= 1
+    while end < len(lines) and lines[end].common_depth >= depth:
+        end += 1
+    return range(first, end)
+
+
 def main_lines(lines: Sequence[Line], shared: set[int]) -> list[str]:
-    """The page's own lines in the zone that is most surely its main text, and its headline.
+    """The page's own lines in its article, which is marked or else found around them.
 
-    A shared line stays only as a paragraph of a marked article, or of the run of like blocks that
-    holds most of the page's own text.
+    The *body* is the run of like blocks with most of the page's own text. A shared line stays only as
+    a paragraph of the body or of a marked article.
     """
-    zone = max((line.zone for line in lines if not line.is_links), default=ARTICLE)
-    own = Counter()
-    for place, line in enumerate(lines):
-        if place not in shared and line.zone == zone and not line.is_links:
-            own[line.parent, line.tag] += len(line.text)
-    body = max(own, key=own.get, default=None)
+    worded = [place for place, line in enumerate(lines) if not line.is_links]
+    zone = _main_zone([lines[place] for place in worded if place not in shared or lines[place].zone == ARTICLE])
+    own = [at for at in worded if at not in shared and (lines[at].zone >= zone or lines[at].tag == "h1")]
+    sizes = Counter()
+    for line in (lines[place] for place in own):
+        sizes[line.parent, line.tag] += len(line.text)
+    body = max((lines[place] for place in own), key=lambda line: sizes[line.parent, line.tag], default=None)
 
     def is_main(place: int, line: Line) -> bool:
-        in_body, is_prose, in_article = (line.parent, line.tag) == body, line.tag in _PROSE, line.zone == ARTICLE
-        is_paragraph = (in_body or is_prose) if in_article else (in_body and is_prose)
+        in_body, is_prose = body is not None and (line.parent, line.tag) == (body.parent, body.tag), line.tag in _PROSE
+        is_paragraph = (in_body or is_prose) if line.zone == ARTICLE else (in_body and is_prose)
         if place in shared:
             return is_paragraph and not line.is_links
-        return (line.zone == zone or line.tag == "h1" and zone < ARTICLE) and (is_paragraph or not line.is_links)
+        return (line.zone >= zone or line.tag == "h1" and zone < ARTICLE) and (is_paragraph or not line.is_links)
 
-    return [line.text for place, line in enumerate(lines) if is_main(place, line)]
+    places = _container(lines, own, body) if body and zone < ARTICLE else range(len(lines))
+    return [lines[place].text for place in places if is_main(place, lines[place])]
 
 
 def _located(pages: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from farelake.storage.scratch import literal_rows
 from tests.compare import assert_same_rows
 from tests.llm.corpora import prose, sample_rows
 
-SCRAPS = [*"<>/='\" &;!-x\n", "<p>", "</p>", "<a", "<script>", "<!--", "<li>", "</div>", "&#0;"]
+SCRAPS = [*"<>/='\" &;!-x\n", "<p>", "</p>", "<a", "<script>", "<!--", "<li>", "<h1>", "<div>", "</div>", "&#0;"]
 
 repeatable = settings(max_examples=300, deadline=None, derandomize=True, database=None)
 
@@ -48,7 +48,9 @@ def test_the_shared_lines_are_a_longest_common_subsequence(ours, theirs):
 @given(st.lists(st.sampled_from(SCRAPS)))
 @repeatable
 def test_any_markup_gives_trimmed_lines(pieces):
-    assert all(line.text and line.text == " ".join(line.text.split()) for line in text_lines("".join(pieces)))
+    lines = text_lines("".join(pieces))
+    assert all(line.text and line.text == " ".join(line.text.split()) for line in lines)
+    assert set(page_diff.main_lines(lines, {1})) <= {line.text for line in lines}
 
 
 @pytest.mark.parametrize(
@@ -61,9 +63,14 @@ def test_any_markup_gives_trimmed_lines(pieces):
         ("<article><p>text</p><section id='comments'><article><p>First!</article></section></article>", ["text"]),
         ("<div class='has-sidebar'><h1>Title</h1><div class='post-body'><p>text</div><p>x</div>", ["Title", "text"]),
         ("<form><main><p>text</p><ul><li><a href=/a/>Home</a><li>item</ul></main></form>", ["text", "item"]),
+        ("<main><header><h1>Title</h1>By me</header><p>text</main><p>legal", ["Title", "text"]),
+        ("<article><p>text</p><article><p>First!</article></article>", ["text"]),
+        ("<div>Buy</div><div><h1>T</h1><p>the text<ul><li>item</div><div class=c><p>First!", ["T", "the text", "item"]),
+        ("<div><section><h1>T</h1><p>the text</section><section><p>more</div><p>legal", ["T", "the text", "more"]),
+        ("<div><h1>T</h1><p>a text of some length</div><article><p>Next</article>", ["T", "a text of some length"]),
         ("<div>" * 50_000 + "deep" + "</span>" * 50_000, ["deep"]),
     ],
-    ids=range(8),
+    ids=range(13),
 )
 def test_markup_alone_leaves_the_article(markup, expected):
     assert page_diff.main_lines(text_lines(markup), set()) == expected
