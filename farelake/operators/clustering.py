@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
@@ -15,42 +16,70 @@ from pyspark.sql import functions as F
 
 CENTRE_TOLERANCE = 1e-12
 MAX_STEPS = 1000
+# A single point is moved if that saves at least this share of the whole sum of squares.
+MIN_SAVING = 0.005
 
-Starts = dict[int, list[list[float]]]
+
+class Cluster(NamedTuple):
+    centre: list[float]
+    size: int = 1
+
+
+Starts = dict[int, list[Cluster]]
 
 
 def k_means(points: DataFrame, vector: str, clusters: int, starts: int = 32) -> DataFrame:
     """Add each point's ``cluster`` and its ``squared_distance`` to the cluster's mean.
 
     There are fewer ``clusters`` only if there are fewer distinct vectors. Each of ``starts`` is
-    iterated until no centre moves, and the one with the least sum over all points is taken.
+    iterated until nothing moves, and the one with the least sum over all points is taken.
     """
     moving, settled = _seed(points, vector, clusters, starts), []
     for _ in range(MAX_STEPS):
         if not moving:
             *_, best = min(settled, default=[[]])
-            return _assign(points, vector, {0: best}).drop("start")
+            return _assign(points, vector, {0: best}).select(*points.columns, "squared_distance", "cluster")
         for start, found in _summarize(points, vector, moving).items():
-            # A cluster that has lost all its points moves to the point that is served worst.
-            worst_served = max(row.farthest for row in found.values())[vector]
-            previous = moving.pop(start)
-            centres = [found[cluster].mean if cluster in found else worst_served for cluster in range(len(previous))]
-            if np.abs(np.subtract(centres, previous)).max() > CENTRE_TOLERANCE:
-                moving[start] = centres
+            current, cost = moving.pop(start), sum(row.cost for row in found.values())
+            if improved := _move_centres(current, found) or _move_one_point(current, found, cost):
+                moving[start] = improved
             else:
                 # Rounded, so that the order of a sum cannot decide between equally good groupings.
-                settled.append((round(sum(row.cost for row in found.values()), 9), start, previous))
+                settled.append((round(cost, 9), start, current))
     raise RuntimeError(f"k-means has not settled after {MAX_STEPS} steps")
 
 
+def _move_centres(current: list[Cluster], found: dict[int, Row]) -> list[Cluster] | None:
+    """Lloyd's step, or None if it changes nothing. A cluster without points moves to the one served worst."""
+    restart = Cluster(max(row.farthest for row in found.values()).vector)
+    moved = [Cluster(found[at].mean, found[at].size) if at in found else restart for at in range(len(current))]
+    shifts = np.subtract(*([[*centre, size] for centre, size in clusters] for clusters in (moved, current)))
+    return moved if np.abs(shifts).max() > CENTRE_TOLERANCE else None
+
+
+def _move_one_point(current: list[Cluster], found: dict[int, Row], cost: float) -> list[Cluster] | None:
+    """Hartigan's step: a point can be better off in a small cluster that is further away, as that mean follows it."""
+    saving, source, target, point = max(row.best_move for row in found.values())
+    if saving <= max(MIN_SAVING * cost, CENTRE_TOLERANCE):
+        return None
+    moved = list(current)
+    for at, change in ((source, -1), (target, 1)):
+        centre, size = current[at]
+        total = np.multiply(centre, size) + np.multiply(point, change)
+        moved[at] = Cluster((total / (size + change)).tolist(), size + change)
+    return moved
+
+
 def _assign(points: DataFrame, vector: str, starts: Starts) -> DataFrame:
-    """Each point once per ``start``, with its nearest ``cluster`` there."""
-    listed = json.dumps([{"start": start, "_centres": centres} for start, centres in starts.items()])
-    tried = F.inline(F.from_json(F.lit(listed), "array<struct<start: int, _centres: array<array<double>>>>"))
-    squares = f"zip_with(`{vector}`, centre, (ours, theirs) -> (ours - theirs) * (ours - theirs))"
-    option = f"struct(aggregate({squares}, 0D, (sum, square) -> sum + square) AS squared_distance, cluster AS cluster)"
-    nearest = f"inline(array(array_min(transform(_centres, (centre, cluster) -> {option}))))"
-    return points.select("*", tried).selectExpr("*", nearest).drop("_centres")
+    """Each point once per ``start``, with its nearest ``cluster`` there and all of them as ``_options``."""
+    listed = [{"start": start, "_clusters": [*map(Cluster._asdict, clusters)]} for start, clusters in starts.items()]
+    layout = "array<struct<start: int, _clusters: array<struct<centre: array<double>, size: bigint>>>>"
+    tried = points.select("*", F.inline(F.from_json(F.lit(json.dumps(listed)), layout)))
+    squares = f"zip_with(`{vector}`, other.centre, (ours, theirs) -> (ours - theirs) * (ours - theirs))"
+    distance = f"aggregate({squares}, 0D, (sum, square) -> sum + square)"
+    option = f"struct({distance} AS squared_distance, number AS cluster, other.size AS _size)"
+    options = f"explode(array(transform(_clusters, (other, number) -> {option}))) AS _options"
+    return tried.selectExpr("*", options).selectExpr("*", "inline(array(array_min(_options)))")
 
 
 def _seed(points: DataFrame, vector: str, clusters: int, count: int) -> Starts:
@@ -64,18 +93,23 @@ def _seed(points: DataFrame, vector: str, clusters: int, count: int) -> Starts:
         wait = -F.log(uniform) / F.coalesce("squared_distance", F.lit(1.0))
         uncovered = _assign(points, vector, starts).where("nvl(squared_distance, 1) > 0")
         for start, drawn in uncovered.groupBy("start").agg(F.min(F.struct(wait, vector))[vector]).collect():
-            starts[start].append(drawn)
-    return {start: centres for start, centres in starts.items() if centres}
+            starts[start].append(Cluster(drawn))
+    return {start: clusters for start, clusters in starts.items() if clusters}
 
 
 def _summarize(points: DataFrame, vector: str, starts: Starts) -> dict[int, dict[int, Row]]:
-    """Per start and cluster, the ``mean``, the ``cost`` and the ``farthest`` point."""
-    axes = len(next(iter(starts.values()))[0])
+    """Per start and cluster: its ``mean``, ``size`` and ``cost``, its ``farthest`` point and its ``best_move``."""
+    axes = len(next(iter(starts.values()))[0].centre)
+    leaving = "nvl(try_divide(squared_distance * _size, _size - 1), 0)"
+    joining = "other.squared_distance * other._size / (other._size + 1)"
+    move = f"struct(IF(other.cluster = cluster, 0, {leaving} - {joining}), cluster, other.cluster AS to, `{vector}`)"
     clusters = _assign(points, vector, starts).groupBy("start", "cluster")
     summaries = clusters.agg(
         F.expr(f"array({', '.join(f'avg(`{vector}`[{axis}])' for axis in range(axes))}) AS mean"),
-        F.sum("squared_distance").alias("cost"),
-        F.max(F.struct("squared_distance", vector)).alias("farthest"),
+        F.expr("count(*) AS size"),
+        F.expr("sum(squared_distance) AS cost"),
+        F.expr(f"max(struct(squared_distance, `{vector}` AS vector)) AS farthest"),
+        F.expr(f"max(array_max(transform(_options, other -> {move}))) AS best_move"),
     )
     found = defaultdict(dict)
     for row in summaries.collect():
