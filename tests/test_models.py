@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelake.models import duration, fares, forecast, suspects, tips, zone_types
+from farelake.operators.outliers import NOT_FINITE
 from farelake.sources.folder import SourceFolder
 from farelake.sources.schemas import DROPOFF, PICKUP
 from tests import brute_force
@@ -188,5 +189,6 @@ def test_a_trip_with_few_peers_is_compared_with_wider_ones(spark):
 
 
 def test_every_trip_gets_a_finite_score(spark, source_dir):
-    scored = suspects.suspect_trip_scores(spark, source_dir).where("score BETWEEN 0 AND 1000")
+    farthest = 2 * NOT_FINITE / min(signal.min_spread for signal in suspects.SIGNALS)
+    scored = suspects.suspect_trip_scores(spark, source_dir).where(F.col("score").between(0, farthest))
     assert [(scored.count(),)] == select(source_dir, "SELECT count(*) FROM taxi_trips")
