@@ -242,7 +242,7 @@ class Table:
         return self._publish(written, [*expected, *filled], loads)
 
     def exchange(self, partitions: Partitions, writer: DataFrameWriter) -> Table:
-        """Drop ``partitions`` and add the files of ``writer``, which must be partitioned like the table."""
+        """Drop ``partitions`` and add the files of ``writer``, partitioned and ordered like those of the table."""
         return self._publish(self._write(writer), partitions)
 
     def update(self, partitions: Partitions, transform: Transform) -> Table:
@@ -309,6 +309,8 @@ class Table:
             return {write: [""]}
         names = [name for name in files.list_names(self.spark, folder) if "=" in name]
         self._own.add(*(f"{folder}/{name}" for name in names))
+        if not names:
+            self._own.remove([folder])
         return {write: names}
 
     def _publish(
