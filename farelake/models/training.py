@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.ml import Pipeline, PipelineModel, Predictor
 from pyspark.ml.classification import Classifier
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from farelake.functions.clock import moment
 from farelake.operators.shape import union_all
 from farelake.sources.schemas import PICKUP
+from farelake.storage.files import Ledger
 from farelake.storage.scratch import literal_rows, materialize
 from farelake.storage.tables import Warehouse
 
@@ -66,11 +67,16 @@ class TripModel:
             learner.setParams(weightCol="weight", regParam=penalty, standardization=False),
         ]
         model = Pipeline(stages=stages).fit(groups)
-        model.write().overwrite().save(self._path(warehouse))
+        # Each model gets a folder of its own, so a save that fails leaves the last one in place.
+        version = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        model.save(f"{self._path(warehouse)}/{version}")
+        Ledger(warehouse.spark, self._path(warehouse)).record(version)
         return model
 
     def load(self, warehouse: Warehouse) -> PipelineModel:
-        return PipelineModel.load(self._path(warehouse))
+        """The model that was saved last."""
+        folder = self._path(warehouse)
+        return PipelineModel.load(f"{folder}/{max(Ledger(warehouse.spark, folder).names())}")
 
     def apply(self, model: PipelineModel, trips: DataFrame) -> DataFrame:
         """``trips`` with the learner's output columns, such as ``prediction``. Nothing is shuffled."""

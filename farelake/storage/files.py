@@ -83,13 +83,14 @@ def reads_at_most(rows: DataFrame, limit_bytes: int, limit_rows: int | None = No
     as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
     as_file = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath
     read_footer = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open
+    options = getattr(spark._jvm, "org.apache.parquet.HadoopReadOptions").builder(settings).build()
     for uri in uris:
         file = as_file(as_path(unquote(uri)), settings)
         size += file.getLength()
         if size > limit_bytes:
             return False
         if limit_rows is not None:
-            with closing(read_footer(file)) as footer:
+            with closing(read_footer(file, options)) as footer:
                 count += footer.getRecordCount()
             if count > limit_rows:
                 return False
