@@ -65,7 +65,11 @@ def page_rank(edges: DataFrame, by: Sequence[str], damping: float = 0.85, tolera
         changes = walked.groupBy(*by).agg(F.expr(f"sum(abs(share - nvl(before, 0))) > {tolerance}D AS moving"))
         walked = materialize(lookup_join(walked, changes, by))
         settled.append(walked.where("NOT moving AND NOT aloft"))
-        walking = walked.where("moving").select(*place, "share")
+        # The slowest errors shrink by just the damping each step. Every other round takes them out at
+        # once (power extrapolation; Haveliwala and others, 2003).
+        decay = damping**WALK_STEPS_PER_ROUND if len(settled) % 2 else 0.0
+        share = f"(share - {decay}D * nvl(before, 0)) / (1 - {decay}D) AS share"
+        walking = walked.where("moving").selectExpr(*place, share)
     shares = union_all(settled)
     scored = lookup_join(shares.join(nodes, [*by, "node"]), shares.groupBy(*by).agg(F.sum("share").alias("total")), by)
     return scored.selectExpr(*by, "node", "out_weight", "share / total AS score")
