@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from itertools import chain
 
 import numpy as np
@@ -15,6 +16,11 @@ MAX_REMEMBERED = 20_000_000
 
 _STRINGS_PER_CALL = 2048
 
+# Most words are letters of ASCII and Latin-1 with at most one mark after them.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(192, 256)])))
+_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]?)")
+
 
 class TextEncoder:
     """Encodes each text as a whole."""
@@ -28,18 +34,55 @@ class TextEncoder:
         """The ids of all ``texts`` in turn, and how many each has."""
         ids, counts = [np.empty(0, np.int32)], []
         for first in range(0, len(texts), _STRINGS_PER_CALL):
-            strings = texts.slice(first, _STRINGS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+            lists = self._id_lists(texts.slice(first, _STRINGS_PER_CALL).to_numpy(zero_copy_only=False).tolist())
             ids.append(np.fromiter(chain.from_iterable(lists), np.int32))
             counts += map(len, lists)
         return np.concatenate(ids), np.array(counts, np.int64)
 
+    def _id_lists(self, strings: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+
+
+class _PlainWordEncoder(TextEncoder):
+    """Hands plain words straight to the tokenizer's model, as the steps before it cost three times as much.
+
+    What those steps make of each letter is asked once. A tokenizer that this does not fit is used as it is.
+    """
+
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
+        tokenizer = self._tokenizer
+        self._split = tokenizer.model.tokenize
+        self._spelling = str.maketrans({letter: self._prepared(letter) for letter in _LETTERS})
+        self._mark_ids = {"": [], **dict(zip(_MARKS, super()._id_lists(list(_MARKS))))}
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        probes = list(filter(_PLAIN_WORD.fullmatch, [*added, *(_LETTERS + mark for mark in self._mark_ids)]))
+        self._fits = list(map(self._plain_ids, probes)) == super()._id_lists(probes)
+
+    def _prepared(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = letter if normalizer is None else normalizer.normalize_str(letter)
+        return normal if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(normal))
+
+    def _plain_ids(self, word: str) -> list[int] | None:
+        plain = _PLAIN_WORD.fullmatch(word)
+        if not plain:
+            return None
+        return [token.id for token in self._split(plain[1].translate(self._spelling))] + self._mark_ids[plain[2]]
+
+    def _id_lists(self, strings: list[str]) -> list[list[int]]:
+        if not self._fits:
+            return super()._id_lists(strings)
+        lists = list(map(self._plain_ids, strings))
+        others = iter(super()._id_lists([word for word, ids in zip(strings, lists) if ids is None]))
+        return [next(others) if ids is None else ids for ids in lists]
+
 
 class WordEncoder:
     """Encodes each distinct word once. Equal to :class:`TextEncoder` for tokenizers that drop white space."""
 
     def __init__(self, definition: str) -> None:
-        self._encoder = TextEncoder(definition)
+        self._encoder = _PlainWordEncoder(definition)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

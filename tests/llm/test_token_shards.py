@@ -48,7 +48,11 @@ def encoders():
     return [kind(STANDARD_FORMAT.definition()) for kind in (tokenizing.WordEncoder, tokenizing.TextEncoder)]
 
 
-PIECES = st.one_of(st.text(max_size=5), st.sampled_from([" ", "\n", "\xa0", "́", "'s", "Σ", "<|endoftext|>", "12"]))
+PIECES = st.one_of(
+    st.text(max_size=5),
+    st.text(st.characters(max_codepoint=255, categories=["L"], include_characters=" .,")),
+    st.sampled_from([" ", "\n", "\xa0", "́", "'s", "Σ", "<|endoftext|>", "12"]),
+)
 
 
 @given(st.lists(st.lists(PIECES).map("".join), min_size=1))
@@ -58,6 +62,13 @@ def test_encoding_word_by_word_changes_no_id(encoders, texts):
     assert all(map(np.array_equal, by_word, whole))
 
 
+def test_a_tokenizer_with_added_words_is_not_bypassed():
+    tokenizer = Tokenizer.from_str(STANDARD_FORMAT.definition())
+    tokenizer.add_tokens(["tane"])
+    encoders = (kind(tokenizer.to_str()) for kind in (tokenizing.WordEncoder, tokenizing.TextEncoder))
+    assert all(map(np.array_equal, *(encoder.encode(pa.array(["ritanela tane."])) for encoder in encoders)))
+
+
 def test_forgetting_the_words_changes_no_id(encoders, monkeypatch):
     monkeypatch.setattr(tokenizing, "MAX_REMEMBERED", 100)
     for seed in range(4):
