@@ -8,9 +8,11 @@ An n-gram is its token ids packed into one number, ``TOKEN_BITS`` each, the last
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ def pack_ngrams(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _hashes(groups: np.ndarray, orders: np.ndarray | int, ngrams: np.ndarray) -> np.ndarray:
-    return mix(ngrams | np.uint64(orders) << ORDER * TOKEN_BITS) + groups.view(np.uint64)
+    return mix(ngrams | np.uint64(orders) << ORDER * TOKEN_BITS).view(np.int64) + groups
 
 
 def _discount(count: int) -> Column:
@@ -67,6 +69,18 @@ def discounted_shares(counts: DataFrame) -> DataFrame:
     return joined.selectExpr("group", "order", "key", "count", share)
 
 
+def _sorted_by_hash(entries: DataFrame) -> list[np.ndarray]:
+    """Rows of group, order, n-gram and value as two arrays: the sorted hashes and their values."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            group, order, key, value = (column.to_numpy() for column in batch.columns)
+            yield pa.record_batch({"hash": _hashes(group, order, key.view(np.uint64)), "value": value})
+
+    table = entries.mapInArrow(hashed, "hash bigint, value double").orderBy("hash").toArrow()
+    return [column.to_numpy() for column in table.columns]
+
+
 @dataclass(frozen=True)
 class KneserNey:
     """The ``shares`` of the hashed ``ngrams``, and what each of the hashed ``contexts`` leaves to shorter ones."""
@@ -85,14 +99,11 @@ class KneserNey:
         their shares go to the shorter contexts, so that every distribution still sums to 1.
         """
         shares = materialize(discounted_shares(counts))
-        stored = shares.where(F.col("count") >= count_floor(shares, max_ngrams)).drop("count").toArrow()
-        group, order, key, share = (column.to_numpy() for column in stored.columns)
-        hashes = _hashes(group, order, key.view(np.uint64))
-        by_hash = np.argsort(hashes)
-        context_hashes = _hashes(group, order, key.view(np.uint64) >> TOKEN_BITS)
-        contexts, context_of = np.unique(context_hashes[by_hash], return_inverse=True)
-        backoffs = 1.0 - np.bincount(context_of, share[by_hash])
-        return cls(hashes[by_hash], share[by_hash], contexts, backoffs, n_tokens)
+        stored = shares.where(F.col("count") >= count_floor(shares, max_ngrams)).drop("count")
+        backoffs = stored.groupBy("group", "order", F.shiftright("key", TOKEN_BITS).alias("context")).agg(
+            (1 - F.sum("share")).alias("backoff")
+        )
+        return cls(*_sorted_by_hash(stored), *_sorted_by_hash(backoffs), n_tokens)
 
     def probabilities(self, group: int, ngrams: np.ndarray) -> np.ndarray:
         """The chance of each n-gram's last token after its others. A group without counts is uniform."""
