@@ -25,7 +25,6 @@ from farelake.llm.counting import by_group, count_floor, count_keys
 from farelake.llm.kneser_ney import KneserNey, pack_ngrams
 from farelake.llm.text_arrays import Texts, bounds_of, look_up, reduce_groups, repeats, slices, words_in_repeats
 from farelake.operators.lookup import lookup_join
-from farelake.operators.quantiles import MEDIAN, exact_quantiles
 from farelake.storage.scratch import ddl, materialize
 
 SYMBOLS = b"#*$%&|<>"
@@ -177,9 +176,9 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     """
     failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     measured = materialize(measure_documents(docs, rules).withColumn("base_failed", F.expr(failed)))
-    # In thousandths, a language has a few thousand distinct values however many documents it has.
+    # The median counts distinct values. In thousandths, a language has a few thousand however large it is.
     entropies = measured.where("NOT base_failed").selectExpr("language", "round(1000 * ln(perplexity)) AS entropy")
-    medians = exact_quantiles(entropies, ["language"], "entropy", {"median": MEDIAN}, count_as="documents")
+    medians = entropies.groupBy("language").agg(F.median("entropy").alias("median"), F.count("*").alias("documents"))
     bands = medians.where(F.col("documents") >= rules.min_documents).select(
         "language",
         F.exp(F.col("median") / 1000 * rules.lower_band).alias("min_perplexity"),
