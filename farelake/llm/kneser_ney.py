@@ -91,20 +91,6 @@ class KneserNey:
     backoffs: np.ndarray
     n_tokens: int
 
-    @classmethod
-    def estimate(cls, counts: DataFrame, n_tokens: int, max_ngrams: int) -> KneserNey:
-        """One model per ``group`` from the ``count`` of each trigram ``key``, over ``n_tokens`` ids.
-
-        All counts enter the estimate. Beyond ``max_ngrams``, the rarest n-grams are not stored, and
-        their shares go to the shorter contexts, so that every distribution still sums to 1.
-        """
-        shares = materialize(discounted_shares(counts))
-        stored = shares.where(F.col("count") >= count_floor(shares, max_ngrams)).drop("count")
-        backoffs = stored.groupBy("group", "order", F.shiftright("key", TOKEN_BITS).alias("context")).agg(
-            (1 - F.sum("share")).alias("backoff")
-        )
-        return cls(*_sorted_by_hash(stored), *_sorted_by_hash(backoffs), n_tokens)
-
     def probabilities(self, group: int, ngrams: np.ndarray) -> np.ndarray:
         """The chance of each n-gram's last token after its others. A group without counts is uniform."""
         distinct, which = np.unique(ngrams, return_inverse=True)
@@ -114,3 +100,17 @@ class KneserNey:
             chances *= look_up(self.contexts, self.backoffs, _hashes(groups, order, suffixes >> TOKEN_BITS), 1.0)
             chances += look_up(self.ngrams, self.shares, _hashes(groups, order, suffixes), 0.0)
         return chances[which]
+
+
+def estimate_models(counts: DataFrame, n_tokens: int, max_ngrams: int) -> KneserNey:
+    """One model per ``group`` from the ``count`` of each trigram ``key``, over ``n_tokens`` ids.
+
+    All counts enter the estimate. Beyond ``max_ngrams``, the rarest n-grams are not stored, and
+    their shares go to the shorter contexts, so that every distribution still sums to 1.
+    """
+    shares = materialize(discounted_shares(counts))
+    stored = shares.where(F.col("count") >= count_floor(shares, max_ngrams)).drop("count")
+    backoffs = stored.groupBy("group", "order", F.shiftright("key", TOKEN_BITS).alias("context")).agg(
+        (1 - F.sum("share")).alias("backoff")
+    )
+    return KneserNey(*_sorted_by_hash(stored), *_sorted_by_hash(backoffs), n_tokens)

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from farelake.llm.corpus import read_table, texts_of
 from farelake.llm.counting import by_group, count_floor, count_keys
-from farelake.llm.kneser_ney import KneserNey, pack_ngrams
+from farelake.llm.kneser_ney import KneserNey, estimate_models, pack_ngrams
 from farelake.llm.text_arrays import Texts, bounds_of, look_up, reduce_groups, repeats, slices, words_in_repeats
 from farelake.operators.lookup import lookup_join
 from farelake.storage.scratch import ddl, materialize
@@ -78,10 +77,6 @@ class _Reading:
         self.words = self.texts.words()
         self.hashes = self.words.hashes()
 
-    @cached_property
-    def is_symbol(self) -> np.ndarray:
-        return _IS_SYMBOL[self.texts.data]
-
     def halves(self) -> np.ndarray:
         """Each document's language, with the lowest bit taken from the least hash of its word pairs."""
         least = reduce_groups(np.minimum, self.words.window_hashes(self.hashes, 2), self.words.bounds, np.uint64)
@@ -91,7 +86,7 @@ class _Reading:
         data, starts, lengths = self.texts.data, self.words.starts, self.words.lengths
         shapes = _STARTS[data[starts]] * 32 + _ENDS[data[starts + lengths - 1]] * 8 + np.searchsorted(_LENGTHS, lengths)
         tokens = look_up(vocabulary, np.arange(len(vocabulary)) + _FIRST_WORD, self.hashes, shapes + _FIRST_SHAPE)
-        tokens[np.searchsorted(starts, np.flatnonzero(self.is_symbol), "right") - 1] = _SYMBOL_TOKEN
+        tokens[np.searchsorted(starts, np.flatnonzero(_IS_SYMBOL[data]), "right") - 1] = _SYMBOL_TOKEN
         return pack_ngrams(tokens, self.words.counts())
 
     def perplexities(self, vocabulary: np.ndarray, model: KneserNey) -> np.ndarray:
@@ -109,7 +104,7 @@ class _Reading:
         return {
             "n_words": words.counts(),
             "word_chars": words.total(words.lengths) - further_bytes,
-            "n_symbols": self.texts.count(self.is_symbol),
+            "n_symbols": self.texts.count(_IS_SYMBOL[self.texts.data]),
             "n_dup_lines": lines.total(repeats(lines.hashes(), lines.owners())[1] & has_word),
             "n_repeat_words": words_in_repeats(words, self.hashes),
         }
@@ -146,7 +141,7 @@ def measure_documents(docs: DataFrame, rules: QualityRules = QualityRules()) ->
         return reading.ngrams(vocabulary.value), reading.words.counts() + 1, reading.halves()
 
     n_tokens = _FIRST_WORD + len(vocabulary.value)
-    arrays = share(vars(KneserNey.estimate(count_keys(texts, trigrams), n_tokens, rules.max_ngrams)))
+    arrays = share(vars(estimate_models(count_keys(texts, trigrams), n_tokens, rules.max_ngrams)))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for reading in map(_Reading, slices(batches)):

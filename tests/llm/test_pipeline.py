@@ -1,8 +1,10 @@
+import re
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 
 import corpus_pipeline
 from farelake.llm.__main__ import JOBS, main
@@ -51,9 +53,12 @@ def test_a_filtering_stage_passes_odd_rows_on_unchanged(spark, corpus_dir, name,
 
 
 @pytest.mark.parametrize("job", [*JOBS.values(), corpus_pipeline.run], ids=[*JOBS, "pipeline"])
-def test_empty_tables_give_an_empty_result(spark, no_rows_dir, job):
+def test_empty_tables_give_an_empty_result_and_tasks_need_no_installed_library(spark, no_rows_dir, monkeypatch, job):
+    shipped, dumps = [], cloudpickle.dumps
+    monkeypatch.setattr(cloudpickle, "dumps", lambda *arguments: shipped.append(dumps(*arguments)) or shipped[-1])
     result = job(spark, no_rows_dir)
     assert result.columns[0] in ("doc_id", "page_id") and result.collect() == []
+    assert not re.search(rb"farelake\.(?!llm)", b"".join(shipped))
 
 
 def test_a_job_runs_from_the_command_line(spark, corpus_dir, tmp_path):

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from farelake.llm.corpus import read_table
-from farelake.llm.kneser_ney import TOKEN_BITS, KneserNey, pack_ngrams
+from farelake.llm.kneser_ney import TOKEN_BITS, estimate_models, pack_ngrams
 from farelake.llm.quality_rules import judge_documents, perplexity_rules
 from farelake.storage.scratch import literal_rows
 from tests.compare import assert_same_rows
@@ -51,7 +51,7 @@ def test_the_model_is_a_distribution_and_unpruned_that_of_the_textbook(spark, ma
     assert Counter(pack_ngrams(np.array(tokens), np.array([1500])).tolist()) == Counter(packed(trigrams.elements()))
     rows = [(7, int(key), count) for key, count in zip(packed(trigrams), trigrams.values())] + [(8, 5, 1)]
     counts = literal_rows(spark, rows, dict.fromkeys(("group", "key", "count"), "bigint"))
-    model = KneserNey.estimate(counts, TOKENS, max_ngrams)
+    model = estimate_models(counts, TOKENS, max_ngrams)
     assert 0 < len(model.ngrams) <= max_ngrams
     for context in ((1, 1), (2, 5), (0, 0), (39, 1), (39, 39)):
         ngrams = [(*context, token) for token in range(TOKENS)]
