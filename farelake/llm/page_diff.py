@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import zlib
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -31,21 +31,25 @@ _PROSE = HEADINGS | {"p", "li", "dd", "dt", "td", "th", "pre", "blockquote", "ar
 
 # A marked zone without the headline is believed if it holds this share of the page's own text.
 MIN_ZONE_SHARE = 0.2
+# A neighbour that leaves less of a page than this, and not even its headline, is a copy of it.
+MIN_OWN_SHARE = 0.1
 
 
 def line_hashes(lines: Sequence[Line]) -> list[int]:
     return [xxhash.xxh3_64_intdigest(line.text.encode()) >> 1 for line in lines]
 
 
-def template_lines(lines: Sequence[Line], neighbours: Sequence[Sequence[int]]) -> set[int]:
-    """The places of the lines shared with the first of ``neighbours`` that is no copy of this page.
+def _is_substantial(part: Collection[Line], whole: Collection[Line], share: float) -> bool:
+    is_large = sum(len(line.text) for line in part) > share * sum(len(line.text) for line in whole)
+    return is_large or any(line.tag == "h1" for line in part)
 
-    A copy has all the page's lines but for links, and would leave nothing of it.
-    """
-    hashes = line_hashes(lines)
-    for theirs in neighbours:
+
+def template_lines(lines: Sequence[Line], neighbours: Sequence[Sequence[int]]) -> set[int]:
+    """The places of the lines shared with the first of ``neighbours`` that is no copy of this page."""
+    hashes, worded = line_hashes(lines), {place: line for place, line in enumerate(lines) if not line.is_links}
+    for theirs in filter(None, neighbours):
         shared = shared_places(hashes, theirs)
-        if theirs and any(place not in shared and not line.is_links for place, line in enumerate(lines)):
+        if _is_substantial([worded[place] for place in worded.keys() - shared], worded.values(), MIN_OWN_SHARE):
             return shared
     return set()
 
@@ -53,9 +57,7 @@ def template_lines(lines: Sequence[Line], neighbours: Sequence[Sequence[int]]) -
 def _main_zone(own: Sequence[Line]) -> int:
     """The most explicitly marked zone that is more than a teaser."""
     for zone in (ARTICLE, MAIN):
-        inside = [line for line in own if line.zone >= zone]
-        is_large = sum(len(line.text) for line in inside) > MIN_ZONE_SHARE * sum(len(line.text) for line in own)
-        if is_large or any(line.tag == "h1" for line in inside):
+        if _is_substantial([line for line in own if line.zone >= zone], own, MIN_ZONE_SHARE):
             return zone
     return UNMARKED
 

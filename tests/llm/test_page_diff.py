@@ -87,6 +87,11 @@ def test_each_page_loses_the_template_that_it_shares_with_its_nearest_url(spark)
     assert_same_rows(extracted.select("page_id", "text"), expected.items())
 
 
+def test_a_copy_with_another_advert_is_passed_over_for_the_other_neighbour():
+    page, copy, other = (text_lines(f"{unmarked('t', prose(n))}Offer {ad}") for n, ad in ((1, 1), (1, 2), (2, 3)))
+    assert page_diff.template_lines(page, [page_diff.line_hashes(lines) for lines in (copy, other)]) == {0, 2}
+
+
 def test_neighbours_do_not_depend_on_how_a_host_is_split(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
