@@ -44,7 +44,7 @@ def read_weather_documents(spark: SparkSession, path: str) -> DataFrame:
     The service itself sends no ``response_id``. Such a response gets one that grows with its
     ``fetched_at``, then its file's name and then its place in the file, so that the later fetch wins.
     """
-    is_by_line = r"try_parse_json(regexp_extract(value, r'\S[^\n]*', 0)) IS NOT NULL"
+    is_by_line = r"json_object_keys(regexp_extract(value, r'\S[^\n]*', 0)) IS NOT NULL"
     texts = spark.read.text(path, wholetext=True).selectExpr(
         "_metadata.file_path", rf"posexplode(IF({is_by_line}, split(value, '\n'), array(value))) AS (place, text)"
     )
