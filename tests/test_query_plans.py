@@ -17,6 +17,7 @@ from farelake.sources.schemas import PICKUP, TRIP_COLUMNS
 from farelake.storage.tables import TableSpec, Warehouse, by_day
 from farelake.streaming.trips import DISTINCT_TRIPS
 from tests.builders import deliver, trip, write_sources
+from tests.shuffles import shuffles_of
 
 BATCH_JOBS = [name for name, job in JOBS.items() if job not in TOPICS["Streams"]]
 # These store trips in a folder per day, and bring each day's rows together for that.
@@ -43,20 +44,6 @@ def written(monkeypatch):
     return frames
 
 
-def shuffles_of(rows):
-    """Run ``rows``, and give the rows and the bytes per row of each shuffle."""
-    rows.collect()
-    nodes = [rows._jdf.queryExecution().executedPlan()]
-    while nodes:
-        node = nodes.pop()
-        name, children = node.nodeName(), node.children()
-        if name == "Exchange" and (count := node.metrics().apply("shuffleRecordsWritten").value()):
-            yield count, node.metrics().apply("dataSize").value() / count
-        if name == "AdaptiveSparkPlan":
-            nodes.append(node.executedPlan())
-        nodes += [node.plan()] if name.endswith("QueryStage") else map(children.apply, range(children.size()))
-
-
 def steps_after_scans(plan, table):
     """For each scan of ``table``, the names of the operators that its rows pass, in order."""
     ancestors = []
