@@ -3,7 +3,8 @@
 Each stage takes the session, the documents that the stage before it kept and the folder of the raw
 tables. Every result is stored before the next stage reads it, so a failure costs one stage at most.
 All stages but the last return rows of their input unchanged, with whatever columns it has. Rows
-without a ``doc_id`` are left out, and an empty input gives an empty result.
+without a ``doc_id`` are left out, and an empty input gives an empty result. Of rows that share an id,
+near-duplicate removal and mixing go on with the one that has the longest text.
 """
 
 from __future__ import annotations
@@ -12,11 +13,11 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.llm.corpus import keep_documents, read_table
+from farelake.llm.corpus import read_table
 from farelake.llm.decontamination import drop_contaminated
 from farelake.llm.minhash import drop_near_duplicates
 from farelake.llm.mixing import STANDARD_RECIPE, mixed_documents
-from farelake.llm.quality_rules import judge_documents
+from farelake.llm.quality_rules import drop_rejected
 from farelake.llm.token_shards import write_token_shards
 from farelake.storage.scratch import materialize, new_folder
 
@@ -26,7 +27,7 @@ RECIPE = replace(STANDARD_RECIPE, budget=0.8, max_epochs=1)
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are short, repetitive or outside their perplexity band. Null and empty texts go."""
-    return keep_documents(docs, materialize(judge_documents(docs).where("kept").select("doc_id")))
+    return drop_rejected(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,11 +19,16 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(SourceFolder(spark, source_dir).path(name))
 
 
-def texts_of(docs: DataFrame, *attributes: str) -> DataFrame:
-    """``doc_id`` and ``text``, neither of them null, and ``attributes`` as text, null where ``docs`` has none."""
+def text_columns(docs: DataFrame, *attributes: str) -> list[Column]:
+    """``text``, never null, and ``attributes`` as text, null where ``docs`` has none."""
     others = [(F.col(name) if name in docs.columns else F.lit(None)).cast("string").alias(name) for name in attributes]
-    text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text, *others).where("doc_id IS NOT NULL")
+    return [F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), *others]
+
+
+def texts_of(docs: DataFrame, *attributes: str) -> DataFrame:
+    """The ``doc_id`` and the :func:`text_columns` of every row that has an id."""
+    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
+    return docs.select(doc_id, *text_columns(docs, *attributes)).where("doc_id IS NOT NULL")
 
 
 def ascii_lower(text: Column | str) -> Column:
@@ -42,6 +47,8 @@ def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Of rows with the same ``doc_id``, the one whose text comes first."""
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    return docs.select(F.struct("*").alias("document"), rank.alias("rank")).where("rank = 1").select("document.*")
+    """Of rows with the same ``doc_id``, the one with the longest text. The values of the row break a tie."""
+    document = F.col("document")
+    longest_first = Window.partitionBy(document.doc_id).orderBy(F.length(document.text).desc(), document.cast("string"))
+    ranked = docs.select(F.struct("*").alias("document")).withColumn("rank", F.row_number().over(longest_first))
+    return ranked.where("rank = 1").select("document.*")

@@ -224,8 +224,12 @@ def near_duplicates(docs: DataFrame, scheme: MinHash = MinHash(), block_rows: in
 
 
 def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
-    """One row of ``docs`` for each group of near duplicates: that with the least ``doc_id``."""
-    return one_row_per_id(keep_documents(docs, materialize(near_duplicates(docs, scheme).where("kept"))))
+    """One row of ``docs`` for each group of near duplicates: that with the least ``doc_id``.
+
+    Of rows that repeat a ``doc_id``, only the one with the longest text is compared and can stay.
+    """
+    unique = one_row_per_id(docs)
+    return keep_documents(unique, materialize(near_duplicates(unique, scheme).where("kept")))
 
 
 def minhash_dedup(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -153,9 +153,13 @@ def mix_sources(docs: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> DataFrame:
-    """The rows of ``docs``, whole, once for each epoch in which the mixture uses them."""
-    uses = materialize(mix_sources(docs, recipe).select("doc_id"))
-    return one_row_per_id(docs).join(uses, "doc_id").select(columns_of(docs))
+    """The rows of ``docs``, whole, once for each epoch in which the mixture uses them.
+
+    Of rows that repeat a ``doc_id``, only the one with the longest text is budgeted and used.
+    """
+    unique = one_row_per_id(docs)
+    uses = materialize(mix_sources(unique, recipe).select("doc_id"))
+    return unique.join(uses, "doc_id").select(columns_of(docs))
 
 
 def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -16,10 +16,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm.corpus import read_table, texts_of
+from farelake.llm.corpus import read_table, text_columns, texts_of
 from farelake.llm.counting import by_group, count_floor, count_keys
 from farelake.llm.kneser_ney import KneserNey, estimate_models, pack_ngrams
 from farelake.llm.text_arrays import Texts, bounds_of, look_up, reduce_groups, repeats, slices, words_in_repeats
@@ -65,6 +65,7 @@ _SYMBOL_TOKEN = 1
 _FIRST_SHAPE = 2
 _FIRST_WORD = _FIRST_SHAPE + 4 * 4 * 8
 
+_KEYS = ("doc_id", "content_hash", "language")
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -130,9 +131,15 @@ def _vocabulary(texts: DataFrame, min_share: float) -> np.ndarray:
     return np.unique(chosen.select("key").toArrow()["key"].to_numpy().view(np.uint64))
 
 
+def _content_hash(docs: DataFrame) -> Column:
+    """What tells apart rows that share a ``doc_id`` and yet may be judged differently."""
+    return F.xxhash64(*text_columns(docs, "lang")).alias("content_hash")
+
+
 def measure_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Per row, its counts of words, symbols and repeats, and its ``perplexity``. No text is shuffled."""
-    texts = texts_of(docs, "lang").select("doc_id", "text", F.xxhash64("lang").alias("language"))
+    rows = texts_of(docs, "lang").select("doc_id", "text", F.xxhash64("lang").alias("language"), _content_hash(docs))
+    texts = rows.select("text", "language")
     share = docs.sparkSession.sparkContext.broadcast
     vocabulary = share(_vocabulary(texts, rules.min_word_share))
 
@@ -146,14 +153,11 @@ def measure_documents(docs: DataFrame, rules: QualityRules = QualityRules()) ->
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for reading in map(_Reading, slices(batches)):
             perplexity = reading.perplexities(vocabulary.value, KneserNey(**arrays.value))
-            yield pa.record_batch(
-                {name: reading.batch[name] for name in ("doc_id", "language")}
-                | reading.counts()
-                | {"perplexity": perplexity}
-            )
+            keys = {name: reading.batch[name] for name in _KEYS}
+            yield pa.record_batch(keys | reading.counts() | {"perplexity": perplexity})
 
-    columns = dict.fromkeys(["doc_id", "language", *_COUNTS], "bigint") | {"perplexity": "double"}
-    return texts.mapInArrow(measure, ddl(columns))
+    columns = dict.fromkeys([*_KEYS, *_COUNTS], "bigint") | {"perplexity": "double"}
+    return rows.mapInArrow(measure, ddl(columns))
 
 
 def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -167,7 +171,7 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     the language has too few such documents.
 
     A null or empty text has no words and fails. A null language is a language of its own. Repeated
-    rows are each counted and each judged.
+    rows are each counted and each judged, and ``content_hash`` tells apart those that only share an id.
     """
     failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     measured = materialize(measure_documents(docs, rules).withColumn("base_failed", F.expr(failed)))
@@ -181,10 +185,18 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     )
     kept = "NOT base_failed AND nvl(perplexity BETWEEN min_perplexity AND max_perplexity, true) AS kept"
     return lookup_join(measured, materialize(bands), "language").selectExpr(
-        "doc_id", *_COUNTS, "base_failed", kept, "perplexity", "min_perplexity", "max_perplexity"
+        "doc_id", *_COUNTS, "base_failed", kept, "perplexity", "min_perplexity", "max_perplexity", "content_hash"
     )
 
 
+def drop_rejected(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_documents` keeps. Rows that share a ``doc_id`` go or stay one by one."""
+    key = ["doc_id", "content_hash"]
+    rejected = materialize(judge_documents(docs, rules).where("NOT kept").select(key).distinct())
+    keyed = docs.where("doc_id IS NOT NULL").select("doc_id", _content_hash(docs), F.struct("*").alias("document"))
+    return lookup_join(keyed, rejected, key, "left_anti").select("document.*")
+
+
 def perplexity_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Judge every document by its length, its repeats and its perplexity among those of its language."""
     return judge_documents(read_table(spark, source_dir, "documents"))

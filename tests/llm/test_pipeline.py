@@ -11,7 +11,8 @@ from farelake.llm.__main__ import JOBS, main
 from farelake.llm.token_shards import TokenShards
 from farelake.storage.scratch import materialize
 from tests.compare import assert_same_rows
-from tests.llm.corpora import documents, prose, replaced, with_odd_rows
+from tests.llm.corpora import COLUMNS, documents, numbered, prose, replaced, with_odd_rows
+from tests.shuffles import shuffles_of
 
 ITEM = prose(500, 30)
 
@@ -64,3 +65,15 @@ def test_empty_tables_give_an_empty_result_and_tasks_need_no_installed_library(s
 def test_a_job_runs_from_the_command_line(spark, corpus_dir, tmp_path):
     main(["license_scan", corpus_dir, "--output", f"{tmp_path}/out"])
     assert pq.read_table(tmp_path / "out").num_rows == 62
+
+
+def test_a_rejected_text_goes_even_if_a_sound_one_has_its_id(spark, corpus_dir):
+    sound = numbered([prose(seed) for seed in range(3)])
+    docs = documents(spark, [*sound, (0, None, "en", "src0"), (1, "buy now " * 100, "en", "src0")])
+    assert_same_rows(corpus_pipeline.quality_rules(spark, docs, corpus_dir).select(*COLUMNS), sound)
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.near_dedup, corpus_pipeline.source_mixing])
+def test_of_texts_that_share_an_id_the_longest_is_passed_on(spark, corpus_dir, stage):
+    docs = documents(spark, [(7, text, "en", "src0") for text in (None, "a few words", prose(1))])
+    assert [row.text for row in stage(spark, docs, corpus_dir).collect()] == [prose(1)]
