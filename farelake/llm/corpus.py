@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake.operators.lookup import lookup_join
 from farelake.sources.folder import SourceFolder
+from farelake.storage.scratch import materialize
 
 # A run of anything but ASCII white space.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
@@ -46,9 +47,28 @@ def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return lookup_join(docs, chosen.select("doc_id"), "doc_id", "left_semi").select(columns_of(docs))
 
 
-def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Of rows with the same ``doc_id``, the one with the longest text. The values of the row break a tie."""
+def drop_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that have a ``doc_id`` which does not occur in ``rejected``.
+
+    A filter rejects far fewer documents than it keeps, so their ids fit a broadcast for a far larger corpus.
+    """
+    ids = materialize(rejected.select("doc_id"))
+    return lookup_join(docs.where("doc_id IS NOT NULL"), ids, "doc_id", "left_anti").select(columns_of(docs))
+
+
+def _longest_per_id(docs: DataFrame) -> DataFrame:
     document = F.col("document")
     longest_first = Window.partitionBy(document.doc_id).orderBy(F.length(document.text).desc(), document.cast("string"))
     ranked = docs.select(F.struct("*").alias("document")).withColumn("rank", F.row_number().over(longest_first))
     return ranked.where("rank = 1").select("document.*")
+
+
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Of rows with the same ``doc_id``, the one with the longest text. The values of the row break a tie.
+
+    Repeats are found on the ids alone, and no other text is shuffled.
+    """
+    repeated = materialize(texts_of(docs).groupBy("doc_id").count().where("count > 1"))
+    if repeated.isEmpty():
+        return docs
+    return drop_documents(docs, repeated).union(_longest_per_id(keep_documents(docs, repeated)))

@@ -159,7 +159,7 @@ def mixed_documents(docs: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> DataFr
     """
     unique = one_row_per_id(docs)
     uses = materialize(mix_sources(unique, recipe).select("doc_id"))
-    return unique.join(uses, "doc_id").select(columns_of(docs))
+    return lookup_join(unique, uses, "doc_id", "inner").select(columns_of(docs))
 
 
 def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:

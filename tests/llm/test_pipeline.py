@@ -77,3 +77,9 @@ def test_a_rejected_text_goes_even_if_a_sound_one_has_its_id(spark, corpus_dir):
 def test_of_texts_that_share_an_id_the_longest_is_passed_on(spark, corpus_dir, stage):
     docs = documents(spark, [(7, text, "en", "src0") for text in (None, "a few words", prose(1))])
     assert [row.text for row in stage(spark, docs, corpus_dir).collect()] == [prose(1)]
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
+def test_a_filtering_stage_applies_its_decisions_without_shuffling_the_texts(spark, corpus_dir, name, stage):
+    kept = stage(spark, spark.read.parquet(f"{corpus_dir}/documents.parquet"), corpus_dir)
+    assert [rows for rows, width in shuffles_of(kept) if width > 100] == []
