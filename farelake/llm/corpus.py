@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.operators.lookup import lookup_join
 from farelake.sources.folder import SourceFolder
-from farelake.storage.scratch import materialize
+from farelake.storage.scratch import materialize, new_folder, releasing_scratch
 
 # A run of anything but ASCII white space.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
@@ -42,6 +43,15 @@ def columns_of(docs: DataFrame) -> list[str]:
     return ["`" + name.replace("`", "``") + "`" for name in docs.columns]
 
 
+def stored_decisions(spark: SparkSession, decide: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``decide`` returns, and remove the counts, signatures and links that it stored on the way."""
+    path = new_folder(spark)
+    with releasing_scratch(spark):
+        decisions = decide()
+        decisions.write.parquet(path)
+    return spark.read.schema(decisions.schema).parquet(path)
+
+
 def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``doc_id`` occurs in ``chosen``."""
     return lookup_join(docs, chosen.select("doc_id"), "doc_id", "left_semi").select(columns_of(docs))
@@ -52,8 +62,8 @@ def drop_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
     A filter rejects far fewer documents than it keeps, so their ids fit a broadcast for a far larger corpus.
     """
-    ids = materialize(rejected.select("doc_id"))
-    return lookup_join(docs.where("doc_id IS NOT NULL"), ids, "doc_id", "left_anti").select(columns_of(docs))
+    named = docs.where("doc_id IS NOT NULL")
+    return lookup_join(named, rejected.select("doc_id"), "doc_id", "left_anti").select(columns_of(docs))
 
 
 def _longest_per_id(docs: DataFrame) -> DataFrame:

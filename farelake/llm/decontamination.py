@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm.corpus import drop_documents, keep_documents, read_table, texts_of
+from farelake.llm.corpus import drop_documents, keep_documents, read_table, stored_decisions, texts_of
 from farelake.operators.lookup import lookup_join
 from farelake.storage.scratch import materialize
 
@@ -118,7 +118,10 @@ def flag_contaminated(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no item of ``benchmark``, nor share a ``doc_id`` with a row that does."""
-    return drop_documents(docs, benchmark_overlaps(docs, benchmark).select("doc_id").distinct())
+    contaminated = stored_decisions(
+        docs.sparkSession, lambda: benchmark_overlaps(docs, benchmark).select("doc_id").distinct()
+    )
+    return drop_documents(docs, contaminated)
 
 
 def benchmark_decontamination(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm.corpus import drop_documents, keep_documents, one_row_per_id, read_table, texts_of
+from farelake.llm.corpus import drop_documents, keep_documents, one_row_per_id, read_table, stored_decisions, texts_of
 from farelake.llm.linking import BLOCK_ROWS, spanning_links
 from farelake.llm.text_arrays import Texts, mix, slices
 from farelake.operators.graph import connected_components
@@ -229,7 +229,10 @@ def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFr
     Of rows that repeat a ``doc_id``, only the one with the longest text is compared and can stay.
     """
     unique = one_row_per_id(docs)
-    return drop_documents(unique, near_duplicates(unique, scheme).where("NOT kept"))
+    copies = stored_decisions(
+        docs.sparkSession, lambda: near_duplicates(unique, scheme).where("NOT kept").select("doc_id")
+    )
+    return drop_documents(unique, copies)
 
 
 def minhash_dedup(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from farelake.llm.corpus import SPACED_WORD, columns_of, one_row_per_id, read_table, texts_of
+from farelake.llm.corpus import SPACED_WORD, columns_of, one_row_per_id, read_table, stored_decisions, texts_of
 from farelake.operators.lookup import lookup_join
 from farelake.storage.scratch import materialize
 
@@ -158,7 +158,7 @@ def mixed_documents(docs: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> DataFr
     Of rows that repeat a ``doc_id``, only the one with the longest text is budgeted and used.
     """
     unique = one_row_per_id(docs)
-    uses = materialize(mix_sources(unique, recipe).select("doc_id"))
+    uses = stored_decisions(docs.sparkSession, lambda: mix_sources(unique, recipe).select("doc_id"))
     return lookup_join(unique, uses, "doc_id", "inner").select(columns_of(docs))
 
 

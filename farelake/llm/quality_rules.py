@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm.corpus import read_table, text_columns, texts_of
+from farelake.llm.corpus import read_table, stored_decisions, text_columns, texts_of
 from farelake.llm.counting import by_group, count_floor, count_keys
 from farelake.llm.kneser_ney import KneserNey, estimate_models, pack_ngrams
 from farelake.llm.text_arrays import Texts, bounds_of, look_up, reduce_groups, repeats, slices, words_in_repeats
@@ -192,7 +192,9 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
 def drop_rejected(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_documents` keeps. Rows that share a ``doc_id`` go or stay one by one."""
     key = ["doc_id", "content_hash"]
-    rejected = materialize(judge_documents(docs, rules).where("NOT kept").select(key).distinct())
+    rejected = stored_decisions(
+        docs.sparkSession, lambda: judge_documents(docs, rules).where("NOT kept").select(key).distinct()
+    )
     keyed = docs.where("doc_id IS NOT NULL").select("doc_id", _content_hash(docs), F.struct("*").alias("document"))
     return lookup_join(keyed, rejected, key, "left_anti").select("document.*")
 

@@ -9,7 +9,8 @@ from pyspark import cloudpickle
 import corpus_pipeline
 from farelake.llm.__main__ import JOBS, main
 from farelake.llm.token_shards import TokenShards
-from farelake.storage.scratch import materialize
+from farelake.storage.files import list_names
+from farelake.storage.scratch import materialize, new_folder
 from tests.compare import assert_same_rows
 from tests.llm.corpora import COLUMNS, documents, numbered, prose, replaced, with_odd_rows
 from tests.shuffles import shuffles_of
@@ -83,3 +84,12 @@ def test_of_texts_that_share_an_id_the_longest_is_passed_on(spark, corpus_dir, s
 def test_a_filtering_stage_applies_its_decisions_without_shuffling_the_texts(spark, corpus_dir, name, stage):
     kept = stage(spark, spark.read.parquet(f"{corpus_dir}/documents.parquet"), corpus_dir)
     assert [rows for rows, width in shuffles_of(kept) if width > 100] == []
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
+def test_a_filtering_stage_leaves_only_lists_of_ids_in_the_shared_folder(spark, corpus_dir, name, stage):
+    shared = new_folder(spark).rpartition("/")[0]
+    before = set(list_names(spark, shared))
+    stage(spark, spark.read.parquet(f"{corpus_dir}/documents.parquet"), corpus_dir)
+    left = [spark.read.parquet(f"{shared}/{folder}") for folder in set(list_names(spark, shared)) - before]
+    assert left and all(set(table.columns) <= {"doc_id", "content_hash", "count"} for table in left)
