@@ -5,11 +5,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from farelake.llm.__main__ import JOBS, main
 from farelake.llm.token_shards import TokenShards
-from farelake.storage.files import list_names
+from farelake.storage.files import exists
 from farelake.storage.scratch import materialize, new_folder
 from tests.compare import assert_same_rows
 from tests.llm.corpora import COLUMNS, documents, numbered, prose, replaced, with_odd_rows
@@ -87,9 +88,9 @@ def test_a_filtering_stage_applies_its_decisions_without_shuffling_the_texts(spa
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
-def test_a_filtering_stage_leaves_only_lists_of_ids_in_the_shared_folder(spark, corpus_dir, name, stage):
-    shared = new_folder(spark).rpartition("/")[0]
-    before = set(list_names(spark, shared))
+def test_a_filtering_stage_leaves_only_lists_of_ids_in_the_shared_folder(spark, corpus_dir, monkeypatch, name, stage):
+    paths, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, to: paths.append(to) or write(writer, to))
     stage(spark, spark.read.parquet(f"{corpus_dir}/documents.parquet"), corpus_dir)
-    left = [spark.read.parquet(f"{shared}/{folder}") for folder in set(list_names(spark, shared)) - before]
+    left = [spark.read.parquet(path) for path in paths if exists(spark, path)]
     assert left and all(set(table.columns) <= {"doc_id", "content_hash", "count"} for table in left)
