@@ -71,7 +71,8 @@ class TripModel:
         version = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
         model.save(f"{self._path(warehouse)}/{version}")
         Ledger(warehouse.spark, self._path(warehouse)).record(version)
-        return model
+        # The fitted model's summary holds the session, which cannot be sent to tasks once it has observed a query.
+        return self.load(warehouse)
 
     def load(self, warehouse: Warehouse) -> PipelineModel:
         """The model that was saved last."""
