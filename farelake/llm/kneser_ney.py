@@ -1,116 +1,170 @@
 """Trigram models with interpolated, modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
-Spark derives the counts of all orders, the discounts and the context totals. The result is two sorted
-arrays of hashes, which hold any number of models side by side and are searched a batch at a time.
+Texts come in *groups*. Two groups that differ only in their lowest bit are a *pair*, and each is scored
+by the model of the other. Spark derives the counts of all orders, the discounts and the chance of every
+trigram. The most frequent trigrams go to every task, and the rest are joined.
 
-An n-gram is its token ids packed into one number, ``TOKEN_BITS`` each, the last token lowest.
+A token is a 64-bit hash.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.counting import count_floor
-from farelake.llm.text_arrays import bounds_of, look_up, mix
+from farelake.llm.text_arrays import bounds_of, look_up, slices
 from farelake.operators.lookup import lookup_join
-from farelake.operators.shape import union_all
-from farelake.storage.scratch import materialize
+from farelake.storage.scratch import ddl, materialize
 
 ORDER = 3
-TOKEN_BITS = 20
+TOKENS = ("first", "second", "third")
 
-# The id that stands before the first token of a text, and is predicted after its last.
+# The token that stands before the first one of a text, and is predicted after its last.
 BOUNDARY = 0
 
+_SIDES = (0, 1)
+# A trigram's key is the exclusive or of its group and its tokens, each rotated by so many bits.
+_ROTATIONS = (43, 22, 1)
+# A task sums up its trigrams whenever it holds this many.
+_BUFFERED_TRIGRAMS = 1_500_000
 
-def pack_ngrams(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For texts of ``counts`` tokens each, the n-gram that ends in each token and in each text's end."""
-    ngrams = np.insert(tokens.astype(np.uint64), bounds_of(counts)[1:], BOUNDARY)
-    earlier, firsts = ngrams.copy(), bounds_of(counts + 1)[:-1]
-    for distance in range(1, ORDER):
-        earlier = np.roll(earlier, 1)
-        earlier[firsts] = BOUNDARY
-        ngrams |= earlier << distance * TOKEN_BITS
-    return ngrams
 
-
-def _hashes(groups: np.ndarray, orders: np.ndarray | int, ngrams: np.ndarray) -> np.ndarray:
-    return mix(ngrams | np.uint64(orders) << ORDER * TOKEN_BITS).view(np.int64) + groups
-
-
-def _discount(count: int) -> Column:
+@dataclass(frozen=True)
+class Trigrams:
+    """The group and the three tokens of each trigram as four ``columns``, and how many each text has."""
+
+    columns: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, tokens: np.ndarray, counts: np.ndarray, groups: np.ndarray) -> Trigrams:
+        """For texts of ``counts`` tokens each, the trigram that ends in each token and in each text's end."""
+        columns = [np.insert(tokens.view(np.int64), bounds_of(counts)[1:], BOUNDARY)]
+        for _ in range(1, ORDER):
+            columns.insert(0, np.roll(columns[0], 1))
+            columns[0][bounds_of(counts + 1)[:-1]] = BOUNDARY
+        return cls(np.stack([np.repeat(groups, counts + 1), *columns]), counts + 1)
+
+    def common_costs(self, keys: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """Per text, the cost of its trigrams among the sorted ``keys``, and the keys of its other trigrams."""
+        own, starts = _keys(self.columns), bounds_of(self.counts)[:-1]
+        distinct, which = np.unique(own, return_inverse=True)
+        found = look_up(keys, costs, distinct, np.nan)[which]
+        is_rare = np.isnan(found)
+        bounds = bounds_of(np.add.reduceat(is_rare, starts, dtype=np.int64)).astype(np.int32)
+        return np.add.reduceat(np.where(is_rare, 0, found), starts), pa.ListArray.from_arrays(bounds, own[is_rare])
+
+
+def _keys(columns: np.ndarray) -> np.ndarray:
+    keys, *tokens = columns.view(np.uint64)
+    for token, bits in zip(tokens, _ROTATIONS):
+        keys = keys ^ (token << bits | token >> 64 - bits)
+    return keys.view(np.int64)
+
+
+def _key(group: Column) -> Column:
+    """:func:`_keys` for a row of ``TOKENS``."""
+    key = group
+    for token, bits in zip(TOKENS, _ROTATIONS):
+        key = key.bitwiseXOR(F.shiftleft(token, bits).bitwiseOR(F.shiftrightunsigned(token, 64 - bits)))
+    return key
+
+
+def count_trigrams(texts: DataFrame, trigrams_of: Callable[[pa.RecordBatch], Trigrams]) -> DataFrame:
+    """Rows of ``group``, ``TOKENS`` and ``count``, where the rows of one trigram are still to be added up."""
+    names = ["group", *TOKENS, "count"]
+
+    def summed(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        columns = np.concatenate(parts, axis=1)
+        parts.clear()
+        keys = _keys(columns)
+        order = np.argsort(keys)
+        firsts = np.append(0, np.flatnonzero(np.diff(keys[order])) + 1)
+        distinct = [*columns.take(order[firsts], axis=1), np.diff(firsts, append=len(keys))]
+        yield from pa.table(distinct, names=names).to_batches(max_chunksize=100_000)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for batch in slices(batches):
+            parts.append(trigrams_of(batch).columns)
+            if sum(part.shape[1] for part in parts) >= _BUFFERED_TRIGRAMS:
+                yield from summed(parts)
+        if parts:
+            yield from summed(parts)
+
+    return texts.mapInArrow(count, ddl(dict.fromkeys(names, "bigint")))
+
+
+def _per_side(*templates: str) -> list[Column]:
+    return [F.expr(template.format(side)) for template in templates for side in _SIDES]
+
+
+def _discount(side: int, count: int) -> Column:
     """The discount of ``count``, or half of it where the counts of counts are too few for an estimate."""
-    seen = {times: F.count_if(F.col("count") == times) for times in range(1, 5)}
+    seen = {times: F.count_if(F.col(f"count{side}") == times) for times in range(1, 5)}
     ratio = F.try_divide(seen[1], seen[1] + 2 * seen[2]) * F.try_divide(seen[count + 1], seen[count])
     estimate = count - (count + 1) * ratio
     return F.when((estimate > 0) & (estimate < count), estimate).otherwise(count / 2)
 
 
-def discounted_shares(counts: DataFrame) -> DataFrame:
-    """Per ``group``, ``order`` and n-gram ``key``, its discounted ``share`` of its context.
-
-    Below the highest order, ``count`` is the number of different tokens that precede the n-gram.
-    """
-    levels = [materialize(counts).withColumn("order", F.lit(ORDER))]
-    for order in range(ORDER - 1, 0, -1):
-        suffix = F.col("key").bitwiseAND(2 ** (order * TOKEN_BITS) - 1).alias("key")
-        levels.append(materialize(levels[-1].groupBy("group", suffix).count()).withColumn("order", F.lit(order)))
-    ngrams = union_all(levels).withColumn("context", F.shiftright("key", TOKEN_BITS))
-    discounts = ngrams.groupBy("group", "order").agg(F.array(*map(_discount, (1, 2, 3))).alias("discounts"))
-    totals = ngrams.groupBy("group", "order", "context").agg(F.sum("count").alias("total"))
-    joined = lookup_join(ngrams, materialize(totals.join(discounts, ["group", "order"])), ["group", "order", "context"])
-    share = "(count - discounts[int(least(count, 3)) - 1]) / total AS share"
-    return joined.selectExpr("group", "order", "key", "count", share)
-
-
-def _sorted_by_hash(entries: DataFrame) -> list[np.ndarray]:
-    """Rows of group, order, n-gram and value as two arrays: the sorted hashes and their values."""
+def _interpolated(ngrams: DataFrame, tokens: tuple[str, ...], shorter: DataFrame) -> DataFrame:
+    """``ngrams`` with their chance by each side's model, given that of the n-grams one token ``shorter``."""
+    by_count = [F.array(F.lit(0.0), *(_discount(side, n) for n in (1, 2, 3))).alias(f"off{side}") for side in _SIDES]
+    discounts = materialize(ngrams.groupBy("pair").agg(*by_count))
+    discount = "off{0}[int(least(count{0}, 3))]"
+    context, suffix = ["pair", *tokens[:-1]], ["pair", *tokens[1:]]
+    sums = _per_side("sum(count{0}) AS total{0}", "sum(" + discount + ") AS spare{0}")
+    contexts = materialize(lookup_join(ngrams, discounts, "pair").groupBy(context).agg(*sums))
+    backoffs = materialize(shorter.select(*suffix, *_per_side("chance{0} AS shorter{0}")))
+    joined = lookup_join(lookup_join(lookup_join(ngrams, contexts, context), backoffs, suffix), discounts, "pair")
+    chance = "nvl(try_divide(count{0} - " + discount + " + spare{0} * shorter{0}, total{0}), shorter{0}) AS chance{0}"
+    return joined.select("pair", *tokens, *_per_side("count{0}", chance))
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            group, order, key, value = (column.to_numpy() for column in batch.columns)
-            yield pa.record_batch({"hash": _hashes(group, order, key.view(np.uint64)), "value": value})
 
-    table = entries.mapInArrow(hashed, "hash bigint, value double").orderBy("hash").toArrow()
-    return [column.to_numpy() for column in table.columns]
+def trigram_costs(counts: DataFrame, n_tokens: int | None = None) -> DataFrame:
+    """The ``key`` and ``count`` of each group's trigrams, and their ``cost`` in nats by its pair's other model.
 
-
-@dataclass(frozen=True)
-class KneserNey:
-    """The ``shares`` of the hashed ``ngrams``, and what each of the hashed ``contexts`` leaves to shorter ones."""
-
-    ngrams: np.ndarray
-    shares: np.ndarray
-    contexts: np.ndarray
-    backoffs: np.ndarray
-    n_tokens: int
-
-    def probabilities(self, group: int, ngrams: np.ndarray) -> np.ndarray:
-        """The chance of each n-gram's last token after its others. A group without counts is uniform."""
-        distinct, which = np.unique(ngrams, return_inverse=True)
-        groups, chances = np.array([group], np.int64), np.full(len(distinct), 1 / self.n_tokens)
-        for order in range(1, ORDER + 1):
-            suffixes = distinct & np.uint64(2 ** (order * TOKEN_BITS) - 1)
-            chances *= look_up(self.contexts, self.backoffs, _hashes(groups, order, suffixes >> TOKEN_BITS), 1.0)
-            chances += look_up(self.ngrams, self.shares, _hashes(groups, order, suffixes), 0.0)
-        return chances[which]
-
-
-def estimate_models(counts: DataFrame, n_tokens: int, max_ngrams: int) -> KneserNey:
-    """One model per ``group`` from the ``count`` of each trigram ``key``, over ``n_tokens`` ids.
-
-    All counts enter the estimate. Beyond ``max_ngrams``, the rarest n-grams are not stored, and
-    their shares go to the shorter contexts, so that every distribution still sums to 1.
+    Models are over ``n_tokens`` tokens, by default those of their pair and an unseen one. A group without
+    counts is uniform. Below the highest order, a count is the number of different tokens that precede the n-gram.
     """
-    shares = materialize(discounted_shares(counts))
-    stored = shares.where(F.col("count") >= count_floor(shares, max_ngrams)).drop("count")
-    backoffs = stored.groupBy("group", "order", F.shiftright("key", TOKEN_BITS).alias("context")).agg(
-        (1 - F.sum("share")).alias("backoff")
-    )
-    return KneserNey(*_sorted_by_hash(stored), *_sorted_by_hash(backoffs), n_tokens)
+    paired = counts.groupBy(F.shiftright("group", 1).alias("pair"), *TOKENS)
+    levels = [materialize(paired.agg(*_per_side("sum(if((group & 1) = {0}, count, 0)) AS count{0}")))]
+    for dropped in range(1, ORDER):
+        suffixes = levels[0].groupBy("pair", *TOKENS[dropped:])
+        levels.insert(0, materialize(suffixes.agg(*_per_side("count_if(count{0} > 0) AS count{0}"))))
+    uniform = 1 / (F.lit(n_tokens) if n_tokens else F.col("count") + 1)
+    chances = levels[0].groupBy("pair").count().withColumns({f"chance{side}": uniform for side in _SIDES})
+    for order, ngrams in enumerate(levels, 1):
+        chances = _interpolated(ngrams, TOKENS[-order:], chances)
+    sides = [
+        F.struct(
+            _key(F.shiftleft("pair", 1) + side).alias("key"),
+            F.col(f"count{side}").alias("count"),
+            (-F.ln(f"chance{1 - side}")).alias("cost"),
+        )
+        for side in _SIDES
+    ]
+    return chances.select(F.inline(F.array(*sides))).where("count > 0")
+
+
+def split_costs(costs: DataFrame, max_ngrams: int) -> tuple[Broadcast, DataFrame]:
+    """The sorted keys and the costs of at most ``max_ngrams`` frequent trigrams, and the rows of all others."""
+    costs = materialize(costs)
+    is_common = F.col("count") >= count_floor(costs, max_ngrams)
+    common = costs.where(is_common).select("key", "cost").toArrow().sort_by("key")
+    shared = costs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in common.columns])
+    return shared, costs.where(~is_common).select("key", "cost")
+
+
+def rare_costs(rows: DataFrame, keys: str, rare: DataFrame) -> DataFrame:
+    """Per ``row`` that lists any, the ``rare_cost`` of its ``keys``."""
+    wanted = rows.select("row", F.explode(keys).alias("key"))
+    # Spark sizes exploded rows by the lists they came from, and would broadcast far too many.
+    return wanted.join(rare.hint("merge"), "key").groupBy("row").agg(F.sum("cost").alias("rare_cost"))

@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm.corpus import read_table, stored_decisions, text_columns, texts_of
-from farelake.llm.counting import by_group, count_floor, count_keys
-from farelake.llm.kneser_ney import KneserNey, estimate_models, pack_ngrams
-from farelake.llm.text_arrays import Texts, bounds_of, look_up, reduce_groups, repeats, slices, words_in_repeats
+from farelake.llm.counting import count_floor, count_keys
+from farelake.llm.kneser_ney import Trigrams, count_trigrams, rare_costs, split_costs, trigram_costs
+from farelake.llm.text_arrays import Texts, look_up, mix, reduce_groups, repeats, slices, words_in_repeats
 from farelake.operators.lookup import lookup_join
 from farelake.storage.scratch import ddl, materialize
 
@@ -34,9 +34,9 @@ MAX_VOCABULARY = 500_000
 class QualityRules:
     """The thresholds of :func:`judge_documents`.
 
-    A word is its own token if it makes up ``min_word_share`` of some language. The models together
-    store ``max_ngrams`` at most. A language's band runs from its median perplexity to the power
-    ``lower_band`` to the same to the power ``upper_band``, if it has ``min_documents`` to go by.
+    A word is its own token if it makes up ``min_word_share`` of some language. A language's band runs
+    from its median perplexity to the power ``lower_band`` to the same to the power ``upper_band``, if it
+    has ``min_documents`` to go by. At most ``max_ngrams`` of a model are broadcast, which changes no result.
     """
 
     min_words: int = 50
@@ -83,19 +83,12 @@ class _Reading:
         least = reduce_groups(np.minimum, self.words.window_hashes(self.hashes, 2), self.words.bounds, np.uint64)
         return self.batch["language"].to_numpy() ^ (least & 1).view(np.int64)
 
-    def ngrams(self, vocabulary: np.ndarray) -> np.ndarray:
+    def shape_trigrams(self, vocabulary: np.ndarray) -> Trigrams:
         data, starts, lengths = self.texts.data, self.words.starts, self.words.lengths
         shapes = _STARTS[data[starts]] * 32 + _ENDS[data[starts + lengths - 1]] * 8 + np.searchsorted(_LENGTHS, lengths)
         tokens = look_up(vocabulary, np.arange(len(vocabulary)) + _FIRST_WORD, self.hashes, shapes + _FIRST_SHAPE)
         tokens[np.searchsorted(starts, np.flatnonzero(_IS_SYMBOL[data]), "right") - 1] = _SYMBOL_TOKEN
-        return pack_ngrams(tokens, self.words.counts())
-
-    def perplexities(self, vocabulary: np.ndarray, model: KneserNey) -> np.ndarray:
-        ngrams, counts = self.ngrams(vocabulary), self.words.counts() + 1
-        chances = np.empty(len(ngrams))
-        for half, places in by_group(counts, self.halves()):
-            chances[places] = model.probabilities(half ^ 1, ngrams[places])
-        return np.exp(-np.add.reduceat(np.log(chances), bounds_of(counts)[:-1]) / counts)
+        return Trigrams.of(mix(tokens.astype(np.uint64)), self.words.counts(), self.halves())
 
     def counts(self) -> dict[str, np.ndarray]:
         words, lines, text = self.words, self.texts.lines(), self.batch["text"]
@@ -140,24 +133,21 @@ def measure_documents(docs: DataFrame, rules: QualityRules = QualityRules()) ->
     """Per row, its counts of words, symbols and repeats, and its ``perplexity``. No text is shuffled."""
     rows = texts_of(docs, "lang").select("doc_id", "text", F.xxhash64("lang").alias("language"), _content_hash(docs))
     texts = rows.select("text", "language")
-    share = docs.sparkSession.sparkContext.broadcast
-    vocabulary = share(_vocabulary(texts, rules.min_word_share))
-
-    def trigrams(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        reading = _Reading(batch)
-        return reading.ngrams(vocabulary.value), reading.words.counts() + 1, reading.halves()
-
-    n_tokens = _FIRST_WORD + len(vocabulary.value)
-    arrays = share(vars(estimate_models(count_keys(texts, trigrams), n_tokens, rules.max_ngrams)))
+    vocabulary = docs.sparkSession.sparkContext.broadcast(_vocabulary(texts, rules.min_word_share))
+    shapes = count_trigrams(texts, lambda batch: _Reading(batch).shape_trigrams(vocabulary.value))
+    n_shapes = _FIRST_WORD + len(vocabulary.value)
+    common_shapes, rare_shapes = split_costs(trigram_costs(shapes, n_shapes), rules.max_ngrams)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for reading in map(_Reading, slices(batches)):
-            perplexity = reading.perplexities(vocabulary.value, KneserNey(**arrays.value))
-            keys = {name: reading.batch[name] for name in _KEYS}
-            yield pa.record_batch(keys | reading.counts() | {"perplexity": perplexity})
-
-    columns = dict.fromkeys([*_KEYS, *_COUNTS], "bigint") | {"perplexity": "double"}
-    return rows.mapInArrow(measure, ddl(columns))
+            found = {name: reading.batch[name] for name in _KEYS} | reading.counts()
+            found["cost"], found["others"] = reading.shape_trigrams(vocabulary.value).common_costs(*common_shapes.value)
+            yield pa.record_batch(found)
+
+    columns = dict.fromkeys([*_KEYS, *_COUNTS], "bigint") | {"cost": "double", "others": "array<bigint>"}
+    measured = materialize(rows.mapInArrow(measure, ddl(columns)).withColumn("row", F.monotonically_increasing_id()))
+    joined = measured.join(rare_costs(measured, "others", rare_shapes), "row", "left")
+    return joined.selectExpr(*_KEYS, *_COUNTS, "exp((cost + nvl(rare_cost, 0)) / (n_words + 1)) AS perplexity")
 
 
 def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

@@ -5,8 +5,9 @@ import numpy as np
 import pytest
 
 from farelake.llm.corpus import read_table
-from farelake.llm.kneser_ney import TOKEN_BITS, estimate_models, pack_ngrams
-from farelake.llm.quality_rules import judge_documents, perplexity_rules
+from farelake.llm.kneser_ney import Trigrams, split_costs, trigram_costs
+from farelake.llm.quality_rules import QualityRules, judge_documents, perplexity_rules
+from farelake.llm.text_arrays import mix
 from farelake.storage.scratch import literal_rows
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, named_rows, numbered, prose, sample_rows, spaced_words, with_odd_rows
@@ -40,25 +41,29 @@ def textbook_probability(trigrams, ngram):
     return chance
 
 
-def packed(ngrams):
-    return np.array([a << 2 * TOKEN_BITS | b << TOKEN_BITS | c for a, b, c in ngrams], np.uint64)
+def hashed(group, ngrams):
+    return [(group, *tokens) for tokens in mix(np.array(list(ngrams), np.uint64)).view(np.int64).tolist()]
 
 
-@pytest.mark.parametrize("max_ngrams", [10_000, 150], ids=["whole", "pruned"])
-def test_the_model_is_a_distribution_and_unpruned_that_of_the_textbook(spark, max_ngrams):
+def test_the_model_is_a_distribution_and_that_of_the_textbook(spark):
     tokens = Random(1).choices(range(1, 36), [1 / rank**1.5 for rank in range(1, 36)], k=1500)
     trigrams = Counter(zip([0, 0, *tokens], [0, *tokens], [*tokens, 0]))
-    assert Counter(pack_ngrams(np.array(tokens), np.array([1500])).tolist()) == Counter(packed(trigrams.elements()))
-    rows = [(7, int(key), count) for key, count in zip(packed(trigrams), trigrams.values())] + [(8, 5, 1)]
-    counts = literal_rows(spark, rows, dict.fromkeys(("group", "key", "count"), "bigint"))
-    model = estimate_models(counts, TOKENS, max_ngrams)
-    assert 0 < len(model.ngrams) <= max_ngrams
-    for context in ((1, 1), (2, 5), (0, 0), (39, 1), (39, 39)):
-        ngrams = [(*context, token) for token in range(TOKENS)]
-        chances = model.probabilities(7, packed(ngrams))
-        assert chances.sum() == pytest.approx(1)
-        if max_ngrams > len(trigrams):
-            assert chances.tolist() == pytest.approx([textbook_probability(trigrams, ngram) for ngram in ngrams])
+    read = Trigrams.of(mix(np.array(tokens, np.uint64)), np.array([1500]), np.array([7]))
+    assert Counter(map(tuple, read.columns.T.tolist())) == Counter(hashed(7, trigrams.elements()))
+    ngrams = [(*context, token) for context in ((1, 1), (2, 5), (0, 0), (39, 1), (39, 39)) for token in range(TOKENS)]
+    rows = [(*row, count) for row, count in zip(hashed(7, trigrams), trigrams.values())]
+    rows += [(*row, 1) for row in hashed(6, ngrams) + hashed(8, [(0, 0, 5)])]
+    counts = literal_rows(spark, rows, dict.fromkeys(("group", "first", "second", "third", "count"), "bigint"))
+    common, _ = split_costs(trigram_costs(counts, TOKENS), 10_000)
+    costs, _ = Trigrams(np.array(hashed(6, ngrams)).T, np.ones(len(ngrams), int)).common_costs(*common.value)
+    assert np.exp(-costs).reshape(-1, TOKENS).sum(axis=1) == pytest.approx(1)
+    assert np.exp(-costs).tolist() == pytest.approx([textbook_probability(trigrams, ngram) for ngram in ngrams])
+
+
+def test_perplexities_do_not_depend_on_how_many_ngrams_are_broadcast(spark):
+    small_language = [(1000 + seed, prose(seed), "xx", "src0") for seed in range(25)]
+    docs = documents(spark, numbered([prose(seed) for seed in range(150)]) + small_language)
+    assert_same_rows(judge_documents(docs, QualityRules(max_ngrams=150)), judge_documents(docs))
 
 
 def test_odd_rows_are_counted_as_by_brute_force_and_few_documents_have_no_band(spark):
