@@ -1,8 +1,10 @@
 """Reject documents that are too short, too repetitive, or outside the perplexity band of their language.
 
-The language model sees a language's most common words as themselves and every other word as its
-shape, so it judges how a text is built and not what it is about. Lists, tables and symbol runs are
-far more predictable than prose, and gibberish or a wrong language far less.
+There are two language models. The word model counts every word as itself, however rare, so gibberish
+or a wrong language is far less predictable than prose. To it, a table of real words costs about as much
+as prose does. The shape model therefore judges how a text is built: it sees a language's most common
+words as themselves and every other word as its shape, which makes lists, tables and symbol runs far more
+predictable than prose. A document must pass both.
 
 A model finds whatever it has counted predictable, so each language is counted in two halves, and each
 half is scored by the model of the other. Copies and most near copies fall into the same half.
@@ -16,6 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,7 @@ from farelake.llm.counting import count_floor, count_keys
 from farelake.llm.kneser_ney import Trigrams, count_trigrams, rare_costs, split_costs, trigram_costs
 from farelake.llm.text_arrays import Texts, look_up, mix, reduce_groups, repeats, slices, words_in_repeats
 from farelake.operators.lookup import lookup_join
+from farelake.parallel import run_together
 from farelake.storage.scratch import ddl, materialize
 
 SYMBOLS = b"#*$%&|<>"
@@ -34,9 +38,10 @@ MAX_VOCABULARY = 500_000
 class QualityRules:
     """The thresholds of :func:`judge_documents`.
 
-    A word is its own token if it makes up ``min_word_share`` of some language. A language's band runs
-    from its median perplexity to the power ``lower_band`` to the same to the power ``upper_band``, if it
-    has ``min_documents`` to go by. At most ``max_ngrams`` of a model are broadcast, which changes no result.
+    The shape model keeps the words that make up ``min_word_share`` of some language; the word model keeps
+    all. A language's band runs from its median perplexity to the power ``lower_band`` to the same to the
+    power ``upper_band``, if it has ``min_documents`` to go by. At most ``max_ngrams`` of a model are
+    broadcast, which changes no result.
     """
 
     min_words: int = 50
@@ -83,6 +88,9 @@ class _Reading:
         least = reduce_groups(np.minimum, self.words.window_hashes(self.hashes, 2), self.words.bounds, np.uint64)
         return self.batch["language"].to_numpy() ^ (least & 1).view(np.int64)
 
+    def word_trigrams(self) -> Trigrams:
+        return Trigrams.of(self.hashes, self.words.counts(), self.halves())
+
     def shape_trigrams(self, vocabulary: np.ndarray) -> Trigrams:
         data, starts, lengths = self.texts.data, self.words.starts, self.words.lengths
         shapes = _STARTS[data[starts]] * 32 + _ENDS[data[starts + lengths - 1]] * 8 + np.searchsorted(_LENGTHS, lengths)
@@ -130,24 +138,40 @@ def _content_hash(docs: DataFrame) -> Column:
 
 
 def measure_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Per row, its counts of words, symbols and repeats, and its ``perplexity``. No text is shuffled."""
+    """Per row, its counts of words, symbols and repeats, and both its perplexities. No text is shuffled."""
     rows = texts_of(docs, "lang").select("doc_id", "text", F.xxhash64("lang").alias("language"), _content_hash(docs))
     texts = rows.select("text", "language")
-    vocabulary = docs.sparkSession.sparkContext.broadcast(_vocabulary(texts, rules.min_word_share))
-    shapes = count_trigrams(texts, lambda batch: _Reading(batch).shape_trigrams(vocabulary.value))
-    n_shapes = _FIRST_WORD + len(vocabulary.value)
-    common_shapes, rare_shapes = split_costs(trigram_costs(shapes, n_shapes), rules.max_ngrams)
+    spark = docs.sparkSession
+
+    def shape_model() -> tuple[Broadcast, Broadcast, DataFrame]:
+        kept = spark.sparkContext.broadcast(_vocabulary(texts, rules.min_word_share))
+        counts = count_trigrams(texts, lambda batch: _Reading(batch).shape_trigrams(kept.value))
+        return kept, *split_costs(trigram_costs(counts, _FIRST_WORD + len(kept.value)), rules.max_ngrams)
+
+    def word_model() -> tuple[Broadcast, DataFrame]:
+        counts = count_trigrams(texts, lambda batch: _Reading(batch).word_trigrams())
+        return split_costs(trigram_costs(counts), rules.max_ngrams)
+
+    (vocabulary, shapes, rare_shapes), (words, rare_words) = run_together(spark, [shape_model, word_model])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for reading in map(_Reading, slices(batches)):
             found = {name: reading.batch[name] for name in _KEYS} | reading.counts()
-            found["cost"], found["others"] = reading.shape_trigrams(vocabulary.value).common_costs(*common_shapes.value)
+            found["shape_cost"], found["shapes"] = reading.shape_trigrams(vocabulary.value).common_costs(*shapes.value)
+            found["word_cost"], found["words"] = reading.word_trigrams().common_costs(*words.value)
             yield pa.record_batch(found)
 
-    columns = dict.fromkeys([*_KEYS, *_COUNTS], "bigint") | {"cost": "double", "others": "array<bigint>"}
+    costs = {"shape_cost": "double", "shapes": "array<bigint>", "word_cost": "double", "words": "array<bigint>"}
+    columns = dict.fromkeys([*_KEYS, *_COUNTS], "bigint") | costs
     measured = materialize(rows.mapInArrow(measure, ddl(columns)).withColumn("row", F.monotonically_increasing_id()))
-    joined = measured.join(rare_costs(measured, "others", rare_shapes), "row", "left")
-    return joined.selectExpr(*_KEYS, *_COUNTS, "exp((cost + nvl(rare_cost, 0)) / (n_words + 1)) AS perplexity")
+    joined = measured.join(rare_costs(measured, "shapes", rare_shapes).toDF("row", "rare_shapes"), "row", "left")
+    joined = joined.join(rare_costs(measured, "words", rare_words).toDF("row", "rare_words"), "row", "left")
+    return joined.selectExpr(
+        *_KEYS,
+        *_COUNTS,
+        "exp((shape_cost + nvl(rare_shapes, 0)) / (n_words + 1)) AS perplexity",
+        "exp((word_cost + nvl(rare_words, 0)) / (n_words + 1)) AS word_perplexity",
+    )
 
 
 def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -157,8 +181,9 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     characters among ``SYMBOLS``, ``n_dup_lines`` the lines with a word that equal an earlier line, and
     ``n_repeat_words`` the words in a run of three that occurs twice or more. ``base_failed`` says that
     there are too few words or too many repeated ones. Other documents are kept if their ``perplexity``
-    lies from ``min_perplexity`` to ``max_perplexity``, both included, or if these are null because
-    the language has too few such documents.
+    by the shape model lies from ``min_perplexity`` to ``max_perplexity``, both included, and their
+    ``word_perplexity`` is at most ``max_word_perplexity``, or if these bounds are null because the language
+    has too few such documents. Words have no lower bound, which would reject prose for being quoted elsewhere.
 
     A null or empty text has no words and fails. A null language is a language of its own. Repeated
     rows are each counted and each judged, and ``content_hash`` tells apart those that only share an id.
@@ -166,16 +191,22 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     measured = materialize(measure_documents(docs, rules).withColumn("base_failed", F.expr(failed)))
     # The median counts distinct values. In thousandths, a language has a few thousand however large it is.
-    entropies = measured.where("NOT base_failed").selectExpr("language", "round(1000 * ln(perplexity)) AS entropy")
-    medians = entropies.groupBy("language").agg(F.median("entropy").alias("median"), F.count("*").alias("documents"))
+    medians = measured.where("NOT base_failed").groupBy("language").agg(
+        F.expr("median(round(1000 * ln(perplexity))) AS median"),
+        F.expr("median(round(1000 * ln(word_perplexity))) AS word_median"),
+        F.count("*").alias("documents"),
+    )
     bands = medians.where(F.col("documents") >= rules.min_documents).select(
         "language",
         F.exp(F.col("median") / 1000 * rules.lower_band).alias("min_perplexity"),
         F.exp(F.col("median") / 1000 * rules.upper_band).alias("max_perplexity"),
+        F.exp(F.col("word_median") / 1000 * rules.upper_band).alias("max_word_perplexity"),
     )
-    kept = "NOT base_failed AND nvl(perplexity BETWEEN min_perplexity AND max_perplexity, true) AS kept"
+    in_band = "perplexity BETWEEN min_perplexity AND max_perplexity AND word_perplexity <= max_word_perplexity"
+    kept = f"NOT base_failed AND nvl({in_band}, true) AS kept"
+    by_shape, by_word = ("perplexity", "min_perplexity", "max_perplexity"), ("word_perplexity", "max_word_perplexity")
     return lookup_join(measured, materialize(bands), "language").selectExpr(
-        "doc_id", *_COUNTS, "base_failed", kept, "perplexity", "min_perplexity", "max_perplexity", "content_hash"
+        "doc_id", *_COUNTS, "base_failed", kept, *by_shape, "content_hash", *by_word
     )
 
 

@@ -1,5 +1,6 @@
 from collections import Counter
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -89,6 +90,20 @@ def test_each_band_rejects_its_kind_of_junk_and_copies_of_prose_stay(spark):
     assert [row.kept for row in rows] == [False] * 21 + [True] * 230
 
 
+def test_random_letters_are_rejected_even_if_they_have_the_shapes_of_prose(spark):
+    # The gibberish is made up for the test: prose with random letters for all but its most common words.
+    random, texts = Random(3), [prose(seed) for seed in range(2000)]
+    common = dict(Counter(" ".join(texts).split()).most_common(4))
+
+    def scrambled(word):
+        return "".join(random.choices(ascii_lowercase, k=len(word.rstrip(".")))) + "." * word.endswith(".")
+
+    gibberish = [" ".join(word if word in common else scrambled(word) for word in text.split()) for text in texts[:5]]
+    rows = sorted(judge_documents(documents(spark, numbered(gibberish + texts))).collect())
+    assert [row.kept for row in rows] == [False] * 5 + [True] * 2000
+    assert all(row.word_perplexity > row.max_word_perplexity for row in rows[:5])
+
+
 def test_the_sample_corpus_is_counted_right_and_judged_like_its_labels(spark, sample_dir):
     judged = perplexity_rules(spark, sample_dir)
     expected = [counts_by_brute_force(*row) for row in sample_rows(sample_dir, "documents", "doc_id", "text")]
