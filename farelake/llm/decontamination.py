@@ -20,8 +20,9 @@ from farelake.storage.scratch import materialize
 # Letters with their marks, and digits. Case, punctuation and spacing do not hide a passage.
 WORD = r"[\p{L}\p{M}\p{N}]+"
 
-# Wherever two of 13 words are replaced, one of these fits in between with both under its zeros.
-MASKS = ("11110111", "111101011", "11001001111")
+# Wherever 11 of 13 words agree, or 70% of an item in eight words or more, one of these fits with no
+# replaced word under its ones.
+MASKS = ("1111", "11011", "11101")
 
 
 @dataclass(frozen=True)

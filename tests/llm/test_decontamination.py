@@ -30,6 +30,16 @@ def test_some_mask_survives_any_two_substitutions_in_a_window():
         assert any(ones.isdisjoint(changed) for ones in placed)
 
 
+def test_some_mask_survives_in_any_item_that_mostly_agrees():
+    rule, masks, span = Overlap(), [int(mask, 2) for mask in MASKS], 2 ** max(map(len, MASKS))
+    # By which of the last words agree, the most that can agree without any mask fitting.
+    most = {0: 0}
+    for length in range(1, 501):
+        longer = sorted((equal + bit, (2 * last + bit) % span) for last, equal in most.items() for bit in (0, 1))
+        most = {last: equal for equal, last in longer if all(last & mask != mask for mask in masks)}
+        assert max(most.values()) < max(rule.min_words, round(rule.item_share * length, 6))
+
+
 def test_passages_with_substitutions_are_flagged_exactly_as_by_brute_force(spark):
     random, item = Random(1), words_of(ITEM)
     passages = [" ".join(item[first : first + 15]) for first in random.choices(range(25), k=150)]
@@ -67,6 +77,14 @@ def test_odd_documents_and_items_give_the_same_answer_without_a_broadcast(spark)
     assert_same_rows(decontamination.drop_contaminated(docs, items), docs.where("doc_id > 3"))
 
 
+def test_an_item_with_every_fourth_word_replaced_is_found(spark):
+    items = [ITEM, prose(102, 11)]
+    changed = [replaced(item, range(first, 40, 4)) for item in items for first in range(4)]
+    docs = documents(spark, numbered([f"{prose(1)} {text} {prose(2)}" for text in changed]))
+    flagged = decontamination.flag_contaminated(docs, benchmark(spark, *enumerate(items)))
+    assert_same_rows(flagged.select("doc_id", "n_items"), [(doc_id, 1) for doc_id in range(8)])
+
+
 def test_an_overlap_says_where_it_lies(spark):
     docs = documents(spark, numbered([f"{prose(1, 7)} {replaced(ITEM, [0, 20])}"]))
     [found] = decontamination.benchmark_overlaps(docs, benchmark(spark, (9, ITEM))).collect()
