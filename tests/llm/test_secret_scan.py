@@ -18,7 +18,7 @@ PLAIN_RULES = (("assign", ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("
 
 def report_by_brute_force(doc_id, text):
     spans = sorted(
-        (match.start(group), number, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), number, f"{kind}:{match.start()}:{match.end()}")
         for number, (kind, pattern, group, length) in enumerate(PLAIN_RULES)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= length
@@ -41,6 +41,13 @@ def test_spans_agree_with_plain_matching_on_random_and_odd_texts(spark):
     assert_same_rows(report, {report_by_brute_force(*row) for row in named_rows(rows)})
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark):
+    docs = documents(spark, numbered([f"😀 Token = '{'ab' * 8}'", "password: " + "x" * 11]))
+    found, too_short = sorted(secret_scan.secret_report(docs).collect())
+    assert (found.spans, too_short.spans) == ("assign:2:27,hex:11:27", "")
+    assert found.base_sha256 == hashlib.sha256(b"assign:2:27,hex:11:27").hexdigest()
+
+
 def test_the_sample_corpus_agrees_with_plain_matching(spark, sample_dir):
     expected = [report_by_brute_force(*row) for row in sample_rows(sample_dir, "documents", "doc_id", "text")]
     assert_same_rows(secret_scan.secret_scan(spark, sample_dir).drop("spans"), expected)
