@@ -16,6 +16,7 @@ import re
 import threading
 import uuid
 from collections.abc import Callable, Collection, Mapping
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, field
 from urllib.parse import unquote
 
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.periods import Period
+from farelake.session import held_setting
 from farelake.storage import files
 from farelake.storage.scratch import cached, ddl, new_folder
 
@@ -31,6 +33,9 @@ log = logging.getLogger(__name__)
 Partitions = Collection[str | None]
 Transform = Callable[[DataFrame], DataFrame]
 
+# A task that meets more folders than this sorts the rest of its rows. Stray dates give a monthly file dozens.
+MAX_OPEN_FILES = 100
+
 _WAREHOUSE_MARKER = "_WAREHOUSE"
 _STREAM_FOLDER = "write=stream"
 
@@ -225,6 +230,17 @@ class Table:
             self._publish({_STREAM_FOLDER: [""]})
         return f"{self.path}/{_STREAM_FOLDER}"
 
+    def writing(self) -> AbstractContextManager[None]:
+        """Inside this block, a task keeps a file open per folder and passes each row straight on to it.
+
+        Spark would otherwise hold all rows of the task to sort them by folder. Tables that are shuffled
+        or sorted anyway are left to that.
+        """
+        partitioning = self.spec.partitioning
+        if not partitioning or partitioning.scattered or self.spec.order_by:
+            return nullcontext()
+        return held_setting(self.spark, "spark.sql.maxConcurrentOutputFileWriters", str(MAX_OPEN_FILES))
+
     def record(self, load_id: str) -> Table:
         return self._publish({}, loads=[load_id])
 
@@ -299,7 +315,8 @@ class Table:
         folder = f"{self.path}/{write}"
         self._own.add(folder)
         try:
-            writer.parquet(folder)
+            with self.writing():
+                writer.parquet(folder)
         except Exception:
             self._own.remove([folder])
             # Tasks that are still being cancelled can put files back.
