@@ -58,6 +58,7 @@ class Pace:
         with ExitStack() as cleanup:
             running = []
             for sink in sinks:
+                cleanup.enter_context(sink.table.writing())
                 running.append(sink.start(**trigger))
                 cleanup.callback(running[-1].stop)
             while running:

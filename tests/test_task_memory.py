@@ -4,8 +4,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from farelake.plans.bronze import bronze_trips_load
+from farelake.streaming.trips import stream_bronze_ingest
 from tests.builders import trip, write_sources
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -37,3 +39,15 @@ def sorting(spark, monkeypatch):
 def test_the_bronze_load_sorts_no_trips(spark, year_dir, sorting):
     assert bronze_trips_load(spark, year_dir).count() == 100
     assert sorting == [False, False]
+
+
+def test_a_stream_keeps_a_file_open_per_folder_while_it_runs(spark, year_dir, monkeypatch):
+    limits, wait, before = [], StreamingQuery.awaitTermination, spark.conf.get(OPEN_FILES)
+
+    def watched(query, seconds):
+        limits.append(int(spark.conf.get(OPEN_FILES)))
+        return wait(query, seconds)
+
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", watched)
+    assert stream_bronze_ingest(spark, year_dir).count() == MONTHS
+    assert min(limits) > MONTHS and spark.conf.get(OPEN_FILES) == before
