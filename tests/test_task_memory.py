@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake.plans.bronze import bronze_trips_load
+from farelake.quality.trips import trip_quarantine
 from farelake.streaming.trips import stream_bronze_ingest
 from tests.builders import trip, write_sources
 
@@ -51,3 +52,8 @@ def test_a_stream_keeps_a_file_open_per_folder_while_it_runs(spark, year_dir, mo
     monkeypatch.setattr(StreamingQuery, "awaitTermination", watched)
     assert stream_bronze_ingest(spark, year_dir).count() == MONTHS
     assert min(limits) > MONTHS and spark.conf.get(OPEN_FILES) == before
+
+
+def test_the_quarantine_sorts_no_trips(spark, year_dir, sorting):
+    assert trip_quarantine(spark, year_dir).isEmpty()
+    assert sorting == [False]
