@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import StreamingQuery
 
-from farelake.plans.bronze import bronze_trips_load
+from farelake.plans.bronze import TRIPS, bronze_trips_load
 from farelake.quality.trips import trip_quarantine
+from farelake.sources.folder import SourceFolder
 from farelake.streaming.trips import stream_bronze_ingest
 from tests.builders import trip, write_sources
 
@@ -57,3 +58,8 @@ def test_a_stream_keeps_a_file_open_per_folder_while_it_runs(spark, year_dir, mo
 def test_the_quarantine_sorts_no_trips(spark, year_dir, sorting):
     assert trip_quarantine(spark, year_dir).isEmpty()
     assert sorting == [False]
+
+
+def test_replacing_a_table_sorts_no_trips(spark, warehouse, year_dir, sorting):
+    assert warehouse[TRIPS].replace(SourceFolder(spark, year_dir).trips()).read().count() == 100 * MONTHS
+    assert sorting == [False]
