@@ -4,12 +4,14 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from farelake.operators import dedup
 from farelake.plans.bronze import TRIPS, bronze_trips_load
 from farelake.quality.trips import trip_quarantine
 from farelake.sources.folder import SourceFolder
-from farelake.streaming.trips import stream_bronze_ingest
+from farelake.streaming.trips import DISTINCT_TRIPS, stream_bronze_ingest
 from tests.builders import trip, write_sources
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -63,3 +65,11 @@ def test_the_quarantine_sorts_no_trips(spark, year_dir, sorting):
 def test_replacing_a_table_sorts_no_trips(spark, warehouse, year_dir, sorting):
     assert warehouse[TRIPS].replace(SourceFolder(spark, year_dir).trips()).read().count() == 100 * MONTHS
     assert sorting == [False]
+
+
+def test_new_trips_are_compared_in_tasks_of_a_fixed_size(spark, warehouse, year_dir, monkeypatch):
+    monkeypatch.setattr(dedup, "TASK_ROWS", 40)
+    trips = SourceFolder(spark, year_dir).trips()
+    unseen = dedup.unseen_rows(warehouse[DISTINCT_TRIPS], trips.union(trips))
+    sizes = [size for _, size in unseen.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    assert sum(sizes) == 100 * MONTHS and max(sizes) <= 40
