@@ -11,6 +11,7 @@ from farelake.operators import dedup
 from farelake.plans.bronze import TRIPS, bronze_trips_load
 from farelake.quality.trips import trip_quarantine
 from farelake.sources.folder import SourceFolder
+from farelake.sources.landing import land_trip_files_once
 from farelake.streaming.trips import DISTINCT_TRIPS, stream_bronze_ingest
 from tests.builders import trip, write_sources
 
@@ -73,3 +74,8 @@ def test_new_trips_are_compared_in_tasks_of_a_fixed_size(spark, warehouse, year_
     unseen = dedup.unseen_rows(warehouse[DISTINCT_TRIPS], trips.union(trips))
     sizes = [size for _, size in unseen.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
     assert sum(sizes) == 100 * MONTHS and max(sizes) <= 40
+
+
+def test_landing_sorts_no_trips(spark, year_dir, sorting):
+    assert land_trip_files_once(spark, year_dir).count() == MONTHS
+    assert sorting == [False, False]
