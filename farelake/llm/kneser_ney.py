@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.counting import count_floor
-from farelake.llm.text_arrays import bounds_of, look_up, slices
+from farelake.llm.text_arrays import SMALL_SLICE_BYTES, bounds_of, look_up, mix, slices, sort_order
 from farelake.operators.lookup import lookup_join
 from farelake.storage.scratch import ddl, materialize
 
@@ -84,15 +84,14 @@ def count_trigrams(texts: DataFrame, trigrams_of: Callable[[pa.RecordBatch], Tri
     def summed(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         columns = np.concatenate(parts, axis=1)
         parts.clear()
-        keys = _keys(columns)
-        order = np.argsort(keys)
-        firsts = np.append(0, np.flatnonzero(np.diff(keys[order])) + 1)
+        order, keys = sort_order(mix(_keys(columns).view(np.uint64)))
+        firsts = np.append(0, np.flatnonzero(np.diff(keys)) + 1)
         distinct = [*columns.take(order[firsts], axis=1), np.diff(firsts, append=len(keys))]
         yield from pa.table(distinct, names=names).to_batches(max_chunksize=100_000)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
-        for batch in slices(batches):
+        for batch in slices(batches, SMALL_SLICE_BYTES):
             parts.append(trigrams_of(batch).columns)
             if sum(part.shape[1] for part in parts) >= _BUFFERED_TRIGRAMS:
                 yield from summed(parts)
@@ -102,30 +101,35 @@ def count_trigrams(texts: DataFrame, trigrams_of: Callable[[pa.RecordBatch], Tri
     return texts.mapInArrow(count, ddl(dict.fromkeys(names, "bigint")))
 
 
-def _per_side(*templates: str) -> list[Column]:
+def per_side(*templates: str) -> list[Column]:
     return [F.expr(template.format(side)) for template in templates for side in _SIDES]
 
 
-def _discount(side: int, count: int) -> Column:
+def _discount(side: int, count: int, ngrams: Column) -> Column:
     """The discount of ``count``, or half of it where the counts of counts are too few for an estimate."""
-    seen = {times: F.count_if(F.col(f"count{side}") == times) for times in range(1, 5)}
+    seen = {times: F.sum(F.when(F.col(f"count{side}") == times, ngrams).otherwise(0)) for times in range(1, 5)}
     ratio = F.try_divide(seen[1], seen[1] + 2 * seen[2]) * F.try_divide(seen[count + 1], seen[count])
     estimate = count - (count + 1) * ratio
     return F.when((estimate > 0) & (estimate < count), estimate).otherwise(count / 2)
 
 
+def discounts(ngrams: Column) -> list[Column]:
+    """Per side, the aggregate ``off``: the discounts of the counts 0 to 3, where a row stands for ``ngrams``."""
+    by_side = {side: [_discount(side, count, ngrams) for count in (1, 2, 3)] for side in _SIDES}
+    return [F.array(F.lit(0.0), *by_count).alias(f"off{side}") for side, by_count in by_side.items()]
+
+
 def _interpolated(ngrams: DataFrame, tokens: tuple[str, ...], shorter: DataFrame) -> DataFrame:
     """``ngrams`` with their chance by each side's model, given that of the n-grams one token ``shorter``."""
-    by_count = [F.array(F.lit(0.0), *(_discount(side, n) for n in (1, 2, 3))).alias(f"off{side}") for side in _SIDES]
-    discounts = materialize(ngrams.groupBy("pair").agg(*by_count))
+    by_pair = materialize(ngrams.groupBy("pair").agg(*discounts(F.lit(1))))
     discount = "off{0}[int(least(count{0}, 3))]"
     context, suffix = ["pair", *tokens[:-1]], ["pair", *tokens[1:]]
-    sums = _per_side("sum(count{0}) AS total{0}", "sum(" + discount + ") AS spare{0}")
-    contexts = materialize(lookup_join(ngrams, discounts, "pair").groupBy(context).agg(*sums))
-    backoffs = materialize(shorter.select(*suffix, *_per_side("chance{0} AS shorter{0}")))
-    joined = lookup_join(lookup_join(lookup_join(ngrams, contexts, context), backoffs, suffix), discounts, "pair")
+    sums = per_side("sum(count{0}) AS total{0}", "sum(" + discount + ") AS spare{0}")
+    contexts = materialize(lookup_join(ngrams, by_pair, "pair").groupBy(context).agg(*sums))
+    backoffs = materialize(shorter.select(*suffix, *per_side("chance{0} AS shorter{0}")))
+    joined = lookup_join(lookup_join(lookup_join(ngrams, contexts, context), backoffs, suffix), by_pair, "pair")
     chance = "nvl(try_divide(count{0} - " + discount + " + spare{0} * shorter{0}, total{0}), shorter{0}) AS chance{0}"
-    return joined.select("pair", *tokens, *_per_side("count{0}", chance))
+    return joined.select("pair", *tokens, *per_side("count{0}", chance))
 
 
 def trigram_costs(counts: DataFrame, n_tokens: int | None = None) -> DataFrame:
@@ -135,10 +139,10 @@ def trigram_costs(counts: DataFrame, n_tokens: int | None = None) -> DataFrame:
     counts is uniform. Below the highest order, a count is the number of different tokens that precede the n-gram.
     """
     paired = counts.groupBy(F.shiftright("group", 1).alias("pair"), *TOKENS)
-    levels = [materialize(paired.agg(*_per_side("sum(if((group & 1) = {0}, count, 0)) AS count{0}")))]
+    levels = [materialize(paired.agg(*per_side("sum(if((group & 1) = {0}, count, 0)) AS count{0}")))]
     for dropped in range(1, ORDER):
         suffixes = levels[0].groupBy("pair", *TOKENS[dropped:])
-        levels.insert(0, materialize(suffixes.agg(*_per_side("count_if(count{0} > 0) AS count{0}"))))
+        levels.insert(0, materialize(suffixes.agg(*per_side("count_if(count{0} > 0) AS count{0}"))))
     uniform = 1 / (F.lit(n_tokens) if n_tokens else F.col("count") + 1)
     chances = levels[0].groupBy("pair").count().withColumns({f"chance{side}": uniform for side in _SIDES})
     for order, ngrams in enumerate(levels, 1):

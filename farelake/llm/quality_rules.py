@@ -23,12 +23,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm.corpus import read_table, stored_decisions, text_columns, texts_of
-from farelake.llm.counting import count_floor, count_keys
+from farelake.llm.counting import count_floor, frequent_keys, reaching_share
 from farelake.llm.kneser_ney import Trigrams, count_trigrams, rare_costs, split_costs, trigram_costs
 from farelake.llm.text_arrays import Texts, look_up, mix, reduce_groups, repeats, slices, words_in_repeats
+from farelake.llm.trigram_shards import Layout, busy_count
+from farelake.llm.word_model import mean_costs
 from farelake.operators.lookup import lookup_join
-from farelake.parallel import run_together
-from farelake.storage.scratch import ddl, materialize
+from farelake.storage.scratch import ddl, materialize, releasing_shuffles
 
 SYMBOLS = b"#*$%&|<>"
 MAX_VOCABULARY = 500_000
@@ -65,7 +66,7 @@ def _byte_classes(*classes: bytes) -> np.ndarray:
 _IS_SYMBOL = _byte_classes(SYMBOLS).view(bool)
 _STARTS = _byte_classes(bytes(range(65, 91)), b"0123456789", b"\"'([{-+=/\\_~^`@")
 _ENDS = _byte_classes(b".", b",;:", b"!?")
-_LENGTHS = np.array([2, 4, 6, 8, 11, 15, 30])
+_LENGTHS = np.searchsorted([2, 4, 6, 8, 11, 15, 30], np.arange(32))
 _SYMBOL_TOKEN = 1
 _FIRST_SHAPE = 2
 _FIRST_WORD = _FIRST_SHAPE + 4 * 4 * 8
@@ -88,13 +89,16 @@ class _Reading:
         least = reduce_groups(np.minimum, self.words.window_hashes(self.hashes, 2), self.words.bounds, np.uint64)
         return self.batch["language"].to_numpy() ^ (least & 1).view(np.int64)
 
-    def word_trigrams(self) -> Trigrams:
-        return Trigrams.of(self.hashes, self.words.counts(), self.halves())
-
     def shape_trigrams(self, vocabulary: np.ndarray) -> Trigrams:
         data, starts, lengths = self.texts.data, self.words.starts, self.words.lengths
-        shapes = _STARTS[data[starts]] * 32 + _ENDS[data[starts + lengths - 1]] * 8 + np.searchsorted(_LENGTHS, lengths)
-        tokens = look_up(vocabulary, np.arange(len(vocabulary)) + _FIRST_WORD, self.hashes, shapes + _FIRST_SHAPE)
+        edges = _STARTS[data[starts]] * 32 + _ENDS[data[starts + lengths - 1]] * 8
+        tokens = edges + _LENGTHS.take(lengths, mode="clip") + _FIRST_SHAPE
+        # Most words are ruled out by 16 bits of their hash, which spares the search.
+        occurs = np.zeros(2**16, bool)
+        occurs[vocabulary.astype(np.uint16)] = True
+        likely = np.flatnonzero(occurs[self.hashes.astype(np.uint16)])
+        numbers = np.arange(len(vocabulary)) + _FIRST_WORD
+        tokens[likely] = look_up(vocabulary, numbers, self.hashes[likely], tokens[likely])
         tokens[np.searchsorted(starts, np.flatnonzero(_IS_SYMBOL[data]), "right") - 1] = _SYMBOL_TOKEN
         return Trigrams.of(mix(tokens.astype(np.uint64)), self.words.counts(), self.halves())
 
@@ -112,20 +116,17 @@ class _Reading:
         }
 
 
-def _vocabulary(texts: DataFrame, min_share: float) -> np.ndarray:
+def _hashed_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    reading = _Reading(batch)
+    return reading.hashes, reading.words.counts(), reading.halves()
+
+
+def _vocabulary(word_counts: DataFrame, min_share: float) -> np.ndarray:
     """The sorted hashes of the words that reach ``min_share`` in both halves of some language.
 
     The words of one much-copied text are common in one half only, and the other half's model would not know them.
     """
-
-    def hashed_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        reading = _Reading(batch)
-        return reading.hashes, reading.words.counts(), reading.halves()
-
-    counts = materialize(count_keys(texts, hashed_words))
-    totals = materialize(counts.groupBy("group").agg(F.sum("count").alias("total")))
-    frequent = lookup_join(counts, totals, "group").where(F.col("count") >= F.col("total") * min_share)
-    by_language = frequent.groupBy(F.shiftright("group", 1), "key")
+    by_language = reaching_share(word_counts, min_share).groupBy(F.shiftright("group", 1), "key")
     words = by_language.agg(F.sum("count").alias("count"), F.count("*").alias("halves"))
     common = materialize(words.where("halves = 2").select("key", "count"))
     chosen = common.where(F.col("count") >= count_floor(common, MAX_VOCABULARY))
@@ -143,34 +144,31 @@ def measure_documents(docs: DataFrame, rules: QualityRules = QualityRules()) ->
     texts = rows.select("text", "language")
     spark = docs.sparkSession
 
-    def shape_model() -> tuple[Broadcast, Broadcast, DataFrame]:
-        kept = spark.sparkContext.broadcast(_vocabulary(texts, rules.min_word_share))
-        counts = count_trigrams(texts, lambda batch: _Reading(batch).shape_trigrams(kept.value))
-        return kept, *split_costs(trigram_costs(counts, _FIRST_WORD + len(kept.value)), rules.max_ngrams)
-
-    def word_model() -> tuple[Broadcast, DataFrame]:
-        counts = count_trigrams(texts, lambda batch: _Reading(batch).word_trigrams())
-        return split_costs(trigram_costs(counts), rules.max_ngrams)
+    def word_model() -> DataFrame:
+        return mean_costs(rows.drop("doc_id"), "content_hash", _hashed_words, Layout.of(word_counts), rules.max_ngrams)
 
-    (vocabulary, shapes, rare_shapes), (words, rare_words) = run_together(spark, [shape_model, word_model])
+    # The models take turns, so that their shuffles are never on disk together.
+    with releasing_shuffles(spark):
+        word_counts = frequent_keys(texts, _hashed_words, rules.min_word_share, tolerance=busy_count() // 2)
+        word_costs = stored_decisions(spark, word_model)
+        vocabulary = spark.sparkContext.broadcast(_vocabulary(word_counts, rules.min_word_share))
+        counts = count_trigrams(texts, lambda batch: _Reading(batch).shape_trigrams(vocabulary.value))
+        shapes, rare_shapes = split_costs(trigram_costs(counts, _FIRST_WORD + len(vocabulary.value)), rules.max_ngrams)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for reading in map(_Reading, slices(batches)):
             found = {name: reading.batch[name] for name in _KEYS} | reading.counts()
             found["shape_cost"], found["shapes"] = reading.shape_trigrams(vocabulary.value).common_costs(*shapes.value)
-            found["word_cost"], found["words"] = reading.word_trigrams().common_costs(*words.value)
             yield pa.record_batch(found)
 
-    costs = {"shape_cost": "double", "shapes": "array<bigint>", "word_cost": "double", "words": "array<bigint>"}
-    columns = dict.fromkeys([*_KEYS, *_COUNTS], "bigint") | costs
+    columns = dict.fromkeys([*_KEYS, *_COUNTS], "bigint") | {"shape_cost": "double", "shapes": "array<bigint>"}
     measured = materialize(rows.mapInArrow(measure, ddl(columns)).withColumn("row", F.monotonically_increasing_id()))
-    joined = measured.join(rare_costs(measured, "shapes", rare_shapes).toDF("row", "rare_shapes"), "row", "left")
-    joined = joined.join(rare_costs(measured, "words", rare_words).toDF("row", "rare_words"), "row", "left")
-    return joined.selectExpr(
+    joined = measured.join(rare_costs(measured, "shapes", rare_shapes), "row", "left")
+    return lookup_join(joined, word_costs, "content_hash").selectExpr(
         *_KEYS,
         *_COUNTS,
-        "exp((shape_cost + nvl(rare_shapes, 0)) / (n_words + 1)) AS perplexity",
-        "exp((word_cost + nvl(rare_words, 0)) / (n_words + 1)) AS word_perplexity",
+        "exp((shape_cost + nvl(rare_cost, 0)) / (n_words + 1)) AS perplexity",
+        "exp(mean_cost) AS word_perplexity",
     )
 
 

@@ -3,15 +3,18 @@ from random import Random
 from string import ascii_lowercase
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from farelake.llm import trigram_shards
 from farelake.llm.corpus import read_table
 from farelake.llm.kneser_ney import Trigrams, split_costs, trigram_costs
-from farelake.llm.quality_rules import QualityRules, judge_documents, perplexity_rules
+from farelake.llm.quality_rules import QualityRules, _hashed_words, judge_documents, measure_documents, perplexity_rules
 from farelake.llm.text_arrays import mix
 from farelake.storage.scratch import literal_rows
 from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, named_rows, numbered, prose, sample_rows, spaced_words, with_odd_rows
+from tests.shuffles import peak_shuffle_files
 
 BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 TOKENS = 40
@@ -26,11 +29,11 @@ def counts_by_brute_force(doc_id, text):
     return doc_id, len(words), *counts, len(words) < 50 or 2 * repeated > len(words)
 
 
-def textbook_probability(trigrams, ngram):
+def textbook_probability(trigrams, ngram, n_tokens=TOKENS):
     counts = {3: trigrams}
     for order in (2, 1):
         counts[order] = Counter(longer[1:] for longer in counts[order + 1])
-    chance = 1 / TOKENS
+    chance = 1 / n_tokens
     for order in (1, 2, 3):
         n = Counter(counts[order].values())
         estimates = {k: n[k] and k - (k + 1) * n[1] / (n[1] + 2 * n[2] or 1) * n[k + 1] / n[k] for k in (1, 2, 3)}
@@ -67,6 +70,32 @@ def test_perplexities_do_not_depend_on_how_many_ngrams_are_broadcast(spark):
     assert_same_rows(judge_documents(docs, QualityRules(max_ngrams=150)), judge_documents(docs))
 
 
+def test_word_perplexities_are_those_of_the_textbook_in_many_waves_shards_and_lanes(spark, monkeypatch):
+    monkeypatch.setattr(trigram_shards, "SHARD_TOKENS", 40)
+    monkeypatch.setattr(trigram_shards, "WAVE_TOKENS", 200)
+    random, words = Random(4), [f"w{rank}" for rank in range(1, 90)]
+    texts = [" ".join(random.choices(words, [1 / rank for rank in range(1, 90)], k=length)) for length in range(36)]
+    texts += [texts[9], ""]
+    *_, halves = _hashed_words(pa.record_batch({"text": texts, "language": [0] * len(texts)}))
+    trigrams = [list(zip([0, 0, *text], [0, *text], [*text, 0])) for text in map(str.split, texts)]
+    others = [Counter(ngram for own, half in zip(trigrams, halves) if half != side for ngram in own) for side in (0, 1)]
+    n_tokens = len(set(" ".join(texts).split())) + 2
+    expected = [
+        np.exp(-np.log([textbook_probability(others[half], ngram, n_tokens) for ngram in own]).mean())
+        for own, half in zip(trigrams, halves)
+    ]
+    docs = documents(spark, numbered(texts) + [(100, texts[30], None, "src0")])
+    measured = sorted(measure_documents(docs, QualityRules(max_ngrams=10)).where("doc_id < 100").collect())
+    assert [row.word_perplexity for row in measured] == pytest.approx(expected, rel=1e-9)
+
+
+def test_the_shuffle_files_on_disk_stay_smaller_than_the_texts(spark, monkeypatch):
+    monkeypatch.setattr(trigram_shards, "WAVE_TOKENS", 1000)
+    texts = [prose(seed, 1000) for seed in range(1000)]
+    docs = documents(spark, numbered(texts))
+    assert 0 < peak_shuffle_files(spark, lambda: measure_documents(docs)) < len("".join(texts).encode())
+
+
 def test_odd_rows_are_counted_as_by_brute_force_and_few_documents_have_no_band(spark):
     distinct = [f"w{number}" for number in range(75)]
     borderline = [distinct[:49], distinct[:50], distinct + distinct[:25], distinct[:74] + distinct[:26]]

@@ -1,5 +1,9 @@
 """What a query really moves between tasks."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
+from pathlib import Path
+
 
 def shuffles_of(rows):
     """Run ``rows``, and give the rows and the bytes per row of each shuffle."""
@@ -13,3 +17,20 @@ def shuffles_of(rows):
         if name == "AdaptiveSparkPlan":
             nodes.append(node.executedPlan())
         nodes += [node.plan()] if name.endswith("QueryStage") else map(children.apply, range(children.size()))
+
+
+def peak_shuffle_files(spark, action):
+    """Run ``action``, and give the most bytes that its shuffle files took on disk at one time."""
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def listed():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier, peak = listed(), 0
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(action)
+        while wait([running], timeout=0.1).not_done:
+            with suppress(FileNotFoundError):
+                peak = max(peak, sum(path.stat().st_size for path in listed() - earlier))
+    running.result()
+    return peak
