@@ -12,17 +12,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm.corpus import read_table
 from farelake.llm.quality_views import WIDTHS, document_views, feature_matrix
 from farelake.operators.lookup import lookup_join
-from farelake.storage.scratch import materialize
+from farelake.operators.shape import union_all
+from farelake.storage.scratch import ddl, materialize, releasing_scratch
 
 _TEACHERS = {"content": "metadata", "metadata": "content"}
 _PENALTIES = {"content": 0.1, "metadata": 2.0}
 _FOLDS = 3
+# The features of so many documents fit a processor's cache.
+_SCORED_AT_ONCE = 1000
 
 
 @dataclass(frozen=True)
@@ -80,23 +84,30 @@ def _fit_view(view: str, examples: pa.Table, held_out_fold: int | None = None) -
     return fit_logistic(feature_matrix(examples, view), examples["label"].to_numpy(), weights, _PENALTIES[view])
 
 
-def _with_log_odds(views: DataFrame, models: dict[str, np.ndarray]) -> DataFrame:
+def _scored(views: DataFrame, models: dict[str, np.ndarray]) -> DataFrame:
+    """The ``row``, the ``doc_id`` and the log odds by each model, without the features."""
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for view, coefficients in models.items():
-                odds = pa.array(_log_odds(feature_matrix(batch, view), coefficients))
-                batch = batch.append_column(f"{view}_odds", odds)
-            yield batch
+            for first in range(0, len(batch), _SCORED_AT_ONCE):
+                rows = batch.slice(first, _SCORED_AT_ONCE)
+                odds = {f"{view}_odds": _log_odds(feature_matrix(rows, view), models[view]) for view in models}
+                yield pa.record_batch({"row": rows["row"], "doc_id": rows["doc_id"]} | odds)
 
-    return views.mapInArrow(score, views.withColumns({f"{view}_odds": F.lit(0.0) for view in models}).schema)
+    columns = {"row": "bigint", "doc_id": "bigint"} | {f"{view}_odds": "double" for view in models}
+    return views.select("row", "doc_id", *models).mapInArrow(score, ddl(columns))
 
 
-def _draw(rows: DataFrame, share: Column | float, size: int, seed: int) -> pa.Table:
+def _draw(rows: DataFrame, share: Column | float, size: int, seed: int) -> DataFrame:
     """The rows whose hash falls into ``share``, for a fit: about ``size`` of them, and never more than twice that."""
     drawn = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / 2.0**53)
-    examples = drawn.where(F.col("draw") < share).orderBy("draw").limit(2 * size)
-    typed = examples.selectExpr(*WIDTHS, "int(label) AS label", "double(weight) AS weight", "int(fold) AS fold")
-    return typed.toArrow()
+    chosen = drawn.where(F.col("draw") < share).orderBy("draw").limit(2 * size)
+    return chosen.selectExpr("row", "draw", "int(label) AS label", "double(weight) AS weight", "int(fold) AS fold")
+
+
+def _examples(views: DataFrame, drawn: DataFrame) -> pa.Table:
+    """The ``drawn`` rows with their features."""
+    return views.select("row", *WIDTHS).join(F.broadcast(drawn), "row").toArrow().sort_by("draw")
 
 
 def _pseudo_labels(
@@ -105,16 +116,19 @@ def _pseudo_labels(
     """Per view, documents that the other one is sure of, with the classes in their real proportions if it can."""
     margin = float(np.log(plan.confidence / (1 - plan.confidence)))
     verdicts = {view: F.expr(f"IF(abs({view}_odds) >= {margin}, int({view}_odds > 0), NULL)") for view in models}
-    scored = _with_log_odds(unlabelled, models).withColumns({"weight": F.lit(plan.pseudo_weight), "fold": F.lit(-1)})
+    scored = materialize(_scored(unlabelled, models))
+    scored = scored.withColumns({"weight": F.lit(plan.pseudo_weight), "fold": F.lit(-1)})
     sure = scored.agg(
         *(F.array(*(F.count_if(verdicts[view] == label) for label in (0, 1))).alias(view) for view in models)
     ).first()
-    lessons = {}
+    draws = []
     for view, teacher in _TEACHERS.items():
         shares = plan.pseudo_labels * np.array([1 - good_share, good_share]) / np.maximum(sure[teacher], 1)
         taught = scored.withColumn("label", verdicts[teacher])
-        lessons[view] = _draw(taught, F.get(F.lit(shares.tolist()), F.col("label")), plan.pseudo_labels, turn)
-    return lessons
+        drawn = _draw(taught, F.get(F.lit(shares.tolist()), F.col("label")), plan.pseudo_labels, turn)
+        draws.append(drawn.withColumn("pupil", F.lit(view)))
+    lessons = _examples(unlabelled, union_all(draws))
+    return {view: lessons.filter(pc.equal(lessons["pupil"], view)).drop_columns("pupil") for view in _TEACHERS}
 
 
 def _unseen_log_odds(view: str, examples: pa.Table, labelled: pa.Table) -> np.ndarray:
@@ -136,16 +150,18 @@ def classify_quality(docs: DataFrame, labels: DataFrame, plan: CoTraining = CoTr
     ``score`` is one half and all documents are kept.
     """
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    views = materialize(lookup_join(document_views(docs), materialize(known.where("label IN (0, 1)")), "doc_id"))
+    views = lookup_join(document_views(docs), materialize(known.where("label IN (0, 1)")), "doc_id")
+    views = materialize(views.withColumn("row", F.monotonically_increasing_id()))
     unlabelled = views.where("label IS NULL")
     real = views.where("label IS NOT NULL").selectExpr("*", "1 AS weight", f"pmod(hash(doc_id), {_FOLDS}) AS fold")
-    labelled = _draw(real, plan.max_labelled / max(real.count(), 1), plan.max_labelled, seed=0)
+    labelled = _examples(real, _draw(real, plan.max_labelled / max(real.count(), 1), plan.max_labelled, seed=0))
     truth, once = labelled["label"].to_numpy(), np.ones(len(labelled))
 
     examples = dict.fromkeys(WIDTHS, labelled)
     models = {view: _fit_view(view, labelled) for view in WIDTHS}
     for turn in range(1, plan.rounds + 1):
-        lessons = _pseudo_labels(unlabelled, models, (truth.sum() + 1) / (len(truth) + 2), plan, turn)
+        with releasing_scratch(docs.sparkSession):
+            lessons = _pseudo_labels(unlabelled, models, (truth.sum() + 1) / (len(truth) + 2), plan, turn)
         for view, taught in lessons.items():
             examples[view] = pa.concat_tables([examples[view], taught], promote_options="default")
             models[view] = _fit_view(view, examples[view])
@@ -158,7 +174,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, plan: CoTraining = CoTr
     odds = {f"{view}_score": _linear(scales[view], F.col(f"{view}_odds")) for view in WIDTHS}
     odds = {"score": _linear(blend, *odds.values())} | odds
     chances = [(1 / (1 + F.exp(-value))).alias(name) for name, value in odds.items()]
-    return _with_log_odds(views, models).select("doc_id", *chances).withColumn("kept", F.col("score") >= plan.min_score)
+    return _scored(views, models).select("doc_id", *chances).withColumn("kept", F.col("score") >= plan.min_score)
 
 
 def cotrained_quality(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from farelake.llm import cotraining
 from farelake.llm.corpus import read_table
 from farelake.llm.cotraining import CoTraining, classify_quality, fit_logistic
 from farelake.storage.scratch import literal_rows
@@ -39,6 +41,20 @@ def test_metadata_teaches_the_content_view_a_kind_of_junk_that_no_label_shows(sp
     assert taught < 0.5 < alone
 
 
+def test_a_round_scores_each_unlabelled_document_once(spark, monkeypatch):
+    scored, features_of = spark.sparkContext.accumulator(0), cotraining.feature_matrix
+
+    def counted(rows, view):
+        if view == "content" and TaskContext.get():
+            scored.add(len(rows))
+        return features_of(rows, view)
+
+    monkeypatch.setattr(cotraining, "feature_matrix", counted)
+    docs = documents(spark, [(doc_id, prose(doc_id), "en", "a") for doc_id in range(30)])
+    assert len(classify_quality(docs, labels(spark, (0, 1), (1, 0)), CoTraining(rounds=2)).collect()) == 30
+    assert scored.value == 2 * 28 + 30
+
+
 def test_odd_rows_and_labels_all_get_a_score(spark):
     rows = with_odd_rows([prose(1), prose(2)])
     url = F.expr("elt(int(doc_id % 3) + 1, 'http://a.example/b', ':::', NULL)")
