@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.counting import count_floor
-from farelake.llm.text_arrays import SMALL_SLICE_BYTES, bounds_of, look_up, mix, slices, sort_order
+from farelake.llm.text_arrays import SMALL_SLICE_BYTES, bounds_of, look_up, mix, run_starts, slices, sort_order
+from farelake.llm.trigram_blocks import BLOCKS, TEXT, Codebook, parcel
 from farelake.operators.lookup import lookup_join
 from farelake.storage.scratch import ddl, materialize
 
@@ -55,8 +56,10 @@ class Trigrams:
     def common_costs(self, keys: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, pa.Array]:
         """Per text, the cost of its trigrams among the sorted ``keys``, and the keys of its other trigrams."""
         own, starts = _keys(self.columns), bounds_of(self.counts)[:-1]
-        distinct, which = np.unique(own, return_inverse=True)
-        found = look_up(keys, costs, distinct, np.nan)[which]
+        order, ordered = sort_order(own.view(np.uint64))
+        firsts, found = np.flatnonzero(run_starts(ordered)), np.empty(len(own))
+        distinct = look_up(keys, costs, ordered[firsts].view(np.int64), np.nan)
+        found[order] = np.repeat(distinct, np.diff(firsts, append=len(own)))
         is_rare = np.isnan(found)
         bounds = bounds_of(np.add.reduceat(is_rare, starts, dtype=np.int64)).astype(np.int32)
         return np.add.reduceat(np.where(is_rare, 0, found), starts), pa.ListArray.from_arrays(bounds, own[is_rare])
@@ -77,28 +80,45 @@ def _key(group: Column) -> Column:
     return key
 
 
-def count_trigrams(texts: DataFrame, trigrams_of: Callable[[pa.RecordBatch], Trigrams]) -> DataFrame:
-    """Rows of ``group``, ``TOKENS`` and ``count``, where the rows of one trigram are still to be added up."""
+def _equal_runs(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order in which equal trigrams follow each other, where each run of them starts, and its hash."""
+    order, hashes = sort_order(mix(_keys(columns).view(np.uint64)))
+    firsts = np.flatnonzero(run_starts(hashes))
+    return order, firsts, hashes[firsts]
+
+
+def count_trigrams(
+    texts: DataFrame, trigrams_of: Callable[[pa.RecordBatch], Trigrams], codebook: Codebook, shards: int
+) -> DataFrame:
+    """The ``count`` of each ``group`` and ``TOKENS``. Tasks pack their counts, and so many ``shards`` add them up."""
     names = ["group", *TOKENS, "count"]
 
-    def summed(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def summed(parts: list[np.ndarray]) -> pa.RecordBatch:
         columns = np.concatenate(parts, axis=1)
         parts.clear()
-        order, keys = sort_order(mix(_keys(columns).view(np.uint64)))
-        firsts = np.append(0, np.flatnonzero(np.diff(keys)) + 1)
-        distinct = [*columns.take(order[firsts], axis=1), np.diff(firsts, append=len(keys))]
-        yield from pa.table(distinct, names=names).to_batches(max_chunksize=100_000)
+        order, firsts, hashes = _equal_runs(columns)
+        columns, counts = columns.take(order[firsts], axis=1), np.diff(firsts, append=len(order))
+        owners = (hashes % shards).astype(np.min_scalar_type(shards))
+        distinct = [codebook.numbers(columns[0]), *columns[1:].view(np.uint64), None, counts]
+        return parcel([codebook.pack(distinct, owners, with_texts=False)], np.empty(0, TEXT))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
         for batch in slices(batches, SMALL_SLICE_BYTES):
             parts.append(trigrams_of(batch).columns)
             if sum(part.shape[1] for part in parts) >= _BUFFERED_TRIGRAMS:
-                yield from summed(parts)
+                yield summed(parts)
         if parts:
-            yield from summed(parts)
+            yield summed(parts)
+
+    def add_up(blocks: pa.Table) -> pa.Table:
+        columns = codebook.unpack(blocks, with_texts=False).view(np.int64)
+        columns[0] = codebook.pairs[columns[0] >> 1] + (columns[0] & 1)
+        order, firsts, _ = _equal_runs(columns[:4])
+        return pa.table([*columns[:4].take(order[firsts], axis=1), np.add.reduceat(columns[5, order], firsts)], names)
 
-    return texts.mapInArrow(count, ddl(dict.fromkeys(names, "bigint")))
+    shuffled = texts.mapInArrow(count, BLOCKS).groupBy("shard")
+    return shuffled.applyInArrow(add_up, ddl(dict.fromkeys(names, "bigint")))
 
 
 def per_side(*templates: str) -> list[Column]:

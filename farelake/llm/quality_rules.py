@@ -22,10 +22,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm.corpus import read_table, stored_decisions, text_columns, texts_of
+from farelake.llm.corpus import read_table, small_batches, stored_decisions, text_columns, texts_of
 from farelake.llm.counting import count_floor, frequent_keys, reaching_share
 from farelake.llm.kneser_ney import Trigrams, count_trigrams, rare_costs, split_costs, trigram_costs
 from farelake.llm.text_arrays import Texts, look_up, mix, reduce_groups, repeats, slices, words_in_repeats
+from farelake.llm.trigram_blocks import CODES, Codebook
 from farelake.llm.trigram_shards import Layout, busy_count
 from farelake.llm.word_model import mean_costs
 from farelake.operators.lookup import lookup_join
@@ -99,7 +100,7 @@ class _Reading:
         likely = np.flatnonzero(occurs[self.hashes.astype(np.uint16)])
         numbers = np.arange(len(vocabulary)) + _FIRST_WORD
         tokens[likely] = look_up(vocabulary, numbers, self.hashes[likely], tokens[likely])
-        tokens[np.searchsorted(starts, np.flatnonzero(_IS_SYMBOL[data]), "right") - 1] = _SYMBOL_TOKEN
+        tokens[np.searchsorted(starts, np.flatnonzero(_IS_SYMBOL.take(data)), "right") - 1] = _SYMBOL_TOKEN
         return Trigrams.of(mix(tokens.astype(np.uint64)), self.words.counts(), self.halves())
 
     def counts(self) -> dict[str, np.ndarray]:
@@ -110,7 +111,7 @@ class _Reading:
         return {
             "n_words": words.counts(),
             "word_chars": words.total(words.lengths) - further_bytes,
-            "n_symbols": self.texts.count(_IS_SYMBOL[self.texts.data]),
+            "n_symbols": self.texts.count(_IS_SYMBOL.take(self.texts.data)),
             "n_dup_lines": lines.total(repeats(lines.hashes(), lines.owners())[1] & has_word),
             "n_repeat_words": words_in_repeats(words, self.hashes),
         }
@@ -145,15 +146,21 @@ def measure_documents(docs: DataFrame, rules: QualityRules = QualityRules()) ->
     spark = docs.sparkSession
 
     def word_model() -> DataFrame:
-        return mean_costs(rows.drop("doc_id"), "content_hash", _hashed_words, Layout.of(word_counts), rules.max_ngrams)
+        return mean_costs(rows.drop("doc_id"), "content_hash", _hashed_words, layout, rules.max_ngrams)
+
+    def shape_trigrams(batch: pa.RecordBatch) -> Trigrams:
+        return _Reading(batch).shape_trigrams(vocabulary.value)
 
     # The models take turns, so that their shuffles are never on disk together.
-    with releasing_shuffles(spark):
-        word_counts = frequent_keys(texts, _hashed_words, rules.min_word_share, tolerance=busy_count() // 2)
+    with releasing_shuffles(spark), small_batches(spark):
+        word_counts = frequent_keys(texts, _hashed_words, rules.min_word_share, busy_count() // 2, 1 / CODES)
+        layout = Layout.of(word_counts)
         word_costs = stored_decisions(spark, word_model)
         vocabulary = spark.sparkContext.broadcast(_vocabulary(word_counts, rules.min_word_share))
-        counts = count_trigrams(texts, lambda batch: _Reading(batch).shape_trigrams(vocabulary.value))
-        shapes, rare_shapes = split_costs(trigram_costs(counts, _FIRST_WORD + len(vocabulary.value)), rules.max_ngrams)
+        n_tokens = _FIRST_WORD + len(vocabulary.value)
+        codebook = Codebook.of_words(layout.codebook.pairs, mix(np.arange(n_tokens, dtype=np.uint64)))
+        counts = count_trigrams(texts, shape_trigrams, codebook, layout.shards * layout.waves)
+        shapes, rare_shapes = split_costs(trigram_costs(counts, n_tokens), rules.max_ngrams)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for reading in map(_Reading, slices(batches)):
@@ -162,7 +169,9 @@ def measure_documents(docs: DataFrame, rules: QualityRules = QualityRules()) ->
             yield pa.record_batch(found)
 
     columns = dict.fromkeys([*_KEYS, *_COUNTS], "bigint") | {"shape_cost": "double", "shapes": "array<bigint>"}
-    measured = materialize(rows.mapInArrow(measure, ddl(columns)).withColumn("row", F.monotonically_increasing_id()))
+    numbered = rows.mapInArrow(measure, ddl(columns)).withColumn("row", F.monotonically_increasing_id())
+    with small_batches(spark):
+        measured = materialize(numbered)
     joined = measured.join(rare_costs(measured, "shapes", rare_shapes), "row", "left")
     return lookup_join(joined, word_costs, "content_hash").selectExpr(
         *_KEYS,

@@ -3,7 +3,7 @@
 A trigram's context and its last two words both hold its middle word, so its shard can count all three.
 A busy word is split into *lanes* on several shards, each of which then has only a part of those counts.
 Nearly every trigram of words is different, and together they are several times the size of their texts.
-They therefore travel in compressed blocks, and in *waves* of which only one is on disk at a time.
+They therefore travel in packed blocks, and in *waves* of which only one is on disk at a time.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from farelake.llm.counting import KeysOf, count_floor
 from farelake.llm.kneser_ney import BOUNDARY
-from farelake.llm.text_arrays import SMALL_SLICE_BYTES, bounds_of, look_up, mix, slices, sort_order
+from farelake.llm.text_arrays import SMALL_SLICE_BYTES, bounds_of, look_up, mix, run_starts, slices, sort_order
+from farelake.llm.trigram_blocks import BLOCKS, CODES, TEXT, Codebook, Packed, parcel
 
 SHARD_TOKENS = 600_000
 # Each wave reads the texts again, so there are no more than keep it below their size, and none much smaller than this.
@@ -27,6 +28,7 @@ WAVE_TOKENS = 6_000_000
 
 _MAX_BUSY_WORDS = 1_000_000
 _BUFFERED_TRIGRAMS = 500_000
+_PIECE_RECORDS = 40_000
 
 
 def busy_count() -> int:
@@ -51,22 +53,20 @@ def _trigram_keys(columns: np.ndarray) -> np.ndarray:
 
 
 def _wave_trigrams(
-    words: np.ndarray, counts: np.ndarray, groups: np.ndarray, wave: int, waves: int, carried: list[np.ndarray]
+    words: np.ndarray, counts: np.ndarray, groups: np.ndarray, texts: np.ndarray, wave: int, waves: int
 ) -> np.ndarray:
-    """The columns of those ``Trigrams`` whose middle word falls into ``wave``, then what their texts carry."""
+    """The columns of those ``Trigrams`` whose middle word falls into ``wave``, then their text and one use."""
     # Each text's tokens stand between two boundaries, and every token but the outer two is a middle word.
     tokens = np.insert(words, np.append([0, 0], bounds_of(counts)[1:]), BOUNDARY)
     hashes = tokens[1:-1].astype(np.uint32) ^ np.repeat((groups & -2).astype(np.uint32), counts + 1)
     chosen = np.flatnonzero(hashes - hashes // waves * waves == wave)
     per_text = np.diff(np.searchsorted(chosen, bounds_of(counts + 1)))
-    group, *further = (np.repeat(values.view(np.uint64), per_text) for values in (groups, *carried))
-    first, middle, last = (tokens[step:].take(chosen) for step in range(3))
-    first[middle == BOUNDARY] = BOUNDARY
-    return np.array([group, first, middle, last, *further])
-
-
-def _run_starts(values: np.ndarray) -> np.ndarray:
-    return np.append(True, values[1:] != values[:-1])
+    columns = np.empty((6, len(chosen)), np.uint64)
+    columns[0], columns[4], columns[5] = np.repeat(groups, per_text), np.repeat(texts, per_text), 1
+    for step in range(3):
+        tokens[step:].take(chosen, out=columns[1 + step], mode="clip")
+    columns[1, columns[2] == BOUNDARY] = BOUNDARY
+    return columns
 
 
 class Distinct:
@@ -74,10 +74,10 @@ class Distinct:
 
     def __init__(self, hashes: np.ndarray) -> None:
         order, ordered = sort_order(hashes)
-        is_new = _run_starts(ordered)
+        is_new = run_starts(ordered)
         firsts = np.flatnonzero(is_new)
-        self.keys, self.at, self.of = ordered[firsts], order[firsts], np.empty_like(order)
-        self.of[order] = np.cumsum(is_new) - 1
+        self.keys, self.at, self.of = ordered.take(firsts), order.take(firsts), np.empty_like(order)
+        self.of[order] = np.cumsum(is_new.astype(np.int64)) - 1
 
 
 @dataclass(frozen=True)
@@ -89,79 +89,94 @@ class Layout:
     busy: np.ndarray
     first: np.ndarray
     lanes: np.ndarray
+    codebook: Codebook
 
     @classmethod
     def of(cls, word_counts: DataFrame) -> Layout:
         """The layout for a result of :func:`frequent_keys`. It spreads the work, and changes no result."""
         [tokens] = word_counts.agg(F.expr("nvl(sum(count), 0)")).first()
         waves = min(2 * (tokens // (2 * WAVE_TOKENS) + 1), MAX_WAVES)
-        by_word = word_counts.where("key IS NOT NULL").groupBy(F.expr("key ^ (group & -2) AS key"))
+        by_word = word_counts.where("key IS NOT NULL").groupBy("key", F.expr("group & -2 AS pair"))
         words = by_word.agg(F.sum("count").alias("count")).where(F.col("count") >= busy_count())
         busy = words.where(F.col("count") >= count_floor(words, _MAX_BUSY_WORDS)).toArrow()
-        keys, places = np.unique(busy["key"].to_numpy().view(np.uint64), return_index=True)
+        codebook = Codebook.of(word_counts)
+        keys = busy["key"].to_numpy() ^ codebook.numbers(busy["pair"].to_numpy())
+        keys, places = np.unique(keys.view(np.uint64), return_index=True)
         lanes = busy["count"].to_numpy()[places].view(np.uint64) // (2 * busy_count()) + 1
         by_wave, first = np.argsort(keys.astype(np.uint32) % waves), np.empty_like(lanes)
         first[by_wave] = bounds_of(lanes[by_wave])[:-1]
-        return cls(waves, tokens // (waves * SHARD_TOKENS) + 1, keys, first, lanes)
+        return cls(waves, tokens // (waves * SHARD_TOKENS) + 1, keys, first, lanes, codebook)
 
     def lanes_of(self, columns: np.ndarray) -> np.ndarray:
         """Into how many lanes each trigram's middle word is split. The start of a text always is."""
         return np.where(columns[2] == BOUNDARY, 2 * self.shards, look_up(self.busy, self.lanes, _word_keys(columns), 1))
 
-    def _shards_of(self, columns: np.ndarray) -> np.ndarray:
+    def _packed(self, columns: np.ndarray, with_texts: bool) -> Packed:
+        """``columns`` with their shards. Equal ones of a busy word, which could be very many, become one."""
         words = _word_keys(columns)
-        places = look_up(self.busy, self.first, words, words >> 32) + _trigram_keys(columns) % self.lanes_of(columns)
-        shards = places % self.shards * self.waves + words.astype(np.uint32) % self.waves
-        return shards.astype(np.min_scalar_type(self.shards * self.waves))
-
-    def _blocks(self, columns: np.ndarray) -> pa.RecordBatch:
-        """One block per shard, in which equal ``columns`` are one with a count."""
-        group, identity = columns[0], mix(_trigram_keys(columns) + columns[0]) ^ columns[4:].sum(axis=0)
-        # Neighbours with the same language, middle word and half compress well.
-        neighbourhood = group >> 58 << 58 | _word_keys(columns) >> 44 << 38 | (group & 1) << 37
-        order, _ = sort_order(neighbourhood | identity >> 47 << 20)
-        firsts = np.flatnonzero(_run_starts(identity[order]))
-        columns, counts = columns.take(order[firsts], axis=1), np.diff(firsts, append=len(order)).view(np.uint64)
-        shards = self._shards_of(columns)
-        order = np.argsort(shards, kind="stable")
-        firsts = np.flatnonzero(_run_starts(shards[order]))
-        blocks = np.split(np.vstack([columns, counts]).take(order, axis=1), firsts[1:], axis=1)
-        return pa.record_batch(
-            {
-                "shard": shards[order[firsts]].astype(np.int64),
-                "shape": [block.shape for block in blocks],
-                "block": [pa.compress(block.tobytes(), "zstd", asbytes=True) for block in blocks],
-            }
-        )
-
-    def deal(self, texts: DataFrame, words_of: KeysOf, wave: int, waves: int, *carried: str) -> GroupedData:
+        places, low_bits = (words >> 32).astype(np.uint32), words.astype(np.uint32)
+        # Most words are ruled out by 16 bits of their hash, which spares the search.
+        occurs = np.zeros(CODES, bool)
+        occurs[self.busy.astype(np.uint16)] = True
+        likely = np.flatnonzero(occurs.take(words.view(np.int64) & CODES - 1) | (columns[2] == BOUNDARY))
+        if len(likely):
+            busy, keys = columns.take(likely, axis=1), words[likely]
+            trigrams = _trigram_keys(busy)
+            places[likely] = look_up(self.busy, self.first, keys, keys >> 32) + trigrams % self.lanes_of(busy)
+            order, ordered = sort_order(mix(trigrams + (busy[0] * CODES + busy[4])))
+            firsts = np.flatnonzero(run_starts(ordered))
+            columns[5, likely] = 0
+            columns[5, likely[order[firsts]]] = np.diff(firsts, append=len(order))
+        shards = places % self.shards * self.waves + low_bits % self.waves
+        used = np.flatnonzero(columns[5] > 0)
+        shards = shards.take(used).astype(np.min_scalar_type(self.shards * self.waves))
+        return self.codebook.pack(columns.take(used, axis=1), shards, with_texts)
+
+    def parcels(
+        self, batches: Iterator[pa.RecordBatch], words_of: KeysOf, wave: int, waves: int, identity: str | None = None
+    ) -> Iterator[pa.RecordBatch]:
+        """What one task of :meth:`deal` sends."""
+        parts, held, listed = [], 0, np.empty(0, TEXT)
+        for batch in slices(batches, SMALL_SLICE_BYTES):
+            if held >= _BUFFERED_TRIGRAMS or len(listed) + len(batch) > CODES:
+                yield parcel(parts, listed)
+                parts, held, listed = [], 0, listed[:0]
+            words, counts, groups = words_of(batch)
+            names, numbers = [], np.zeros(len(batch), np.int64)
+            if identity:
+                names, numbers = np.unique(batch[identity].to_numpy(), return_inverse=True)
+            columns = _wave_trigrams(words, counts, self.codebook.numbers(groups), numbers, wave, waves)
+            if columns.size:
+                texts = np.empty(len(names), TEXT)
+                if identity:
+                    texts["text"], texts["tokens"] = names, np.bincount(columns[4].view(np.int64), minlength=len(names))
+                    columns[4] += len(listed)
+                parts.append(self._packed(columns, bool(identity)))
+                held, listed = held + columns.shape[1], np.concatenate([listed, texts])
+        if parts:
+            yield parcel(parts, listed)
+
+    def deal(
+        self, texts: DataFrame, words_of: KeysOf, wave: int, waves: int, identity: str | None = None
+    ) -> GroupedData:
         """By shard, the trigrams of one of ``waves``, which must divide those of the layout.
 
-        The column ``carried``, if any, goes along with each trigram of its text.
+        Given the column ``identity``, each trigram can be traced back to its text.
         """
-
-        def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = []
-            for batch in slices(batches, SMALL_SLICE_BYTES):
-                columns = _wave_trigrams(*words_of(batch), wave, waves, [batch[name].to_numpy() for name in carried])
-                if columns.size:
-                    parts.append(columns)
-                if sum(part.shape[1] for part in parts) >= _BUFFERED_TRIGRAMS:
-                    yield self._blocks(_emptied(parts))
-            if parts:
-                yield self._blocks(_emptied(parts))
-
-        return self.by_shard(texts.mapInArrow(blocks, "shard bigint, shape array<bigint>, block binary"), waves)
+        blocks = texts.mapInArrow(lambda batches: self.parcels(batches, words_of, wave, waves, identity), BLOCKS)
+        return self.by_shard(blocks, waves)
 
     def by_shard(self, rows: DataFrame, waves: int) -> GroupedData:
         """``rows`` of one of ``waves``, with a partition for each of its shards."""
         return rows.repartition(self.shards * self.waves // waves + 1, "shard").groupBy("shard")
 
 
-def _emptied(parts: list[np.ndarray]) -> np.ndarray:
-    joined = np.concatenate(parts, axis=1)
-    parts.clear()
-    return joined
+def pieces(records: np.ndarray) -> list[np.ndarray]:
+    """The places of a shard's ``records``, a few middle words at a time. Their counts need far more room than they."""
+    count = records.shape[1] // _PIECE_RECORDS + 1
+    owners = (((_word_keys(records) * 40_503 & 0xFFFF) * count) >> 16).astype(np.min_scalar_type(count))
+    parts = np.split(np.argsort(owners, kind="stable"), np.cumsum(np.bincount(owners)))
+    return [places for places in parts if len(places)]
 
 
 def _sums(counts: np.ndarray, owners: np.ndarray) -> np.ndarray:
@@ -183,20 +198,15 @@ def _tallies(counts: np.ndarray, owners: np.ndarray) -> np.ndarray:
 
 
 class Shard:
-    """The ``records`` of a shard's blocks, its distinct ``trigrams``, and what each half of a language counts.
+    """The ``records`` of a shard's piece, its distinct ``trigrams``, and what each half of a language counts.
 
     ``contexts``, ``bigrams`` and ``words`` are the first two, the last two and the middle tokens of the trigrams.
     The count of a bigram or word is the number of different tokens before it. *Tallies* describe the counts
     of what follows a context or word: their total, and how many of them are one, two and more.
     """
 
-    def __init__(self, blocks: pa.Table) -> None:
-        self.records = np.hstack(
-            [
-                np.frombuffer(pa.decompress(block, 8 * rows * size, "zstd"), np.uint64).reshape(rows, size)
-                for (rows, size), block in zip(blocks["shape"].to_pylist(), blocks["block"].to_pylist())
-            ]
-        )
+    def __init__(self, records: np.ndarray) -> None:
+        self.records = records
         distinct = Distinct(_trigram_keys(self.records))
         self.trigram_of, self.trigrams = distinct.of, self.records[:4].take(distinct.at, axis=1)
         self.contexts, self.bigrams, self.words = (

@@ -2,24 +2,27 @@
 
 The trigrams go to their shards twice. The first time yields what no shard knows alone: the discounts, the
 chance of each word and the counts around split words. The second time, each shard scores its trigrams and
-hands back a sum per text. Every n-gram counts, however rare it is.
+hands each parcel a sum per text. Every n-gram counts, however rare it is.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.corpus import stored_decisions
 from farelake.llm.counting import KeysOf
 from farelake.llm.kneser_ney import BOUNDARY, ORDER, discounts, per_side, split_costs
-from farelake.llm.text_arrays import look_up, mix
-from farelake.llm.trigram_shards import Distinct, Layout, Shard
+from farelake.llm.text_arrays import bounds_of, look_up, mix, run_starts, sort_order
+from farelake.llm.trigram_blocks import TEXT, Codebook, cut, joined
+from farelake.llm.trigram_shards import Distinct, Layout, Shard, pieces
 from farelake.operators.lookup import lookup_join
 from farelake.operators.shape import union_all
 from farelake.storage.scratch import ddl, materialize
@@ -39,31 +42,54 @@ _TALLYING = (
 )
 _SCORED_AT_ONCE = 50_000
 
+_SUM = np.dtype([("text", "<u2"), ("cost", "<f8")])
+_RARE = np.dtype([("text", "<u2"), ("tokens", "<i8"), ("key", "<i8"), ("own", "<f8"), ("spare", "<f8")])
+_ANSWERS = "parcel long, texts binary, tokens long, sums binary, rare binary"
+_COSTS = "text long, cost double, tokens long, key long, own double, spare double"
+
 
 def _summarize(blocks: pa.Table, layout: Layout) -> pa.Table:
-    shard, number = Shard(blocks), blocks["shard"][0].as_py()
-    pairs, is_split = shard.trigrams[0] >> 1 << 1, layout.lanes_of(shard.trigrams) > 1
+    records, number = layout.codebook.unpack(blocks, with_texts=False), blocks["shard"][0].as_py()
+    parts = [_summary(Shard(records.take(places, axis=1)), number, layout) for places in pieces(records)]
+    return pa.table(list(np.hstack(parts)), _SUMMARY)
+
+
+def _summary(shard: Shard, number: int, layout: Layout) -> np.ndarray:
     contexts, bigrams, words = shard.contexts, shard.bigrams, shard.words
+    pairs = shard.trigrams[0].view(np.int64) & -2
+    is_split = (layout.lanes_of(shard.trigrams.take(words.at, axis=1)) > 1)[words.of]
 
-    def rows(kind: int, at: np.ndarray, **values: np.ndarray) -> pa.Table:
+    def rows(kind: int, at: np.ndarray, **values: np.ndarray) -> np.ndarray:
+        columns = np.zeros((len(_SUMMARY), len(at)), np.int64)
         values = {"kind": kind, "pair": pairs[at], "word": shard.trigrams[2, at], "shard": number} | values
-        return pa.table({name: np.broadcast_to(values.get(name, 0), len(at)).astype(np.int64) for name in _SUMMARY})
+        for name, value in values.items():
+            columns[_SUMMARY.index(name)] = value
+        return columns
 
-    def histogram(order: int, at: np.ndarray, counts: np.ndarray) -> pa.Table:
-        is_whole = (order == ORDER) | ~is_split[at]
-        at, (count0, count1) = at[is_whole], counts.compress(is_whole, axis=1).view(np.uint64)
+    def histogram(order: int, at: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        if order < ORDER:
+            at, counts = at[~is_split[at]], counts.compress(~is_split[at], axis=1)
         if not len(at):
             return rows(order, at)
-        alike = Distinct(mix(mix(mix(pairs[at]) + count0) + count1))
-        one = alike.at
-        return rows(order, at[one], word=0, n=np.bincount(alike.of), count0=count0[one], count1=count1[one])
-
-    def listed(kind: int, of: Distinct, wanted: np.ndarray, names: list[str], values: np.ndarray, **fixed) -> pa.Table:
+        if order == 1:
+            count0, count1 = counts.view(np.uint64)
+            cells = Distinct(mix(mix(mix(pairs[at].view(np.uint64)) + count0) + count1)).of
+        else:
+            # These orders only yield discounts, to which all counts above four are alike.
+            counts = np.minimum(counts, 5)
+            cells = (pairs[at] * 3 + counts[0]) * 6 + counts[1]
+        sizes = np.bincount(cells)
+        one = np.empty_like(sizes)
+        one[cells] = np.arange(len(cells))
+        one = one[sizes > 0]
+        return rows(order, at[one], word=0, n=sizes[sizes > 0], count0=counts[0, one], count1=counts[1, one])
+
+    def listed(kind: int, of: Distinct, wanted: np.ndarray, names: list, values: np.ndarray, **fixed) -> np.ndarray:
         columns = values.reshape(len(names), -1).compress(wanted, axis=1)
         return rows(kind, of.at[wanted], key=of.keys[wanted], **dict(zip(names, columns)), **fixed)
 
     is_end = shard.trigrams[3, bigrams.at] == BOUNDARY
-    return pa.concat_tables(
+    return np.hstack(
         [
             histogram(1, words.at, shard.word_counts),
             histogram(2, bigrams.at, shard.bigram_counts),
@@ -107,20 +133,20 @@ def _matrix(rows: pa.Table, names: list[str]) -> np.ndarray:
     return np.array([rows[name].to_numpy() for name in names])
 
 
-def _complete(values: np.ndarray, of: Distinct, wholes: pa.Table, names: list[str]) -> None:
-    """Replace a shard's parts among ``values`` by the columns ``names`` of ``wholes``."""
-    places = look_up(of.keys, np.arange(len(of.keys)), wholes["key"].to_numpy().view(np.uint64), -1)
-    values.reshape(len(names), -1)[:, places[places >= 0]] = _matrix(wholes, names)[:, places >= 0]
+def _complete(values: np.ndarray, of: Distinct, wanted: np.ndarray, wholes: pa.Table, names: list[str]) -> None:
+    """Replace the parts among the ``wanted`` of ``values`` by the columns ``names`` of ``wholes``, sorted by key."""
+    places = np.flatnonzero(wanted)
+    found = look_up(wholes["key"].to_numpy(), np.arange(len(wholes)), of.keys[places].view(np.int64), -1)
+    values.reshape(len(names), -1)[:, places[found >= 0]] = _matrix(wholes.take(found[found >= 0]), names)
 
 
 @dataclass(frozen=True)
 class _Languages:
-    """For the sorted ``pairs``: the discounts by order and count, the tallies of all words, and the uniform chance.
+    """For each pair in turn: the discounts by order and count, the tallies of all words, and the uniform chance.
 
     The last axis of ``discounts`` and ``tallies`` runs through the pairs for one half, then for the other.
     """
 
-    pairs: np.ndarray
     discounts: np.ndarray
     tallies: np.ndarray
     uniform: np.ndarray
@@ -131,53 +157,100 @@ class _Languages:
         words = rows.slice(0, len(rows) // ORDER)
         halves = [np.reshape(rows[name].to_pylist(), (ORDER, len(words), 4)) for name in ("off0", "off1")]
         by_count, tallies = np.hstack(halves).transpose(0, 2, 1), _matrix(words, _TALLIES).reshape(4, -1)
-        return cls(words["pair"].to_numpy(), by_count, tallies, words["uniform"].to_numpy())
+        return cls(by_count, tallies, words["uniform"].to_numpy())
+
+    def _shares(self, order: int, model: np.ndarray, count: np.ndarray, tallies: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The chance that an n-gram has of its own, and that which its context spares for the order below."""
+        by_count, total = self.discounts[order - 1], np.maximum(tallies[0], 1)
+        own = count - by_count.take(np.minimum(count, 3) * by_count.shape[1] + model)
+        spare = sum(off.take(model) * tally for off, tally in zip(by_count[1:], tallies[1:]))
+        return own / total, (spare + (tallies[0] == 0)) / total
 
-    def chances(self, shard: Shard, records: slice) -> np.ndarray:
+    def chances(self, shard: Shard) -> Iterator[np.ndarray]:
         """Per record, its middle word's chance, and ``own`` and ``spare`` of its chance ``own + spare * P(last)``."""
-        trigram, other = shard.trigram_of[records], 1 - shard.halves[records]
-        pair = np.searchsorted(self.pairs, shard.records[0, records].view(np.int64) & -2)
+        pair = shard.trigrams[0, shard.words.at].view(np.int64) >> 1
+        models = np.array([pair, pair + len(self.uniform)])
+        own1, spare1 = self._shares(1, models, shard.word_counts, self.tallies.take(models, axis=1))
+        _, spare2 = self._shares(2, models, np.zeros_like(models), shard.word_tallies)
+        middle, total2 = own1 + spare1 * self.uniform[pair], np.maximum(shard.word_tallies[0], 1)
 
         def of_other(values: np.ndarray, places: np.ndarray) -> np.ndarray:
             return values.reshape(*values.shape[:-2], -1).take(other * values.shape[-1] + places, axis=-1)
 
-        def shares(order: int, count: np.ndarray, tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            off, total = self.discounts[order - 1].take(model, axis=1), np.maximum(tallies[0], 1)
-            own = count - self.discounts[order - 1][np.minimum(count, 3), model]
-            return own / total, np.where(tallies[0] > 0, (off[1:] * tallies[1:]).sum(axis=0) / total, 1)
+        for first in range(0, len(shard.uses), _SCORED_AT_ONCE):
+            records = slice(first, first + _SCORED_AT_ONCE)
+            trigram, other = shard.trigram_of[records], 1 - shard.halves[records]
+            word = other * len(pair) + shard.words.of.take(trigram)
+            model, tallies = models.take(word), of_other(shard.context_tallies, shard.contexts.of.take(trigram))
+            own3, spare3 = self._shares(3, model, of_other(shard.trigram_counts, trigram), tallies)
+            count2 = of_other(shard.bigram_counts, shard.bigrams.of.take(trigram))
+            off2 = self.discounts[1].take(np.minimum(count2, 3) * 2 * len(self.uniform) + model)
+            own2 = (count2 - off2) / total2.take(word)
+            yield np.array([middle.take(word), own3 + spare3 * own2, spare3 * spare2.take(word)])
 
-        model = other * len(self.pairs) + pair
-        context, bigram, word = (distinct.of[trigram] for distinct in (shard.contexts, shard.bigrams, shard.words))
-        own3, spare3 = shares(3, of_other(shard.trigram_counts, trigram), of_other(shard.context_tallies, context))
-        own2, spare2 = shares(2, of_other(shard.bigram_counts, bigram), of_other(shard.word_tallies, word))
-        own1, spare1 = shares(1, of_other(shard.word_counts, word), self.tallies.take(model, axis=1))
-        return np.array([own1 + spare1 * self.uniform[pair], own3 + spare3 * own2, spare3 * spare2])
 
-
-def _score(blocks: pa.Table, wholes: pa.Table, languages: _Languages, split_words: pa.Table, common: list) -> pa.Table:
-    """A row per text, and one for each trigram that still needs the chance of a last word that is not ``common``.
+def _costs(
+    shard: Shard, wholes: pa.Table, languages: _Languages, split_words: pa.Table, common: list
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each record's cost, and the places and terms of those that still need the chance of a word not ``common``.
 
     A text's last words are also its middle words. So a trigram pays for the chance of its middle word, which its
     shard knows, in place of that of its last word. That one cancels out unless the other half has the bigram.
     """
-    shard = Shard(blocks)
-    _complete(shard.context_tallies, shard.contexts, wholes, _TALLIES)
-    _complete(shard.bigram_counts, shard.bigrams, wholes, _COUNTS)
-    _complete(shard.word_tallies, shard.words, split_words, _TALLIES)
-    _complete(shard.word_counts, shard.words, split_words, _COUNTS)
-    steps = (slice(first, first + _SCORED_AT_ONCE) for first in range(0, len(shard.uses), _SCORED_AT_ONCE))
-    middle, own, spare = np.hstack([languages.chances(shard, records) for records in steps])
+    is_split = look_up(*_matrix(split_words, ["key", "n"]), shard.words.keys.view(np.int64), 0) > 0
+    if is_split.any():
+        by_trigram = is_split[shard.words.of]
+        _complete(shard.context_tallies, shard.contexts, by_trigram[shard.contexts.at], wholes, _TALLIES)
+        _complete(shard.bigram_counts, shard.bigrams, by_trigram[shard.bigrams.at], wholes, _COUNTS)
+        _complete(shard.word_tallies, shard.words, is_split, split_words, _TALLIES)
+        _complete(shard.word_counts, shard.words, is_split, split_words, _COUNTS)
+    middle, own, spare = np.hstack(list(languages.chances(shard)))
 
     group, _, _, last, text, uses = shard.records.view(np.int64)
-    seen, keys, ratios = np.flatnonzero(own), last ^ group, spare.copy()
+    seen, keys, ratios = np.flatnonzero(own != 0), last ^ group, spare.copy()
+    # Keys in order are found in far fewer reads of memory.
+    seen = seen[sort_order(keys[seen].view(np.uint64))[0]]
     ratios[seen] += own[seen] * np.exp(look_up(*common, keys[seen], np.nan))
     rare = np.flatnonzero(np.isnan(ratios))
     ratios[rare] = 1
-    texts = Distinct(text.view(np.uint64))
-    costs, tokens = (np.bincount(texts.of, values) for values in (-uses * np.log(middle * ratios), uses))
-    sums = pa.table({"text": text[texts.at], "cost": costs, "tokens": tokens.astype(np.int64)})
-    rest = pa.table({"text": text, "tokens": uses, "key": keys, "own": own, "spare": spare}).take(rare)
-    return pa.concat_tables([sums, rest], promote_options="default")
+    terms = np.rec.fromarrays([values[rare] for values in (text, uses, keys, own, spare)], _RARE)
+    return -uses * np.log(middle * ratios), rare, terms
+
+
+def _score(blocks: pa.Table, codebook: Codebook, costs_of: Callable[[Shard], tuple]) -> pa.Table:
+    """The answer to each block: its ``tokens``, the ``sums`` of :func:`_costs` by text, and the ``rare`` terms."""
+    records = codebook.unpack(blocks, with_texts=True)
+    costs, parts = np.empty(records.shape[1]), []
+    for places in pieces(records):
+        costs[places], rare, terms = costs_of(Shard(records.take(places, axis=1)))
+        parts.append((places[rare], terms))
+    rare, terms = map(np.concatenate, zip(*parts))
+    order = np.argsort(rare)
+    starts = bounds_of(pc.binary_length(blocks["records"]).to_numpy())[:-1] // codebook.record(with_texts=True).itemsize
+    is_first = run_starts(records[4])
+    is_first[starts] = True
+    firsts = np.flatnonzero(is_first)
+    sums = np.rec.fromarrays([records[4, firsts], np.add.reduceat(costs, firsts)], _SUM)
+    return pa.table(
+        {
+            "parcel": blocks["parcel"],
+            "texts": blocks["texts"],
+            "tokens": np.add.reduceat(records[5], starts).view(np.int64),
+            "sums": cut(sums, np.searchsorted(firsts, starts)),
+            "rare": cut(terms[order], np.searchsorted(rare[order], starts)),
+        }
+    )
+
+
+def _by_text(answers: pa.Table) -> pa.Table:
+    """A row for each text of a parcel, and one for each rare term. Equal parcels are answered together."""
+    texts, sums, rare = joined(answers["texts"], TEXT), joined(answers["sums"], _SUM), joined(answers["rare"], _RARE)
+    if texts["tokens"].sum() != answers["tokens"].to_numpy().sum():
+        raise RuntimeError("a repeated task read its documents in another order; store them before they are measured")
+    costs = np.bincount(sums["text"], sums["cost"], len(texts))
+    whole = pa.table({"text": texts["text"], "cost": costs, "tokens": texts["tokens"]})
+    rest = pa.table({name: rare[name].copy() for name in _RARE.names} | {"text": texts["text"][rare["text"]]})
+    return pa.concat_tables([whole, rest], promote_options="default")
 
 
 def mean_costs(texts: DataFrame, identity: str, words_of: KeysOf, layout: Layout, max_ngrams: int) -> DataFrame:
@@ -205,22 +278,24 @@ def mean_costs(texts: DataFrame, identity: str, words_of: KeysOf, layout: Layout
     sides = per_side("struct(word ^ pair ^ (1 - {0}) AS key, count{0} AS count, -ln(" + chance + ") AS cost)")
     common, rare = split_costs(words.select(F.inline(F.array(*sides))), max_ngrams)
     keyed = split_words.withColumn("key", F.expr("word ^ pair"))
-    shared = spark.sparkContext.broadcast((_Languages.of(orders), keyed.toArrow()))
+    # A broadcast of this package's classes could only be read where the package is installed.
+    shared = spark.sparkContext.broadcast((vars(_Languages.of(orders)), keyed.toArrow().sort_by("key")))
 
     def score(blocks: pa.Table, wholes: pa.Table) -> pa.Table:
-        return _score(blocks, wholes, *shared.value, common.value)
+        languages, split = shared.value
+        known = wholes.sort_by("key"), _Languages(**languages), split, common.value
+        return _score(blocks, layout.codebook, lambda shard: _costs(shard, *known))
 
     def wave_costs(wave: int) -> DataFrame:
         wholes = summaries[wave % waves].where(f"kind >= {_CONTEXT} AND shard % {layout.waves} = {wave}")
         shards = layout.deal(texts, words_of, wave, layout.waves, identity).cogroup(
             layout.by_shard(wholes.select("shard", "key", *_COUNTS, *_TALLIES), layout.waves)
         )
-        rows = shards.applyInArrow(score, "text long, cost double, tokens long, key long, own double, spare double")
-        sums = (F.sum(name).alias(name) for name in ("cost", "tokens"))
-        return materialize(rows.groupBy("text", "key", "own", "spare").agg(*sums))
+        answers = shards.applyInArrow(score, _ANSWERS)
+        return materialize(answers.groupBy("parcel").applyInArrow(_by_text, _COSTS))
 
     scored = union_all(map(wave_costs, range(layout.waves)))
-    joined = scored.drop("cost").join(rare.hint("merge"), "key")
-    rest = joined.selectExpr("text", "-tokens * ln(spare + own * exp(cost)) AS cost")
+    terms = scored.drop("cost").join(rare.hint("merge"), "key")
+    rest = terms.selectExpr("text", "-tokens * ln(spare + own * exp(cost)) AS cost")
     by_text = union_all([scored.where("key IS NULL"), rest]).groupBy(F.col("text").alias(identity))
     return by_text.agg(F.expr("sum(cost) / sum(tokens) AS mean_cost"))
