@@ -64,7 +64,7 @@ def _byte_classes(*classes: bytes) -> np.ndarray:
 
 
 # A word's shape is how it starts, how it ends and how long it is. Words with a symbol all look alike.
-_IS_SYMBOL = _byte_classes(SYMBOLS).view(bool)
+_IS_SYMBOL = _byte_classes(SYMBOLS).tobytes()
 _STARTS = _byte_classes(bytes(range(65, 91)), b"0123456789", b"\"'([{-+=/\\_~^`@")
 _ENDS = _byte_classes(b".", b",;:", b"!?")
 _LENGTHS = np.searchsorted([2, 4, 6, 8, 11, 15, 30], np.arange(32))
@@ -90,17 +90,21 @@ class _Reading:
         least = reduce_groups(np.minimum, self.words.window_hashes(self.hashes, 2), self.words.bounds, np.uint64)
         return self.batch["language"].to_numpy() ^ (least & 1).view(np.int64)
 
+    def symbols(self) -> np.ndarray:
+        """Where the bytes among ``SYMBOLS`` are."""
+        return np.flatnonzero(np.frombuffer(self.texts.data.tobytes().translate(_IS_SYMBOL), bool))
+
     def shape_trigrams(self, vocabulary: np.ndarray) -> Trigrams:
         data, starts, lengths = self.texts.data, self.words.starts, self.words.lengths
-        edges = _STARTS[data[starts]] * 32 + _ENDS[data[starts + lengths - 1]] * 8
+        edges = _STARTS.take(data.take(starts)) * 32 + _ENDS.take(data.take(starts + lengths - 1)) * 8
         tokens = edges + _LENGTHS.take(lengths, mode="clip") + _FIRST_SHAPE
         # Most words are ruled out by 16 bits of their hash, which spares the search.
         occurs = np.zeros(2**16, bool)
         occurs[vocabulary.astype(np.uint16)] = True
-        likely = np.flatnonzero(occurs[self.hashes.astype(np.uint16)])
+        likely = np.flatnonzero(occurs.take(self.hashes.view(np.int64) & 2**16 - 1))
         numbers = np.arange(len(vocabulary)) + _FIRST_WORD
         tokens[likely] = look_up(vocabulary, numbers, self.hashes[likely], tokens[likely])
-        tokens[np.searchsorted(starts, np.flatnonzero(_IS_SYMBOL.take(data)), "right") - 1] = _SYMBOL_TOKEN
+        tokens[np.searchsorted(starts, self.symbols(), "right") - 1] = _SYMBOL_TOKEN
         return Trigrams.of(mix(tokens.astype(np.uint64)), self.words.counts(), self.halves())
 
     def counts(self) -> dict[str, np.ndarray]:
@@ -111,7 +115,7 @@ class _Reading:
         return {
             "n_words": words.counts(),
             "word_chars": words.total(words.lengths) - further_bytes,
-            "n_symbols": self.texts.count(_IS_SYMBOL.take(self.texts.data)),
+            "n_symbols": self.texts.count(self.symbols()),
             "n_dup_lines": lines.total(repeats(lines.hashes(), lines.owners())[1] & has_word),
             "n_repeat_words": words_in_repeats(words, self.hashes),
         }

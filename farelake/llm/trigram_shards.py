@@ -1,7 +1,8 @@
 """Deal the trigrams of a corpus to *shards* by their middle word, a part of the words at a time.
 
 A trigram's context and its last two words both hold its middle word, so its shard can count all three.
-A busy word is split into *lanes* on several shards, each of which then has only a part of those counts.
+A busy word is split into *lanes* on several shards, each of which then has only a part of its bigrams' counts.
+Its contexts stay whole, unless their first word is busy too: only those can be too large for a lane.
 Nearly every trigram of words is different, and together they are several times the size of their texts.
 They therefore travel in packed blocks, and in *waves* of which only one is on disk at a time.
 """
@@ -52,6 +53,12 @@ def _trigram_keys(columns: np.ndarray) -> np.ndarray:
     return mix(_context_keys(columns)) ^ columns[3]
 
 
+def _remainder(hashes: np.ndarray, divisor: int) -> np.ndarray:
+    """That of the low 32 bits. NumPy divides by a constant far faster than it takes a remainder."""
+    low_bits = hashes.astype(np.uint32, copy=False)
+    return low_bits - low_bits // divisor * divisor
+
+
 def _wave_trigrams(
     words: np.ndarray, counts: np.ndarray, groups: np.ndarray, texts: np.ndarray, wave: int, waves: int
 ) -> np.ndarray:
@@ -59,7 +66,7 @@ def _wave_trigrams(
     # Each text's tokens stand between two boundaries, and every token but the outer two is a middle word.
     tokens = np.insert(words, np.append([0, 0], bounds_of(counts)[1:]), BOUNDARY)
     hashes = tokens[1:-1].astype(np.uint32) ^ np.repeat((groups & -2).astype(np.uint32), counts + 1)
-    chosen = np.flatnonzero(hashes - hashes // waves * waves == wave)
+    chosen = np.flatnonzero(_remainder(hashes, waves) == wave)
     per_text = np.diff(np.searchsorted(chosen, bounds_of(counts + 1)))
     columns = np.empty((6, len(chosen)), np.uint64)
     columns[0], columns[4], columns[5] = np.repeat(groups, per_text), np.repeat(texts, per_text), 1
@@ -111,26 +118,40 @@ class Layout:
         """Into how many lanes each trigram's middle word is split. The start of a text always is."""
         return np.where(columns[2] == BOUNDARY, 2 * self.shards, look_up(self.busy, self.lanes, _word_keys(columns), 1))
 
+    def starts_busy(self, columns: np.ndarray) -> np.ndarray:
+        """Whether each trigram's first word is busy, or the start of a text."""
+        is_busy = look_up(self.busy, np.ones(len(self.busy), bool), columns[1] ^ columns[0] >> 1 << 1, False)
+        return is_busy | (columns[1] == BOUNDARY)
+
+    def _shards_at(self, places: np.ndarray, words: np.ndarray) -> np.ndarray:
+        shards = _remainder(places, self.shards) * self.waves + _remainder(words, self.waves)
+        return shards.astype(np.min_scalar_type(self.shards * self.waves))
+
+    def shards_of(self, columns: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """For each trigram, the shard of that lane of its middle word which its one of ``hashes`` picks."""
+        words = _word_keys(columns)
+        first = look_up(self.busy, self.first, words, words >> 32)
+        return self._shards_at(first + hashes % self.lanes_of(columns), words)
+
     def _packed(self, columns: np.ndarray, with_texts: bool) -> Packed:
         """``columns`` with their shards. Equal ones of a busy word, which could be very many, become one."""
         words = _word_keys(columns)
-        places, low_bits = (words >> 32).astype(np.uint32), words.astype(np.uint32)
+        shards = self._shards_at(words >> 32, words)
         # Most words are ruled out by 16 bits of their hash, which spares the search.
         occurs = np.zeros(CODES, bool)
         occurs[self.busy.astype(np.uint16)] = True
         likely = np.flatnonzero(occurs.take(words.view(np.int64) & CODES - 1) | (columns[2] == BOUNDARY))
         if len(likely):
-            busy, keys = columns.take(likely, axis=1), words[likely]
-            trigrams = _trigram_keys(busy)
-            places[likely] = look_up(self.busy, self.first, keys, keys >> 32) + trigrams % self.lanes_of(busy)
+            busy = columns.take(likely, axis=1)
+            contexts = mix(_context_keys(busy))
+            trigrams = contexts ^ busy[3]
+            shards[likely] = self.shards_of(busy, np.where(self.starts_busy(busy), trigrams, contexts))
             order, ordered = sort_order(mix(trigrams + (busy[0] * CODES + busy[4])))
             firsts = np.flatnonzero(run_starts(ordered))
             columns[5, likely] = 0
             columns[5, likely[order[firsts]]] = np.diff(firsts, append=len(order))
-        shards = places % self.shards * self.waves + low_bits % self.waves
         used = np.flatnonzero(columns[5] > 0)
-        shards = shards.take(used).astype(np.min_scalar_type(self.shards * self.waves))
-        return self.codebook.pack(columns.take(used, axis=1), shards, with_texts)
+        return self.codebook.pack(columns.take(used, axis=1), shards.take(used), with_texts)
 
     def parcels(
         self, batches: Iterator[pa.RecordBatch], words_of: KeysOf, wave: int, waves: int, identity: str | None = None
@@ -179,21 +200,23 @@ def pieces(records: np.ndarray) -> list[np.ndarray]:
     return [places for places in parts if len(places)]
 
 
-def _sums(counts: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    sums = np.zeros((2, owners.max() + 1), np.int64)
-    for own, half in zip(sums, counts.astype(np.int64, copy=False)):
-        np.add.at(own, owners, half)
+def sums_by(counts: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Each row of ``counts``, added up by owner."""
+    sums = np.zeros((len(counts), owners.max() + 1), np.int64)
+    for own, row in zip(sums, counts.astype(np.int64, copy=False)):
+        np.add.at(own, owners, row)
     return sums
 
 
-def _tallies(counts: np.ndarray, owners: np.ndarray) -> np.ndarray:
+def tallies_by(counts: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """By half and owner, the total of ``counts`` and how many of them are one, two and more."""
     size = owners.max() + 1
     cells = np.minimum(counts, 3)
     cells *= 2 * size
     cells += owners
     cells[1] += size
     tallies = np.bincount(cells.ravel(), minlength=8 * size).reshape(4, 2, size)
-    tallies[0] = _sums(counts, owners)
+    tallies[0] = sums_by(counts, owners)
     return tallies
 
 
@@ -213,8 +236,8 @@ class Shard:
             Distinct(keys_of(self.trigrams)) for keys_of in (_context_keys, _bigram_keys, _word_keys)
         )
         self.halves, self.uses = (self.records[0] & 1).view(np.int64), self.records[-1].view(np.int64)
-        self.trigram_counts = _sums(self.uses * (self.halves == [[0], [1]]), self.trigram_of)
-        self.context_tallies = _tallies(self.trigram_counts, self.contexts.of)
-        self.bigram_counts = _sums(self.trigram_counts > 0, self.bigrams.of)
-        self.word_tallies = _tallies(self.bigram_counts, self.words.of[self.bigrams.at])
-        self.word_counts = _sums(self.context_tallies[0] > 0, self.words.of[self.contexts.at])
+        self.trigram_counts = sums_by(self.uses * (self.halves == [[0], [1]]), self.trigram_of)
+        self.context_tallies = tallies_by(self.trigram_counts, self.contexts.of)
+        self.bigram_counts = sums_by(self.trigram_counts > 0, self.bigrams.of)
+        self.word_tallies = tallies_by(self.bigram_counts, self.words.of[self.bigrams.at])
+        self.word_counts = sums_by(self.context_tallies[0] > 0, self.words.of[self.contexts.at])

@@ -7,7 +7,7 @@ hands each parcel a sum per text. Every n-gram counts, however rare it is.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,18 +22,19 @@ from farelake.llm.counting import KeysOf
 from farelake.llm.kneser_ney import BOUNDARY, ORDER, discounts, per_side, split_costs
 from farelake.llm.text_arrays import bounds_of, look_up, mix, run_starts, sort_order
 from farelake.llm.trigram_blocks import TEXT, Codebook, cut, joined
-from farelake.llm.trigram_shards import Distinct, Layout, Shard, pieces
+from farelake.llm.trigram_shards import Distinct, Layout, Shard, pieces, sums_by, tallies_by
 from farelake.operators.lookup import lookup_join
 from farelake.operators.shape import union_all
 from farelake.storage.scratch import ddl, materialize
 
 # A summary row whose kind is an order says that ``n`` n-grams have its counts. The other kinds are a word of
-# both halves, a split word, a context or a bigram of a split word, and a bigram that ends a text.
+# both halves, a split word, and blocks: of contexts or bigrams of split words, and of bigrams that end a text.
 _WORD, _SPLIT_WORD, _CONTEXT, _BIGRAM, _END = range(ORDER + 1, ORDER + 6)
 
 _COUNTS = ["count0", "count1"]
 _TALLIES = [f"{name}{side}" for name in ("total", "once", "twice", "more") for side in (0, 1)]
-_SUMMARY = ["kind", "pair", "word", "key", "shard", "n", *_COUNTS, *_TALLIES]
+_FIGURES = ["kind", "pair", "word", "n", *_COUNTS, *_TALLIES]
+_SUMMARY = ddl(dict.fromkeys([*_FIGURES, "shard", "sender"], "bigint") | {"block": "binary"})
 _TALLYING = (
     "sum(n * count{0}) AS total{0}",
     "sum(if(count{0} = 1, n, 0)) AS once{0}",
@@ -42,29 +43,64 @@ _TALLYING = (
 )
 _SCORED_AT_ONCE = 50_000
 
+# What one shard has counted of an n-gram, and what all have.
+_PARTS = {
+    kind: np.dtype([("key", "<u8"), ("word", "<u8"), ("pair", "<u4"), ("values", *values)])
+    for kind, values in {_CONTEXT: ("<i8", 8), _BIGRAM: ("<u4", 2), _END: ("<u4", 2)}.items()
+}
+_WHOLES = {kind: np.dtype([("key", "<i8"), ("values", "<i8", part["values"].shape)]) for kind, part in _PARTS.items()}
+
 _SUM = np.dtype([("text", "<u2"), ("cost", "<f8")])
 _RARE = np.dtype([("text", "<u2"), ("tokens", "<i8"), ("key", "<i8"), ("own", "<f8"), ("spare", "<f8")])
 _ANSWERS = "parcel long, texts binary, tokens long, sums binary, rare binary"
 _COSTS = "text long, cost double, tokens long, key long, own double, spare double"
 
 
+def _figures(size: int, **values: np.ndarray | int) -> np.ndarray:
+    columns = np.zeros((len(_FIGURES), size), np.int64)
+    for name, value in values.items():
+        columns[_FIGURES.index(name)] = value
+    return columns
+
+
+def _table(figures: list[np.ndarray], sender: int, sent: dict[int, tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+    """Summary rows: ``figures``, and for each kind of the shards and records ``sent`` a block per shard."""
+    tables = [pa.table(list(np.hstack(figures)), _FIGURES)]
+    for kind, (shards, records) in sent.items():
+        sizes = np.bincount(shards)
+        used = np.flatnonzero(sizes)
+        blocks = cut(records.take(np.argsort(shards, kind="stable")), bounds_of(sizes[used])[:-1])
+        kinds, senders = np.full_like(used, kind), np.full_like(used, sender)
+        tables.append(pa.table({"kind": kinds, "shard": used, "sender": senders, "block": blocks}))
+    return pa.concat_tables(tables, promote_options="default").combine_chunks()
+
+
+def _merged(figures: np.ndarray) -> list[np.ndarray]:
+    """``figures`` with one row for each cell of the histograms."""
+    is_cell, n = figures[0] <= ORDER, _FIGURES.index("n")
+    cells = figures.compress(is_cell, axis=1)
+    kind, pair, _, sizes, count0, count1, *_ = cells.view(np.uint64)
+    distinct = Distinct(mix(mix(mix(mix(kind) + pair) + count0) + count1))
+    merged = cells.take(distinct.at, axis=1)
+    [merged[n]] = sums_by(sizes[None], distinct.of)
+    return [merged, figures.compress(~is_cell, axis=1)]
+
+
 def _summarize(blocks: pa.Table, layout: Layout) -> pa.Table:
-    records, number = layout.codebook.unpack(blocks, with_texts=False), blocks["shard"][0].as_py()
-    parts = [_summary(Shard(records.take(places, axis=1)), number, layout) for places in pieces(records)]
-    return pa.table(list(np.hstack(parts)), _SUMMARY)
+    records = layout.codebook.unpack(blocks, with_texts=False)
+    figures, *parts = zip(*(_summary(Shard(records.take(places, axis=1)), layout) for places in pieces(records)))
+    sent = {kind: tuple(map(np.concatenate, zip(*own))) for kind, own in zip(_PARTS, parts)}
+    return _table(_merged(np.hstack(figures)), blocks["shard"][0].as_py(), sent)
 
 
-def _summary(shard: Shard, number: int, layout: Layout) -> np.ndarray:
+def _summary(shard: Shard, layout: Layout) -> tuple:
+    """The figures of what ``shard`` has whole, then per kind of ``_PARTS`` the shards to add them and the parts."""
     contexts, bigrams, words = shard.contexts, shard.bigrams, shard.words
     pairs = shard.trigrams[0].view(np.int64) & -2
     is_split = (layout.lanes_of(shard.trigrams.take(words.at, axis=1)) > 1)[words.of]
 
     def rows(kind: int, at: np.ndarray, **values: np.ndarray) -> np.ndarray:
-        columns = np.zeros((len(_SUMMARY), len(at)), np.int64)
-        values = {"kind": kind, "pair": pairs[at], "word": shard.trigrams[2, at], "shard": number} | values
-        for name, value in values.items():
-            columns[_SUMMARY.index(name)] = value
-        return columns
+        return _figures(len(at), **{"kind": kind, "pair": pairs[at], "word": shard.trigrams[2, at]} | values)
 
     def histogram(order: int, at: np.ndarray, counts: np.ndarray) -> np.ndarray:
         if order < ORDER:
@@ -84,60 +120,88 @@ def _summary(shard: Shard, number: int, layout: Layout) -> np.ndarray:
         one = one[sizes > 0]
         return rows(order, at[one], word=0, n=sizes[sizes > 0], count0=counts[0, one], count1=counts[1, one])
 
-    def listed(kind: int, of: Distinct, wanted: np.ndarray, names: list, values: np.ndarray, **fixed) -> np.ndarray:
-        columns = values.reshape(len(names), -1).compress(wanted, axis=1)
-        return rows(kind, of.at[wanted], key=of.keys[wanted], **dict(zip(names, columns)), **fixed)
-
-    is_end = shard.trigrams[3, bigrams.at] == BOUNDARY
-    return np.hstack(
-        [
-            histogram(1, words.at, shard.word_counts),
-            histogram(2, bigrams.at, shard.bigram_counts),
-            histogram(3, np.arange(len(pairs)), shard.trigram_counts),
-            listed(_WORD, words, shard.word_counts.all(axis=0) & ~is_split[words.at], _COUNTS, shard.word_counts),
-            listed(_CONTEXT, contexts, is_split[contexts.at], _TALLIES, shard.context_tallies),
-            listed(_BIGRAM, bigrams, is_split[bigrams.at], _COUNTS, shard.bigram_counts),
-            listed(_END, bigrams, is_end, _TALLIES[:2], shard.bigram_counts, word=BOUNDARY),
-        ]
+    def listed(kind: int, wanted: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return rows(kind, words.at[wanted], **dict(zip(_COUNTS, counts.compress(wanted, axis=1))))
+
+    def parts(kind: int, of: Distinct, wanted: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        places = np.flatnonzero(wanted)
+        keys, columns = of.keys[places], shard.trigrams.take(of.at[places], axis=1)
+        records = np.empty(len(places), _PARTS[kind])
+        records["key"], records["word"] = keys, columns[3 if kind == _END else 2]
+        records["pair"], records["values"] = columns[0] >> 1 << 1, values.reshape(-1, len(wanted))[:, places].T
+        return layout.shards_of(columns, keys), records
+
+    is_spread = is_split[contexts.at]
+    is_spread[is_spread] = layout.starts_busy(shard.trigrams.take(contexts.at[is_spread], axis=1))
+    whole_contexts = sums_by((shard.context_tallies[0] > 0) & ~is_spread, words.of[contexts.at])
+    figures = [
+        histogram(1, words.at, shard.word_counts),
+        histogram(2, bigrams.at, shard.bigram_counts),
+        histogram(3, np.arange(len(pairs)), shard.trigram_counts),
+        listed(_WORD, shard.word_counts.all(axis=0) & ~is_split[words.at], shard.word_counts),
+        listed(_SPLIT_WORD, is_split[words.at], whole_contexts),
+    ]
+    return (
+        np.hstack(figures),
+        parts(_CONTEXT, contexts, is_spread, shard.context_tallies),
+        parts(_BIGRAM, bigrams, is_split[bigrams.at], shard.bigram_counts),
+        parts(_END, bigrams, shard.trigrams[3, bigrams.at] == BOUNDARY, shard.bigram_counts),
     )
 
 
-def _added_up(rows: DataFrame, *keys: str) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in _COUNTS + _TALLIES)
-    return materialize(rows.groupBy(*keys).agg(F.lit(1).cast("bigint").alias("n"), *sums))
+def _add_up(blocks: pa.Table) -> pa.Table:
+    """From all parts of some n-grams of one kind: what they add to their words, and wholes for those who lack them."""
+    kind = blocks["kind"][0].as_py()
+    parts, sizes = joined(blocks["block"], _PARTS[kind]), pc.binary_length(blocks["block"]).to_numpy()
+    ngrams, own = Distinct(parts["key"].copy()), parts["values"].T
+    sums = sums_by(own, ngrams.of)
+    pair, word = parts["pair"][ngrams.at], parts["word"][ngrams.at]
+    words = Distinct(word ^ pair)
+    if kind == _BIGRAM:
+        added = dict(zip(_TALLIES, tallies_by(sums, words.of).reshape(len(_TALLIES), -1)))
+        cells = np.zeros((pair.max() + 1, 6, 6), np.int64)
+        np.add.at(cells.ravel(), np.ravel_multi_index((pair, *np.minimum(sums, 5)), cells.shape), 1)
+        filled = dict(zip(("pair", *_COUNTS), cells.nonzero()))
+        figures = [_figures(np.count_nonzero(cells), kind=2, n=cells[cells > 0], **filled)]
+    else:
+        # What precedes the boundary are the ends of texts, and not the boundary before their starts.
+        precedes = (sums[:2] > 0) & ((word == BOUNDARY) == (kind == _END))
+        added, figures = dict(zip(_COUNTS, sums_by(precedes, words.of))), []
+    figures.append(_figures(len(words.at), kind=_SPLIT_WORD, pair=pair[words.at], word=word[words.at], **added))
+
+    # A half is scored by the other one's counts, so a shard needs only those, and only if it has not all of them.
+    lacks = (own[:2] > 0) & (sums[:2].take(ngrams.of, axis=1) > own[:2])[::-1]
+    lacking = np.flatnonzero(lacks.any(axis=0) & (kind != _END))
+    wholes = np.empty(len(lacking), _WHOLES[kind])
+    wholes["key"], wholes["values"] = parts["key"][lacking], sums.take(ngrams.of[lacking], axis=1).T
+    senders = np.repeat(blocks["sender"].to_numpy(), sizes // parts.itemsize)
+    return _table(figures, blocks["shard"][0].as_py(), {kind: (senders[lacking], wholes)})
 
 
 def _wave_summary(texts: DataFrame, words_of: KeysOf, layout: Layout, wave: int, waves: int) -> DataFrame:
     """The summaries of a wave's shards, with the parts of split words added up for each shard that needs them."""
-    shards, schema = layout.deal(texts, words_of, wave, waves), ddl(dict.fromkeys(_SUMMARY, "bigint"))
-    rows = materialize(shards.applyInArrow(lambda blocks: _summarize(blocks, layout), schema))
-    parts = rows.where(f"kind >= {_CONTEXT}")
-    wholes = _added_up(parts, "key", "kind", "pair", "word")
-    # What precedes the boundary are the ends of texts, and not the boundary before their starts.
-    preceding = f"count_if(total{{0}} > 0 AND (kind = {_END}) = (word = {BOUNDARY})) AS count{{0}}"
-    words = wholes.groupBy("pair", "word").agg(*per_side(preceding, *_TALLYING))
-    bigrams = wholes.where(f"kind = {_BIGRAM}").groupBy("pair", *_COUNTS).agg(F.count("*").alias("n"))
-    # A half is scored by the other one's counts, and of a count of zero every part is right already.
-    shared = wholes.where(f"kind != {_END} AND count0 + total0 > 0 AND count1 + total1 > 0").drop("pair", "word")
-    return union_all(
-        [
-            rows.where(f"kind <= {_WORD}").drop("key"),
-            words.withColumn("kind", F.lit(_SPLIT_WORD)),
-            bigrams.withColumn("kind", F.lit(2)),
-            parts.select("key", "kind", "shard").join(shared.hint("merge"), ["key", "kind"]),
-        ]
-    )
+    shards = layout.deal(texts, words_of, wave, waves)
+    rows = materialize(shards.applyInArrow(lambda blocks: _summarize(blocks, layout), _SUMMARY))
+    parts = rows.where(f"kind >= {_CONTEXT}").select("kind", "shard", "sender", "block")
+    return rows.where(f"kind < {_CONTEXT}").union(parts.groupBy("kind", "shard").applyInArrow(_add_up, _SUMMARY))
 
 
 def _matrix(rows: pa.Table, names: list[str]) -> np.ndarray:
     return np.array([rows[name].to_numpy() for name in names])
 
 
-def _complete(values: np.ndarray, of: Distinct, wanted: np.ndarray, wholes: pa.Table, names: list[str]) -> None:
-    """Replace the parts among the ``wanted`` of ``values`` by the columns ``names`` of ``wholes``, sorted by key."""
+def _complete(values: np.ndarray, of: Distinct, wanted: np.ndarray, keys: np.ndarray, wholes: np.ndarray) -> None:
+    """Replace the parts among the ``wanted`` of ``values`` by the ``wholes`` of the sorted ``keys``."""
     places = np.flatnonzero(wanted)
-    found = look_up(wholes["key"].to_numpy(), np.arange(len(wholes)), of.keys[places].view(np.int64), -1)
-    values.reshape(len(names), -1)[:, places[found >= 0]] = _matrix(wholes.take(found[found >= 0]), names)
+    found = look_up(keys, np.arange(len(keys)), of.keys[places].view(np.int64), -1)
+    values.reshape(len(wholes), -1)[:, places[found >= 0]] = wholes[:, found[found >= 0]]
+
+
+def _received(blocks: pa.Table, kind: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys and the values of the wholes of one ``kind``."""
+    wholes = joined(blocks["block"].filter(pc.equal(blocks["kind"], kind)), _WHOLES[kind])
+    wholes = wholes.take(np.argsort(wholes["key"]))
+    return wholes["key"].copy(), wholes["values"].T
 
 
 @dataclass(frozen=True)
@@ -190,7 +254,7 @@ class _Languages:
 
 
 def _costs(
-    shard: Shard, wholes: pa.Table, languages: _Languages, split_words: pa.Table, common: list
+    shard: Shard, contexts: tuple, bigrams: tuple, languages: _Languages, split_words: pa.Table, common: list
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each record's cost, and the places and terms of those that still need the chance of a word not ``common``.
 
@@ -199,11 +263,11 @@ def _costs(
     """
     is_split = look_up(*_matrix(split_words, ["key", "n"]), shard.words.keys.view(np.int64), 0) > 0
     if is_split.any():
-        by_trigram = is_split[shard.words.of]
-        _complete(shard.context_tallies, shard.contexts, by_trigram[shard.contexts.at], wholes, _TALLIES)
-        _complete(shard.bigram_counts, shard.bigrams, by_trigram[shard.bigrams.at], wholes, _COUNTS)
-        _complete(shard.word_tallies, shard.words, is_split, split_words, _TALLIES)
-        _complete(shard.word_counts, shard.words, is_split, split_words, _COUNTS)
+        by_trigram, words = is_split[shard.words.of], split_words["key"].to_numpy()
+        _complete(shard.context_tallies, shard.contexts, by_trigram[shard.contexts.at], *contexts)
+        _complete(shard.bigram_counts, shard.bigrams, by_trigram[shard.bigrams.at], *bigrams)
+        _complete(shard.word_tallies, shard.words, is_split, words, _matrix(split_words, _TALLIES))
+        _complete(shard.word_counts, shard.words, is_split, words, _matrix(split_words, _COUNTS))
     middle, own, spare = np.hstack(list(languages.chances(shard)))
 
     group, _, _, last, text, uses = shard.records.view(np.int64)
@@ -266,7 +330,8 @@ def mean_costs(texts: DataFrame, identity: str, words_of: KeysOf, layout: Layout
         for wave in range(waves)
     ]
     summary = union_all(summaries)
-    split_words = _added_up(summary.where(f"kind = {_SPLIT_WORD}"), "pair", "word")
+    sums = [F.lit(1).cast("bigint").alias("n"), *(F.sum(name).alias(name) for name in _COUNTS + _TALLIES)]
+    split_words = materialize(summary.where(f"kind = {_SPLIT_WORD}").groupBy("pair", "word").agg(*sums))
     histograms = union_all([summary.where(f"kind <= {ORDER}"), split_words.withColumn("kind", F.lit(1))])
     figures = (*discounts(F.col("n")), *per_side(*_TALLYING), F.expr("1 / (sum(n) + 1) AS uniform"))
     orders = materialize(histograms.groupBy("pair", "kind").agg(*figures))
@@ -283,13 +348,13 @@ def mean_costs(texts: DataFrame, identity: str, words_of: KeysOf, layout: Layout
 
     def score(blocks: pa.Table, wholes: pa.Table) -> pa.Table:
         languages, split = shared.value
-        known = wholes.sort_by("key"), _Languages(**languages), split, common.value
+        known = _received(wholes, _CONTEXT), _received(wholes, _BIGRAM), _Languages(**languages), split, common.value
         return _score(blocks, layout.codebook, lambda shard: _costs(shard, *known))
 
     def wave_costs(wave: int) -> DataFrame:
         wholes = summaries[wave % waves].where(f"kind >= {_CONTEXT} AND shard % {layout.waves} = {wave}")
         shards = layout.deal(texts, words_of, wave, layout.waves, identity).cogroup(
-            layout.by_shard(wholes.select("shard", "key", *_COUNTS, *_TALLIES), layout.waves)
+            layout.by_shard(wholes.select("shard", "kind", "block"), layout.waves)
         )
         answers = shards.applyInArrow(score, _ANSWERS)
         return materialize(answers.groupBy("parcel").applyInArrow(_by_text, _COSTS))
