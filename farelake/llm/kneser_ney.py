@@ -184,6 +184,9 @@ def split_costs(costs: DataFrame, max_ngrams: int) -> tuple[Broadcast, DataFrame
     is_common = F.col("count") >= count_floor(costs, max_ngrams)
     common = costs.where(is_common).select("key", "cost").toArrow().sort_by("key")
     shared = costs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in common.columns])
+    # Arrow would keep the room of both copies of the table for as long as the process lives.
+    del common
+    pa.default_memory_pool().release_unused()
     return shared, costs.where(~is_common).select("key", "cost")
 
 

@@ -176,6 +176,8 @@ def measure_documents(docs: DataFrame, rules: QualityRules = QualityRules()) ->
     numbered = rows.mapInArrow(measure, ddl(columns)).withColumn("row", F.monotonically_increasing_id())
     with small_batches(spark):
         measured = materialize(numbered)
+    shapes.destroy()
+    vocabulary.destroy()
     joined = measured.join(rare_costs(measured, "shapes", rare_shapes), "row", "left")
     return lookup_join(joined, word_costs, "content_hash").selectExpr(
         *_KEYS,

@@ -360,6 +360,8 @@ def mean_costs(texts: DataFrame, identity: str, words_of: KeysOf, layout: Layout
         return materialize(answers.groupBy("parcel").applyInArrow(_by_text, _COSTS))
 
     scored = union_all(map(wave_costs, range(layout.waves)))
+    common.destroy()
+    shared.destroy()
     terms = scored.drop("cost").join(rare.hint("merge"), "key")
     rest = terms.selectExpr("text", "-tokens * ln(spare + own * exp(cost)) AS cost")
     by_text = union_all([scored.where("key IS NULL"), rest]).groupBy(F.col("text").alias(identity))

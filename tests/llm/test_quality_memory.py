@@ -48,6 +48,21 @@ def test_tasks_get_small_batches_and_plain_broadcasts(spark, monkeypatch):
     assert b"farelake" not in pickle.dumps([value for value in sent if not isinstance(value, bytes)])
 
 
+def test_no_model_stays_in_memory_once_the_documents_are_measured(spark, monkeypatch):
+    models, broadcast = [], SparkContext.broadcast
+
+    def recorded(context, value):
+        shared = broadcast(context, value)
+        if not isinstance(value, bytes):
+            models.append(shared._jbroadcast)
+        return shared
+
+    monkeypatch.setattr(SparkContext, "broadcast", recorded)
+    measured = measure_documents(documents(spark, numbered([prose(seed) for seed in range(10)])))
+    assert models and not any(model.isValid() for model in models)
+    assert measured.where("perplexity > 1 AND word_perplexity > 1").count() == 10
+
+
 def test_a_frequent_word_is_counted_in_full_even_where_it_is_rare(spark):
     tasks = [documents(spark, numbered([text])).coalesce(1) for text in ("a " * 100, "a " + "b " * 99)]
     texts = tasks[0].rdd.union(tasks[1].rdd).toDF(tasks[0].schema).selectExpr("text", "0L AS language")
