@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from farelake.llm.corpus import drop_documents, keep_documents, one_row_per_id, read_table, stored_decisions, texts_of
 from farelake.llm.linking import BLOCK_ROWS, spanning_links
 from farelake.llm.text_arrays import Texts, mix, slices
+from farelake.llm.worker_memory import releasing_memory
 from farelake.operators.graph import connected_components
 from farelake.operators.lookup import lookup_join
 from farelake.storage.scratch import materialize
@@ -155,6 +156,7 @@ class SetLikeness:
 def sign_documents(texts: DataFrame, scheme: MinHash) -> DataFrame:
     """Per ``doc_id``, the ``fingerprint`` and size of its set, its ``buckets`` and its ``signature``."""
 
+    @releasing_memory
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = scheme.shingle_sets(batch["text"])

@@ -29,6 +29,7 @@ from farelake.llm.text_arrays import Texts, look_up, mix, reduce_groups, repeats
 from farelake.llm.trigram_blocks import CODES, Codebook
 from farelake.llm.trigram_shards import Layout, busy_count
 from farelake.llm.word_model import mean_costs
+from farelake.llm.worker_memory import releasing_memory
 from farelake.operators.lookup import lookup_join
 from farelake.storage.scratch import ddl, materialize, releasing_shuffles
 
@@ -166,6 +167,7 @@ def measure_documents(docs: DataFrame, rules: QualityRules = QualityRules()) ->
         counts = count_trigrams(texts, shape_trigrams, codebook, layout.shards * layout.waves)
         shapes, rare_shapes = split_costs(trigram_costs(counts, n_tokens), rules.max_ngrams)
 
+    @releasing_memory
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for reading in map(_Reading, slices(batches)):
             found = {name: reading.batch[name] for name in _KEYS} | reading.counts()

@@ -19,10 +19,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelake.llm.corpus import read_table, texts_of
+from farelake.llm.corpus import read_table, small_batches, texts_of
 from farelake.llm.text_arrays import bounds_of, slices
 from farelake.llm.tokenizing import TextEncoder, WordEncoder
 from farelake.llm.wavelet import WaveletMatrix
+from farelake.llm.worker_memory import releasing_memory
 from farelake.operators.lookup import lookup_join
 from farelake.storage.scratch import ddl, materialize, new_folder
 
@@ -38,6 +39,8 @@ _SHARD_COLUMNS = {
 }
 _FILE_OPTIONS = {"compression": "zstd", "maxRecordsPerFile": 1, "parquet.enable.dictionary": False}
 _POSITIONS_PER_BATCH = 65_536
+# Encoding takes many times the room of its texts, so it takes only so much of them at once.
+_ENCODED_BYTES = 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -69,9 +72,10 @@ def _shard_contents(
     """The document ids, document lengths and token ids of each shard."""
     pieces, held = [], 0
     for batch in slices(batches, layout.shard_tokens * 2):
-        ids, counts = encoder.encode(batch["text"])
-        pieces.append((batch["doc_id"].to_numpy(), counts + 1, np.insert(ids, np.cumsum(counts), layout.end_id)))
-        held += len(ids) + len(counts)
+        for part in slices([batch], _ENCODED_BYTES):
+            ids, counts = encoder.encode(part["text"])
+            pieces.append((part["doc_id"].to_numpy(), counts + 1, np.insert(ids, np.cumsum(counts), layout.end_id)))
+            held += len(ids) + len(counts)
         if held >= layout.shard_tokens:
             yield [np.concatenate(column) for column in zip(*pieces)]
             pieces, held = [], 0
@@ -88,6 +92,7 @@ def write_token_shards(docs: DataFrame, path: str, layout: ShardFormat = STANDAR
     context, texts = docs.sparkSession.sparkContext, texts_of(docs)
     definition = context.broadcast(layout.definition())
 
+    @releasing_memory
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -102,7 +107,8 @@ def write_token_shards(docs: DataFrame, path: str, layout: ShardFormat = STANDAR
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(math.ceil(text_bytes / layout.part_bytes), context.defaultParallelism)
     in_order = texts.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
-    in_order.mapInArrow(write, ddl(_SHARD_COLUMNS)).write.options(**_FILE_OPTIONS).parquet(path)
+    with small_batches(docs.sparkSession):
+        in_order.mapInArrow(write, ddl(_SHARD_COLUMNS)).write.options(**_FILE_OPTIONS).parquet(path)
     return TokenShards(docs.sparkSession, path)
 
 
@@ -180,6 +186,7 @@ def _batches(start: int, end: int) -> Iterator[np.ndarray]:
 
 
 def _ask(shards: DataFrame, question: Callable[[_Shard], Iterator[dict]], schema: str) -> DataFrame:
+    @releasing_memory
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_struct_array()):
             doc_ids, lengths = (row[name].values.to_numpy() for name in ("doc_ids", "doc_lengths"))
